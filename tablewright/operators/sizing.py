@@ -1,0 +1,25 @@
+"""Size checks that decide whether a table may be broadcast or held locally."""
+
+from pyspark.sql import DataFrame
+
+from tablewright.settings import MAX_BROADCAST_BYTES, MAX_LOCAL_ROWS
+from tablewright.sources import local, scratch
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df``; no job is run."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is small enough to send to every executor."""
+    return estimated_bytes(df) <= MAX_BROADCAST_BYTES.get(df.sparkSession)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table that is usually small: into local memory if it is, else into a file."""
+    spark = df.sparkSession
+    try:
+        return spark.createDataFrame(local.export_arrow(df, MAX_LOCAL_ROWS.get(spark)), df.schema)
+    except local.TooManyRowsError:
+        return scratch.stage(df)
