@@ -1,97 +1,67 @@
-"""Linear regression with one effect per category, on sparse one-hot vectors."""
+"""Least squares with effects for several categorical columns, by MLlib on sparse one-hot vectors.
+
+For a single column with very many categories, ``effects`` is exact and much cheaper.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 
 from tablewright.features.categories import indexed_name, vocabulary_size
 from tablewright.features.encoding import complete_rows, encoding_stages
 from tablewright.functions.literals import number, quote
 from tablewright.functions.numeric import as_double, finite, is_finite
-from tablewright.sources import local
 
-MAX_ITERATIONS = 500
-_TOLERANCE = 1e-10
+_MAX_ITERATIONS = 500
+_TOLERANCE = 1e-14
 
 # The direct solver holds a matrix of all pairs of features in every task. Wider models iterate
 # with L-BFGS, whose memory grows only with the number of features.
-_MAX_DIRECT_FEATURES = 256
+_MAX_DIRECT_FEATURES = 1_024
 
 
-class CategoryModel(Model):
-    """Encodes rows as in training and applies the fitted effects.
+class CategoricalModel(Model):
+    """Encodes rows as in training and applies the fit.
 
-    A category unseen in training has no effect of its own. With ``unseen_as_baseline`` it is
-    treated like the rarest one, whose indicators are all zero; otherwise the prediction is null.
+    The prediction is null if a number is not finite or a category was not seen in training.
     """
 
     def __init__(
-        self,
-        categorical: Sequence[str],
-        numeric: Sequence[str],
-        unseen_as_baseline: bool,
-        encoder: PipelineModel | None = None,
-        regression: LinearRegressionModel | None = None,
+        self, categorical: Sequence[str], numeric: Sequence[str], stages: PipelineModel | None
     ):
         super().__init__()
         self.categorical = list(categorical)
         self.numeric = list(numeric)
-        self.unseen_as_baseline = unseen_as_baseline
-        self.encoder = encoder
-        self.regression = regression
-
-    def convergence(self, spark: SparkSession) -> DataFrame:
-        """One row: the number of features, the solver's iterations and whether it converged."""
-        row = (0, 0, False)
-        if self.regression:
-            iterations = self.regression.summary.totalIterations
-            row = (self.regression.numFeatures, iterations, iterations < MAX_ITERATIONS)
-        return local.from_rows(spark, [row], "n_features int, iterations int, converged boolean")
+        self.stages = stages
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if not self.regression:
+        if self.stages is None:
             return dataset.selectExpr("*", "double(NULL) AS prediction")
-        scored = self.regression.transform(self.encoder.transform(dataset))
-        return scored.select(*map(quote, dataset.columns), self._where_defined(scored))
-
-    def _where_defined(self, scored: DataFrame) -> Column:
-        conditions = ["true", *(is_finite(quote(name)) for name in self.numeric)]
-        if not self.unseen_as_baseline:
-            indices = map(indexed_name, self.categorical)
-            conditions += [f"{quote(name)} < {vocabulary_size(scored, name)}" for name in indices]
-        return F.expr(f"if({' AND '.join(conditions)}, prediction, NULL) AS prediction")
-
-
-def fit_with_categories(
-    train: DataFrame,
-    categorical: Sequence[str],
-    numeric: Sequence[str],
-    label: str,
-    penalty: float = 0.0,
-    unseen_as_baseline: bool = False,
-) -> CategoryModel:
-    """Fit ``label`` on the complete rows, under the penalty described in ``least_squares``.
-
-    The training rows are read several times, so pass a stored table rather than a costly plan.
-    """
+        scored = self.stages.transform(dataset)
+        indices = map(indexed_name, self.categorical)
+        known = [f"{quote(name)} < {vocabulary_size(scored, name)}" for name in indices]
+        known += [is_finite(quote(name)) for name in self.numeric]
+        prediction = f"if({' AND '.join(known)}, prediction, NULL) AS prediction"
+        return scored.selectExpr(*map(quote, dataset.columns), prediction)
+
+
+def fit_categorical(
+    train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str
+) -> CategoricalModel:
+    """Fit ``label`` on the complete rows. They are read three times, so store a costly plan."""
     rows = complete_rows(train, categorical, [*numeric, label])
     example = rows.first()
     if example is None:
-        return CategoryModel(categorical, numeric, unseen_as_baseline)
+        return CategoricalModel(categorical, numeric, stages=None)
     shift = _Shift({name: example[name] for name in numeric})
     encoder = Pipeline(stages=[shift, encoding_stages(categorical, shift.outputs)]).fit(rows)
     examples = encoder.transform(rows).selectExpr("features", f"{as_double(label)} AS label")
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-    regression = LinearRegression(
-        regParam=penalty,
-        solver="normal" if width <= _MAX_DIRECT_FEATURES else "l-bfgs",
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(examples)
-    return CategoryModel(categorical, numeric, unseen_as_baseline, encoder, regression)
+    solver = "normal" if width <= _MAX_DIRECT_FEATURES else "l-bfgs"
+    fit = LinearRegression(solver=solver, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(examples)
+    return CategoricalModel(categorical, numeric, PipelineModel([encoder, fit]))
 
 
 class _Shift(Transformer):
@@ -107,10 +77,8 @@ class _Shift(Transformer):
         self.outputs = [f"_shifted_{i}" for i in range(len(origin))]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.selectExpr(
-            "*",
-            *(
-                f"coalesce({finite(quote(name))} - {number(value)}, 0D) AS {output}"
-                for (name, value), output in zip(self.origin.items(), self.outputs)
-            ),
+        shifted = (
+            f"coalesce({finite(quote(name))} - {number(value)}, 0D) AS {output}"
+            for (name, value), output in zip(self.origin.items(), self.outputs)
         )
+        return dataset.selectExpr("*", *shifted)

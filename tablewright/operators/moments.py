@@ -7,14 +7,15 @@ per group and across the batches of a stream.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablewright.functions.literals import array, quote
+from tablewright.functions.literals import array, number, quote
 from tablewright.functions.numeric import all_finite, as_double, double_array
 from tablewright.functions.statistics import aggregates
 
@@ -88,18 +89,37 @@ def moments_per_group(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     Meant for a few columns; works on streams too. Read the rows with ``Moments.from_row``.
     """
     values = [as_double(column) for column in columns]
+    pairs = combinations_with_replacement(values, 2)
     fields = {
         "n": "count(*)",
         "mean": array(f"avg({value})" for value in values),
-        "scatter": array(
-            f"count(*) * covar_pop({a}, {b})" for i, a in enumerate(values) for b in values[i:]
-        ),
+        "scatter": array(f"count(*) * covar_pop({a}, {b})" for a, b in pairs),
         "low": array(f"min({value})" for value in values),
         "high": array(f"max({value})" for value in values),
     }
     return df.where(all_finite(columns)).groupBy(*map(quote, by)).agg(*aggregates(fields))
 
 
+def pooled_moments(groups: DataFrame, weight: str, near: Sequence[float]) -> Moments:
+    """Merge the rows of ``moments_per_group``, letting each group's mean count ``weight`` times.
+
+    With the weight ``n`` these are the moments of all rows. Means are measured from ``near``, any
+    point among the data, so that a large common offset costs no precision.
+    """
+    gaps = [f"(mean[{i}] - {number(value)})" for i, value in enumerate(near)]
+    pairs = enumerate(combinations_with_replacement(gaps, 2))
+    fields = {
+        "n": f"sum({weight})",
+        "mean": array(f"sum({weight} * {gap}) / sum({weight})" for gap in gaps),
+        "scatter": array(f"sum(scatter[{k}] + {weight} * {a} * {b})" for k, (a, b) in pairs),
+        "low": array(f"min(low[{i}])" for i in range(len(near))),
+        "high": array(f"max(high[{i}])" for i in range(len(near))),
+    }
+    shifted = Moments.from_row(groups.agg(*aggregates(fields)).first())
+    off_centre = shifted.n * np.outer(shifted.mean, shifted.mean)
+    return replace(shifted, mean=shifted.mean + near, scatter=shifted.scatter - off_centre)
+
+
 def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of all rows in which all ``columns`` are finite, for any number of columns."""
     width = len(columns)

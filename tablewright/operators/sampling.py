@@ -41,11 +41,6 @@ def split(
     return df.where(training), df.where(f"NOT ({training})")
 
 
-def with_split(df: DataFrame, key: str, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``, "train" or "test": the side that ``split`` puts the row on."""
-    return df.selectExpr("*", f"if({is_training(key, share, seed)}, 'train', 'test') AS split")
-
-
 def sample_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of ``n`` rows without replacement: those whose unique key hashes lowest."""
     return df.orderBy(F.expr(f"xxhash64({seed:d}, {quote(key)})"), quote(key)).limit(n)

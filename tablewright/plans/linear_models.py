@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.datasets import SALES, SALES_COLUMNS, SALES_FEATURES, SIGNALS, SPEND
 from tablewright.functions.numeric import double_array
 from tablewright.models import evaluation
-from tablewright.models.categorical import fit_with_categories
+from tablewright.models.categorical import fit_categorical
+from tablewright.models.effects import fit_effects
 from tablewright.models.linear import (
     LinearFit,
     LinearModel,
@@ -128,8 +129,9 @@ def wide_glm(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out sales predicted from spend, duration and an effect per objective and per format."""
     categorical, numeric = ["objective", "ad_format"], [*SPEND, "run_weeks"]
-    train, test = _briefed_split(spark, data_dir, [*categorical, "run_weeks"])
-    model = fit_with_categories(train, categorical, numeric, SALES)
+    campaigns = briefed_campaigns(spark, data_dir, [*categorical, "run_weeks"]).dropna()
+    train, test = sampling.split(scratch.stage(campaigns), "campaign_id")
+    model = fit_categorical(train, categorical, numeric, SALES)
     return evaluation.score(model, test, SALES, keep=["campaign_id"])
 
 
@@ -140,10 +142,9 @@ def many_category_glm(
 
     Writes the table ``convergence``, with the iteration count and whether the fit converged.
     """
-    train, test = _briefed_split(spark, data_dir, ["agency"])
-    model = fit_with_categories(
-        train, ["agency"], SPEND, SALES, GLM_PENALTY, unseen_as_baseline=True
-    )
+    campaigns = briefed_campaigns(spark, data_dir, ["agency"]).where("agency IS NOT NULL")
+    train, test = sampling.split(campaigns, "campaign_id")
+    model = fit_effects(train, "agency", SPEND, SALES, GLM_PENALTY)
     Store(spark, output_dir).replace("convergence", model.convergence(spark))
     return evaluation.score(model, test, SALES, keep=["campaign_id"]).drop("error")
 
@@ -178,11 +179,3 @@ def _linear_job(
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split_campaigns(spark, data_dir)
     return evaluation.score(fit_sales(train), test, SALES, keep=["campaign_id"])
-
-
-def _briefed_split(
-    spark: SparkSession, data_dir: str, brief: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Join once and keep the result, since fitting and scoring read it several times."""
-    campaigns = briefed_campaigns(spark, data_dir, brief).dropna(subset=brief)
-    return sampling.split(scratch.stage(campaigns), "campaign_id")

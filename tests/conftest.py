@@ -39,7 +39,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield set_all
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 NAN = math.nan
@@ -44,6 +45,19 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(df, expected.fetchall())
 
 
+def finite(values: Iterable[float]) -> np.ndarray:
+    """The finite ones among local values."""
+    values = np.asarray(values, float)
+    return values[np.isfinite(values)]
+
+
+def write_csv_files(lines: DataFrame, folder: Path) -> None:
+    """Write the files that a small line table describes."""
+    folder.mkdir(exist_ok=True)
+    for file_id, file in lines.toPandas().sort_values("line_no").groupby("file_id"):
+        (folder / f"{file_id}.csv").write_text("\n".join(file.line_text) + "\n", encoding="utf-8")
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
