@@ -88,7 +88,8 @@ def training_set(train: DataFrame, features: Sequence[str], label: str) -> Train
         math.ceil(n_rows / _MAX_PARTITION_ROWS),
     )
     arranged = rows.repartition(partitions).sortWithinPartitions(*columns)
-    return TrainingSet(features, scratch.checkpoint(as_examples(arranged, features, label)), n_rows)
+    marked = _mark_categories(arranged, features, bins=min(BINS, n_rows))
+    return TrainingSet(features, scratch.checkpoint(as_examples(marked, features, label)), n_rows)
 
 
 def fit_tree(training: TrainingSet, max_depth: int = MAX_DEPTH, seed: int = SEED) -> TreeModel:
@@ -127,7 +128,8 @@ def _fit(
     if not training.n_rows:
         return TreeModel(training.features)
     examples, indexer, vector = training.examples, None, "_vector"
-    if find_categories:
+    # MLlib refuses a feature with more categories, the unseen one included, than there are rows.
+    if find_categories and training.n_rows > MAX_CATEGORIES:
         vector = "_indexed"
         indexer = VectorIndexer(
             inputCol="_vector", outputCol=vector, maxCategories=MAX_CATEGORIES, handleInvalid="keep"
@@ -137,16 +139,25 @@ def _fit(
     return TreeModel(training.features, fitted, indexer)
 
 
-def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``_vector``, with the columns made by ``CategoryIndexer`` marked as categories.
+def _mark_categories(df: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    """Tell MLlib that the features made by ``CategoryIndexer`` are unordered.
 
     A tree needs a bin per category, plus one each for unseen and null. A column with more
     categories than that is split on as the frequency rank that its index is.
     """
-    slots = {}
-    for i, name in enumerate(features):
+    for name in features:
         size = vocabulary_size(df, name)
-        metadata = nominal(size + 2) if size is not None and size + 2 <= BINS else {}
-        slots[f"_slot_{i}"] = F.expr(as_double(name)).alias(f"_slot_{i}", metadata=metadata)
-    assembler = VectorAssembler(inputCols=list(slots), outputCol="_vector", handleInvalid="keep")
-    return assembler.transform(df.select("*", *slots.values()))
+        if size is not None and size + 2 <= bins:
+            df = df.withMetadata(name, nominal(size + 2))
+    return df
+
+
+def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    # The assembler would cast to double by itself, but drop the marks of categories in doing so.
+    slots = [f"_slot_{i}" for i in range(len(features))]
+    doubles = (
+        F.expr(as_double(name)).alias(slot, metadata=df.schema[name].metadata)
+        for name, slot in zip(features, slots)
+    )
+    assembler = VectorAssembler(inputCols=slots, outputCol="_vector", handleInvalid="keep")
+    return assembler.transform(df.select("*", *doubles))

@@ -36,7 +36,10 @@ def load_feed(spark: SparkSession, location: str, pinned: FieldTypes | None = No
     since one stray word would otherwise turn a column of numbers into text.
     """
     pinned = pinned or {}
-    fields = csv.read_fields(spark, location, csv.read_header(spark, location) or list(pinned))
+    names = csv.read_header(spark, location) or list(pinned)
+    if not names:
+        raise ValueError(f"the feed at {location} has no header")
+    fields = csv.read_fields(spark, location, names)
     inferred = sorted(infer_types(fields).collect())
     types = {row.column_name: pinned.get(row.column_name, row.column_type) for row in inferred}
     report = [(*row, types[row.column_name]) for row in inferred]

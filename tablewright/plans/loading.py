@@ -26,8 +26,9 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advertising feed as a typed table, with nothing declared about its names or types."""
-    return feeds.load_feed(spark, csv.feed_location(spark, data_dir, "advertising_csv")).rows
+    """The advertising feed as a typed table; all types but that of its key are inferred."""
+    location = csv.feed_location(spark, data_dir, "advertising_csv")
+    return feeds.load_feed(spark, location, pinned={"campaign_id": "bigint"}).rows
 
 
 def csv_validate_quarantine(
