@@ -4,6 +4,8 @@ A bare cast is too generous for validating data: it trims spaces, reads "1d" as
 true and "2025" as a time. A field is therefore cast only after it matches its type's notation.
 """
 
+from tablewright.functions.literals import text_at
+
 _INTEGER = "[+-]?[0-9]+"
 
 # The notation of each type, in the order in which inference prefers the types.
@@ -14,12 +16,11 @@ NOTATIONS = {
     "timestamp": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
     "boolean": "(?i:true|false)",
 }
+TYPES = (*NOTATIONS, "string")
 
 # Fields carry clock times without a zone.
 _SPARK_TYPES = {"timestamp": "timestamp_ntz"}
 
-_BITS = {field_type: 1 << i for i, field_type in enumerate(NOTATIONS)}
-
 
 def matches(value: str, pattern: str) -> str:
     """True if the whole value matches a regular expression."""
@@ -27,36 +28,36 @@ def matches(value: str, pattern: str) -> str:
 
 
 def parse(field: str, field_type: str) -> str:
-    """A text field as "string" or one of ``NOTATIONS``; null if it does not read as that type."""
+    """A text field as one of the ``TYPES``, or null if it does not read as that type."""
     if field_type == "string":
         return field
     if field_type not in NOTATIONS:
-        raise ValueError(f"unknown field type {field_type!r}; use string, {', '.join(NOTATIONS)}")
+        raise ValueError(f"unknown field type {field_type!r}; use one of {TYPES}")
     spark_type = _SPARK_TYPES.get(field_type, field_type)
     return f"if({matches(field, NOTATIONS[field_type])}, try_cast({field} AS {spark_type}), NULL)"
 
 
-def fitting_types(field: str) -> str:
-    """A bit for every type that the field reads as; null for a missing field.
-
-    ``bit_and`` over a column leaves the types that fit all of it, in any order of rows.
-    """
-    as_double = _BITS["double"]
-    as_bigint = _BITS["bigint"] | as_double
-    as_int = _BITS["int"] | as_bigint
+def narrowest_type(field: str) -> str:
+    """The place in ``TYPES`` of the first type that the field reads as; null for a missing one."""
+    place = {name: i for i, name in enumerate(TYPES)}
+    # Each step is ordered so that the usual field meets a single regular expression.
     return f"""CASE
         WHEN {field} IS NULL THEN NULL
-        WHEN {matches(field, NOTATIONS["double"])} THEN CASE
-            WHEN contains({field}, '.') THEN {as_double}
-            WHEN {parse(field, "bigint")} BETWEEN -2147483648 AND 2147483647 THEN {as_int}
-            WHEN {parse(field, "bigint")} IS NOT NULL THEN {as_bigint}
-            ELSE {as_double} END
-        WHEN {parse(field, "timestamp")} IS NOT NULL THEN {_BITS["timestamp"]}
-        WHEN {matches(field, NOTATIONS["boolean"])} THEN {_BITS["boolean"]}
-        ELSE 0 END"""
-
-
-def preferred_type(bits: str) -> str:
-    """The name of the first type among the bits of ``fitting_types``, else "string"."""
-    cases = " ".join(f"WHEN ({bits} & {bit}) > 0 THEN '{name}'" for name, bit in _BITS.items())
-    return f"CASE {cases} ELSE 'string' END"
+        WHEN NOT contains({field}, '.') AND {matches(field, _INTEGER)} THEN CASE
+            WHEN octet_length({field}) < 10 THEN {place["int"]}
+            WHEN try_cast({field} AS bigint) BETWEEN -2147483648 AND 2147483647 THEN {place["int"]}
+            WHEN try_cast({field} AS bigint) IS NOT NULL THEN {place["bigint"]}
+            ELSE {place["double"]} END
+        WHEN {matches(field, NOTATIONS["double"])} THEN {place["double"]}
+        WHEN {parse(field, "timestamp")} IS NOT NULL THEN {place["timestamp"]}
+        WHEN {matches(field, NOTATIONS["boolean"])} THEN {place["boolean"]}
+        ELSE {place["string"]} END"""
+
+
+def common_type(lowest: str, highest: str) -> str:
+    """The name of the type that fits a column, from the range of its ``narrowest_type`` values.
+
+    Numbers widen to the widest among them; any other mixture is text, and so is an empty column.
+    """
+    compatible = f"{lowest} = {highest} OR {highest} <= {TYPES.index('double')}"
+    return f"if({compatible}, {text_at(TYPES, highest)}, 'string')"

@@ -68,12 +68,10 @@ def infer_feed_types(spark: SparkSession, location: str) -> DataFrame:
 
 def infer_types(fields: DataFrame) -> DataFrame:
     """Per text column, the first type that fits all its values, and the number of these."""
-    every_field = array(map(quote, fields.columns))
-    values = fields.selectExpr(f"posexplode({every_field}) AS (position, value)")
-    verdict = {
-        "fitting": f"bit_and({parsing.fitting_types('value')})",
-        "n_values": "count(value)",
-    }
+    lines = fields.selectExpr(f"{array(map(quote, fields.columns))} AS line")
+    values = lines.selectExpr("posexplode(line) AS (position, value)")
+    kind = parsing.narrowest_type("value")
+    verdict = {"lowest": f"min({kind})", "highest": f"max({kind})", "n_values": "count(value)"}
     return (
         with_every_position(values, len(fields.columns))
         .groupBy("position")
@@ -81,7 +79,7 @@ def infer_types(fields: DataFrame) -> DataFrame:
         .selectExpr(
             "position + 1 AS column_position",
             f"{text_at(fields.columns, 'position')} AS column_name",
-            f"{parsing.preferred_type('fitting')} AS column_type",
+            f"{parsing.common_type('lowest', 'highest')} AS column_type",
             "n_values",
         )
     )
