@@ -42,6 +42,20 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"try_divide({finite(numerator)}, {finite(denominator)})"
 
 
+def round_half_even(value: str, places: int) -> str:
+    """A double rounded like ``bround``: ties in its shortest decimal form go to the even digit.
+
+    ``bround`` builds a decimal for every value. Away from ties plain arithmetic gives the same
+    result at a fraction of the cost, as long as the scaled value keeps enough fractional digits.
+    """
+    exact = f"bround({value}, {places})"
+    if not 0 <= places <= 15:
+        return exact
+    scaled = f"{value} * 1e{places}"
+    clear_of_tie = f"abs({scaled}) < 1e11 AND abs({scaled} - rint({scaled})) < 0.499D"
+    return f"if({clear_of_tie}, rint({scaled}) / 1e{places}, {exact})"
+
+
 def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     """The zero-based bin of a value among ``bins`` equal parts of ``low`` to ``high``.
 

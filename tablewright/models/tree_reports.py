@@ -1,12 +1,13 @@
 """Look inside fitted trees. Every report has as many rows as the model has parts, not the data."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tablewright.models.trees import TrainingSet, TreeModel, as_examples
+from tablewright.functions.numeric import all_finite, as_double
+from tablewright.models.trees import TreeModel
 from tablewright.sources import files, local, scratch
 
 _NODES = """tree_no int, node_id int, feature string, threshold double,
@@ -46,28 +47,22 @@ def rules(spark: SparkSession, model: TreeModel) -> DataFrame:
     """
     rows = []
     if model.regressor is not None:
-        indices = model.indexer.categoryMaps if model.indexer is not None else {}
-        originals = {
-            slot: {index: value for value, index in numbering.items()}
-            for slot, numbering in indices.items()
-        }
+        numberings = model.indexer.categoryMaps if model.indexer is not None else {}
         for tree_no, nodes in _saved_nodes(spark, model).items():
-            rows += [(tree_no, *rule) for rule in _walk(nodes, model.features, originals)]
+            for node_id, node in _numbered(nodes):
+                test = _test(model, numberings, node.split) if node.leftChild >= 0 else [None] * 3
+                rows.append((tree_no, node_id, *test, int(node.impurityStats[0]), node.prediction))
     return local.from_rows(spark, sorted(rows), _NODES)
 
 
-def loss_curve(boosted: TreeModel, training: TrainingSet, test: DataFrame, label: str) -> DataFrame:
+def loss_curve(boosted: TreeModel, train: DataFrame, test: DataFrame, label: str) -> DataFrame:
     """Training and test mean squared error when only the first ``n_trees`` trees are used."""
     rows = []
     if boosted.regressor is not None:
-        held_out = as_examples(test, boosted.features, label)
-        n_test = held_out.count()
-        train_mse = boosted.regressor.evaluateEachIteration(training.examples, "squared")
-        test_mse = [None] * len(train_mse)
-        if n_test:
-            test_mse = boosted.regressor.evaluateEachIteration(held_out, "squared")
+        n_train, train_mse = _mse_per_tree(boosted, train, label)
+        n_test, test_mse = _mse_per_tree(boosted, test, label)
         losses = enumerate(zip(train_mse, test_mse), start=1)
-        rows = [(n_trees, training.n_rows, n_test, *loss) for n_trees, loss in losses]
+        rows = [(n_trees, n_train, n_test, *loss) for n_trees, loss in losses]
     return local.from_rows(
         test.sparkSession,
         rows,
@@ -75,6 +70,15 @@ def loss_curve(boosted: TreeModel, training: TrainingSet, test: DataFrame, label
     )
 
 
+def _mse_per_tree(boosted: TreeModel, df: DataFrame, label: str) -> tuple[int, list[float | None]]:
+    rows = df.where(all_finite([*boosted.features, label]))
+    n_rows = rows.count()
+    if not n_rows:
+        return 0, [None] * boosted.regressor.getNumTrees
+    examples = rows.selectExpr("*", f"{as_double(label)} AS _label", "1D AS _weight")
+    return n_rows, boosted.regressor.evaluateEachIteration(boosted.with_inputs(examples), "squared")
+
+
 def _saved_nodes(spark: SparkSession, model: TreeModel) -> dict[int, dict[int, Row]]:
     """The nodes by tree and id. PySpark exposes them only through the saved form of a model."""
     folder = scratch.new_folder(spark, "trees")
@@ -88,20 +92,22 @@ def _saved_nodes(spark: SparkSession, model: TreeModel) -> dict[int, dict[int, R
     return trees
 
 
-def _walk(
-    nodes: Mapping[int, Row], features: Sequence[str], originals: Mapping[int, Mapping]
-) -> Iterator[tuple]:
+def _numbered(nodes: Mapping[int, Row]) -> Iterator[tuple[int, Row]]:
     pending = [(1, nodes[0])]
     while pending:
         node_id, node = pending.pop()
-        feature = threshold = left_values = None
+        yield node_id, node
         if node.leftChild >= 0:
-            slot, values = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-            feature = features[slot]
-            if node.split.numCategories < 0:
-                threshold = values[0]
-            else:
-                left_values = sorted(originals.get(slot, {}).get(index, index) for index in values)
             pending.append((2 * node_id, nodes[node.leftChild]))
             pending.append((2 * node_id + 1, nodes[node.rightChild]))
-        yield node_id, feature, threshold, left_values, node.rawCount, node.prediction
+
+
+def _test(model: TreeModel, numberings: Mapping[int, Mapping[float, int]], split: Row) -> tuple:
+    """A split's feature, threshold and left values, with bin and category numbers undone."""
+    feature, left = model.features[split.featureIndex], split.leftCategoriesOrThreshold
+    if split.numCategories < 0:
+        edges = model.edges.get(feature)
+        return feature, edges[int(left[0])] if edges else left[0], None
+    if numbering := numberings.get(split.featureIndex):
+        left = [value for value, number in numbering.items() if number in left]
+    return feature, None, sorted(left)

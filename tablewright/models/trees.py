@@ -1,8 +1,11 @@
-"""Regression trees, random forests and gradient-boosted trees, grown by MLlib."""
+"""Regression trees, random forests and gradient-boosted trees, grown by MLlib.
+
+All are fitted on the rows whose features and label are finite. Features made by
+``CategoryIndexer`` are split as unordered categories.
+"""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler, VectorIndexer, VectorIndexerModel
@@ -10,11 +13,13 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.features import binning
 from tablewright.features.categories import vocabulary_size
 from tablewright.features.encoding import nominal
 from tablewright.features.vectors import MAX_CATEGORIES
 from tablewright.functions.literals import quote
 from tablewright.functions.numeric import all_finite, as_double
+from tablewright.functions.statistics import aggregates
 from tablewright.operators.sampling import SEED
 from tablewright.sources import scratch
 
@@ -28,19 +33,11 @@ _MIN_PARTITION_ROWS = 8_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Complete rows as ``_vector`` and ``_label``, prepared once for any number of tree models."""
-
-    features: Sequence[str]
-    examples: DataFrame
-    n_rows: int
-
-
 class TreeModel(Model):
     """A fitted tree or ensemble; the prediction is null unless all features are finite.
 
-    ``regressor`` is the MLlib model, and ``indexer`` the stage that renumbers its categories.
+    ``regressor`` is the MLlib model. It sees bin numbers for the features that have ``edges``, and
+    category numbers for those that ``indexer`` renumbers.
     """
 
     def __init__(
@@ -48,116 +45,153 @@ class TreeModel(Model):
         features: Sequence[str],
         regressor: Model | None = None,
         indexer: VectorIndexerModel | None = None,
+        edges: binning.Edges | None = None,
     ):
         super().__init__()
         self.features = list(features)
         self.regressor = regressor
         self.indexer = indexer
+        self.edges = edges or {}
+
+    def with_inputs(self, df: DataFrame) -> DataFrame:
+        """Add the vector column that ``regressor`` reads."""
+        binned = binning.with_bin_numbers(df, self.edges)
+        vectors = _with_vector(binned, _input_columns(self.features, self.edges))
+        return vectors if self.indexer is None else self.indexer.transform(vectors)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.regressor is None:
             return dataset.selectExpr("*", "double(NULL) AS prediction")
-        vectors = _with_vector(dataset, self.features)
-        if self.indexer is not None:
-            vectors = self.indexer.transform(vectors)
-        return self.regressor.transform(vectors).selectExpr(
+        return self.regressor.transform(self.with_inputs(dataset)).selectExpr(
             *map(quote, dataset.columns),
             f"if({all_finite(self.features)}, prediction, NULL) AS prediction",
         )
 
 
-def as_examples(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """``_vector`` and ``_label`` of the rows in which the features and the label are finite."""
-    rows = df.where(all_finite([*features, label]))
-    return _with_vector(rows, features).selectExpr("_vector", f"{as_double(label)} AS _label")
-
-
-def training_set(train: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
-    """Spread the complete rows evenly, in a fixed order, and checkpoint them.
-
-    Bootstrap samples are drawn by position, so a fixed order makes a seeded fit repeatable and
-    lets a lost partition be recomputed with the same draws.
-    """
-    columns = [quote(name) for name in (*features, label)]
-    rows = train.select(*columns).where(all_finite([*features, label]))
-    n_rows = rows.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        1,
-        min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)),
-        math.ceil(n_rows / _MAX_PARTITION_ROWS),
-    )
-    arranged = rows.repartition(partitions).sortWithinPartitions(*columns)
-    marked = _mark_categories(arranged, features, bins=min(BINS, n_rows))
-    return TrainingSet(features, scratch.checkpoint(as_examples(marked, features, label)), n_rows)
-
-
-def fit_tree(training: TrainingSet, max_depth: int = MAX_DEPTH, seed: int = SEED) -> TreeModel:
-    """One variance-reducing tree. Features with few values are unordered categories."""
-    regressor = DecisionTreeRegressor(maxDepth=max_depth, maxBins=BINS, seed=seed)
-    return _fit(training, regressor, find_categories=True)
+def fit_tree(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
+) -> TreeModel:
+    """One variance-reducing tree. Features with at most four values are unordered categories."""
+    learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=BINS, seed=seed)
+    return _fit_on_rows(learner, train, features, label)
 
 
 def fit_forest(
-    training: TrainingSet, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    n_trees: int = N_TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
 ) -> TreeModel:
-    """The mean of trees grown on bootstrap samples, trying a third of the features per split."""
-    regressor = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, maxBins=BINS, seed=seed)
-    return _fit(training, regressor, find_categories=True)
+    """The mean of such trees on bootstrap samples, trying a third of the features per split."""
+    learner = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, maxBins=BINS, seed=seed)
+    return _fit_on_rows(learner, train, features, label)
 
 
 def fit_boosted(
-    training: TrainingSet,
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
     n_trees: int = N_TREES,
     step: float = STEP,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
 ) -> TreeModel:
-    """Trees boosted on squared loss: the first at full weight, the others at ``step``."""
-    regressor = GBTRegressor(
-        maxIter=n_trees, stepSize=step, maxDepth=max_depth, maxBins=BINS, seed=seed
+    """Trees boosted on squared loss: the first at full weight, the others at ``step``.
+
+    Boosting passes over its input once per level of every tree, a hundred times by default. No
+    tree can tell apart rows that share the bins of all features, and under squared loss only their
+    count and mean label matter. So the rows are first merged into one weighted row per such cell,
+    which gives the same trees from an input that stops growing with the table.
+    """
+    rows = _complete_rows(train, features, label)
+    n_rows = rows.count()
+    if not n_rows:
+        return TreeModel(features)
+    numbers = [name for name in features if not _n_categories(rows, name, BINS)]
+    edges = binning.find_edges(rows, n_rows, numbers, BINS, seed)
+    inputs = _input_columns(features, edges)
+    cells = (
+        binning.with_bin_numbers(rows, edges)
+        .groupBy(*map(quote, inputs))
+        .agg(*aggregates({"_label": "avg(_label)", "_weight": "count(*)"}))
+    )
+    cells = scratch.checkpoint(_balanced(cells, min(n_rows, BINS ** len(features))))
+    learner = GBTRegressor(
+        featuresCol="_vector",
+        labelCol="_label",
+        weightCol="_weight",
+        maxIter=n_trees,
+        stepSize=step,
+        maxDepth=max_depth,
+        maxBins=BINS,
+        seed=seed,
     )
-    return _fit(training, regressor, find_categories=False)
+    return TreeModel(features, learner.fit(_with_vector(cells, inputs, cells.count())), edges=edges)
 
 
-def _fit(
-    training: TrainingSet,
-    regressor: DecisionTreeRegressor | RandomForestRegressor | GBTRegressor,
-    find_categories: bool,
+def _fit_on_rows(
+    learner: DecisionTreeRegressor | RandomForestRegressor,
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
 ) -> TreeModel:
-    if not training.n_rows:
-        return TreeModel(training.features)
-    examples, indexer, vector = training.examples, None, "_vector"
+    rows = _complete_rows(train, features, label)
+    n_rows = rows.count()
+    if not n_rows:
+        return TreeModel(features)
+    vectors = _with_vector(_balanced(rows, n_rows), features, n_rows)
+    examples = scratch.checkpoint(vectors.select("_vector", "_label"))
+    learner.setLabelCol("_label")
     # MLlib refuses a feature with more categories, the unseen one included, than there are rows.
-    if find_categories and training.n_rows > MAX_CATEGORIES:
-        vector = "_indexed"
-        indexer = VectorIndexer(
-            inputCol="_vector", outputCol=vector, maxCategories=MAX_CATEGORIES, handleInvalid="keep"
-        ).fit(examples)
-        examples = indexer.transform(examples)
-    fitted = regressor.setFeaturesCol(vector).setLabelCol("_label").fit(examples)
-    return TreeModel(training.features, fitted, indexer)
+    if n_rows <= MAX_CATEGORIES:
+        return TreeModel(features, learner.setFeaturesCol("_vector").fit(examples))
+    indexer = VectorIndexer(
+        inputCol="_vector", outputCol="_indexed", maxCategories=MAX_CATEGORIES, handleInvalid="keep"
+    ).fit(examples)
+    regressor = learner.setFeaturesCol("_indexed").fit(indexer.transform(examples))
+    return TreeModel(features, regressor, indexer)
+
 
+def _complete_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    rows = df.where(all_finite([*features, label]))
+    return rows.selectExpr(*map(quote, features), f"{as_double(label)} AS _label")
 
-def _mark_categories(df: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
-    """Tell MLlib that the features made by ``CategoryIndexer`` are unordered.
 
-    A tree needs a bin per category, plus one each for unseen and null. A column with more
-    categories than that is split on as the frequency rank that its index is.
-    """
-    for name in features:
-        size = vocabulary_size(df, name)
-        if size is not None and size + 2 <= bins:
-            df = df.withMetadata(name, nominal(size + 2))
-    return df
-
-
-def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    # The assembler would cast to double by itself, but drop the marks of categories in doing so.
-    slots = [f"_slot_{i}" for i in range(len(features))]
-    doubles = (
-        F.expr(as_double(name)).alias(slot, metadata=df.schema[name].metadata)
-        for name, slot in zip(features, slots)
+def _balanced(df: DataFrame, max_rows: int) -> DataFrame:
+    """Spread rows evenly and in a fixed order, since MLlib draws its samples by position."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = max(
+        min(cores, math.ceil(max_rows / _MIN_PARTITION_ROWS)),
+        math.ceil(max_rows / _MAX_PARTITION_ROWS),
     )
-    assembler = VectorAssembler(inputCols=slots, outputCol="_vector", handleInvalid="keep")
-    return assembler.transform(df.select("*", *doubles))
+    return df.repartition(partitions).sortWithinPartitions(*map(quote, df.columns))
+
+
+def _input_columns(features: Sequence[str], edges: binning.Edges) -> list[str]:
+    return [binning.binned_name(name) if name in edges else name for name in features]
+
+
+def _n_categories(df: DataFrame, column: str, bins: int) -> int | None:
+    """The categories of an indexed column, unseen and null included, if each can have a bin.
+
+    A column with more is split on as the frequency rank that its index is.
+    """
+    size = vocabulary_size(df, column)
+    return size + 2 if size is not None and size + 2 <= bins else None
+
+
+def _with_vector(df: DataFrame, columns: Sequence[str], n_rows: int = BINS) -> DataFrame:
+    """Add ``_vector``, with the categorical slots marked for a fit on ``n_rows`` rows."""
+    slots = {}
+    for i, name in enumerate(columns):
+        categories = _n_categories(df, name, min(BINS, n_rows))
+        marks = nominal(categories) if categories else {}
+        slots[f"_slot_{i}"] = F.expr(as_double(name)).alias(f"_slot_{i}", metadata=marks)
+    assembler = VectorAssembler(inputCols=list(slots), outputCol="_vector", handleInvalid="keep")
+    return assembler.transform(df.select("*", *slots.values()))

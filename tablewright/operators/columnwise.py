@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType
@@ -68,9 +69,13 @@ def with_every_position(values: DataFrame, count: int) -> DataFrame:
 
 
 def aggregate_each(df: DataFrame, statistics: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """One row per column from ``{column: {statistic: aggregate}}``, in a single aggregation.
+    """One row per column from ``{column: {statistic: aggregate}}``.
 
-    Unlike ``stack`` it takes columns of different types, but its plan grows with their number.
+    Unlike ``stack`` it takes columns of different types. Its generated code grows with their
+    number, so it suits a few simple aggregates per column.
     """
     rows = (struct({"column_name": text(name), **fields}) for name, fields in statistics.items())
-    return df.selectExpr(f"{array(rows)} AS statistics").selectExpr("inline(statistics)")
+    return union_all(
+        df.selectExpr(f"{array(some)} AS statistics").selectExpr("inline(statistics)")
+        for some in batched(rows, SLICE_WIDTH)
+    )

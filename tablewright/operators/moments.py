@@ -5,7 +5,6 @@ on the number of columns, and those of two sets of rows merge, so they combine o
 per group and across the batches of a stream.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from tablewright.functions.literals import array, number, quote
 from tablewright.functions.numeric import all_finite, as_double, double_array
 from tablewright.functions.statistics import aggregates
+from tablewright.session import merge_tasks
 
 # Up to this many columns take one SQL aggregate per pair; more take a matrix product per batch.
 _MAX_SQL_COLUMNS = 8
@@ -135,9 +135,8 @@ def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
 
     # Every input partition yields one matrix. A middle layer of tasks merges them, so that the
     # number to fetch depends on the cluster and not on the table.
-    mergers = math.isqrt(df.sparkSession.sparkContext.defaultParallelism)
     partials = df.selectExpr(f"{double_array(columns)} AS values").mapInArrow(measure, _SCHEMA)
-    combined = partials.repartition(mergers).mapInArrow(combine, _SCHEMA)
+    combined = partials.repartition(merge_tasks(df.sparkSession)).mapInArrow(combine, _SCHEMA)
     return _merged(_unpacked(combined.toArrow().to_batches()), width)
 
 

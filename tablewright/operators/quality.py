@@ -3,35 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField
 
-from tablewright.functions.literals import quote, text_at
+from tablewright.functions.literals import array, quote, struct
 from tablewright.functions.statistics import aggregates
-from tablewright.operators.columnwise import FLOATING, aggregate_each, stack, with_every_position
+from tablewright.operators.columnwise import FLOATING, aggregate_each, stack
+from tablewright.session import merge_tasks
 from tablewright.sources import local
 
-_PRESENT, _NULL, _NAN, _EMPTY = range(4)
-
 # 2^14 registers give a standard error of 0.8 percent, and near-exact counts of small sets.
 _SKETCH_BITS = 14
 
 
 def missing_values(df: DataFrame) -> DataFrame:
     """Per column of any type: its nulls, NaNs and empty strings, and the share null or NaN."""
-    states = with_every_position(stack(df, [_state(field) for field in df.schema]), len(df.columns))
-    counts = {
-        "n_rows": "count(value)",
-        "n_null": f"count_if(value = {_NULL})",
-        "n_nan": f"count_if(value = {_NAN})",
-        "n_empty": f"count_if(value = {_EMPTY})",
-    }
-    return (
-        states.groupBy("position")
-        .agg(*aggregates(counts))
-        .selectExpr(
-            f"{text_at(df.columns, 'position')} AS column_name",
-            *counts,
-            "try_divide(n_null + n_nan, n_rows) AS missing_share",
-        )
-    )
+    counts = aggregate_each(df, {field.name: _gap_counts(field) for field in df.schema})
+    return counts.selectExpr("*", "try_divide(n_null + n_nan, n_rows) AS missing_share")
 
 
 def distinct_counts(df: DataFrame, max_categories: int = 4) -> DataFrame:
@@ -40,32 +25,28 @@ def distinct_counts(df: DataFrame, max_categories: int = 4) -> DataFrame:
     ``is_categorical`` says exactly whether there are 1 to ``max_categories`` distinct values: the
     columns whose estimate comes near that are read again and counted.
     """
-    values = {field.name: _comparable(field) for field in df.schema}
-    sketched = aggregate_each(df, {name: _sketch(value) for name, value in values.items()})
-    estimates = sketched.collect()
-    few = [row.column_name for row in estimates if row.estimate <= 2 * max_categories]
-    exact = {}
-    if few:
-        distinct = stack(df, [f"string({values[name]})" for name in few]).dropna().distinct()
-        exact = {few[position]: n for position, n in distinct.groupBy("position").count().collect()}
+    values = [_comparable(field) for field in df.schema]
+    sizes, distinct = _count_and_estimate(df, values)
+    if few := [i for i, estimate in enumerate(distinct) if estimate <= 2 * max_categories]:
+        found = stack(df, [f"string({values[i]})" for i in few]).dropna().distinct()
+        for position, exact in found.groupBy("position").count().collect():
+            distinct[few[position]] = exact
+    categorical = (1 <= count <= max_categories for count in distinct)
     return local.from_rows(
         df.sparkSession,
-        [
-            (name, n_values, exact.get(name, estimate), 1 <= exact.get(name, 0) <= max_categories)
-            for name, n_values, estimate in estimates
-        ],
+        zip(df.columns, sizes, distinct, categorical),
         "column_name string, n_values bigint, approx_distinct bigint, is_categorical boolean",
     )
 
 
-def _state(field: StructField) -> str:
+def _gap_counts(field: StructField) -> dict[str, str]:
     column = quote(field.name)
-    special = ""
-    if isinstance(field.dataType, FLOATING):
-        special = f"WHEN isnan({column}) THEN {_NAN}"
-    elif isinstance(field.dataType, StringType):
-        special = f"WHEN {column} = '' THEN {_EMPTY}"
-    return f"CASE WHEN {column} IS NULL THEN {_NULL} {special} ELSE {_PRESENT} END"
+    return {
+        "n_rows": "count(*)",
+        "n_null": f"count(*) - count({column})",
+        "n_nan": f"count_if(isnan({column}))" if isinstance(field.dataType, FLOATING) else "0L",
+        "n_empty": f"count_if({column} = '')" if isinstance(field.dataType, StringType) else "0L",
+    }
 
 
 def _comparable(field: StructField) -> str:
@@ -74,9 +55,22 @@ def _comparable(field: StructField) -> str:
     return f"nanvl({column} + 0D, NULL)" if isinstance(field.dataType, FLOATING) else column
 
 
-def _sketch(value: str) -> dict[str, str]:
-    hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-    return {
-        "n_values": f"count({value})",
-        "estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS}))",
+def _count_and_estimate(df: DataFrame, values: list[str]) -> tuple[list[int], list[int]]:
+    """Count and sketch each expression. A middle layer of tasks merges the partitions' sketches."""
+    hashes = {f"h{i}": f"if({v} IS NULL, NULL, xxhash64({v}))" for i, v in enumerate(values)}
+    sketches = {
+        h: struct({"n": f"count({h})", "sketch": f"hll_sketch_agg({h}, {_SKETCH_BITS})"})
+        for h in hashes
     }
+    merged = (
+        # As a generator's output the hashes are compiled; inside the sketch they are interpreted.
+        df.selectExpr(f"inline(array({struct(hashes)}))")
+        .selectExpr("*", f"spark_partition_id() % {merge_tasks(df.sparkSession)} AS merger")
+        .groupBy("merger")
+        .agg(*aggregates(sketches))
+        .selectExpr(
+            array(f"coalesce(sum({h}.n), 0)" for h in hashes),
+            array(f"hll_sketch_estimate(hll_union_agg({h}.sketch))" for h in hashes),
+        )
+    )
+    return tuple(merged.first())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import number, quote
-from tablewright.functions.numeric import finite, ratio
+from tablewright.functions.numeric import as_double, finite, ratio, round_half_even
 from tablewright.operators.columnwise import (
     FLOATING,
     aggregate_each,
@@ -48,8 +48,12 @@ def fill_numeric(
 
 def round_floats(df: DataFrame, places: int = 2) -> DataFrame:
     """Round all floating-point columns. Ties in the shortest decimal form go to the even digit."""
-    floats = columns_of_type(df, FLOATING)
-    return df.withColumns({name: F.expr(f"bround({quote(name)}, {places})") for name in floats})
+    return df.withColumns(
+        {
+            name: F.expr(round_half_even(as_double(name), places)).cast(df.schema[name].dataType)
+            for name in columns_of_type(df, FLOATING)
+        }
+    )
 
 
 def concat_as_text(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame:

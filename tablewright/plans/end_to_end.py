@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.datasets import (
     ADVERTISING_FIELDS,
@@ -17,7 +16,7 @@ from tablewright.datasets import (
     SIGNALS,
 )
 from tablewright.functions.numeric import all_finite
-from tablewright.models import evaluation, trees
+from tablewright.models import evaluation
 from tablewright.models.linear import LinearFit
 from tablewright.operators import correlation, distributions, feeds, profile, sampling, wrangle
 from tablewright.operators.columnwise import columns_containing, union_all, union_labelled
@@ -122,18 +121,16 @@ def advertising_regression_job(
 
 def _compare_models(store: Store, campaigns: DataFrame) -> DataFrame:
     train, test = sampling.split(campaigns, "campaign_id")
-    training = trees.training_set(train, SALES_FEATURES, SALES)
     moments = table_moments(train, SALES_COLUMNS)
 
     def fit_and_assess(name: str) -> DataFrame:
         if name in PENALTIES:
             model, assess = LinearFit(SALES_FEATURES, moments, PENALTIES[name]), assess_linear
         else:
-            model, assess = TREE_LEARNERS[name](training), assess_trees
+            model, assess = TREE_LEARNERS[name](train, SALES_FEATURES, SALES), assess_trees
         scored = evaluation.score(model, test, SALES, keep=["campaign_id"])
         return assess(store.section(name), model, scored)["holdout_accuracy"]
 
     steps = {name: partial(fit_and_assess, name) for name in (*PENALTIES, *TREE_LEARNERS)}
-    n_train = F.lit(training.n_rows).cast("bigint").alias("n_train")
     accuracy = union_labelled("model", run_together(store.spark, steps))
-    return accuracy.select("model", n_train, "n_test", "r2")
+    return accuracy.selectExpr("model", f"{moments.n}L AS n_train", "n_test", "r2")

@@ -29,7 +29,7 @@ def decision_tree_job(
 ) -> DataFrame:
     """Fit one tree to sales, store its holdout reports, and score all campaigns of both splits."""
     train, test = split_campaigns(spark, data_dir)
-    model = trees.fit_tree(trees.training_set(train, SALES_FEATURES, SALES))
+    model = trees.fit_tree(train, SALES_FEATURES, SALES)
     stored = assess_trees(Store(spark, output_dir), model, _scored(model, test))
     both = union_labelled("split", {"train": _scored(model, train), "test": stored["predictions"]})
     return both.select("campaign_id", "split", "label", "prediction", "error")
@@ -52,7 +52,7 @@ def boosted_trees_job(
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales tree as a table of rules that can be read, or applied without Spark."""
     train, _ = split_campaigns(spark, data_dir)
-    model = trees.fit_tree(trees.training_set(train, SALES_FEATURES, SALES))
+    model = trees.fit_tree(train, SALES_FEATURES, SALES)
     return tree_reports.rules(spark, model).drop("tree_no")
 
 
@@ -97,8 +97,8 @@ def tree_error_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout error after each boosted tree, to see how many are worth growing."""
     train, test = split_campaigns(spark, data_dir)
-    training = trees.training_set(train, SALES_FEATURES, SALES)
-    return tree_reports.loss_curve(trees.fit_boosted(training), training, test, SALES)
+    model = trees.fit_boosted(train, SALES_FEATURES, SALES)
+    return tree_reports.loss_curve(model, train, test, SALES)
 
 
 def transaction_amount_boosting(
@@ -124,7 +124,7 @@ def transaction_amount_boosting(
 
     indexer = CategoryIndexer(categorical, index_nulls=True).fit(train)
     features = [*map(indexed_name, categorical), *numeric]
-    model = trees.fit_boosted(trees.training_set(indexer.transform(train), features, "amount"))
+    model = trees.fit_boosted(indexer.transform(train), features, "amount")
 
     store = Store(spark, output_dir)
     scored = evaluation.score(model, indexer.transform(test), "amount", keep=["transaction_id"])
@@ -141,18 +141,17 @@ def _ensemble_job(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str
 ) -> DataFrame:
     train, test = split_campaigns(spark, data_dir)
-    model = TREE_LEARNERS[name](trees.training_set(train, SALES_FEATURES, SALES))
+    model = TREE_LEARNERS[name](train, SALES_FEATURES, SALES)
     return assess_trees(Store(spark, output_dir), model, _scored(model, test))["predictions"]
 
 
 def _compare(
     train: DataFrame, names: Sequence[str], report: Callable[[str, TreeModel], DataFrame]
 ) -> DataFrame:
-    """Fit the named models concurrently on one training set, and append their reports."""
-    training = trees.training_set(train, SALES_FEATURES, SALES)
+    """Fit the named models concurrently, and append their reports."""
 
     def fit_and_report(name: str) -> DataFrame:
-        return report(name, TREE_LEARNERS[name](training))
+        return report(name, TREE_LEARNERS[name](train, SALES_FEATURES, SALES))
 
     steps = {name: partial(fit_and_report, name) for name in names}
     return union_labelled("model", run_together(train.sparkSession, steps))

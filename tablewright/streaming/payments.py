@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tablewright.datasets import EDGES_0_TO_100, PAYMENT_FIELDS, PAYMENT_MEASURES
 from tablewright.functions import statistics
 from tablewright.functions.numeric import edge_bin, finite
-from tablewright.operators.columnwise import aggregate_each
+from tablewright.operators.columnwise import stack
 from tablewright.operators.feeds import stream_feed
+from tablewright.sources import local
 from tablewright.sources.csv import feed_location
 from tablewright.sources.store import Store
 from tablewright.sources.tables import stream_table
@@ -46,9 +47,19 @@ def stream_running_profile(
         .selectExpr("transaction_id", *(f"{finite(name)} AS {name}" for name in PAYMENT_MEASURES))
         .dropDuplicates(["transaction_id"])
     )
-    wanted = {name: statistics.summary(name) | statistics.shape(name) for name in PAYMENT_MEASURES}
-    profile = aggregate_each(payments, wanted)
-    return keep_current(profile, Store(spark, output_dir), "profile", large_state=True)
+    profile = (
+        stack(payments, PAYMENT_MEASURES)
+        .where("value IS NOT NULL")
+        .groupBy("position")
+        .agg(*statistics.aggregates(statistics.summary("value") | statistics.shape("value")))
+    )
+
+    def for_every_measure(current: DataFrame) -> DataFrame:
+        names = local.from_rows(spark, enumerate(PAYMENT_MEASURES), ["position", "column_name"])
+        return names.join(current, "position", "left").drop("position").fillna({"n_values": 0})
+
+    store = Store(spark, output_dir)
+    return keep_current(profile, store, "profile", finish=for_every_measure, large_state=True)
 
 
 def stream_daily_histogram(

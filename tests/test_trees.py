@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
 from tablewright.datasets import SALES, SALES_FEATURES
 from tablewright.features.categories import CategoryIndexer
@@ -24,10 +26,23 @@ def least_squares_r2(train, test) -> float:
     return brute_force.r2(test[SALES], brute_force.predict(estimates, test[FEATURES]))
 
 
+def assert_rules_fit(nodes, train, label):
+    """Send the training rows down a tree; each node must get the rows and the mean it claims."""
+    reaching = {1: train}
+    for node_id, node in sorted(nodes.items()):
+        rows = reaching.pop(node_id)
+        assert (node.n_rows, node.prediction) == (len(rows), pytest.approx(rows[label].mean()))
+        if node.feature:
+            values = rows[node.feature]
+            left = values.isin(node.left_values) if node.left_values else values <= node.threshold
+            reaching |= {2 * node_id: rows[left], 2 * node_id + 1: rows[~left]}
+    assert not reaching
+
+
 def test_codes_are_split_as_unordered_categories(spark, table):
     rows = [(code, 1.0, 10.0 * (code in (-1, 2))) for code in (-1, 0, 2, 5)] * 5
     df = table("code int, same double, y double", rows + [(9, NAN, 99.0)])
-    model = trees.fit_tree(trees.training_set(df, ["code", "same"], "y"), max_depth=1)
+    model = trees.fit_tree(df, ["code", "same"], "y", max_depth=1)
     assert_same_rows(
         tree_reports.rules(spark, model),
         [
@@ -45,7 +60,7 @@ def test_more_categories_than_bins_are_split_by_frequency_rank(table):
     rows = [(f"c{i}", float(i >= 50)) for i in range(100) for _ in range(1 + (i >= 50))]
     df = table("c string, y double", rows)
     indexed = CategoryIndexer(["c"]).fit(df).transform(df)
-    model = trees.fit_tree(trees.training_set(indexed, ["c_indexed"], "y"))
+    model = trees.fit_tree(indexed, ["c_indexed"], "y")
     scored = model.transform(indexed).toPandas()
     assert brute_force.r2(scored.y, scored.prediction) > 0.9
 
@@ -53,23 +68,40 @@ def test_more_categories_than_bins_are_split_by_frequency_rank(table):
 def test_a_forest_is_repeatable(spark):
     df = spark.range(300).selectExpr("sin(id) AS a", "cos(id) AS b", "id % 7 + sin(id) AS y")
     first, second = (
-        trees.fit_forest(trees.training_set(rows, ["a", "b"], "y"), n_trees=3, max_depth=2)
+        trees.fit_forest(rows, ["a", "b"], "y", n_trees=3, max_depth=2)
         for rows in (df, df.repartition(3))
     )
     assert_same_rows(first.transform(df), rows_of(second.transform(df)))
 
 
+def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
+    df = spark.range(3_000).selectExpr(
+        "id", "id % 17 / 2 AS a", "id % 5 - 2D AS b", "sin(id % 17) * (id % 5) + randn(1) AS y"
+    )
+    model = trees.fit_boosted(df, ["a", "b"], "y", n_trees=3, max_depth=3)
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    plain = GBTRegressor(labelCol="y", maxIter=3, maxDepth=3).fit(vectors)
+
+    assert_same_rows(model.transform(df), rows_of(plain.transform(vectors).drop("features")))
+    assert_same_rows(
+        tree_reports.importances(spark, model), zip("ab", plain.featureImportances.toArray().tolist())
+    )
+
+
+def test_rules_of_a_boosted_tree_are_in_the_original_units(spark):
+    df = spark.range(3_000).selectExpr(
+        "if(id % 4 = 0, exp(randn(1)), 0) AS a", "if(id % 100 = 0, 0, 1) AS rare", "randn(2) AS noise"
+    )
+    df = df.selectExpr("a", "rare", "a + 9 * rare + noise AS y")
+    model = trees.fit_boosted(df, ["a", "rare"], "y", n_trees=1, max_depth=3)
+    assert 25 < len(model.edges["a"]) < 32 and model.edges["rare"] == [0.5]
+    assert_rules_fit(by_key(tree_reports.rules(spark, model), "node_id"), df.toPandas(), "y")
+
+
 def test_exported_rules_reproduce_every_node(spark, data, campaigns):
     nodes = by_key(tree_models.decision_tree_nodes(spark, data), "node_id")
-    reaching = {1: campaigns[0]}
-    for node_id, node in sorted(nodes.items()):
-        rows = reaching.pop(node_id)
-        assert (node.n_rows, node.prediction) == (len(rows), pytest.approx(rows[SALES].mean()))
-        if node.feature:
-            values = rows[node.feature]
-            left = values.isin(node.left_values) if node.left_values else values <= node.threshold
-            reaching |= {2 * node_id: rows[left], 2 * node_id + 1: rows[~left]}
-    assert not reaching and 32 <= max(nodes) < 64
+    assert_rules_fit(nodes, campaigns[0], SALES)
+    assert 32 <= max(nodes) < 64
 
 
 def test_a_leaf_predicts_the_mean_of_its_training_rows(spark, data, campaigns):
