@@ -7,13 +7,12 @@ import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from tablewright.functions.numeric import as_double
-from tablewright.sources import local
+from tablewright.operators.profile import sketch_percentiles
 
 # Per column, the ascending upper edges of all its bins but the last. A bin includes its upper edge.
 Edges = Mapping[str, Sequence[float]]
 
-_SAMPLE_ROWS = 20_000
+_PERCENTILES_PER_BIN = 16
 
 
 def binned_name(column: str) -> str:
@@ -21,17 +20,20 @@ def binned_name(column: str) -> str:
     return f"{column}_bin"
 
 
-def find_edges(rows: DataFrame, n_rows: int, columns: Sequence[str], bins: int, seed: int) -> Edges:
-    """Edges for at most ``bins`` bins per finite column, placed by a sample of the ``n_rows`` rows.
+def find_edges(df: DataFrame, columns: Sequence[str], bins: int) -> Edges:
+    """Edges for at most ``bins`` bins per column, in one pass. A constant column gets none.
 
-    A column that looks constant gets none.
+    They are chosen from a finer grid of percentiles. Plain quantiles would waste most bins of a
+    column that is usually zero, and merge both values of a rare flag.
     """
     if not columns:
         return {}
-    sample = rows.selectExpr(*map(as_double, columns)).sample(min(1.0, _SAMPLE_ROWS / n_rows), seed)
-    drawn = local.export_arrow(sample, max_rows=2 * _SAMPLE_ROWS)
-    edges = {name: _edges(values.to_numpy(), bins) for name, values in zip(columns, drawn.columns)}
-    return {name: found for name, found in edges.items() if found}
+    grid = np.linspace(0, 100, bins * _PERCENTILES_PER_BIN).tolist()
+    return {
+        row.column_name: _edges(row.percentiles, bins)
+        for row in sketch_percentiles(df, columns, grid).collect()
+        if row.n_values and row.percentiles[0] < row.percentiles[-1]
+    }
 
 
 def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
@@ -49,12 +51,12 @@ def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
     ).transform(df)
 
 
-def _edges(sample: np.ndarray, bins: int) -> list[float]:
-    values, counts = np.unique(sample, return_counts=True)
+def _edges(percentiles: Sequence[float], bins: int) -> list[float]:
+    values, counts = np.unique(percentiles, return_counts=True)
     last_of_bin = np.arange(len(values))
     if len(values) > bins:
         # A much repeated value counts as one bin's worth, which leaves the other bins for the rest.
-        reach = np.cumsum(np.minimum(counts, len(sample) // bins))
+        reach = np.cumsum(np.minimum(counts, _PERCENTILES_PER_BIN))
         last_of_bin = np.unique(np.searchsorted(reach, reach[-1] * np.arange(1, bins + 1) / bins))
     below = last_of_bin[:-1]
     return np.unique(values[below] / 2 + values[below + 1] / 2).tolist()

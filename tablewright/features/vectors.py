@@ -7,7 +7,7 @@ hands them to MLlib.
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ from tablewright.functions.numeric import (
 
 MAX_CATEGORIES = 4
 
+_SCREENED_ROWS = 50
+
 
 def labelled(
     df: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()
@@ -68,23 +70,35 @@ def index_categorical_slots(
     Zero comes first if present, the other values follow in ascending order. Returns the ``keep``
     columns, ``indexed_features`` and the list of ``categorical_slots``.
     """
-    # Adding zero turns negative zero into zero, which would otherwise be a category of its own.
-    values = array(f"{as_double(name)} + 0D" for name in features)
-    complete = df.selectExpr(*map(quote, keep), f"explode(array({values})) AS _values").where(
-        all_elements_finite("_values")
-    )
-    vectors = complete.withColumn("_vector", array_to_vector("_values")).withMetadata(
-        "_vector", {"ml_attr": {"num_attrs": len(features)}}
-    )
-    if complete.isEmpty():
-        indexed, slots = vectors.withColumnRenamed("_vector", "_indexed"), []
-    else:
-        indexer = VectorIndexer(
-            inputCol="_vector", outputCol="_indexed", maxCategories=max_categories
-        ).fit(vectors)
-        indexed, slots = indexer.transform(vectors), sorted(indexer.categoryMaps)
-    return indexed.select(
+    complete = df.where(all_elements_finite(double_array(features)))
+    categories = _few_values(complete, features, max_categories)
+
+    def indexed(name: str) -> str:
+        if name not in categories:
+            return as_double(name)
+        return f"array_position({array(map(number, categories[name]))}, {as_double(name)}) - 1D"
+
+    slots = array(str(slot) for slot, name in enumerate(features) if name in categories)
+    return complete.selectExpr(
         *map(quote, keep),
-        vector_to_array("_indexed").alias("indexed_features"),
-        F.expr(f"CAST({array(map(str, slots))} AS array<int>) AS categorical_slots"),
+        f"{array(map(indexed, features))} AS indexed_features",
+        f"CAST({slots} AS array<int>) AS categorical_slots",
     )
+
+
+def _few_values(df: DataFrame, columns: Sequence[str], most: int) -> dict[str, list[float]]:
+    """The values, in the order of their numbers, of each column that has at most ``most``.
+
+    A column with too many values in the first rows has too many overall, so only the remaining
+    ones are tracked through all rows.
+    """
+    first_rows = (row[0] for row in df.selectExpr(double_array(columns)).take(_SCREENED_ROWS))
+    remaining = [name for name, seen in zip(columns, zip(*first_rows)) if len(set(seen)) <= most]
+    if not remaining:
+        return {}
+    # Adding zero turns negative zero into zero, which would otherwise be a category of its own.
+    vector = array_to_vector(F.expr(array(f"{as_double(name)} + 0D" for name in remaining)))
+    sized = vector.alias("vector", metadata={"ml_attr": {"num_attrs": len(remaining)}})
+    indexer = VectorIndexer(inputCol="vector", outputCol="indexed", maxCategories=most)
+    numberings = indexer.fit(df.select(sized)).categoryMaps
+    return {remaining[i]: sorted(numbers, key=numbers.get) for i, numbers in numberings.items()}

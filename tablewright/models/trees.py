@@ -29,7 +29,7 @@ N_TREES = 20
 STEP = 0.1
 
 # Every level of every tree is a pass over all partitions, so they should be neither tiny nor huge.
-_MIN_PARTITION_ROWS = 8_000
+_MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -110,18 +110,17 @@ def fit_boosted(
     which gives the same trees from an input that stops growing with the table.
     """
     rows = _complete_rows(train, features, label)
-    n_rows = rows.count()
-    if not n_rows:
-        return TreeModel(features)
     numbers = [name for name in features if not _n_categories(rows, name, BINS)]
-    edges = binning.find_edges(rows, n_rows, numbers, BINS, seed)
+    edges = binning.find_edges(rows, numbers, BINS)
     inputs = _input_columns(features, edges)
-    cells = (
+    cells = scratch.checkpoint(
         binning.with_bin_numbers(rows, edges)
         .groupBy(*map(quote, inputs))
         .agg(*aggregates({"_label": "avg(_label)", "_weight": "count(*)"}))
     )
-    cells = scratch.checkpoint(_balanced(cells, min(n_rows, BINS ** len(features))))
+    n_cells = cells.count()
+    if not n_cells:
+        return TreeModel(features)
     learner = GBTRegressor(
         featuresCol="_vector",
         labelCol="_label",
@@ -132,7 +131,7 @@ def fit_boosted(
         maxBins=BINS,
         seed=seed,
     )
-    return TreeModel(features, learner.fit(_with_vector(cells, inputs, cells.count())), edges=edges)
+    return TreeModel(features, learner.fit(_examples(cells, inputs, n_cells)), edges=edges)
 
 
 def _fit_on_rows(
@@ -145,8 +144,7 @@ def _fit_on_rows(
     n_rows = rows.count()
     if not n_rows:
         return TreeModel(features)
-    vectors = _with_vector(_balanced(rows, n_rows), features, n_rows)
-    examples = scratch.checkpoint(vectors.select("_vector", "_label"))
+    examples = _examples(rows, features, n_rows)
     learner.setLabelCol("_label")
     # MLlib refuses a feature with more categories, the unseen one included, than there are rows.
     if n_rows <= MAX_CATEGORIES:
@@ -163,14 +161,17 @@ def _complete_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     return rows.selectExpr(*map(quote, features), f"{as_double(label)} AS _label")
 
 
-def _balanced(df: DataFrame, max_rows: int) -> DataFrame:
-    """Spread rows evenly and in a fixed order, since MLlib draws its samples by position."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
+def _examples(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """Checkpoint rows as vectors, evenly spread and in a fixed order.
+
+    MLlib draws its samples by position, so a lost partition must come back exactly as it was.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        min(cores, math.ceil(max_rows / _MIN_PARTITION_ROWS)),
-        math.ceil(max_rows / _MAX_PARTITION_ROWS),
+        min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS)
     )
-    return df.repartition(partitions).sortWithinPartitions(*map(quote, df.columns))
+    arranged = rows.repartition(partitions).sortWithinPartitions(*map(quote, rows.columns))
+    return scratch.checkpoint(_with_vector(arranged, columns, min(BINS, n_rows)).drop(*columns))
 
 
 def _input_columns(features: Sequence[str], edges: binning.Edges) -> list[str]:
@@ -186,12 +187,12 @@ def _n_categories(df: DataFrame, column: str, bins: int) -> int | None:
     return size + 2 if size is not None and size + 2 <= bins else None
 
 
-def _with_vector(df: DataFrame, columns: Sequence[str], n_rows: int = BINS) -> DataFrame:
-    """Add ``_vector``, with the categorical slots marked for a fit on ``n_rows`` rows."""
+def _with_vector(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Add ``_vector``, with its categorical slots marked as such."""
     slots = {}
     for i, name in enumerate(columns):
-        categories = _n_categories(df, name, min(BINS, n_rows))
+        categories = _n_categories(df, name, bins)
         marks = nominal(categories) if categories else {}
         slots[f"_slot_{i}"] = F.expr(as_double(name)).alias(f"_slot_{i}", metadata=marks)
     assembler = VectorAssembler(inputCols=list(slots), outputCol="_vector", handleInvalid="keep")
-    return assembler.transform(df.select("*", *slots.values()))
+    return assembler.transform(df.select("*", *slots.values())).drop(*slots)

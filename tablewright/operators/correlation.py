@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.literals import quote, text_at
 from tablewright.functions.numeric import finite
 from tablewright.functions.statistics import aggregates, pearson
 from tablewright.operators.columnwise import finite_values, with_every_position
 from tablewright.operators.moments import table_moments
+from tablewright.operators.ordering import top_rows
 from tablewright.sources import local
 
 
@@ -47,16 +49,15 @@ def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> D
         "if(target IS NULL, NULL, value) AS x",
         "if(value IS NULL, NULL, target) AS y",
     )
-    # The window sees one row per column.
-    rank = "row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, position)"
+    per_column = with_every_position(pairs, len(columns)).groupBy("position")
+    by_strength = [F.abs("correlation").desc(), "position"]
     return (
-        with_every_position(pairs, len(columns))
-        .groupBy("position")
-        .agg(*aggregates(pearson("x", "y")))
+        per_column.agg(*aggregates(pearson("x", "y")))
+        .transform(top_rows, by_strength, "strength_rank", n=len(columns))
         .selectExpr(
             f"{text_at(columns, 'position')} AS column_name",
             "n_rows",
             "correlation",
-            f"{rank} AS strength_rank",
+            "strength_rank",
         )
     )

@@ -115,10 +115,10 @@ def validate_lines(lines: DataFrame, types: FieldTypes, id_column: str) -> DataF
     return (
         csv.split_fields(csv.data_lines(lines), list(types), keep=origin)
         .selectExpr("*", f"{record} AS _record")
-        .selectExpr(*origin, "_record AS record", f"{flaw} AS flaw", f"CASE {unreadable} END AS bad")
+        .selectExpr(*origin, "_record", f"{flaw} AS flaw", f"CASE {unreadable} END AS bad")
         .selectExpr(
             *origin,
-            "record",
+            "_record AS record",
             "coalesce(flaw, if(bad IS NULL, NULL, 'bad_value')) AS reason",
             "if(flaw IS NULL, bad, NULL) AS column_name",
         )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array, quote, struct, text
-from tablewright.operators.sizing import fits_broadcast
 from tablewright.settings import HOT_KEY_ROWS
+from tablewright.sources.sizing import fits_broadcast
 
 JOIN_TYPES = ("inner", "left", "right", "full")
 

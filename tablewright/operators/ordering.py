@@ -7,11 +7,12 @@ by Unicode code point.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array, quote
 from tablewright.sources import scratch
+from tablewright.sources.sizing import limit_tasks
 
 Order = Sequence[Column | str]
 
@@ -46,5 +47,5 @@ def number_rows(df: DataFrame, order: Order, output: str, start: int = 1) -> Dat
 
 def top_rows(df: DataFrame, order: Order, output: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows in sorted order, numbered from 1. Each task passes on only ``n``."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(n).select(position.alias(output), "*")
+    first = limit_tasks(df).orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return first.selectExpr(f"int(monotonically_increasing_id()) + 1 AS {quote(output)}", "*")

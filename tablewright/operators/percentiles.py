@@ -16,11 +16,15 @@ from tablewright.functions.literals import array, number, quote
 from tablewright.functions.statistics import aggregates, summary
 from tablewright.operators.columnwise import SLICE_WIDTH, finite_values
 from tablewright.operators.joins import join
-from tablewright.operators.sizing import materialize
 from tablewright.settings import MAX_SORTED_VALUES
 from tablewright.sources import scratch
+from tablewright.sources.sizing import materialize
 
 _CELLS = 1_024
+
+# A task gathers several groups at once, so each may take only a part of its allowance.
+_GROUPS_PER_TASK = 32
+
 _SUMMARY = summary("value")
 _SORTED = "sort_array(collect_list(value)) AS sorted"
 
@@ -42,11 +46,12 @@ def summarize_with_percentiles(
     rows = df.selectExpr(
         *(f"{quote(name)} AS {key}" for name, key in zip(by, keys)), *map(quote, columns)
     )
-    limit = max(1, MAX_SORTED_VALUES.get(df.sparkSession) // min(len(columns), SLICE_WIDTH))
-    if by:
+    per_task = MAX_SORTED_VALUES.get(df.sparkSession)
+    limit = max(1, per_task // _GROUPS_PER_TASK)
+    if rows.count() * min(len(columns), SLICE_WIDTH) <= per_task:
+        result = _by_sorting(finite_values(rows, columns, keys), keys, percents)
+    elif by:
         result = _per_group(rows, columns, keys, percents, limit)
-    elif rows.count() <= limit:
-        result = _by_sorting(finite_values(rows, columns), keys, percents)
     else:
         values = finite_values(rows, columns).withColumnRenamed("position", "series")
         result = _by_narrowing(values, percents, limit).withColumnRenamed("series", "position")
@@ -91,19 +96,26 @@ def _by_sorting(values: DataFrame, keys: list[str], percents: Sequence[float]) -
 
 
 def _by_narrowing(values: DataFrame, percents: Sequence[float], limit: int) -> DataFrame:
-    """Percentiles per ``series`` of ``value``, with at most ``limit`` values sorted together.
+    """Percentiles per ``series`` of ``value``.
 
     A bracket holds the ``size`` values from ``low`` to ``high``; ``below`` values are smaller.
+    Narrowing ends when the brackets above ``limit`` would fit in one task even all together.
     """
     totals = materialize(values.groupBy("series").agg(*aggregates(_SUMMARY)))
     brackets = totals.where("n_values > 0").selectExpr(
-        "series", "n_values", "0L AS below", "n_values AS size", "min_value AS low", "max_value AS high"
+        "series",
+        "n_values",
+        "0L AS below",
+        "n_values AS size",
+        "min_value AS low",
+        "max_value AS high",
     )
     too_large = f"size > {limit} AND low < high"
     while True:
         cells = _wanted_cells(values, brackets.where(too_large), percents)
         brackets = materialize(brackets.where(f"NOT ({too_large})").unionByName(cells))
-        if brackets.where(too_large).isEmpty():
+        (excess,) = brackets.where(too_large).selectExpr("coalesce(sum(size), 0)").first()
+        if excess <= limit * _GROUPS_PER_TASK:
             break
         # At least two more passes follow, and they need only the values still in question.
         remaining = _inside(values, brackets.where("low < high"))

@@ -17,10 +17,12 @@ from tablewright.operators.columnwise import aggregate_each, columns_of_type, fi
 from tablewright.operators.percentiles import summarize_with_percentiles
 from tablewright.operators.wrangle import append_by_name
 from tablewright.sources import local
+from tablewright.sources.sizing import limit_tasks
 
 QUARTILES = (25, 50, 75)
 DECILES = tuple(range(0, 101, 10))
 QUARTILES_AND_DECILES = tuple(sorted({*QUARTILES, *DECILES}))
+RANK_ERROR = 0.001
 
 _SUMMARY_LABELS = {
     "count": "double(n_values)",
@@ -34,9 +36,7 @@ _DESCRIPTION = """column_name string, n_values bigint, mean double, stddev doubl
     min_number double, max_number double, min_text string, max_text string"""
 
 
-def summarize(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[float] = ()
-) -> DataFrame:
+def summarize(df: DataFrame, columns: Sequence[str], percents: Sequence[float] = ()) -> DataFrame:
     """Per ``column_name``: count, mean, deviation, range and, if asked for, ``percentiles``."""
     if percents:
         return _named(summarize_with_percentiles(df, columns, percents), columns)
@@ -109,18 +109,24 @@ def percentile_table(df: DataFrame, columns: Sequence[str], percents: Sequence[f
     return _row_per_percent(summarize(df, columns, percents), percents)
 
 
-def approximate_percentile_table(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[float], rank_error: float = 0.001
+def sketch_percentiles(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[float], rank_error: float = RANK_ERROR
 ) -> DataFrame:
-    """Like ``percentile_table`` in one pass, by a sketch per column.
+    """Per ``column_name``: ``n_values`` and approximate ``percentiles``, in one pass.
 
-    Each result is one of the column's n values, at most ``rank_error * n`` ranks from the true one.
+    Each is one of the column's n values, at most ``rank_error * n`` ranks from the true one.
     """
     shares = array(number(percent / 100) for percent in percents)
     # The sketch is asked for half the allowed error, which leaves room for its rank rounding.
     sketch = f"percentile_approx(value, {shares}, {round(2 / rank_error)})"
-    sketched = _aggregate(df, columns, {"n_values": "count(value)", "percentiles": sketch})
-    return _row_per_percent(sketched, percents)
+    return _aggregate(limit_tasks(df), columns, {"n_values": "count(value)", "percentiles": sketch})
+
+
+def approximate_percentile_table(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[float], rank_error: float = RANK_ERROR
+) -> DataFrame:
+    """``sketch_percentiles`` in the form of ``percentile_table``."""
+    return _row_per_percent(sketch_percentiles(df, columns, percents, rank_error), percents)
 
 
 def _aggregate(df: DataFrame, columns: Sequence[str], fields: dict[str, str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import quote
+from tablewright.sources.sizing import limit_tasks
 
 SEED = 42
 TRAIN_SHARE = 0.6
@@ -43,4 +44,5 @@ def split(
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of ``n`` rows without replacement: those whose unique key hashes lowest."""
-    return df.orderBy(F.expr(f"xxhash64({seed:d}, {quote(key)})"), quote(key)).limit(n)
+    lot = F.expr(f"xxhash64({seed:d}, {quote(key)})")
+    return limit_tasks(df).orderBy(lot, quote(key)).limit(n)

@@ -16,6 +16,7 @@ from tablewright.models.linear import (
 )
 from tablewright.operators import sampling
 from tablewright.operators.joins import join
+from tablewright.operators.moments import Moments
 from tablewright.plans.assessment import assess_linear
 from tablewright.plans.campaigns import (
     GLM_PENALTY,
@@ -26,11 +27,13 @@ from tablewright.plans.campaigns import (
     split_campaigns,
 )
 from tablewright.sources import local, scratch
+from tablewright.sources.sizing import spread
 from tablewright.sources.store import Store
 from tablewright.sources.tables import read_table
 
 MIN_CAMPAIGNS_PER_MARKET = 10
 REPEATED_SEEDS = range(1, 11)
+SWEPT_PENALTIES = (0.0, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0)
 
 
 def linear_regression_job(
@@ -43,8 +46,11 @@ def linear_regression_job(
 def glm_gaussian_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit sales with an L2-penalised Gaussian model, store its reports, and score the holdout."""
-    return _linear_job(spark, data_dir, output_dir, GLM_PENALTY)
+    """Fit sales with an L2-penalised Gaussian model, store its reports, and score the holdout.
+
+    Without training campaigns there is nothing to score with, and so no rows.
+    """
+    return _linear_job(spark, data_dir, output_dir, GLM_PENALTY).where("prediction IS NOT NULL")
 
 
 def linear_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +73,7 @@ def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and the penalised model compared on held-out campaigns, all from one scan."""
-    campaigns = complete_campaigns(spark, data_dir)
-    seed = sampling.SEED
-    train, test = split_moments(campaigns, "campaign_id", SALES_COLUMNS, [seed])[seed]
+    train, test = _split_moments(spark, data_dir)
     rows = []
     for name, penalty in PENALTIES.items():
         errors = LinearFit(SALES_FEATURES, train, penalty).errors_on(test)
@@ -81,7 +85,7 @@ def holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout R2 of ten different splits, from one scan: how much does it owe to chance?"""
-    campaigns = complete_campaigns(spark, data_dir)
+    campaigns = spread(complete_campaigns(spark, data_dir))
     splits = split_moments(campaigns, "campaign_id", SALES_COLUMNS, REPEATED_SEEDS)
     rows = [
         (seed, train.n, test.n, LinearFit(SALES_FEATURES, train).errors_on(test).r2)
@@ -90,6 +94,14 @@ def repeated_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return local.from_rows(spark, rows, "split_seed int, n_train bigint, n_test bigint, r2 double")
 
 
+def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and holdout R2 for a range of L2 penalties, from one scan, to choose among them."""
+    train, test = _split_moments(spark, data_dir)
+    fits = {penalty: LinearFit(SALES_FEATURES, train, penalty) for penalty in SWEPT_PENALTIES}
+    rows = [(p, fit.errors_on(train).r2, fit.errors_on(test).r2) for p, fit in fits.items()]
+    return local.from_rows(spark, rows, "penalty double, train_r2 double, test_r2 double")
+
+
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind a plot of actual against predicted sales on held-out campaigns."""
     return evaluation.prediction_grid(_scored_holdout(spark, data_dir))
@@ -176,6 +188,11 @@ def _linear_job(
     return assess_linear(Store(spark, output_dir), fit, scored)["predictions"]
 
 
+def _split_moments(spark: SparkSession, data_dir: str) -> tuple[Moments, Moments]:
+    campaigns = complete_campaigns(spark, data_dir)
+    return split_moments(campaigns, "campaign_id", SALES_COLUMNS, [sampling.SEED])[sampling.SEED]
+
+
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split_campaigns(spark, data_dir)
     return evaluation.score(fit_sales(train), test, SALES, keep=["campaign_id"])

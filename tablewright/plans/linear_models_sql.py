@@ -1,6 +1,7 @@
 """The results of ``linear_models``, stated in DuckDB SQL."""
 
 from tablewright.datasets import SALES, SALES_COLUMNS, SALES_FEATURES, SPEND
+from tablewright.plans.linear_models import SWEPT_PENALTIES
 from tablewright.plans.shared_sql import (
     all_finite,
     double_list,
@@ -10,7 +11,7 @@ from tablewright.plans.shared_sql import (
     trains,
 )
 
-LEAST_SQUARES = sales_fits(linear=0)
+LEAST_SQUARES = sales_fits({"linear": 0})
 R2 = "if(min(label) < max(label), 1 - avg(error ** 2) / var_pop(label), NULL)"
 
 _HOLDOUT = f"""
@@ -19,14 +20,14 @@ _HOLDOUT = f"""
 
 LINEAR_PREDICTIONS = LEAST_SQUARES + _HOLDOUT
 
-PENALISED_PREDICTIONS = sales_fits(glm=0.3) + _HOLDOUT
+PENALISED_PREDICTIONS = sales_fits({"glm": 0.3}) + _HOLDOUT
 
 TRAINING_METRICS = f"""{LEAST_SQUARES}
     SELECT count(*) AS n_train, avg(error ** 2) AS mse, sqrt(mse) AS rmse, {R2} AS r2,
         0 AS iterations
     FROM scored WHERE trains"""
 
-HOLDOUT_R2 = f"""{sales_fits(linear=0, glm=0.3)}
+HOLDOUT_R2 = f"""{sales_fits({"linear": 0, "glm": 0.3})}
     SELECT fit AS model, count(*) AS n_test, sum(error ** 2) AS sse,
         count(*) * var_pop(label) AS sst, {R2} AS r2
     FROM scored WHERE NOT trains GROUP BY fit"""
@@ -40,6 +41,11 @@ R2_PER_SPLIT = f"""{linear_fits(_TEN_SPLITS)}
     FROM (SELECT *, count(*) FILTER (trains) OVER (PARTITION BY fit) AS n_train FROM scored)
     WHERE NOT trains GROUP BY fit, n_train"""
 
+R2_PER_PENALTY = f"""{sales_fits({str(penalty): penalty for penalty in SWEPT_PENALTIES})}
+    SELECT penalty, max(r2) FILTER (trains) AS train_r2, max(r2) FILTER (NOT trains) AS test_r2
+    FROM (SELECT penalty, trains, {R2} AS r2 FROM scored GROUP BY penalty, trains)
+    GROUP BY penalty"""
+
 PREDICTION_GRID = f"""{LEAST_SQUARES}
     SELECT label_bin, prediction_bin, count(*) AS n_rows,
         avg(label) AS mean_label, avg(prediction) AS mean_prediction

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.datasets import PAYMENT_FIELDS
 from tablewright.operators import feeds
@@ -39,9 +40,12 @@ def csv_validate_quarantine(
     Writes the tables ``accepted`` (typed), ``quarantine`` (unchanged lines with a reason) and
     ``counts``. Every data line is in exactly one of the first two.
     """
-    checked = feeds.validate_lines(_payment_lines(spark, data_dir), PAYMENT_FIELDS, "transaction_id")
-    # Parse once; each output then reads only its own columns of the result.
-    checked = scratch.stage(checked)
+    # Parse once, keeping the text only of rejected lines; each output then reads its own columns.
+    checked = scratch.stage(
+        _payment_lines(spark, data_dir)
+        .transform(feeds.validate_lines, PAYMENT_FIELDS, id_column="transaction_id")
+        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+    )
     rejection = ["file_id", "line_no", "reason", "column_name", "line_text"]
     counts = ["count_if(reason IS NULL) AS n_accepted", "count(reason) AS n_rejected"]
     outputs = {

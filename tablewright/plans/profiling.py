@@ -118,6 +118,12 @@ def histogram_given_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.histogram(accounts, "var_108", EDGES_0_TO_100)
 
 
+def payment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers behind a box plot of each payment measure, to see how many outliers it has."""
+    payments = read_table(spark, data_dir, "card_transactions")
+    return distributions.box_stats(payments, PAYMENT_MEASURES)
+
+
 def pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind a pair plot of the target and the first six measurements."""
     return distributions.pair_counts(read_table(spark, data_dir, "account_signals"), _PLOTTED)

@@ -47,11 +47,12 @@ def shapes(values: str) -> str:
 
 def correlations(table: str, columns: Sequence[str]) -> str:
     """The correlation of every ordered pair of columns over the complete rows."""
-    complete = f"(SELECT row_number() OVER () AS row_no, * FROM {table} WHERE {all_finite(columns)})"
+    rows = f"(SELECT row_number() OVER () AS row_no, * FROM {table} WHERE {all_finite(columns)})"
     return f"""
-        WITH complete AS MATERIALIZED {long_form(complete, columns, keep=["row_no"])}
+        WITH complete AS MATERIALIZED {long_form(rows, columns, keep=["row_no"])}
         SELECT column_a, column_b, coalesce(n, 0) AS n_rows, correlation
-        FROM (SELECT *, unnest({list(columns)}) AS column_b FROM unnest({list(columns)}) a(column_a))
+        FROM (
+            SELECT *, unnest({list(columns)}) AS column_b FROM unnest({list(columns)}) a(column_a))
         LEFT JOIN (
             SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS n,
                 if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL) AS correlation
@@ -154,6 +155,17 @@ HISTOGRAM_0_TO_100 = """
         ON var_108 >= 5 * b AND (var_108 < 5 * b + 5 OR (b = 19 AND var_108 = 100))
     GROUP BY b"""
 
+PAYMENT_BOXES = f"""
+    SELECT column_name, count(x) AS n_values, q1, median, q3,
+        min(x) FILTER (inside) AS lower_whisker, max(x) FILTER (inside) AS upper_whisker,
+        count(*) FILTER (NOT inside) AS n_outliers
+    FROM (
+        SELECT *, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+        FROM {_PAYMENT_VALUES}
+        JOIN (SELECT column_name, {_QUARTILE_PROFILE} FROM {_PAYMENT_VALUES} GROUP BY column_name)
+            USING (column_name))
+    GROUP BY column_name, q1, median, q3"""
+
 PAIR_COUNTS = f"""
     WITH binned AS (
         SELECT *, {ten_bins("x", "PARTITION BY column_name")} AS bin

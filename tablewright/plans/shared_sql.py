@@ -63,7 +63,8 @@ def parsed(field: str, kind: str) -> str:
     """A text field as the named type, or null if it does not read as one."""
     if kind == "string":
         return field
-    return f"if(regexp_full_match({field}, '{_NOTATIONS[kind]}'), try_cast({field} AS {kind}), NULL)"
+    well_written = f"regexp_full_match({field}, '{_NOTATIONS[kind]}')"
+    return f"if({well_written}, try_cast({field} AS {kind}), NULL)"
 
 
 def typed_feed(feed: str, types: Mapping[str, str]) -> str:
@@ -116,7 +117,7 @@ def linear_fits(examples: str, features: Sequence[str] = SALES_FEATURES) -> str:
                 FROM terms GROUP BY fit) USING (fit))"""
 
 
-def sales_fits(**penalties: float) -> str:
+def sales_fits(penalties: Mapping[str, float]) -> str:
     """``linear_fits`` on the training campaigns, with a penalty for each named fit."""
     fits = ", ".join(f"('{name}', {penalty}::DOUBLE)" for name, penalty in penalties.items())
     return linear_fits(

@@ -9,7 +9,7 @@ from tablewright.operators import ordering, wrangle
 from tablewright.sources.tables import read_table
 
 
-def select_low_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measurements, picked by name, of the accounts whose var_100 is below 14."""
     accounts = wrangle.rows_below(read_table(spark, data_dir, "account_signals"), "var_100", 14.0)
     return wrangle.select_containing(accounts, SIGNAL_FRAGMENT, keep=["account_id"])
@@ -53,7 +53,7 @@ def concat_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrangle.concat_as_text(payments, parts, "product_zone")
 
 
-def measure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand total of every payment measure, to reconcile a load with its source."""
     return wrangle.totals(read_table(spark, data_dir, "card_transactions"), PAYMENT_MEASURES)
 

@@ -1,4 +1,4 @@
-"""Size limits, read from the Spark session.
+"""Size limits and stream pacing, read from the Spark session.
 
 They choose between equally exact ways of doing the work; no result depends on them.
 """
@@ -28,8 +28,11 @@ MAX_LOCAL_ROWS = Setting("spark.tablewright.maxLocalRows", 100_000)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.tablewright.hotKeyRows", 100_000)
 
-# The most values of one group that a task may hold to read off percentiles.
+# About how many values one task may hold and sort to read off percentiles.
 MAX_SORTED_VALUES = Setting("spark.tablewright.maxSortedValues", 2_000_000)
 
 # The most input files in one micro-batch of a stream.
 MAX_FILES_PER_BATCH = Setting("spark.tablewright.maxFilesPerBatch", 1_000)
+
+# How often a stream looks for new files. With 0 it processes those that are there, and stops.
+TRIGGER_SECONDS = Setting("spark.tablewright.triggerSeconds", 0)

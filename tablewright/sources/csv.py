@@ -12,6 +12,7 @@ and surplus fields dropped. An empty field is null.
 """
 
 import csv
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright.functions.literals import quote
 from tablewright.sources import files, scratch, tables
+from tablewright.sources.sizing import spread
 
 _DIALECT = {
     "quote": '"',
@@ -39,12 +41,20 @@ def feed_location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:
-    """The column names of a feed; none if it has no lines."""
+    """The column names of a feed; none if it has no lines.
+
+    As in Spark's own reader, an empty or repeated name gets its zero-based position appended.
+    """
     if not _is_line_table(location):
         return spark.read.options(**_DIALECT).csv(location, header=True).columns
     headers = spark.read.parquet(location).where("line_no = 1")
     first = headers.orderBy("file_id").select("line_text").first()
-    return next(csv.reader([first.line_text])) if first else []
+    names = next(csv.reader([first.line_text])) if first else []
+    uses = Counter(name.lower() for name in names)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(names)
+    ]
 
 
 def read_fields(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
@@ -104,6 +114,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def split_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Split ``line_text`` into the text columns ``names``, placed after the ``keep`` columns."""
     schema = ", ".join(f"{quote(name)} string" for name in names)
+    lines = lines if lines.isStreaming else spread(lines)
     # As a generator the line is parsed once; filters on a projection would parse it per field.
     return lines.select(*keep, F.inline(F.array(F.from_csv("line_text", schema, _DIALECT))))
 

@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def delete_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has just made deleted when the application ends."""
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

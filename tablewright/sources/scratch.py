@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import is_local
-from tablewright.sources.files import child
+from tablewright.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder."""
-    return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return files.child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -39,7 +39,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet, which is quicker to scan again but keeps no order."""
+    """Compute ``df`` once into Parquet, which is quicker to scan again but keeps no order.
+
+    The copy is deleted when the application ends.
+    """
     location = new_folder(df.sparkSession, "stage")
-    df.write.parquet(location)
+    df.write.mode("errorifexists").parquet(location)
+    files.delete_at_exit(df.sparkSession, location)
     return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -2,5 +2,6 @@
 
 Each takes ``(spark, data_dir, output_dir)``, processes whatever has arrived since its last run into
 that ``output_dir``, and returns the current result. Schedule it as often as the result should be
-fresh. No job sets a watermark: a row counts however late it comes.
+fresh, or set ``spark.tablewright.triggerSeconds`` to keep it running. No job sets a watermark: a
+row counts however late it comes.
 """

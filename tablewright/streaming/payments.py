@@ -12,7 +12,8 @@ from tablewright.sources import local
 from tablewright.sources.csv import feed_location
 from tablewright.sources.store import Store
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.runner import catch_up, keep_current
+from tablewright.streaming.copies import drop_copies
+from tablewright.streaming.runner import keep_current, run_stream
 
 
 def stream_csv_ingest(
@@ -26,7 +27,7 @@ def stream_csv_ingest(
     store = Store(spark, output_dir)
     table = store.location("payments")
     arriving = stream_feed(spark, feed_location(spark, data_dir, "transaction_csv"), PAYMENT_FIELDS)
-    catch_up(arriving.writeStream.format("parquet").option("path", table), store, "payments")
+    run_stream(arriving.writeStream.format("parquet").option("path", table), store, "payments")
 
     totals = {
         "n_rows": "count(*)",
@@ -45,7 +46,7 @@ def stream_running_profile(
     payments = (
         stream_table(spark, data_dir, "card_transactions")
         .selectExpr("transaction_id", *(f"{finite(name)} AS {name}" for name in PAYMENT_MEASURES))
-        .dropDuplicates(["transaction_id"])
+        .transform(drop_copies, "transaction_id")
     )
     profile = (
         stack(payments, PAYMENT_MEASURES)
@@ -77,7 +78,7 @@ def stream_daily_histogram(
             f"{edge_bin('amount', EDGES_0_TO_100)} AS bin",
         )
         .dropna()
-        .dropDuplicates(["transaction_id"])
+        .transform(drop_copies, "transaction_id")
         .groupBy("payment_day", "bin")
         .agg(F.count("*").alias("n_payments"))
     )

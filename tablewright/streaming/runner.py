@@ -1,4 +1,4 @@
-"""Run a stream until it has caught up, resuming from its checkpoint."""
+"""Run a stream from its checkpoint, and keep its result in a stored table."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.session import is_local
+from tablewright.settings import TRIGGER_SECONDS
 from tablewright.sources.store import Store
 
 # State such as the ids seen so far grows with the data, so it lives on disk and not on the heap.
@@ -19,15 +20,23 @@ _STATE_ON_DISK = {
 }
 
 
-def catch_up(writer: DataStreamWriter, store: Store, name: str, large_state: bool = False) -> None:
-    """Process all files that arrived since the last run of the stream ``name``, then stop."""
+def run_stream(
+    writer: DataStreamWriter, store: Store, name: str, large_state: bool = False
+) -> None:
+    """Resume the stream ``name`` and wait until it has caught up.
+
+    With ``TRIGGER_SECONDS`` set it keeps looking for files until the query is stopped.
+    """
+    spark = store.spark
+    seconds = TRIGGER_SECONDS.get(spark)
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     checkpoint = store.section("checkpoints").location(name)
     defaults = dict(_STATE_ON_DISK) if large_state else {}
-    if is_local(store.spark):
+    if is_local(spark):
         # Streams cannot coalesce partitions, and each one is a state store to open and commit.
-        defaults["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
-    with _session_defaults(store.spark, defaults):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _session_defaults(spark, defaults):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -51,7 +60,7 @@ def keep_current(
         store.replace(name, finish(batch) if finish else batch)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    catch_up(writer, store, name, large_state)
+    run_stream(writer, store, name, large_state)
     return store.read(name)
 
 

@@ -12,7 +12,7 @@ from tablewright.plans.campaigns import fit_sales, split_campaigns
 from tablewright.sources.csv import feed_location
 from tablewright.sources.store import Store
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.runner import catch_up, keep_current
+from tablewright.streaming.runner import keep_current, run_stream
 
 
 def stream_linear_refit(
@@ -53,7 +53,7 @@ def stream_plan_scoring(
     )
     scores = KeyedTable(store, "plan_scores", key="plan_id", order=["revision"])
     writer = scored.writeStream.foreachBatch(lambda batch, _batch_id: scores.upsert(batch))
-    catch_up(writer, store, scores.name)
+    run_stream(writer, store, scores.name)
     return scores.read()
 
 

@@ -47,7 +47,13 @@ _ODD_LINES = {
         "   ",
     ],
     "signal_csv": ["1,yes,1e999,NaN,abc, 1,2", "2,1,1,2,3,4,5,6", ""],
-    "advertising_csv": ["1,1e999,2,3,0,4", ",1,2,3,0,4", '"2",1e2,NaN,3,0,4', "3,1", "4,1,2,3,0,4,5"],
+    "advertising_csv": [
+        "1,1e999,2,3,0,4",
+        ",1,2,3,0,4",
+        '"2",1e2,NaN,3,0,4',
+        "3,1",
+        "4,1,2,3,0,4,5",
+    ],
 }
 
 

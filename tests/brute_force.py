@@ -34,4 +34,5 @@ def predict(estimates: np.ndarray, features) -> np.ndarray:
 
 def r2(label, prediction) -> float:
     """One minus the share of the label's variance that is left in the errors."""
-    return 1 - np.mean((np.asarray(prediction) - np.asarray(label)) ** 2) / np.var(np.asarray(label))
+    label, prediction = np.asarray(label), np.asarray(prediction)
+    return 1 - np.mean((prediction - label) ** 2) / np.var(label)

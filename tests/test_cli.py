@@ -15,7 +15,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 @pytest.mark.parametrize(
     "job, tables",
-    [("measure_totals", {"result"}), ("train_test_split", {"result", "train", "test"})],
+    [("global_sum", {"result"}), ("train_test_split", {"result", "train", "test"})],
 )
 def test_a_run_stores_the_result_beside_the_jobs_tables(spark, small_data, tmp_path, job, tables):
     cli.main(["run", job, "--data", small_data, "--output", str(tmp_path)])

@@ -53,8 +53,8 @@ def test_unseen_and_null_get_indices_of_their_own(table):
 
 def test_categories_come_before_numbers_and_the_last_is_all_zeros(table):
     rows = [(i, c, "only", i, 1.5) for i, c in enumerate("bacc")]
-    incomplete = [(7, "b", "other", None, 1.0), (8, "b", "other", 1, NAN), (9, None, "only", 1, 1.0)]
-    df = table("id int, c string, single string, x int, y double", rows + incomplete)
+    gaps = [(7, "b", "other", None, 1.0), (8, "b", "other", 1, NAN), (9, None, "only", 1, 1.0)]
+    df = table("id int, c string, single string, x int, y double", rows + gaps)
     examples = encoding.encode_examples(df, "id", ["single", "c"], ["x"], "y").collect()
     assert sorted((row.id, list(row.features), row.label) for row in examples) == [
         (0, [0, 0, 0], 1.5),
@@ -67,8 +67,8 @@ def test_categories_come_before_numbers_and_the_last_is_all_zeros(table):
 def test_a_single_category_has_no_slots(table):
     df = table("c string", [("only",)])
     stages = Pipeline(stages=[CategoryIndexer(["c"]), IndicatorEncoder(["c"])])
-    vector = encoded_name("c")
-    slots = stages.fit(df).transform(df).select(encoding.slot_count(vector), encoding.hot_slots(vector))
+    encoded, vector = stages.fit(df).transform(df), encoded_name("c")
+    slots = encoded.select(encoding.slot_count(vector), encoding.hot_slots(vector))
     assert rows_of(slots) == [(0, [])]
 
 

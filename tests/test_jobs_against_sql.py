@@ -28,13 +28,13 @@ EXPECTED = {
     loading.csv_scan: loading_sql.ADVERTISING_ROWS,
     loading.csv_validate_quarantine: loading_sql.REJECTED_LINES,
     loading.csv_upsert_transactions: loading_sql.MERGED_PAYMENTS,
-    wrangling.select_low_signals: wrangling_sql.LOW_SIGNALS,
+    wrangling.filter_rows: wrangling_sql.LOW_SIGNALS,
     wrangling.rename_columns: wrangling_sql.RENAMED_CAMPAIGNS,
     wrangling.derive_columns: wrangling_sql.SALES_PER_SPEND,
     wrangling.fill_nulls: wrangling_sql.FILLED_PAYMENTS,
     wrangling.round_numeric: wrangling_sql.ROUNDED_PAYMENTS,
     wrangling.concat_columns: wrangling_sql.PRODUCT_ZONES,
-    wrangling.measure_totals: wrangling_sql.MEASURE_TOTALS,
+    wrangling.global_sum: wrangling_sql.MEASURE_TOTALS,
     wrangling.share_of_total: wrangling_sql.PAYMENT_SHARES,
     wrangling.stack_by_name: wrangling_sql.CAMPAIGNS_AND_PLANS,
     wrangling.sort_ascending: wrangling_sql.PAYMENTS_BY_AMOUNT,

@@ -17,7 +17,7 @@ from tablewright.plans.campaigns import split_campaigns
 from tablewright.sources import local
 from tablewright.sources.store import Store
 from tests import brute_force
-from tests.support import INF, NAN, assert_same_rows, by_key
+from tests.support import INF, NAN, assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -89,7 +89,8 @@ def test_r2_is_null_for_equal_labels_and_may_be_negative(table):
 @pytest.mark.parametrize("tables", ["awkward_data", "data"])
 def test_wide_model_with_fewer_or_more_rows_than_features(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    train, _ = brute_force.split(brute_force.load(data_dir, "account_signals").dropna(), "account_id")
+    accounts = brute_force.load(data_dir, "account_signals").dropna()
+    train, _ = brute_force.split(accounts, "account_id")
     estimates = brute_force.fit(train[list(SIGNALS)], train.target, 0.3).tolist()
     expected = [(term, b, len(train)) for term, b in zip([*SIGNALS, "intercept"], estimates)]
     assert_same_rows(linear_models.wide_glm(spark, data_dir), expected)
@@ -134,7 +135,8 @@ def test_effects_per_objective_and_format(spark, data):
 def test_penalised_effects_for_many_agencies(spark, data, tmp_path):
     train, test = briefed_split(data, ["agency"])
     expected = one_hot_predictions(train, test, ["agency"], SPEND, SALES, 0.3)
-    assert_predictions(linear_models.many_category_glm(spark, data, tmp_path), "campaign_id", expected)
+    scored = linear_models.many_category_glm(spark, data, tmp_path)
+    assert_predictions(scored, "campaign_id", expected)
     assert_same_rows(Store(spark, tmp_path).read("convergence"), [(0, True)])
 
 

@@ -50,7 +50,7 @@ def test_hard_distributions(spark, either_size):
 
 
 def test_large_and_small_groups_side_by_side(table, configure):
-    configure({settings.MAX_SORTED_VALUES.key: "100"})
+    configure({settings.MAX_SORTED_VALUES.key: str(32 * 50)})
     random = np.random.default_rng(2)
     sizes = {("a", 1): 3_000, (None, 1): 800, ("a", None): 51, ("b", 2): 50, (None, None): 1}
     groups = {key: random.lognormal(size=(n, 2)).round(2) for key, n in sizes.items()}
@@ -68,7 +68,8 @@ def test_large_and_small_groups_side_by_side(table, configure):
 
 
 def test_quartiles_are_interpolated(table):
-    df = table("four int, one double, none double", [(1, 7.0, None), *((i, NAN, INF) for i in (2, 3, 4))])
+    rows = [(1, 7.0, None), (2, NAN, NAN), (3, None, INF), (4, INF, -INF)]
+    df = table("four int, one double, none double", rows)
     assert [tuple(row) for row in profile.summary_table(df, df.columns).collect()] == [
         ("count", 4, 1, 0),
         ("mean", 2.5, 7, None),

@@ -10,7 +10,8 @@ from tests.support import physical_plan
 
 @pytest.fixture(autouse=True)
 def whole_plan_text(configure):
-    configure({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"})
+    configure({"spark.sql.maxMetadataStringLength": "9999"})
+    configure({"spark.sql.debug.maxToStringFields": "999"})
 
 
 def columns_read(plan: str) -> list[str]:
@@ -19,7 +20,7 @@ def columns_read(plan: str) -> list[str]:
 
 
 def test_a_threshold_is_pushed_into_the_scan(spark, small_data):
-    assert "LessThan(var_100,14.0)" in physical_plan(wrangling.select_low_signals(spark, small_data))
+    assert "LessThan(var_100,14.0)" in physical_plan(wrangling.filter_rows(spark, small_data))
 
 
 def test_a_histogram_reads_one_of_two_hundred_columns(spark, small_data):

@@ -70,8 +70,9 @@ def test_a_rerun_replaces_a_stored_table(spark, tmp_path):
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("numbers", spark.range(2))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id")
     with pytest.raises(PySparkException):
-        store.replace("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) id"))
+        store.replace("numbers", failing)
     assert store.read("numbers").count() == 2
     store.replace("numbers", spark.range(5))
     assert store.read("numbers").count() == 5

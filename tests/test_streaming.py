@@ -1,14 +1,17 @@
-"""Streams reach the same result through late files, small batches, restarts and repeated batches."""
+"""Streams reach the same result through late files, restarts and repeated batches."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tablewright import settings
 from tablewright.sources.store import Store
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming import payments, payments_sql, sales, sales_sql
+from tablewright.streaming.copies import drop_copies
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_csv_files
 
 STREAMS = [
@@ -51,6 +54,41 @@ def test_plain_csv_files_are_ingested_once(spark, awkward_data, tmp_path):
     assert_same_rows(totals.drop("file_id"), expected)
 
 
+def test_a_running_stream_picks_up_new_files(spark, awkward_data, configure, tmp_path):
+    configure({settings.TRIGGER_SECONDS.key: "1"})
+    arriving = tmp_path / "card_transactions.parquet"
+    arriving.mkdir()
+    first, second, _ = sorted(Path(awkward_data, arriving.name).iterdir())
+    shutil.copy(first, arriving)
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(payments.stream_daily_histogram, spark, str(tmp_path), tmp_path / "out")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(shutil.copy(second, tmp_path / "upload")).rename(arriving / second.name)
+            time.sleep(1)
+            query.processAllAvailable()
+            current = Store(spark, tmp_path / "out").read("daily_histogram")
+            assert_matches_sql(current, payments_sql.DAILY_HISTOGRAM, tmp_path)
+        finally:
+            query.stop()
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("if(id < 100, nullif(id, 0), 7) AS key")
+    rows.write.parquet(str(tmp_path / "rows.parquet"))
+    once = drop_copies(stream_table(spark, str(tmp_path), "rows"), "key")
+    writer = once.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "once"))
+    query.awaitTermination()
+
+    assert spark.read.parquet(str(tmp_path / "once")).count() == 100
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_resumed_stream_keeps_its_model(spark, small_data, tmp_path):
     first = rows_of(sales.stream_plan_scoring(spark, small_data, tmp_path))
     model = Store(spark, tmp_path).parts("model")

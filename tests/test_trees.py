@@ -83,16 +83,15 @@ def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
     plain = GBTRegressor(labelCol="y", maxIter=3, maxDepth=3).fit(vectors)
 
     assert_same_rows(model.transform(df), rows_of(plain.transform(vectors).drop("features")))
-    assert_same_rows(
-        tree_reports.importances(spark, model), zip("ab", plain.featureImportances.toArray().tolist())
-    )
+    shares = plain.featureImportances.toArray().tolist()
+    assert_same_rows(tree_reports.importances(spark, model), zip(["a", "b"], shares))
 
 
 def test_rules_of_a_boosted_tree_are_in_the_original_units(spark):
     df = spark.range(3_000).selectExpr(
-        "if(id % 4 = 0, exp(randn(1)), 0) AS a", "if(id % 100 = 0, 0, 1) AS rare", "randn(2) AS noise"
+        "if(id % 4 = 0, exp(randn(1)), 0) AS a", "if(id % 100 = 0, 0, 1) AS rare"
     )
-    df = df.selectExpr("a", "rare", "a + 9 * rare + noise AS y")
+    df = df.selectExpr("*", "a + 9 * rare + randn(2) AS y")
     model = trees.fit_boosted(df, ["a", "rare"], "y", n_trees=1, max_depth=3)
     assert 25 < len(model.edges["a"]) < 32 and model.edges["rare"] == [0.5]
     assert_rules_fit(by_key(tree_reports.rules(spark, model), "node_id"), df.toPandas(), "y")
@@ -150,7 +149,8 @@ def test_member_trees_agree_with_their_stored_rules(spark, small_data, tmp_path)
 
 def test_each_boosted_tree_lowers_the_training_error(spark, data, campaigns):
     train, test = campaigns
-    curve = tree_models.boosting_loss_curve(spark, data).toPandas().set_index("n_trees").sort_index()
+    curve = tree_models.boosting_loss_curve(spark, data).toPandas()
+    curve = curve.set_index("n_trees").sort_index()
     assert list(curve.index) == list(range(1, 21))
     assert set(zip(curve.n_train, curve.n_test)) == {(len(train), len(test))}
     assert curve.train_mse.is_monotonic_decreasing and curve.train_mse[1] < train[SALES].var()
