@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = build_session(arguments.master)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(arguments.master, dict(arguments.conf))
     run_job(spark, arguments.job, arguments.data, arguments.output).show(arguments.rows)
 
 
@@ -72,5 +75,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the input tables and feeds")
     run.add_argument("--output", help="folder for the result, reports and stream checkpoints")
     run.add_argument("--master", help="Spark master; by default the one spark-submit was given")
+    run.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a session setting, KEY=VALUE"
+    )
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
+
+
+def _setting(argument: str) -> tuple[str, str]:
+    key, equals, value = argument.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {argument!r}")
+    return key, value

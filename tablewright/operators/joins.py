@@ -5,6 +5,8 @@ tasks: never in a full join, and not on the optional side of a left or right joi
 covers those cases by salting.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tablewright.functions.literals import array, quote, struct, text
 from tablewright.settings import HOT_KEY_ROWS
 from tablewright.sources.sizing import fits_broadcast
 
+_log = logging.getLogger(__name__)
+
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 # A key that is not among this many most frequent ones holds under a thousandth of the rows.
@@ -40,7 +44,7 @@ def join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> Data
     if small_left and how in ("inner", "right"):
         return F.broadcast(left).join(right, on, how)
     salts = _salts_per_hot_key(left, right, on)
-    return left.join(right, on, how) if salts.isEmpty() else _salted(left, right, on, how, salts)
+    return left.join(right, on, how) if salts is None else _salted(left, right, on, how, salts)
 
 
 def key_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -80,8 +84,8 @@ def join_coverage(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return key_counts(left, right, on).selectExpr(f"{sides} AS sides").selectExpr("inline(sides)")
 
 
-def _salts_per_hot_key(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """A local table of at most ``_MAX_HOT_KEYS`` keys and the pieces to cut each side into."""
+def _salts_per_hot_key(left: DataFrame, right: DataFrame, on: str) -> DataFrame | None:
+    """A local table of the hot keys, if there are any, and the pieces to cut each side into."""
     spark = left.sparkSession
     hot_rows = HOT_KEY_ROWS.get(spark)
     draws = min(_DRAWS_PER_HOT_KEY, hot_rows)
@@ -99,7 +103,9 @@ def _salts_per_hot_key(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
             ),
         )
     )
-    return spark.createDataFrame(salts.toArrow(), salts.schema)
+    found = salts.toArrow()
+    _log.info("join on %s: %d hot keys to salt", on, found.num_rows)
+    return spark.createDataFrame(found, salts.schema) if found.num_rows else None
 
 
 def _salted(left: DataFrame, right: DataFrame, on: str, how: str, salts: DataFrame) -> DataFrame:

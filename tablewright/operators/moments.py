@@ -38,6 +38,7 @@ class Moments:
 
     @classmethod
     def empty(cls, width: int) -> "Moments":
+        """The moments of no rows."""
         infinite = np.full(width, np.inf)
         return cls(0, np.zeros(width), np.zeros((width, width)), infinite, -infinite)
 

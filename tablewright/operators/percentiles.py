@@ -7,6 +7,7 @@ cells that hold a wanted rank become the next brackets. Each pass shrinks a brac
 thousandfold, until it is small enough to sort or holds a single repeated value.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from tablewright.settings import MAX_SORTED_VALUES
 from tablewright.sources import scratch
 from tablewright.sources.sizing import materialize
 
+_log = logging.getLogger(__name__)
+
 _CELLS = 1_024
 
 # A task gathers several groups at once, so each may take only a part of its allowance.
@@ -37,6 +40,8 @@ def summarize_with_percentiles(
     Returns the ``by`` columns, the column's ``position`` in ``columns``, the fields of
     ``statistics.summary``, and ``percentiles``, an array in the order of ``percents``. Percentile
     p lies at the zero-based position (n - 1) * p / 100 of the n sorted values.
+
+    ``df`` is read several times and must give the same rows each time.
     """
     if not columns:
         raise ValueError("need at least one column")
@@ -117,6 +122,7 @@ def _by_narrowing(values: DataFrame, percents: Sequence[float], limit: int) -> D
         (excess,) = brackets.where(too_large).selectExpr("coalesce(sum(size), 0)").first()
         if excess <= limit * _GROUPS_PER_TASK:
             break
+        _log.info("percentiles: narrowing again, %d values are in large brackets", excess)
         # At least two more passes follow, and they need only the values still in question.
         remaining = _inside(values, brackets.where("low < high"))
         values = scratch.stage(remaining.select("series", "value"))

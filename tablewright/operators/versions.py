@@ -57,6 +57,7 @@ class KeyedTable:
     max_parts: int = 16
 
     def upsert(self, changes: DataFrame) -> None:
+        """Add new keys, and replace the rows that ``changes`` has a later version of."""
         if len(self.store.parts(self.name)) < self.max_parts:
             self.store.append(self.name, self._latest(changes))
         else:
@@ -64,6 +65,7 @@ class KeyedTable:
             self.store.replace(self.name, self._latest(everything))
 
     def read(self) -> DataFrame:
+        """The latest row of every key."""
         parts = self.store.parts(self.name)
         if len(parts) == 1:
             return self.store.spark.read.parquet(*parts)

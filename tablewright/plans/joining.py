@@ -83,11 +83,18 @@ def enriched_transactions(
     return Store(spark, output_dir).replace("enriched_transactions", enriched)
 
 
-def local_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every brief with its market, from a lookup that the caller holds as local rows."""
-    markets = read_table(spark, data_dir, "markets")
-    held_by_caller = local.export_rows(markets, MAX_LOOKUP_ROWS)
-    lookup = local.from_rows(spark, held_by_caller, markets.schema)
+def local_lookup_table(
+    spark: SparkSession, data_dir: str, markets: local.LocalData | None = None
+) -> DataFrame:
+    """Every brief with its market, from a lookup that the caller holds locally.
+
+    ``markets`` has the columns of the stored markets table, as tuples or lists, as a mapping from
+    names to values, or as a pandas frame. Without it the stored table is fetched, if it is small.
+    """
+    stored = read_table(spark, data_dir, "markets")
+    if markets is None:
+        markets = local.export_rows(stored, MAX_LOOKUP_ROWS)
+    lookup = local.distribute(spark, markets, stored.schema)
     briefs = read_table(spark, data_dir, "campaign_briefs").select("campaign_id", "market_id")
     return join(briefs, lookup, "market_id", "left").select(
         "campaign_id", "market_id", "market_name", "area", "households"

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 Schema = StructType | str
+LocalData = Iterable[Sequence] | Mapping[str, Sequence] | pd.DataFrame
 
 
 class TooManyRowsError(ValueError):
     """A table is too large to hand to the caller."""
 
 
+def distribute(spark: SparkSession, data: LocalData, schema: Schema | None = None) -> DataFrame:
+    """A table from local data in any of its forms; ``schema`` names and types it by position."""
+    if isinstance(data, pd.DataFrame):
+        return from_pandas(spark, data, schema)
+    if isinstance(data, Mapping):
+        return from_columns(spark, data, schema)
+    return from_rows(spark, data, schema)
+
+
 def from_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: Schema | Sequence[str] | None = None
 ) -> DataFrame:

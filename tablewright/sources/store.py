@@ -6,6 +6,7 @@ leaves the previous table readable, and a rerun replaces it without deleting any
 has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.session import run_together
 from tablewright.sources import files, scratch
 
+_log = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"v([0-9]{8})(-changes)?")
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -82,4 +85,5 @@ class Store:
         number = 1 + max((int(version[1]) for version in self._versions(name)), default=0)
         folder = files.child(self.location(name), f"v{number:08d}{suffix}")
         df.write.option(_MARK_COMPLETE, "true").parquet(folder)
+        _log.info("stored %s", folder)
         return folder

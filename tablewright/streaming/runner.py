@@ -10,6 +10,8 @@ from tablewright.session import is_local
 from tablewright.settings import TRIGGER_SECONDS
 from tablewright.sources.store import Store
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State such as the ids seen so far grows with the data, so it lives on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,11 +33,7 @@ def run_stream(
     seconds = TRIGGER_SECONDS.get(spark)
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     checkpoint = store.section("checkpoints").location(name)
-    defaults = dict(_STATE_ON_DISK) if large_state else {}
-    if is_local(spark):
-        # Streams cannot coalesce partitions, and each one is a state store to open and commit.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _session_defaults(spark, defaults):
+    with _applied(spark, _stream_settings(spark, large_state)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -64,14 +62,28 @@ def keep_current(
     return store.read(name)
 
 
+def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    settings = {}
+    if large_state:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    if is_local(spark):
+        # Each partition is a state store to open and commit; beyond the cores that is pure cost.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
+
+
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a stream copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting stream to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -23,6 +23,7 @@ def test_a_run_stores_the_result_beside_the_jobs_tables(spark, small_data, tmp_p
     assert Store(spark, tmp_path).read("result").count() > 0
 
 
-def test_an_unknown_job_is_refused():
+@pytest.mark.parametrize("arguments", [["no_such_job"], ["global_sum", "--conf", "no-value"]])
+def test_faulty_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
-        cli.main(["run", "no_such_job", "--data", "."])
+        cli.main(["run", *arguments, "--data", "."])

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tablewright.operators.versions import KeyedTable
+from tablewright.plans import joining, joining_sql
 from tablewright.sources import local, scratch
 from tablewright.sources.store import Store
-from tests.support import assert_same_rows, rows_of
+from tablewright.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 NAMES = ["id", "code", "homes"]
 TYPES = [("id", "bigint"), ("code", "string"), ("homes", "bigint")]
@@ -30,6 +32,15 @@ def test_every_local_form_gives_the_same_table(spark):
         assert rows_of(df) == ROWS
 
 
+def test_a_lookup_may_come_in_any_local_form(spark, awkward_data):
+    markets = read_table(spark, awkward_data, "markets").toArrow()
+    as_lists = [list(row.values()) for row in markets.to_pylist()]
+    for form in (as_lists, markets.to_pydict(), markets.to_pandas()):
+        briefs = joining.local_lookup_table(spark, awkward_data, form)
+        assert briefs.dtypes[-1] == ("households", "int")
+        assert_matches_sql(briefs, joining_sql.BRIEFS_WITH_MARKETS, awkward_data)
+
+
 def test_unnamed_tuples_are_numbered(spark):
     assert local.from_rows(spark, [(1, 2), (3, 4)]).columns == ["_1", "_2"]
 
@@ -98,7 +109,8 @@ def test_scratch_space_follows_the_session_setting(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
     assert scratch.stage(spark.range(3)).count() == 3
-    assert list(tmp_path.glob("stage-*/*.parquet"))
+    assert scratch.checkpoint(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("stage-*/*.parquet")) and list(tmp_path.glob("*/rdd-*/part-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
