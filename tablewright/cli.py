@@ -57,8 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """The command line."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        print("\n".join(f"{name:29}{purpose}" for name, purpose in purposes.items()))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -6,7 +6,9 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablewright.functions.literals import quote
 from tablewright.operators.profile import sketch_percentiles
 
 # Per column, the ascending upper edges of all its bins but the last. A bin includes its upper edge.
@@ -20,11 +22,12 @@ def binned_name(column: str) -> str:
     return f"{column}_bin"
 
 
-def find_edges(df: DataFrame, columns: Sequence[str], bins: int) -> Edges:
-    """Edges for at most ``bins`` bins per column, in one pass. A constant column gets none.
+def find_edges(df: DataFrame, columns: Sequence[str], bins: int, keep_values: int = 1) -> Edges:
+    """Edges for at most ``bins`` bins per column, in one pass.
 
     They are chosen from a finer grid of percentiles. Plain quantiles would waste most bins of a
-    column that is usually zero, and merge both values of a rare flag.
+    column that is usually zero, and merge both values of a rare flag. A column that shows no more
+    than ``keep_values`` different values gets no edges.
     """
     if not columns:
         return {}
@@ -32,12 +35,15 @@ def find_edges(df: DataFrame, columns: Sequence[str], bins: int) -> Edges:
     return {
         row.column_name: _edges(row.percentiles, bins)
         for row in sketch_percentiles(df, columns, grid).collect()
-        if row.n_values and row.percentiles[0] < row.percentiles[-1]
+        if row.n_values and len(set(row.percentiles)) > keep_values
     }
 
 
 def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
-    """Add ``<column>_bin``, counted from 0, for each column that has edges."""
+    """Add ``<column>_bin`` for each column that has edges.
+
+    Bins count from 1, since MLlib only guesses from a sample whether a feature is ever 0.
+    """
     if not edges:
         return df
     # A bucket excludes its upper bound, so the bound is the next double after the edge.
@@ -46,9 +52,10 @@ def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
         for upper in edges.values()
     ]
     outputs = [binned_name(name) for name in edges]
-    return Bucketizer(
+    buckets = Bucketizer(
         inputCols=list(edges), outputCols=outputs, splitsArray=bounds, handleInvalid="keep"
     ).transform(df)
+    return buckets.withColumns({name: F.expr(f"{quote(name)} + 1") for name in outputs})
 
 
 def _edges(percentiles: Sequence[float], bins: int) -> list[float]:

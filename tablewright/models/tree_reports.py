@@ -51,7 +51,8 @@ def rules(spark: SparkSession, model: TreeModel) -> DataFrame:
         for tree_no, nodes in _saved_nodes(spark, model).items():
             for node_id, node in _numbered(nodes):
                 test = _test(model, numberings, node.split) if node.leftChild >= 0 else [None] * 3
-                rows.append((tree_no, node_id, *test, int(node.impurityStats[0]), node.prediction))
+                n_rows = round(node.impurityStats[0])
+                rows.append((tree_no, node_id, *test, n_rows, node.prediction))
     return local.from_rows(spark, sorted(rows), _NODES)
 
 
@@ -107,7 +108,7 @@ def _test(model: TreeModel, numberings: Mapping[int, Mapping[float, int]], split
     feature, left = model.features[split.featureIndex], split.leftCategoriesOrThreshold
     if split.numCategories < 0:
         edges = model.edges.get(feature)
-        return feature, edges[int(left[0])] if edges else left[0], None
+        return feature, edges[int(left[0]) - 1] if edges else left[0], None
     if numbering := numberings.get(split.featureIndex):
         left = [value for value, number in numbering.items() if number in left]
     return feature, None, sorted(left)

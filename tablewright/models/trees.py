@@ -2,6 +2,12 @@
 
 All are fitted on the rows whose features and label are finite. Features made by
 ``CategoryIndexer`` are split as unordered categories.
+
+MLlib passes over its input once per level of a tree, a hundred times for default boosting. But no
+tree can tell apart rows that share the bins of all features, and under squared loss only their
+count and mean label matter. Such rows are therefore merged into one weighted *cell* first, which
+gives the same trees from an input that stops growing with the table. Only the forest needs the
+rows themselves, to draw its bootstrap samples from.
 """
 
 import math
@@ -28,7 +34,11 @@ BINS = 32
 N_TREES = 20
 STEP = 0.1
 
-# Every level of every tree is a pass over all partitions, so they should be neither tiny nor huge.
+# Cells are binned already. MLlib may assume an unseen value 0 among them; the spare bin keeps it
+# from merging two real bins to make room for that.
+_FOR_CELLS = {"weightCol": "_weight", "maxBins": BINS + 1}
+
+# Every pass visits all partitions, so they should be neither tiny nor huge.
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 
@@ -43,15 +53,15 @@ class TreeModel(Model):
     def __init__(
         self,
         features: Sequence[str],
-        regressor: Model | None = None,
+        edges: binning.Edges,
         indexer: VectorIndexerModel | None = None,
-        edges: binning.Edges | None = None,
+        regressor: Model | None = None,
     ):
         super().__init__()
         self.features = list(features)
-        self.regressor = regressor
+        self.edges = edges
         self.indexer = indexer
-        self.edges = edges or {}
+        self.regressor = regressor
 
     def with_inputs(self, df: DataFrame) -> DataFrame:
         """Add the vector column that ``regressor`` reads."""
@@ -76,8 +86,9 @@ def fit_tree(
     seed: int = SEED,
 ) -> TreeModel:
     """One variance-reducing tree. Features with at most four values are unordered categories."""
-    learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=BINS, seed=seed)
-    return _fit_on_rows(learner, train, features, label)
+    cells, edges = _merge_into_cells(train, features, label, keep_values=MAX_CATEGORIES)
+    learner = DecisionTreeRegressor(maxDepth=max_depth, seed=seed, **_FOR_CELLS)
+    return _fit(learner, cells, features, edges, find_categories=True)
 
 
 def fit_forest(
@@ -89,8 +100,9 @@ def fit_forest(
     seed: int = SEED,
 ) -> TreeModel:
     """The mean of such trees on bootstrap samples, trying a third of the features per split."""
+    rows = _complete_rows(train, features, label)
     learner = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, maxBins=BINS, seed=seed)
-    return _fit_on_rows(learner, train, features, label)
+    return _fit(learner, rows, features, edges={}, find_categories=True)
 
 
 def fit_boosted(
@@ -102,63 +114,63 @@ def fit_boosted(
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
 ) -> TreeModel:
-    """Trees boosted on squared loss: the first at full weight, the others at ``step``.
+    """Trees boosted on squared loss: the first at full weight, the others at ``step``."""
+    cells, edges = _merge_into_cells(train, features, label, keep_values=1)
+    learner = GBTRegressor(
+        maxIter=n_trees, stepSize=step, maxDepth=max_depth, seed=seed, **_FOR_CELLS
+    )
+    return _fit(learner, cells, features, edges, find_categories=False)
 
-    Boosting passes over its input once per level of every tree, a hundred times by default. No
-    tree can tell apart rows that share the bins of all features, and under squared loss only their
-    count and mean label matter. So the rows are first merged into one weighted row per such cell,
-    which gives the same trees from an input that stops growing with the table.
-    """
+
+def _complete_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    rows = df.where(all_finite([*features, label]))
+    return rows.selectExpr(*map(quote, features), f"{as_double(label)} AS _label")
+
+
+def _merge_into_cells(
+    train: DataFrame, features: Sequence[str], label: str, keep_values: int
+) -> tuple[DataFrame, binning.Edges]:
+    """Cells and their bin edges. Features with up to ``keep_values`` values are left unbinned."""
     rows = _complete_rows(train, features, label)
-    numbers = [name for name in features if not _n_categories(rows, name, BINS)]
-    edges = binning.find_edges(rows, numbers, BINS)
-    inputs = _input_columns(features, edges)
-    cells = scratch.checkpoint(
+    numbers = [name for name in features if not _n_categories(rows, name)]
+    edges = binning.find_edges(rows, numbers, BINS, keep_values)
+    cells = (
         binning.with_bin_numbers(rows, edges)
-        .groupBy(*map(quote, inputs))
+        .groupBy(*map(quote, _input_columns(features, edges)))
         .agg(*aggregates({"_label": "avg(_label)", "_weight": "count(*)"}))
     )
-    n_cells = cells.count()
-    if not n_cells:
-        return TreeModel(features)
-    learner = GBTRegressor(
-        featuresCol="_vector",
-        labelCol="_label",
-        weightCol="_weight",
-        maxIter=n_trees,
-        stepSize=step,
-        maxDepth=max_depth,
-        maxBins=BINS,
-        seed=seed,
-    )
-    return TreeModel(features, learner.fit(_examples(cells, inputs, n_cells)), edges=edges)
+    return scratch.checkpoint(cells), edges
 
 
-def _fit_on_rows(
-    learner: DecisionTreeRegressor | RandomForestRegressor,
-    train: DataFrame,
+def _fit(
+    learner: DecisionTreeRegressor | RandomForestRegressor | GBTRegressor,
+    rows: DataFrame,
     features: Sequence[str],
-    label: str,
+    edges: binning.Edges,
+    find_categories: bool,
 ) -> TreeModel:
-    rows = _complete_rows(train, features, label)
     n_rows = rows.count()
     if not n_rows:
-        return TreeModel(features)
-    examples = _examples(rows, features, n_rows)
+        return TreeModel(features, edges)
+    if n_rows <= BINS:
+        rows = _repeated(rows, times=BINS // n_rows + 1)
+    examples = _examples(rows, _input_columns(features, edges), n_rows)
     learner.setLabelCol("_label")
-    # MLlib refuses a feature with more categories, the unseen one included, than there are rows.
-    if n_rows <= MAX_CATEGORIES:
-        return TreeModel(features, learner.setFeaturesCol("_vector").fit(examples))
+    if not find_categories:
+        return TreeModel(features, edges, regressor=learner.setFeaturesCol("_vector").fit(examples))
     indexer = VectorIndexer(
         inputCol="_vector", outputCol="_indexed", maxCategories=MAX_CATEGORIES, handleInvalid="keep"
     ).fit(examples)
     regressor = learner.setFeaturesCol("_indexed").fit(indexer.transform(examples))
-    return TreeModel(features, regressor, indexer)
+    return TreeModel(features, edges, indexer, regressor)
 
 
-def _complete_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    rows = df.where(all_finite([*features, label]))
-    return rows.selectExpr(*map(quote, features), f"{as_double(label)} AS _label")
+def _repeated(rows: DataFrame, times: int) -> DataFrame:
+    """Repeat a tiny input, since MLlib allows no more bins or categories than it gets rows."""
+    copies = rows.selectExpr("*", f"explode(sequence(1, {times})) AS _copy").drop("_copy")
+    if "_weight" in rows.columns:
+        return copies.withColumn("_weight", F.expr(f"_weight / {times}"))
+    return copies
 
 
 def _examples(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
@@ -171,27 +183,27 @@ def _examples(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame
         min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS)
     )
     arranged = rows.repartition(partitions).sortWithinPartitions(*map(quote, rows.columns))
-    return scratch.checkpoint(_with_vector(arranged, columns, min(BINS, n_rows)).drop(*columns))
+    return scratch.checkpoint(_with_vector(arranged, columns).drop(*columns))
 
 
 def _input_columns(features: Sequence[str], edges: binning.Edges) -> list[str]:
     return [binning.binned_name(name) if name in edges else name for name in features]
 
 
-def _n_categories(df: DataFrame, column: str, bins: int) -> int | None:
+def _n_categories(df: DataFrame, column: str) -> int | None:
     """The categories of an indexed column, unseen and null included, if each can have a bin.
 
     A column with more is split on as the frequency rank that its index is.
     """
     size = vocabulary_size(df, column)
-    return size + 2 if size is not None and size + 2 <= bins else None
+    return size + 2 if size is not None and size + 2 <= BINS else None
 
 
-def _with_vector(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
+def _with_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``_vector``, with its categorical slots marked as such."""
     slots = {}
     for i, name in enumerate(columns):
-        categories = _n_categories(df, name, bins)
+        categories = _n_categories(df, name)
         marks = nominal(categories) if categories else {}
         slots[f"_slot_{i}"] = F.expr(as_double(name)).alias(f"_slot_{i}", metadata=marks)
     assembler = VectorAssembler(inputCols=list(slots), outputCol="_vector", handleInvalid="keep")

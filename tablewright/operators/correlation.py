@@ -17,26 +17,22 @@ from tablewright.sources import local
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns, over the rows in which all of them are finite."""
-    moments = table_moments(df, columns)
-    spread = np.sqrt(np.where(moments.varies, np.diag(moments.scatter), np.nan))
-    matrix = np.clip(moments.scatter / np.outer(spread, spread), -1, 1)
-    np.fill_diagonal(matrix, np.where(moments.varies, 1, np.nan))
     return (
-        local.from_columns(df.sparkSession, {"column_a": list(columns), "line": list(matrix)})
-        .selectExpr("column_a", "posexplode(line) AS (position, correlation)")
+        _matrix_lines(df, columns)
+        .selectExpr("*", "posexplode(line) AS (position, correlation)")
         .selectExpr(
-            "column_a",
+            "column_name AS column_a",
             f"{text_at(columns, 'position')} AS column_b",
-            f"{moments.n}L AS n_rows",
-            "nanvl(correlation, NULL) AS correlation",
+            "n_rows",
+            "correlation",
         )
     )
 
 
 def correlation_square(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``correlations`` for reading: a row per ``column_name`` and a column per input column."""
-    pairs = correlations(df, columns).withColumnRenamed("column_a", "column_name")
-    return pairs.groupBy("column_name").pivot("column_b", list(columns)).max("correlation")
+    cells = (f"line[{i}] AS {quote(name)}" for i, name in enumerate(columns))
+    return _matrix_lines(df, columns).selectExpr("column_name", *cells)
 
 
 def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
@@ -61,3 +57,16 @@ def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> D
             "strength_rank",
         )
     )
+
+
+def _matrix_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    moments = table_moments(df, columns)
+    spread = np.sqrt(np.where(moments.varies, np.diag(moments.scatter), np.nan))
+    matrix = np.clip(moments.scatter / np.outer(spread, spread), -1, 1)
+    np.fill_diagonal(matrix, np.where(moments.varies, 1, np.nan))
+    lines = np.ma.masked_invalid(matrix).tolist()
+    return local.from_rows(
+        df.sparkSession,
+        [(name, moments.n, line) for name, line in zip(columns, lines)],
+        "column_name string, n_rows bigint, line array<double>",
+    )

@@ -56,6 +56,24 @@ def test_codes_are_split_as_unordered_categories(spark, table):
     assert_same_rows(later.select("prediction"), [(0.0,), (10.0,), (None,)])
 
 
+def test_a_very_rare_code_is_still_a_category_of_its_own(spark):
+    df = spark.range(20_000).selectExpr("if(id = 7, 2, id % 2 * 5) AS code", "sin(id) AS x")
+    model = trees.fit_tree(df.selectExpr("*", "if(code = 2, 1e3, 0) AS y"), df.columns, "y")
+    root = by_key(tree_reports.rules(spark, model), "node_id")[1]
+    assert (root.feature, root.left_values) == ("code", [0, 5])
+
+
+@pytest.mark.parametrize("fit", [trees.fit_tree, trees.fit_forest, trees.fit_boosted])
+@pytest.mark.parametrize("rows, expected", [([], None), ([("a", 1, 4.0)], 4.0)])
+def test_fitting_on_one_row_or_none(table, fit, rows, expected):
+    schema = "c string, x int, y double"
+    indexer = CategoryIndexer(["c"]).fit(table(schema, rows))
+    options = {"n_trees": 2} if fit is trees.fit_boosted else {}
+    model = fit(indexer.transform(table(schema, rows)), ["c_indexed", "x"], "y", **options)
+    later = indexer.transform(table(schema, [("b", 2, 0.0)]))
+    assert_same_rows(model.transform(later).select("prediction"), [(expected,)])
+
+
 def test_more_categories_than_bins_are_split_by_frequency_rank(table):
     rows = [(f"c{i}", float(i >= 50)) for i in range(100) for _ in range(1 + (i >= 50))]
     df = table("c string, y double", rows)
