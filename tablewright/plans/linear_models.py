@@ -142,8 +142,8 @@ def encoded_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out sales predicted from spend, duration and an effect per objective and per format."""
     categorical, numeric = ["objective", "ad_format"], [*SPEND, "run_weeks"]
     campaigns = briefed_campaigns(spark, data_dir, [*categorical, "run_weeks"]).dropna()
-    train, test = sampling.split(scratch.stage(campaigns), "campaign_id")
-    model = fit_categorical(train, categorical, numeric, SALES)
+    train, test = sampling.split(campaigns, "campaign_id")
+    model = fit_categorical(scratch.stage(train), categorical, numeric, SALES)
     return evaluation.score(model, test, SALES, keep=["campaign_id"])
 
 

@@ -120,7 +120,9 @@ def transaction_amount_boosting(
         .drop("card_id")
         .distinct()
     )
-    train, test = sampling.split(scratch.stage(payments), "transaction_id")
+    train, test = sampling.split(payments, "transaction_id")
+    # Indexing, binning and merging each read the training rows, so join and deduplicate only once.
+    train = scratch.stage(train)
 
     indexer = CategoryIndexer(categorical, index_nulls=True).fit(train)
     features = [*map(indexed_name, categorical), *numeric]

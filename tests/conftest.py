@@ -11,7 +11,8 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[4, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

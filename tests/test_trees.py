@@ -147,6 +147,17 @@ def test_ensembles_keep_up_with_least_squares(spark, data, campaigns, tmp_path,
     assert store.read("member_trees").count() == 20
 
 
+def test_held_out_labels_influence_no_prediction(spark, data, campaigns, tmp_path):
+    changed = brute_force.load(data, "ad_campaigns")
+    changed.loc[changed.campaign_id.isin(campaigns[1].index), SALES] *= -3
+    changed.to_parquet(tmp_path / "ad_campaigns.parquet")
+    before, after = (
+        tree_models.decision_tree_job(spark, str(folder)).select("campaign_id", "prediction")
+        for folder in (data, tmp_path)
+    )
+    assert_same_rows(after, rows_of(before))
+
+
 def test_the_most_correlated_feature_is_the_most_important(spark, data, campaigns):
     importances = tree_models.feature_importances(spark, data).toPandas()
     shares = importances.pivot(index="feature", columns="model", values="importance")
