@@ -103,7 +103,8 @@ def test_no_coefficients_until_the_fit_is_unique(spark, tmp_path):
     assert [(row.estimate, row.n_rows) for row in coefficients] == [(None, 2)] * 5
 
 
-def test_a_stream_leaves_the_session_settings_alone(spark, small_data):
+def test_seen_ids_go_to_disk_without_changing_the_session(spark, small_data, tmp_path):
     before = spark.conf.getAll
-    payments.stream_daily_histogram(spark, small_data)
+    payments.stream_daily_histogram(spark, small_data, tmp_path)
+    assert list(tmp_path.glob("checkpoints/*/state/**/*.changelog"))
     assert spark.conf.getAll == before
