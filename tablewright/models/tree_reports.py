@@ -50,9 +50,9 @@ def rules(spark: SparkSession, model: TreeModel) -> DataFrame:
         numberings = model.indexer.categoryMaps if model.indexer is not None else {}
         for tree_no, nodes in _saved_nodes(spark, model).items():
             for node_id, node in _numbered(nodes):
-                test = _test(model, numberings, node.split) if node.leftChild >= 0 else [None] * 3
+                condition = _condition(model, numberings, node)
                 n_rows = round(node.impurityStats[0])
-                rows.append((tree_no, node_id, *test, n_rows, node.prediction))
+                rows.append((tree_no, node_id, *condition, n_rows, node.prediction))
     return local.from_rows(spark, sorted(rows), _NODES)
 
 
@@ -84,6 +84,7 @@ def _saved_nodes(spark: SparkSession, model: TreeModel) -> dict[int, dict[int, R
     """The nodes by tree and id. PySpark exposes them only through the saved form of a model."""
     folder = scratch.new_folder(spark, "trees")
     model.regressor.save(folder)
+    files.delete_at_exit(spark, folder)
     saved = spark.read.parquet(files.child(folder, "data"))
     if isinstance(model.regressor, DecisionTreeRegressionModel):
         saved = saved.selectExpr("0 AS treeID", "struct(*) AS nodeData")
@@ -103,8 +104,11 @@ def _numbered(nodes: Mapping[int, Row]) -> Iterator[tuple[int, Row]]:
             pending.append((2 * node_id + 1, nodes[node.rightChild]))
 
 
-def _test(model: TreeModel, numberings: Mapping[int, Mapping[float, int]], split: Row) -> tuple:
-    """A split's feature, threshold and left values, with bin and category numbers undone."""
+def _condition(model: TreeModel, numberings: Mapping[int, Mapping[float, int]], node: Row) -> tuple:
+    """A node's feature, threshold and left values, with bin and category numbers undone."""
+    if node.leftChild < 0:
+        return None, None, None
+    split = node.split
     feature, left = model.features[split.featureIndex], split.leftCategoriesOrThreshold
     if split.numCategories < 0:
         edges = model.edges.get(feature)

@@ -39,6 +39,8 @@ def load_feed(spark: SparkSession, location: str, pinned: FieldTypes | None = No
     names = csv.read_header(spark, location) or list(pinned)
     if not names:
         raise ValueError(f"the feed at {location} has no header")
+    if absent := [name for name in pinned if name not in names]:
+        raise ValueError(f"the header of the feed at {location} lacks the columns {absent}")
     fields = csv.read_fields(spark, location, names)
     inferred = sorted(infer_types(fields).collect())
     types = {row.column_name: pinned.get(row.column_name, row.column_type) for row in inferred}

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField
 
 from tablewright.functions.literals import array, quote, struct
-from tablewright.functions.statistics import aggregates
 from tablewright.operators.columnwise import FLOATING, aggregate_each, stack
-from tablewright.session import merge_tasks
 from tablewright.sources import local
+from tablewright.sources.sizing import limit_tasks
 
 # 2^14 registers give a standard error of 0.8 percent, and near-exact counts of small sets.
 _SKETCH_BITS = 14
@@ -56,21 +55,10 @@ def _comparable(field: StructField) -> str:
 
 
 def _count_and_estimate(df: DataFrame, values: list[str]) -> tuple[list[int], list[int]]:
-    """Count and sketch each expression. A middle layer of tasks merges the partitions' sketches."""
+    """Per expression, the number of its values and an estimate of the distinct ones."""
     hashes = {f"h{i}": f"if({v} IS NULL, NULL, xxhash64({v}))" for i, v in enumerate(values)}
-    sketches = {
-        h: struct({"n": f"count({h})", "sketch": f"hll_sketch_agg({h}, {_SKETCH_BITS})"})
-        for h in hashes
-    }
-    merged = (
-        # As a generator's output the hashes are compiled; inside the sketch they are interpreted.
-        df.selectExpr(f"inline(array({struct(hashes)}))")
-        .selectExpr("*", f"spark_partition_id() % {merge_tasks(df.sparkSession)} AS merger")
-        .groupBy("merger")
-        .agg(*aggregates(sketches))
-        .selectExpr(
-            array(f"coalesce(sum({h}.n), 0)" for h in hashes),
-            array(f"hll_sketch_estimate(hll_union_agg({h}.sketch))" for h in hashes),
-        )
-    )
-    return tuple(merged.first())
+    # As a generator's output the hashes are compiled; inside the sketch they are interpreted.
+    hashed = limit_tasks(df).selectExpr(f"inline(array({struct(hashes)}))")
+    sizes = array(f"count({h})" for h in hashes)
+    estimates = array(f"hll_sketch_estimate(hll_sketch_agg({h}, {_SKETCH_BITS}))" for h in hashes)
+    return tuple(hashed.selectExpr(sizes, estimates).first())

@@ -1,6 +1,5 @@
 """Start a Spark session and keep it busy with independent steps."""
 
-import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -36,11 +35,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def merge_tasks(spark: SparkSession) -> int:
-    """How many tasks should merge bulky per-partition results before these are fetched."""
-    return math.isqrt(spark.sparkContext.defaultParallelism)
-
-
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps as concurrent Spark jobs and return their results by name.
 

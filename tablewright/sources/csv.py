@@ -31,6 +31,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_BYTE_ORDER_MARK = "\ufeff"
 _FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 
 
@@ -49,7 +50,7 @@ def read_header(spark: SparkSession, location: str) -> list[str]:
         return spark.read.options(**_DIALECT).csv(location, header=True).columns
     headers = spark.read.parquet(location).where("line_no = 1")
     first = headers.orderBy("file_id").select("line_text").first()
-    names = next(csv.reader([first.line_text])) if first else []
+    names = next(csv.reader([first.line_text.removeprefix(_BYTE_ORDER_MARK)])) if first else []
     uses = Counter(name.lower() for name in names)
     return [
         name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"

@@ -39,7 +39,8 @@ def stream_plan_scoring(
 ) -> DataFrame:
     """Keep the table ``plan_scores`` at the predicted sales of each plan's highest revision.
 
-    The first run fits the model and stores it as ``model``; later runs score with that one.
+    The first run fits the model and stores it as ``model``; later runs score with that one. Other
+    programs should read the scores through ``KeyedTable``, which merges the pending upserts.
     """
     store = Store(spark, output_dir)
 
