@@ -4,18 +4,18 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import quote
-from tablewright.operators.profile import sketch_percentiles
+from tablewright.operators import brackets
+from tablewright.operators.columnwise import finite_values
 
 # Per column, the ascending upper edges of all its bins but the last. A bin includes its upper edge.
 Edges = Mapping[str, Sequence[float]]
 
-_PERCENTILES_PER_BIN = 16
-
 
 def binned_name(column: str) -> str:
     """The name of the column that holds the bins of ``column``."""
@@ -23,20 +23,22 @@ def binned_name(column: str) -> str:
 
 
 def find_edges(df: DataFrame, columns: Sequence[str], bins: int, keep_values: int = 1) -> Edges:
-    """Edges for at most ``bins`` bins per column, in one pass.
+    """Edges for at most ``bins`` bins per column, from exact counts of all its finite values.
 
-    They are chosen from a finer grid of percentiles. Plain quantiles would waste most bins of a
-    column that is usually zero, and merge both values of a rare flag. A column that shows no more
-    than ``keep_values`` different values gets no edges.
+    Unlike those from a sample or a sketch they are the same on every run, and a rare value of a
+    flag or code is never overlooked. A column that shows no more than ``keep_values`` different
+    values gets no edges.
     """
     if not columns:
         return {}
-    grid = np.linspace(0, 100, bins * _PERCENTILES_PER_BIN).tolist()
-    return {
-        row.column_name: _edges(row.percentiles, bins)
-        for row in sketch_percentiles(df, columns, grid).collect()
-        if row.n_values and len(set(row.percentiles)) > keep_values
-    }
+    values = finite_values(df, columns).withColumnRenamed("position", "series")
+    runs = brackets.whole(brackets.summarize_series(values))
+    more_than_a_bin = f"size * {bins} > n_values AND low < high"
+    while not runs.where(more_than_a_bin).isEmpty():
+        runs = brackets.cut(values, runs, which=more_than_a_bin)
+    # Each pass cuts fewer than ``bins`` brackets per column, so their number has a fixed bound.
+    per_column = runs.toArrow().to_pandas().sort_values("low").groupby("series")
+    return {columns[i]: _edges(own, bins) for i, own in per_column if len(own) > keep_values}
 
 
 def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
@@ -58,12 +60,12 @@ def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
     return buckets.withColumns({name: F.expr(f"{quote(name)} + 1") for name in outputs})
 
 
-def _edges(percentiles: Sequence[float], bins: int) -> list[float]:
-    values, counts = np.unique(percentiles, return_counts=True)
-    last_of_bin = np.arange(len(values))
-    if len(values) > bins:
+def _edges(runs: pd.DataFrame, bins: int) -> list[float]:
+    size, low, high = (runs[name].to_numpy() for name in ("size", "low", "high"))
+    last_of_bin = np.arange(len(runs))
+    if len(runs) > bins:
         # A much repeated value counts as one bin's worth, which leaves the other bins for the rest.
-        reach = np.cumsum(np.minimum(counts, _PERCENTILES_PER_BIN))
-        last_of_bin = np.unique(np.searchsorted(reach, reach[-1] * np.arange(1, bins + 1) / bins))
+        reach = np.cumsum(np.minimum(size, size.sum() // bins))
+        last_of_bin = np.unique(np.searchsorted(reach, reach[-1] * np.arange(1, bins + 1) // bins))
     below = last_of_bin[:-1]
-    return np.unique(values[below] / 2 + values[below + 1] / 2).tolist()
+    return np.unique(high[below] / 2 + low[below + 1] / 2).tolist()

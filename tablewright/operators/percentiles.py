@@ -1,10 +1,9 @@
 """Exact, linearly interpolated percentiles for groups of any size.
 
 Spark's own ``percentile`` gathers all distinct values of a group in one task. Here only groups
-that were counted and found small are sorted in a task. A large group is never sorted or shuffled.
-Its range of values, a *bracket*, is cut into cells; the values are counted per cell; and only the
-cells that hold a wanted rank become the next brackets. Each pass shrinks a bracket up to a
-thousandfold, until it is small enough to sort or holds a single repeated value.
+that were counted and found small are sorted in a task. A large group is never sorted or shuffled
+but *narrowed*: its range is cut into ``brackets``, those that hold a wanted rank are cut again, and
+so on until each is small enough to sort or holds a single repeated value.
 """
 
 import logging
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array, number, quote
 from tablewright.functions.statistics import aggregates, summary
+from tablewright.operators import brackets
 from tablewright.operators.columnwise import SLICE_WIDTH, finite_values
 from tablewright.operators.joins import join
 from tablewright.settings import MAX_SORTED_VALUES
@@ -23,8 +23,6 @@ from tablewright.sources.sizing import materialize
 
 _log = logging.getLogger(__name__)
 
-_CELLS = 1_024
-
 # A task gathers several groups at once, so each may take only a part of its allowance.
 _GROUPS_PER_TASK = 32
 
@@ -103,70 +101,32 @@ def _by_sorting(values: DataFrame, keys: list[str], percents: Sequence[float]) -
 def _by_narrowing(values: DataFrame, percents: Sequence[float], limit: int) -> DataFrame:
     """Percentiles per ``series`` of ``value``.
 
-    A bracket holds the ``size`` values from ``low`` to ``high``; ``below`` values are smaller.
     Narrowing ends when the brackets above ``limit`` would fit in one task even all together.
     """
-    totals = materialize(values.groupBy("series").agg(*aggregates(_SUMMARY)))
-    brackets = totals.where("n_values > 0").selectExpr(
-        "series",
-        "n_values",
-        "0L AS below",
-        "n_values AS size",
-        "min_value AS low",
-        "max_value AS high",
-    )
     too_large = f"size > {limit} AND low < high"
+    holds_a_rank = " OR ".join(
+        f"(ceil({place}) >= below AND floor({place}) < below + size)"
+        for place in map(_place, percents)
+    )
+    summaries = brackets.summarize_series(values)
+    wanted = brackets.whole(summaries)
     while True:
-        cells = _wanted_cells(values, brackets.where(too_large), percents)
-        brackets = materialize(brackets.where(f"NOT ({too_large})").unionByName(cells))
-        (excess,) = brackets.where(too_large).selectExpr("coalesce(sum(size), 0)").first()
+        wanted = brackets.cut(values, wanted, which=too_large, keep=holds_a_rank)
+        (excess,) = wanted.where(too_large).selectExpr("coalesce(sum(size), 0)").first()
         if excess <= limit * _GROUPS_PER_TASK:
             break
         _log.info("percentiles: narrowing again, %d values are in large brackets", excess)
         # At least two more passes follow, and they need only the values still in question.
-        remaining = _inside(values, brackets.where("low < high"))
+        remaining = brackets.inside(values, wanted.where("low < high"))
         values = scratch.stage(remaining.select("series", "value"))
 
     percentiles = _interpolated(percents, lambda rank: f"at_rank[{rank}]")
-    return totals.join(_values_at_ranks(values, brackets, percents), "series", "left").selectExpr(
+    return summaries.join(_values_at_ranks(values, wanted, percents), "series", "left").selectExpr(
         "* EXCEPT (at_rank)", f"{percentiles} AS percentiles"
     )
 
 
-def _inside(values: DataFrame, brackets: DataFrame) -> DataFrame:
-    return join(values, brackets, "series").where("value >= low AND value <= high")
-
-
-def _wanted_cells(values: DataFrame, brackets: DataFrame, percents: Sequence[float]) -> DataFrame:
-    """Cut brackets into cells and return those that hold a wanted rank, as brackets."""
-    width = f"greatest(high / {_CELLS} - low / {_CELLS}, {number(5e-324)})"
-    # One far outlier puts all other values in the cells around zero, so these are cut again, by
-    # order of magnitude. The offset keeps the logarithm of any double positive.
-    magnitude = "coalesce(floor(signum(value) * 8 * (log2(abs(value)) + 1100)), 0)"
-    in_bracket = "PARTITION BY series, below ORDER BY low"
-    holds_a_rank = " OR ".join(
-        f"(ceil({place}) >= below AND floor({place}) < below + size)"
-        for place in map(_place, percents)
-    )
-    return (
-        _inside(values, brackets)
-        .groupBy(
-            "series",
-            "n_values",
-            "below",
-            F.expr(f"floor((value - low) / {width}) AS cell"),
-            F.expr(f"if(abs(value) < {width}, {magnitude}, 1) AS subcell"),
-        )
-        .agg(*aggregates({"size": "count(*)", "low": "min(value)", "high": "max(value)"}))
-        .withColumn("below", F.expr(f"below + sum(size) OVER ({in_bracket}) - size"))
-        .where(holds_a_rank)
-        .drop("cell", "subcell")
-    )
-
-
-def _values_at_ranks(
-    values: DataFrame, brackets: DataFrame, percents: Sequence[float]
-) -> DataFrame:
+def _values_at_ranks(values: DataFrame, wanted: DataFrame, percents: Sequence[float]) -> DataFrame:
     """Per series, the map ``at_rank`` of the wanted ranks, from brackets that are small or tied."""
     ranks = array(f"{side}({_place(p)})" for p in percents for side in ("floor", "ceil"))
 
@@ -174,9 +134,9 @@ def _values_at_ranks(
         held = f"filter(array_distinct({ranks}), rank -> rank >= below AND rank < below + {size})"
         return f"transform({held}, rank -> struct(rank, {value} AS value)) AS entries"
 
-    tied = brackets.where("low = high").selectExpr("series", entries("size", "low"))
+    tied = wanted.where("low = high").selectExpr("series", entries("size", "low"))
     mixed = (
-        _inside(values, brackets.where("low < high"))
+        brackets.inside(values, wanted.where("low < high"))
         .groupBy("series", "n_values", "below")
         .agg(F.expr(_SORTED))
         .selectExpr("series", entries("size(sorted)", "sorted[int(rank - below)]"))

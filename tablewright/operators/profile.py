@@ -22,7 +22,6 @@ from tablewright.sources.sizing import limit_tasks
 QUARTILES = (25, 50, 75)
 DECILES = tuple(range(0, 101, 10))
 QUARTILES_AND_DECILES = tuple(sorted({*QUARTILES, *DECILES}))
-RANK_ERROR = 0.001
 
 _SUMMARY_LABELS = {
     "count": "double(n_values)",
@@ -109,24 +108,18 @@ def percentile_table(df: DataFrame, columns: Sequence[str], percents: Sequence[f
     return _row_per_percent(summarize(df, columns, percents), percents)
 
 
-def sketch_percentiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[float], rank_error: float = RANK_ERROR
+def approximate_percentile_table(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[float], rank_error: float = 0.001
 ) -> DataFrame:
-    """Per ``column_name``: ``n_values`` and approximate ``percentiles``, in one pass.
+    """Like ``percentile_table`` in a single pass, by a sketch per column.
 
-    Each is one of the column's n values, at most ``rank_error * n`` ranks from the true one.
+    Each result is one of the column's n values, at most ``rank_error * n`` ranks from the true one.
     """
     shares = array(number(percent / 100) for percent in percents)
     # The sketch is asked for half the allowed error, which leaves room for its rank rounding.
     sketch = f"percentile_approx(value, {shares}, {round(2 / rank_error)})"
-    return _aggregate(limit_tasks(df), columns, {"n_values": "count(value)", "percentiles": sketch})
-
-
-def approximate_percentile_table(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[float], rank_error: float = RANK_ERROR
-) -> DataFrame:
-    """``sketch_percentiles`` in the form of ``percentile_table``."""
-    return _row_per_percent(sketch_percentiles(df, columns, percents, rank_error), percents)
+    fields = {"n_values": "count(value)", "percentiles": sketch}
+    return _row_per_percent(_aggregate(limit_tasks(df), columns, fields), percents)
 
 
 def _aggregate(df: DataFrame, columns: Sequence[str], fields: dict[str, str]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Vectors, category indices and one-hot encodings."""
+"""Vectors, bins, category indices and one-hot encodings."""
 
 from pyspark.ml import Pipeline
 
-from tablewright.features import encoding, vectors
+from tablewright.features import binning, encoding, vectors
 from tablewright.features.categories import CategoryIndexer
 from tablewright.features.encoding import IndicatorEncoder, encoded_name
 from tests.support import INF, NAN, assert_same_rows, rows_of
@@ -31,6 +31,21 @@ def test_few_valued_slots_are_renumbered_with_zero_first(table):
     )
 
 
+def test_bins_are_even_and_independent_of_layout(spark):
+    df = spark.range(8_000, numPartitions=1).selectExpr(
+        "if(id = 0, -9999, 5000 + sin(id)) AS sentinel",
+        "if(id % 4 = 0, exp(20 * sin(id)), 0) AS sparse",
+        "if(id = 5, 0, 1) AS flag",
+        "1 AS same",
+    )
+    edges = binning.find_edges(df, df.columns, bins=8)
+    assert edges == binning.find_edges(df.repartition(5), df.columns, bins=8)
+    assert edges["flag"] == [0.5] and "same" not in edges and len(edges["sparse"]) > 4
+    sizes = binning.with_bin_numbers(df, edges).groupBy("sentinel_bin").count().collect()
+    assert sorted(number for number, _ in sizes) == list(range(1, 9))
+    assert all(900 < size < 1_100 for _, size in sizes)
+
+
 def test_categories_go_by_frequency_then_code_point(table, either_size):
     in_order = ["z", "", " a", "A", "a", "é", "é", "～", "\U0001f600"]
     df = table("c string", zip([*reversed(in_order), "z", None]))
