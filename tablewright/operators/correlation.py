@@ -11,7 +11,7 @@ from tablewright.functions.numeric import finite
 from tablewright.functions.statistics import aggregates, pearson
 from tablewright.operators.columnwise import finite_values, with_every_position
 from tablewright.operators.moments import table_moments
-from tablewright.operators.ordering import top_rows
+from tablewright.operators.ordering import number_report
 from tablewright.sources import local
 
 
@@ -49,7 +49,7 @@ def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> D
     by_strength = [F.abs("correlation").desc(), "position"]
     return (
         per_column.agg(*aggregates(pearson("x", "y")))
-        .transform(top_rows, by_strength, "strength_rank", n=len(columns))
+        .transform(number_report, by_strength, "strength_rank")
         .selectExpr(
             f"{text_at(columns, 'position')} AS column_name",
             "n_rows",

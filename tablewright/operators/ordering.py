@@ -47,5 +47,14 @@ def number_rows(df: DataFrame, order: Order, output: str, start: int = 1) -> Dat
 
 def top_rows(df: DataFrame, order: Order, output: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows in sorted order, numbered from 1. Each task passes on only ``n``."""
-    first = limit_tasks(df).orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
-    return first.selectExpr(f"int(monotonically_increasing_id()) + 1 AS {quote(output)}", "*")
+    return _number_partition(limit_tasks(df).orderBy(*order).limit(n).coalesce(1), order, output)
+
+
+def number_report(report: DataFrame, order: Order, output: str) -> DataFrame:
+    """``number_rows`` in one task, for a result whose size does not grow with the data."""
+    return _number_partition(report.repartition(1), order, output)
+
+
+def _number_partition(only_partition: DataFrame, order: Order, output: str) -> DataFrame:
+    ordered = only_partition.sortWithinPartitions(*order)
+    return ordered.selectExpr(f"int(monotonically_increasing_id()) + 1 AS {quote(output)}", "*")

@@ -77,13 +77,13 @@ def summary_table(
 ) -> DataFrame:
     """The profile for reading: a row per statistic and a column per input column."""
     cells = {name: f"max(value) FILTER (WHERE column_name = {text(name)})" for name in columns}
-    labels = _labelled(percents)
+    place = F.expr(f"array_position({array(map(text, _labelled(percents)))}, summary)")
     return (
         summary_rows(df, columns, percents)
         .groupBy("summary")
         .agg(*aggregates(cells))
-        .orderBy(F.expr(f"array_position({array(map(text, labels))}, summary)"))
-        .limit(len(labels))
+        .coalesce(1)
+        .sortWithinPartitions(place)
     )
 
 

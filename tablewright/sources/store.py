@@ -84,6 +84,7 @@ class Store:
     def _write(self, name: str, df: DataFrame, suffix: str) -> str:
         number = 1 + max((int(version[1]) for version in self._versions(name)), default=0)
         folder = files.child(self.location(name), f"v{number:08d}{suffix}")
-        df.write.option(_MARK_COMPLETE, "true").parquet(folder)
+        rows = df.coalesce(1) if df.isLocal() else df
+        rows.write.option(_MARK_COMPLETE, "true").parquet(folder)
         _log.info("stored %s", folder)
         return folder

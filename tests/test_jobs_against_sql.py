@@ -59,6 +59,7 @@ EXPECTED = {
     profiling.target_correlation_ranking: profiling_sql.TARGET_CORRELATION_RANKS,
     profiling.histogram_equal_bins: profiling_sql.SIGNAL_HISTOGRAMS,
     profiling.histogram_given_edges: profiling_sql.HISTOGRAM_0_TO_100,
+    profiling.payment_box_stats: profiling_sql.PAYMENT_BOXES,
     profiling.pair_grid: profiling_sql.PAIR_COUNTS,
     preparing.labelled_by_name: preparing_sql.SPEND_EXAMPLES,
     preparing.labelled_by_position: preparing_sql.CAMPAIGN_EXAMPLES,
@@ -75,6 +76,7 @@ EXPECTED = {
     linear_models.training_metrics: linear_models_sql.TRAINING_METRICS,
     linear_models.holdout_r2: linear_models_sql.HOLDOUT_R2,
     linear_models.repeated_holdout_r2: linear_models_sql.R2_PER_SPLIT,
+    linear_models.penalty_sweep: linear_models_sql.R2_PER_PENALTY,
     linear_models.actual_vs_predicted: linear_models_sql.PREDICTION_GRID,
     linear_models.error_box_stats: linear_models_sql.ERROR_BOX,
     linear_models.error_by_segment: linear_models_sql.ERROR_PER_SEGMENT,
