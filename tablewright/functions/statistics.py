@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import named
+from tablewright.functions.numeric import ratio
 
 
 def aggregates(fields: Mapping[str, str]) -> list[Column]:
@@ -40,11 +41,11 @@ def shape(value: str) -> dict[str, str]:
 
 def pearson(x: str, y: str) -> dict[str, str]:
     """Pair count and Pearson correlation of two expressions that are null in the same rows."""
-    correlation = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    computed = ratio(f"covar_pop({x}, {y})", f"stddev_pop({x}) * stddev_pop({y})")
+    clamped = f"if(abs({computed}) > 1, signum({computed}), {computed})"
     return {
         "n_rows": f"count({x})",
-        "correlation": f"if({_varies(x)} AND {_varies(y)},"
-        f" greatest(-1D, least(1D, {correlation})), NULL)",
+        "correlation": f"if({_varies(x)} AND {_varies(y)}, {clamped}, NULL)",
     }
 
 

@@ -166,3 +166,11 @@ def test_several_categorical_columns_with_an_unseen_value(spark, shops):
     model = fit_categorical(local.from_pandas(spark, shops), categorical, ["x", "same"], "y")
     expected = one_hot_predictions(shops, later, categorical, ["x"], "y").mask(shops.id < 30)
     assert_predictions(model.transform(local.from_pandas(spark, later)), "id", expected)
+
+
+def test_redundant_columns_leave_predictions_right(spark, shops):
+    shops = shops.assign(chain=shops.shop.str[-1], again=shops.shop, double=2 * shops.x)
+    df = local.from_pandas(spark, shops)
+    model = fit_categorical(df, ["shop", "chain", "again"], ["x", "double"], "y")
+    expected = one_hot_predictions(shops, shops, ["shop"], ["x"], "y")
+    assert_predictions(model.transform(df), "id", expected)

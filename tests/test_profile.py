@@ -139,3 +139,12 @@ def test_ranking_uses_each_columns_own_rows(table):
         correlation.rank_by_correlation(df, df.columns[1:], "y"),
         [("down", 2, -1.0, 1), ("up", 2, 1.0, 2), ("weak", 3, 0.5, 3), ("flat", 3, None, 4)],
     )
+
+
+def test_a_correlation_beyond_the_range_of_doubles_is_null_not_perfect(table):
+    rows = [(0, 1e300, 1e-300), (1, -1.7e308, 3e-300), (2, 1.7e308, 2e-300)]
+    df = table("y int, huge double, tiny double", rows)
+    assert_same_rows(
+        correlation.rank_by_correlation(df, ["huge", "tiny"], "y"),
+        [("huge", 3, None, 1), ("tiny", 3, None, 2)],
+    )
