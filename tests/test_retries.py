@@ -1,4 +1,7 @@
-"""Results stay whole when tasks die part-way through and are run again."""
+"""Results stay whole when tasks die part-way through, or shuffle output is lost."""
+
+import threading
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
@@ -11,6 +14,7 @@ from tablewright.sources.store import Store
 from tests.support import assert_same_rows, rows_of
 
 N = 3_000
+MOST_LOSSES = 8
 
 
 def unreliable(df):
@@ -26,6 +30,29 @@ def unreliable(df):
     return df.mapInArrow(die_once, df.schema)
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """As stages start, make Spark forget all shuffle output, as if its executor had died."""
+    tracker, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
+    finished, disturbed = threading.Event(), set()
+
+    def disturb():
+        while not finished.wait(0.01):
+            for stage in set(tracker.getActiveStageIds()) - disturbed:
+                if len(disturbed) < MOST_LOSSES:
+                    disturbed.add(stage)
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=disturb)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+    assert disturbed
+
+
 @pytest.fixture
 def rows(spark, as_if_large, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
@@ -49,3 +76,13 @@ def test_a_salted_join_into_a_stored_table(spark, rows, tmp_path):
 def test_percentiles(rows):
     result = profile.summarize(unreliable(rows), ["key"], profile.DECILES).first()
     assert result.percentiles == pytest.approx(np.percentile(rows_of(rows), profile.DECILES))
+
+
+def test_joining_and_numbering_while_shuffle_output_is_lost(spark, rows, configure):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    other = spark.range(20).selectExpr("id % 10 AS key", "id")
+    expected = rows_of(rows.join(other, "key", "full").orderBy("key", "id"))
+    with losing_shuffle_output(spark):
+        joined = join(rows, other, "key", "full")
+        numbered = rows_of(ordering.number_rows(joined, ["key", "id"], "place"))
+    assert numbered == [(place, *row) for place, row in enumerate(expected, start=1)]
