@@ -50,8 +50,9 @@ def pearson(x: str, y: str) -> dict[str, str]:
 
 
 def accuracy(label: str, error: str) -> dict[str, str]:
-    """Row count, bias, root mean squared error and R2 of scored rows."""
+    """Row count, and the bias, root mean squared error and R2 of the rows that have an error."""
     mse = f"avg({error} * {error})"
+    label = f"if({error} IS NULL, NULL, {label})"
     return {
         "n_test": "count(*)",
         "mean_error": f"avg({error})",

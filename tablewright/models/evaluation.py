@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions import statistics
 from tablewright.functions.literals import quote
-from tablewright.functions.numeric import as_double
+from tablewright.functions.numeric import all_finite, as_double
 from tablewright.functions.statistics import aggregates
 from tablewright.operators.distributions import BINS, box_stats, with_bins
 from tablewright.sources.store import Reports
 
 
 def score(model: Transformer, rows: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, ``label``, ``prediction`` and ``error``: prediction minus label."""
-    return model.transform(rows).selectExpr(
+    """The ``keep`` columns, ``label``, ``prediction`` and ``error``: prediction minus label.
+
+    Rows without a finite label are left out.
+    """
+    return model.transform(rows.where(all_finite([label]))).selectExpr(
         *map(quote, keep),
         f"{as_double(label)} AS label",
         "prediction",

@@ -25,6 +25,9 @@ _MAX_SALTS = 4_096
 # Keys are sampled at the rate that draws this many rows of a key that is just hot.
 _DRAWS_PER_HOT_KEY = 50
 
+# A task may emit this many times more joined rows for one key than it may receive.
+_PAIRS_PER_HOT_ROW = 200
+
 
 def join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without one task receiving all of a hot key.
@@ -90,18 +93,21 @@ def _salts_per_hot_key(left: DataFrame, right: DataFrame, on: str) -> DataFrame
     hot_rows = HOT_KEY_ROWS.get(spark)
     draws = min(_DRAWS_PER_HOT_KEY, hot_rows)
     samples = [side.select(quote(on)).sample(draws / hot_rows, seed=0) for side in (left, right)]
+
+    def pieces(side: str) -> str:
+        for_rows = f"n_{side} / {draws}"
+        for_pairs = f"sqrt(n_left * n_right / {_PAIRS_PER_HOT_ROW} * {hot_rows}) / {draws}"
+        # Each piece costs a copy of the other side. With no more pieces than rows that were seen,
+        # the copies never outnumber the joined rows.
+        wanted = f"ceil(greatest({for_rows}, least({for_pairs}, n_{side}), 1))"
+        return f"int(least({wanted}, {_MAX_SALTS})) AS _{side}_salts"
+
     salts = (
         key_counts(*samples, on)
-        .where(f"greatest(n_left, n_right) > {draws}")
-        .orderBy(F.expr("n_left + n_right").desc())
+        .selectExpr(f"key AS {quote(on)}", pieces("left"), pieces("right"))
+        .where("_left_salts * _right_salts > 1")
+        .orderBy(F.expr("_left_salts * _right_salts").desc())
         .limit(_MAX_HOT_KEYS)
-        .selectExpr(
-            f"key AS {quote(on)}",
-            *(
-                f"int(least(greatest(ceil(n_{side} / {draws}), 1), {_MAX_SALTS})) AS _{side}_salts"
-                for side in ("left", "right")
-            ),
-        )
     )
     found = salts.toArrow()
     _log.info("join on %s: %d hot keys to salt", on, found.num_rows)

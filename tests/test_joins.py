@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import settings
+from tablewright.operators import joins
 from tablewright.operators.joins import JOIN_TYPES, join, join_coverage
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -47,6 +48,20 @@ def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, confi
     assert max(sizes) < 0.12 * sum(sizes)
 
 
+def test_a_key_that_multiplies_is_spread_over_tasks(spark, as_if_large, configure):
+    configure({settings.HOT_KEY_ROWS.key: "3000", "spark.sql.shuffle.partitions": "24"})
+    side = spark.range(2_000, numPartitions=12).selectExpr("id DIV 2000 AS key")
+    joined = join(side, side, "key")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000**2 and max(sizes) < 0.4 * sum(sizes)
+
+
+def test_a_hot_side_is_not_copied_for_a_single_partner(spark, configure):
+    configure({settings.HOT_KEY_ROWS.key: "10"})
+    hot = spark.range(50_000).selectExpr("id DIV 50000 AS key")
+    assert rows_of(joins._salts_per_hot_key(hot, hot.distinct(), "key")) == [(0, 4_096, 1)]
+
+
 def test_only_a_side_that_passes_the_size_check_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     large, small = spark.range(2_000_000), spark.range(10)

@@ -86,6 +86,12 @@ def test_r2_is_null_for_equal_labels_and_may_be_negative(table):
     )
 
 
+def test_rows_with_gaps_do_not_distort_the_accuracy(table):
+    rows = table("x double, y double", [(1.0, 0.0), (3.0, 4.0), (1.0, NAN), (None, 500.0)])
+    scored = evaluation.score(LinearModel(["x"], [1.0, 0.0]), rows, "y")
+    assert_same_rows(evaluation.accuracy(scored), [(3, 0.0, 1.0, 0.75)])
+
+
 @pytest.mark.parametrize("tables", ["awkward_data", "data"])
 def test_wide_model_with_fewer_or_more_rows_than_features(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
