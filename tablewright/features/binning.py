@@ -61,11 +61,14 @@ def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
 
 
 def _edges(runs: pd.DataFrame, bins: int) -> list[float]:
-    size, low, high = (runs[name].to_numpy() for name in ("size", "low", "high"))
-    last_of_bin = np.arange(len(runs))
+    weight, low, high = (runs[name].to_numpy(float) for name in ("size", "low", "high"))
+    bin_of_run = np.arange(len(runs))
     if len(runs) > bins:
         # A much repeated value counts as one bin's worth, which leaves the other bins for the rest.
-        reach = np.cumsum(np.minimum(size, size.sum() // bins))
-        last_of_bin = np.unique(np.searchsorted(reach, reach[-1] * np.arange(1, bins + 1) // bins))
-    below = last_of_bin[:-1]
+        # Capping it lowers a bin's worth in turn, hence the repetition.
+        for _ in range(bins):
+            weight = np.minimum(weight, weight.sum() / bins)
+        middle = np.cumsum(weight) - weight / 2
+        bin_of_run = np.floor(bins * middle / weight.sum())
+    below = np.flatnonzero(np.diff(bin_of_run))
     return np.unique(high[below] / 2 + low[below + 1] / 2).tolist()

@@ -56,6 +56,13 @@ def test_codes_are_split_as_unordered_categories(spark, table):
     assert_same_rows(later.select("prediction"), [(0.0,), (10.0,), (None,)])
 
 
+def test_a_column_that_is_almost_always_zero_is_split_by_thresholds(spark):
+    df = spark.range(50_000).selectExpr("if(id < 40, id * 10, 0) AS x", "if(id < 40, id, 0) AS y")
+    model = trees.fit_tree(df, ["x"], "y", max_depth=3)
+    assert_rules_fit(by_key(tree_reports.rules(spark, model), "node_id"), df.toPandas(), "y")
+    assert len(model.edges["x"]) >= 30
+
+
 def test_a_very_rare_code_is_still_a_category_of_its_own(spark):
     df = spark.range(20_000).selectExpr("if(id = 7, 2, id % 2 * 5) AS code", "sin(id) AS x")
     model = trees.fit_tree(df.selectExpr("*", "if(code = 2, 1e3, 0) AS y"), df.columns, "y")
