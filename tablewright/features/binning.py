@@ -53,9 +53,9 @@ def with_bin_numbers(df: DataFrame, edges: Edges) -> DataFrame:
         [-math.inf, *(math.nextafter(edge, math.inf) for edge in upper), math.inf]
         for upper in edges.values()
     ]
-    outputs = [binned_name(name) for name in edges]
+    inputs, outputs = [quote(name) for name in edges], [binned_name(name) for name in edges]
     buckets = Bucketizer(
-        inputCols=list(edges), outputCols=outputs, splitsArray=bounds, handleInvalid="keep"
+        inputCols=inputs, outputCols=outputs, splitsArray=bounds, handleInvalid="keep"
     ).transform(df)
     return buckets.withColumns({name: F.expr(f"{quote(name)} + 1") for name in outputs})
 

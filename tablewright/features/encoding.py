@@ -53,7 +53,7 @@ class IndicatorEncoder(Transformer):
 
 def encoding_stages(categorical: Sequence[str], continuous: Sequence[str]) -> Pipeline:
     """Index, one-hot encode and assemble ``features``: the categories first, then the numbers."""
-    inputs = [*map(encoded_name, categorical), *continuous]
+    inputs = [quote(name) for name in (*map(encoded_name, categorical), *continuous)]
     return Pipeline(
         stages=[
             CategoryIndexer(categorical),

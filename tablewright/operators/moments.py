@@ -87,7 +87,8 @@ class Moments:
 def moments_per_group(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the moments of the rows in which all ``columns`` are finite.
 
-    Meant for a few columns; works on streams too. Read the rows with ``Moments.from_row``.
+    Meant for a few columns; works on streams too. The ``by`` columns are followed by the fields of
+    ``Moments``, whose names they must not have. Read the rows with ``Moments.from_row``.
     """
     values = [as_double(column) for column in columns]
     pairs = combinations_with_replacement(values, 2)

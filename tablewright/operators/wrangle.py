@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import number, quote
-from tablewright.functions.numeric import as_double, finite, ratio, round_half_even
+from tablewright.functions.numeric import all_finite, as_double, finite, ratio, round_half_even
 from tablewright.operators.columnwise import (
     FLOATING,
     aggregate_each,
@@ -90,7 +90,9 @@ def with_share_of_group(df: DataFrame, column: str, by: str, output: str) -> Dat
 
     Totals are aggregated and joined back, since a window would put a whole group in one task.
     """
-    values = df.selectExpr(quote(by), f"{finite(quote(column))} AS _value").dropna()
-    group_totals = values.groupBy(quote(by)).agg(F.expr("sum(_value) AS _group_total"))
+    counted = df.where(f"{quote(by)} IS NOT NULL AND {all_finite([column])}")
+    group_totals = counted.groupBy(quote(by)).agg(
+        F.expr(f"sum({as_double(column)}) AS _group_total")
+    )
     share = F.expr(ratio(quote(column), "_group_total")).alias(output)
     return join(df, group_totals, by, "left").select(*map(quote, df.columns), share)
