@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablewright.functions.numeric import all_finite, as_double
 from tablewright.models.trees import TreeModel
+from tablewright.session import run_together
 from tablewright.sources import files, local, scratch
 
 _NODES = """tree_no int, node_id int, feature string, threshold double,
@@ -60,8 +61,11 @@ def loss_curve(boosted: TreeModel, train: DataFrame, test: DataFrame, label: str
     """Training and test mean squared error when only the first ``n_trees`` trees are used."""
     rows = []
     if boosted.regressor is not None:
-        n_train, train_mse = _mse_per_tree(boosted, train, label)
-        n_test, test_mse = _mse_per_tree(boosted, test, label)
+        sides = {
+            "train": lambda: _mse_per_tree(boosted, train, label),
+            "test": lambda: _mse_per_tree(boosted, test, label),
+        }
+        (n_train, train_mse), (n_test, test_mse) = run_together(test.sparkSession, sides).values()
         losses = enumerate(zip(train_mse, test_mse), start=1)
         rows = [(n_trees, n_train, n_test, *loss) for n_trees, loss in losses]
     return local.from_rows(
