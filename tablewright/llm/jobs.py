@@ -1,18 +1,178 @@
-"""The operators applied to the whole tables of a corpus folder."""
+"""The operators applied to the whole tables of a corpus folder, with production settings.
 
-from pyspark.sql import DataFrame, SparkSession
+The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality), ``embeddings``
+(vec_id, embedding, label), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
+role, text). Bulky outputs are reported as digests, by which two runs or tools can be compared.
+Vocabulary files are read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+"""
 
-from tablewright.llm import jaccard
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.llm import (
+    bpe,
+    chat_layouts,
+    chat_template,
+    html_content,
+    jaccard,
+    licenses,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    tokenizing,
+    vector_dedup,
+)
+from tablewright.llm.embeddings import is_finite
 from tablewright.sources import sizing
 from tablewright.sources.tables import read_table
 
+DOCUMENT_LIMITS = packing.Limits(tokens=2048, segments=128, max_padding=4)
+INSTRUCTION_LIMITS = packing.Limits(tokens=2048, segments=8, loss_tokens=1536)
+
+_END_OF_DOCUMENT = 1
+_PACKING_TOKENIZER = "byte_bpe_50k.json"
+_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens; a row per piece, with its checksum."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pieces.drop("token_ids")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding, in steps of 1/1024."""
+    finite = _read(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    quantized = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = finite.select("vec_id", quantized.alias("embedding"))
+    return neighbours.knn_join(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the base spans."""
+    docs = _read(spark, data_dir, "documents")
+    base = F.filter("found", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return docs.select("doc_id", pii.personal_spans("text").alias("found")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, and how much of their template they cover."""
+    return licenses.scan_licenses(_read(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; a fifth of them is held out of the training."""
+    scored = fit_quality_model(spark, data_dir).score(_read(spark, data_dir, "documents"))
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is 0.98 or more."""
+    return vector_dedup.near_duplicate_vectors(_read(spark, data_dir, "embeddings"))
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard index of 0.75 or more."""
     return jaccard.near_duplicate_groups(_read(spark, data_dir, "documents"))
 
 
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again; the digests of both."""
+    vocabulary = bpe.Vocabulary.read(_vocabulary_file(tokenizer_dir, _RANK_FILE))
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learned from the pages that mark their article."""
+    pages = _read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_content.extract_text(pages, html_content.fit_content_model(pages))
+
+
+def packed_conversations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Format, tokenize and pack all conversations, with loss on what the assistant says."""
+    chats = chat_layouts.gather_turns(read_table(spark, data_dir, "conversations"))
+    formatted = chat_template.format_chats(chats).withColumnRenamed("conv_id", "doc_id")
+    tokenizer_file = _vocabulary_file(tokenizer_dir, _PACKING_TOKENIZER)
+    examples = tokenizing.encode_masked(formatted, tokenizer_file)
+    return packing.pack_examples(examples, INSTRUCTION_LIMITS).withColumnRenamed("doc_id", "conv_id")
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format ``(conv_id, record)`` of any layout, and digest what can be read back from that."""
+    formatted = chat_template.format_chats(chat_layouts.canonical_turns(records))
+    read_back = formatted.select(
+        "conv_id",
+        chat_template.read_turns("text").alias("turns"),
+        F.array_join(chat_template.read_masked("text", "loss_spans"), "").alias("masked"),
+        F.length("text").alias("formatted_chars"),
+    )
+    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "bigint(length(masked)) AS loss_chars",
+        "sha2(masked, 256) AS loss_sha256",
+        "bigint(formatted_chars) AS formatted_chars",
+    )
+
+
+def fit_quality_model(spark: SparkSession, data_dir: str) -> quality.RuleEnsemble:
+    """The rule ensemble of the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})")
+    return quality.fit_rule_ensemble(_read(spark, data_dir, "documents"), labels)
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of any documents under ``DOCUMENT_LIMITS``, with their ids and a checksum."""
+    tokenizer_file = _vocabulary_file(tokenizer_dir, _PACKING_TOKENIZER)
+    return packing.pack_texts(docs, tokenizer_file, _END_OF_DOCUMENT, DOCUMENT_LIMITS).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "token_ids",
+    )
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, dealt out first if it is one small file that would occupy a single core."""
     table = read_table(spark, data_dir, name)
     return sizing.spread(table) if len(table.inputFiles()) == 1 else table
+
+
+def _vocabulary_file(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
