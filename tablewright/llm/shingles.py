@@ -15,12 +15,17 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.llm.batches import run_offsets, small_batches
 
 _SHINGLES_PER_BUCKET = 2_000_000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# A parcel holds runs of shingles end to end, and says for each run what it is.
+_PARCEL = pa.schema({"bucket": pa.int32(), "runs": pa.binary(), "shingles": pa.binary()})
+_RUN = np.dtype([("fingerprint", "V16"), ("length", "<i4"), ("known_shared", "?")])
+
 
 def describe_sets(rows: DataFrame, width: int) -> DataFrame:
     """Replace ``text`` by the size of its set, ``n_shingles``, and its ``fingerprint``."""
@@ -41,8 +46,8 @@ def describe_sets(rows: DataFrame, width: int) -> DataFrame:
 def shared_shingles(rows: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """``(fingerprint, shingles)``: the part of each set that also occurs in a different set.
 
-    This is the only step that moves every shingle, so they travel as arrays, a row for each set
-    and bucket. ``total_shingles`` sizes the buckets.
+    This is the only step that moves every shingle, so they travel in parcels of plain arrays, one
+    for each batch of texts and bucket. ``total_shingles`` sizes the buckets.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, -(-total_shingles // _SHINGLES_PER_BUCKET))
@@ -50,14 +55,10 @@ def shared_shingles(rows: DataFrame, width: int, total_shingles: int) -> DataFra
         rows.select("text")
         # Sorting brings copies together and makes a repeated task route every shingle alike.
         .sortWithinPartitions(F.xxhash64("text"))
-        .mapInArrow(
-            partial(_deal_out, width=width, buckets=buckets),
-            "bucket int, known_shared boolean, fingerprint binary, shingles array<long>",
-        )
+        .mapInArrow(partial(_deal_out, width=width, buckets=buckets), from_arrow_schema(_PARCEL))
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, "fingerprint binary, shingles array<long>")
-        .select("fingerprint", F.explode("shingles").alias("shingle"))
+        .applyInArrow(_keep_shared, "fingerprint binary, shingle long")
         .groupBy("fingerprint")
         .agg(F.collect_set("shingle").alias("shingles"))
     )
@@ -103,7 +104,6 @@ def _deal_out(
         previous = set(distinct)
         if not sets:
             continue
-        names = pa.array(list(sets), pa.binary())
         shingles = np.concatenate(list(sets.values()))
         owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
         order = np.argsort(shingles)
@@ -113,37 +113,46 @@ def _deal_out(
         # The leading bits pick the bucket, so a sorted set falls into one run per bucket.
         home = ((shingles >> 32) * buckets >> 32).astype(np.int64)
         bucket = np.where(surplus, (owners + int(shingles[0] % buckets)) % buckets, home)
-        for known_shared in (False, True):
-            chosen = np.flatnonzero(surplus == known_shared)
-            offsets = run_offsets(owners[chosen] * buckets + bucket[chosen])
-            firsts = chosen[offsets[:-1]]
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[firsts].astype(np.int32),
-                    "known_shared": np.full(len(firsts), known_shared),
-                    "fingerprint": names.take(owners[firsts]),
-                    "shingles": pa.ListArray.from_arrays(offsets, shingles[chosen].view(np.int64)),
-                }
-            )
+        names = np.array(list(sets), _RUN["fingerprint"])
+        yield _parcels(shingles, bucket, surplus, owners, names)
+
+
+def _parcels(
+    shingles: np.ndarray,
+    bucket: np.ndarray,
+    known_shared: np.ndarray,
+    owners: np.ndarray,
+    names: np.ndarray,
+) -> pa.RecordBatch:
+    """Bundle shingles by bucket. All arguments but ``names`` have an element per shingle."""
+    run_keys = (2 * bucket + known_shared) * len(names) + owners
+    order = np.argsort(run_keys, kind="stable")
+    offsets = run_offsets(run_keys[order])
+    firsts, shingles = order[offsets[:-1]], shingles[order]
+    runs = np.rec.fromarrays([names[owners[firsts]], np.diff(offsets), known_shared[firsts]], _RUN)
+    parcels = [
+        {
+            "bucket": bucket[firsts[start]],
+            "runs": runs[start:end].tobytes(),
+            "shingles": shingles[offsets[start] : offsets[end]].astype("<u8").tobytes(),
+        }
+        for start, end in pairwise(run_offsets(bucket[firsts]))
+    ]
+    return pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
 
-def _keep_shared(bucket: pa.Table) -> pa.Table:
+def _keep_shared(parcels: pa.Table) -> pa.Table:
     """Drop the shingles of a bucket that only one set holds, however many copies it has."""
-    names = bucket["fingerprint"].combine_chunks().dictionary_encode()
-    lengths = pc.list_value_length(bucket["shingles"]).to_numpy()
-    owners = np.repeat(names.indices.to_numpy(), lengths)
-    shingles = pc.list_flatten(bucket["shingles"]).to_numpy()
+    runs = np.frombuffer(b"".join(parcels["runs"].to_pylist()), _RUN)
+    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), "<i8")
+    fingerprints = [None, pa.py_buffer(runs["fingerprint"].tobytes())]
+    names = pa.Array.from_buffers(pa.binary(16), len(runs), fingerprints).dictionary_encode()
+    owners = np.repeat(names.indices.to_numpy(), runs["length"])
 
     order = np.argsort(shingles)
-    runs, holders = run_offsets(shingles[order]), owners[order]
-    several = np.minimum.reduceat(holders, runs[:-1]) != np.maximum.reduceat(holders, runs[:-1])
-    keep = np.repeat(bucket["known_shared"].to_numpy(), lengths)
-    keep[order[np.repeat(several, np.diff(runs))]] = True
-
-    offsets = run_offsets(owners[keep])
-    return pa.table(
-        {
-            "fingerprint": names.dictionary.take(owners[keep][offsets[:-1]]),
-            "shingles": pa.ListArray.from_arrays(offsets, shingles[keep]),
-        }
-    )
+    starts, holders = run_offsets(shingles[order]), owners[order]
+    several = np.minimum.reduceat(holders, starts[:-1]) != np.maximum.reduceat(holders, starts[:-1])
+    keep = np.repeat(runs["known_shared"], runs["length"])
+    keep[order[np.repeat(several, np.diff(starts))]] = True
+    kept_names = names.dictionary.cast(pa.binary()).take(owners[keep])
+    return pa.table({"fingerprint": kept_names, "shingle": shingles[keep]})
