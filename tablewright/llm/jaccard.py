@@ -103,11 +103,11 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's id, key and set size, with the id and key of the first row of its group."""
     rows, sets = _prepare(docs, similarity)
     linked = _with_component(sets.drop("tokens"), _connect(sets, similarity))
-    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    # Spark splits the join for a very large group only if the other side is a stored table.
+    heads = stage(linked.groupBy("component").agg(F.min("first").alias("head")))
     firsts = _distinct_sets(rows).join(
         linked.join(heads, "component").select("fingerprint", "head"), "fingerprint", "left"
     )
-    # As a stored table, this side lets Spark split the join for a set with very many copies.
     firsts = stage(firsts.select("fingerprint", F.coalesce("head", "first").alias("first")))
     return rows.join(firsts, "fingerprint", "left").withColumns(
         {
