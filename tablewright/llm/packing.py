@@ -35,6 +35,10 @@ from tablewright.llm.tokenizing import share_encoder
 _POOL_SIZE = 512
 _PIECES_PER_BATCH = 512
 
+# Between the first and the last choice for a sequence, the direction of a demand counts for more
+# than its size. Otherwise small examples are left over, and run into the limit on segments.
+_SIZE_DISCOUNT = 0.8
+
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -167,6 +171,8 @@ def fill_sequences(examples: Iterable[Piece], limits: Limits) -> Iterator[list[P
         while pool and room[0] and room[1]:
             waiting = demands[:, : len(pool)]
             scores = (weights * room) @ waiting
+            if sequence and room[1] > 1:
+                scores /= np.sqrt(weights @ waiting**2) ** _SIZE_DISCOUNT
             fits = (waiting[0] <= room[0]) & (waiting[2] <= room[2])
             best = np.where(fits, scores, -1).argmax()
             if fits[best]:
