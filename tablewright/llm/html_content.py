@@ -2,7 +2,8 @@
 
 Words score positive and tags negative, and one linear scan finds the contiguous region with the
 highest sum (Pasternack and Roth, 2009). With p the share of a feature's occurrences that lie in the
-content of labelled pages, a word weighs -log(1 - p) and a tag log(p), times a fitted factor.
+content of labelled pages, a word weighs -log(1 - p) and a tag log(p). Tags that divide a page into
+boxes and menus weigh a multiple of that, which is fitted to make the fewest mistakes.
 
 What a page declares as furniture is left out before the scan, so an advert in mid-article neither
 enters the text nor splits it. Features are weighed apart for the inside and outside of an
@@ -22,12 +23,15 @@ from tablewright.llm import html_tokens
 from tablewright.llm.html_tokens import INSIDE, LINK_WORD, OUTSIDE, UNMARKED, WORD, Token, tokenize
 from tablewright.llm.staging import stage
 
-_TAG_FACTORS = (1, 2, 4, 8)
+_DIVIDING_TAGS = (html_tokens.BOX_TAG, html_tokens.LINK_TAG)
 _SUREST = 0.999
 
+# The factors that are tried for them; among equally good ones the first wins.
+_TAG_FACTORS = (4, 2, 8, 1)
+
 # The content shares assumed before any page is seen, and how many occurrences they count for.
 _ZONE_PRIORS = {INSIDE: _SUREST, OUTSIDE: 1 - _SUREST}
-_FEATURE_PRIORS = {LINK_WORD: 0.1, html_tokens.LINK_TAG: 0.05, html_tokens.BOX_TAG: 0.05}
+_FEATURE_PRIORS = {LINK_WORD: 0.1} | dict.fromkeys(_DIVIDING_TAGS, 0.05)
 _PROSE_PRIOR = 0.95
 _PRIOR_COUNT = 20
 
@@ -37,7 +41,7 @@ class ContentModel:
     """How often each zone and feature was seen in and out of content; without counts, the priors."""
 
     counts: Mapping[tuple[str, str, bool], int] = field(default_factory=dict)
-    tag_factor: float = 4
+    tag_factor: float = 8
     _weights: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def weight(self, zone: str, feature: str) -> float:
@@ -47,8 +51,9 @@ class ContentModel:
             within, beyond = (self.counts.get((zone, feature, label), 0) for label in (True, False))
             share = (within + prior * _PRIOR_COUNT) / (within + beyond + _PRIOR_COUNT)
             share = min(max(share, 1 - _SUREST), _SUREST)
+            factor = self.tag_factor if feature in _DIVIDING_TAGS else 1
             is_word = feature in (WORD, LINK_WORD)
-            self._weights[zone, feature] = -log(1 - share) if is_word else self.tag_factor * log(share)
+            self._weights[zone, feature] = -log(1 - share) if is_word else factor * log(share)
         return self._weights[zone, feature]
 
     def region(self, tokens: list[Token]) -> slice:
