@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions import parsing
-from tablewright.functions.literals import array, quote, struct, text, text_at
+from tablewright.functions.literals import array, named, quote, struct, text, text_at
 from tablewright.functions.statistics import aggregates
 from tablewright.operators.columnwise import with_every_position
-from tablewright.sources import csv, local
+from tablewright.sources import csv, local, scratch
 
 FieldTypes = Mapping[str, str]
 
@@ -34,6 +34,9 @@ def load_feed(spark: SparkSession, location: str, pinned: FieldTypes | None = No
 
     ``pinned`` types win over inferred ones. They protect the columns that a job computes with,
     since one stray word would otherwise turn a column of numbers into text.
+
+    The lines are split once, into staged text columns. Inference reads those, and so does each use
+    of the rows, which converts only the columns that it needs.
     """
     pinned = pinned or {}
     names = csv.read_header(spark, location) or list(pinned)
@@ -41,7 +44,7 @@ def load_feed(spark: SparkSession, location: str, pinned: FieldTypes | None = No
         raise ValueError(f"the feed at {location} has no header")
     if absent := [name for name in pinned if name not in names]:
         raise ValueError(f"the header of the feed at {location} lacks the columns {absent}")
-    fields = csv.read_fields(spark, location, names)
+    fields = scratch.stage(csv.read_fields(spark, location, names))
     inferred = sorted(infer_types(fields).collect())
     types = {row.column_name: pinned.get(row.column_name, row.column_type) for row in inferred}
     report = [(*row, types[row.column_name]) for row in inferred]
@@ -90,8 +93,15 @@ def infer_types(fields: DataFrame) -> DataFrame:
 def with_types(fields: DataFrame, types: FieldTypes) -> DataFrame:
     """Convert the named text columns. A field that does not read as its type becomes null."""
     typed = {name: parsing.parse(quote(name), types.get(name, "string")) for name in fields.columns}
-    # A generator keeps later filters from being pushed below the conversion and repeating it.
-    return fields.selectExpr(f"inline(array({struct(typed)}))")
+    return fields.selectExpr(*named(typed))
+
+
+def converted_once(typed: DataFrame) -> DataFrame:
+    """Keep a filter on many typed columns from being pushed down and converting them again.
+
+    All columns are then converted, so select the needed ones first.
+    """
+    return typed.selectExpr("inline(array(struct(*)))")
 
 
 def has_fields(count: int) -> str:

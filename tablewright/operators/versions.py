@@ -5,19 +5,11 @@ versions sends one row per task through the shuffle.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import quote, struct
-from tablewright.sources.store import Store
-
-
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest values in the ``order`` columns."""
-    latest = F.expr(f"max_by({_packed(df.columns)}, {_packed(order)}) AS _latest")
-    return df.groupBy(quote(key)).agg(latest).select("_latest.*")
 
 
 def merge_changes(
@@ -41,39 +33,5 @@ def merge_changes(
     )
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A stored table with one row per key, for frequent upserts.
-
-    An upsert writes only its own rows, and readers pick the latest row per key. Once
-    ``max_parts`` parts have piled up, they are merged into one. Repeating an upsert, or applying
-    an older one late, changes nothing.
-    """
-
-    store: Store
-    name: str
-    key: str
-    order: Sequence[str]
-    max_parts: int = 16
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Add new keys, and replace the rows that ``changes`` has a later version of."""
-        if len(self.store.parts(self.name)) < self.max_parts:
-            self.store.append(self.name, self._latest(changes))
-        else:
-            everything = self.store.read(self.name).unionByName(changes)
-            self.store.replace(self.name, self._latest(everything))
-
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
-        parts = self.store.parts(self.name)
-        if len(parts) == 1:
-            return self.store.spark.read.parquet(*parts)
-        return self._latest(self.store.read(self.name))
-
-    def _latest(self, df: DataFrame) -> DataFrame:
-        return latest_per_key(df, self.key, self.order)
-
-
 def _packed(columns: Sequence[str]) -> str:
     return struct({name: quote(name) for name in columns})

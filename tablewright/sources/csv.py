@@ -32,6 +32,7 @@ _DIALECT = {
 }
 
 _BYTE_ORDER_MARK = "\ufeff"
+_LINE_COLUMNS = "file_id bigint, line_no bigint, line_text string"
 _FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 
 
@@ -68,7 +69,7 @@ def read_fields(spark: SparkSession, location: str, names: Sequence[str]) -> Dat
 def stream_fields(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
     """Like ``read_fields``, as a stream of arriving files and with each line's ``file_id``."""
     if _is_line_table(location):
-        lines = data_lines(tables.stream_parquet(spark, location))
+        lines = data_lines(tables.stream_parquet(spark, location, _LINE_COLUMNS))
         return split_fields(lines, names, keep=["file_id"])
     reader = spark.readStream.format("csv").schema(_text_schema(names))
     arriving = tables.watch(spark, reader.options(header="true", **_DIALECT), location)

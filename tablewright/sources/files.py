@@ -28,6 +28,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in ``folder``."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application has made itself."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def delete_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application has just made deleted when the application ends."""
     file_system, path = _resolve(spark, folder)

@@ -1,25 +1,40 @@
 """Output tables that are replaced in one step and never overwritten in place.
 
 A stored table is a folder of numbered Parquet versions: ``v00000001``, ``v00000002``, ...
-Readers take the newest one that Spark marked as complete. A job that stops half-way therefore
-leaves the previous table readable, and a rerun replaces it without deleting anything. A table
-has one writer at a time.
+Readers take the newest one that Spark marked as complete, and the upserts made since. A job that
+stops half-way therefore leaves the previous table readable. A table has one writer at a time.
+
+A store expires the superseded versions that it wrote itself, so a running stream takes bounded
+space. What earlier runs left behind, a few versions each, it never deletes.
 """
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections import defaultdict, deque
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.literals import quote
 from tablewright.session import run_together
 from tablewright.sources import files, scratch
 
 _log = logging.getLogger(__name__)
 
-_VERSION = re.compile(r"v([0-9]{8})(-changes)?")
+# A version holds the whole table, one upsert, or all upserts since the last whole version.
+_WHOLE, _CHANGES, _ALL_CHANGES = "", "-changes", "-all-changes"
+_VERSION = re.compile(f"v([0-9]{{8}})({_WHOLE}|{_CHANGES}|{_ALL_CHANGES})")
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_STREAM_LOG = "_spark_metadata"
+
+# In the metadata of the key column of an upserted table: the columns that order its rows.
+_LATEST_BY = "latest_by"
+_MAX_PARTS = 16
+
+# How many states of a table stay readable, for those who began to read before it last changed.
+_READABLE_STATES = 3
 
 Reports = Mapping[str, Callable[[], DataFrame]]
 
@@ -30,6 +45,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else scratch.new_folder(spark, "output")
+        self._written = defaultdict(set)
+        self._states = defaultdict(partial(deque, maxlen=_READABLE_STATES))
 
     def location(self, name: str) -> str:
         """The folder of the named table."""
@@ -41,7 +58,7 @@ class Store:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the content of the table, and return it as stored."""
-        return self.spark.read.schema(df.schema).parquet(self._write(name, df, suffix=""))
+        return self.spark.read.schema(df.schema).parquet(self._write(name, df, _WHOLE))
 
     def replace_all(self, reports: Reports) -> dict[str, DataFrame]:
         """Build and store independent tables concurrently."""
@@ -51,40 +68,77 @@ class Store:
 
         return run_together(self.spark, {name: partial(store, name) for name in reports})
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to the table, all or none of them."""
-        self._write(name, df, suffix="-changes")
+    def upsert(self, name: str, changes: DataFrame, key: str, order: Sequence[str]) -> None:
+        """Add new keys, and replace the rows for which ``changes`` is greater in ``order``.
+
+        Repeating an upsert, or applying an older one late, changes nothing. An upsert writes only
+        its own rows. The table is rewritten once the pending ones are as large as it is, and before
+        that they are merged among themselves when they grow many.
+        """
+        parts = self.parts(name)
+        sizes = [files.size_in_bytes(self.spark, part) for part in parts]
+        if not parts or sum(sizes[:-1]) >= sizes[-1]:
+            kind, n_merged = _WHOLE, len(parts)
+        elif len(parts) >= _MAX_PARTS:
+            kind, n_merged = _ALL_CHANGES, len(parts) - 1
+        else:
+            kind, n_merged = _CHANGES, 0
+        if n_merged:
+            changes = self.spark.read.parquet(*parts[:n_merged]).unionByName(changes)
+        latest = _latest(changes, key, order).withMetadata(key, {_LATEST_BY: list(order)})
+        self._write(name, latest, kind, builds_on=parts[n_merged:])
 
     def read(self, name: str) -> DataFrame:
-        """The current content of the table."""
+        """The current content of a table, be it replaced, upserted or appended to by a stream."""
+        if files.exists(self.spark, files.child(self.location(name), _STREAM_LOG)):
+            return self.spark.read.parquet(self.location(name))
         parts = self.parts(name)
         if not parts:
             raise FileNotFoundError(f"no complete table at {self.location(name)}")
-        return self.spark.read.parquet(*parts)
+        rows = self.spark.read.parquet(*parts)
+        for key in rows.schema:
+            if order := key.metadata.get(_LATEST_BY):
+                rows = rows.withMetadata(key.name, {})
+                return _latest(rows, key.name, order) if len(parts) > 1 else rows
+        return rows
 
     def read_or_create(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table as it is stored, built first if there is none yet."""
         return self.read(name) if self.parts(name) else self.replace(name, build())
 
     def parts(self, name: str) -> list[str]:
-        """The folders that make up the table: its last replacement and what was appended since."""
-        parts = []
+        """The folders that make up the table, newest first: its upserts and its whole version."""
+        parts, wanted = [], (_WHOLE, _CHANGES, _ALL_CHANGES)
         for version in reversed(self._versions(name)):
-            folder = files.child(self.location(name), version[0])
-            if files.exists(self.spark, files.child(folder, "_SUCCESS")):
+            folder, kind = files.child(self.location(name), version[0]), version[2]
+            if kind in wanted and files.exists(self.spark, files.child(folder, "_SUCCESS")):
                 parts.append(folder)
-                if not version[2]:
+                if kind == _WHOLE:
                     break
+                if kind == _ALL_CHANGES:
+                    wanted = (_WHOLE,)
         return parts
 
     def _versions(self, name: str) -> list[re.Match]:
         names = files.list_names(self.spark, self.location(name))
         return [match for match in map(_VERSION.fullmatch, names) if match]
 
-    def _write(self, name: str, df: DataFrame, suffix: str) -> str:
+    def _write(self, name: str, df: DataFrame, kind: str, builds_on: Sequence[str] = ()) -> str:
         number = 1 + max((int(version[1]) for version in self._versions(name)), default=0)
-        folder = files.child(self.location(name), f"v{number:08d}{suffix}")
+        folder = files.child(self.location(name), f"v{number:08d}{kind}")
         rows = df.coalesce(1) if df.isLocal() else df
-        rows.write.option(_MARK_COMPLETE, "true").parquet(folder)
+        rows.write.mode("errorifexists").option(_MARK_COMPLETE, "true").parquet(folder)
         _log.info("stored %s", folder)
+
+        self._written[name].add(folder)
+        self._states[name].append({folder, *builds_on})
+        for superseded in self._written[name].difference(*self._states[name]):
+            files.delete_own(self.spark, superseded)
+            self._written[name].remove(superseded)
         return folder
+
+
+def _latest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest in ``order``; an aggregate, so hot keys combine early."""
+    latest = F.max_by(F.struct("*"), F.struct(*map(quote, order))).alias("_latest")
+    return df.groupBy(quote(key)).agg(latest).select("_latest.*")

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 from tablewright.settings import MAX_FILES_PER_BATCH
 from tablewright.sources import files
 
+# By default a stream silently skips a file that is over a week older than the newest it has seen.
+_ANY_AGE = "365000d"
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet``, either one file or a folder of files."""
@@ -19,21 +22,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
     """Read a table as a stream: the files that are there now, and then those added later."""
-    return stream_parquet(spark, table_location(data_dir, name))
+    return stream_parquet(spark, table_location(data_dir, name), columns)
 
 
-def stream_parquet(spark: SparkSession, location: str) -> DataFrame:
-    """Stream the Parquet files at ``location``, with the schema of those already there."""
-    schema = spark.read.parquet(location).schema
-    return watch(spark, spark.readStream.format("parquet").schema(schema), location)
+def stream_parquet(spark: SparkSession, location: str, columns: str) -> DataFrame:
+    """Stream the declared ``columns`` of the Parquet files at ``location``, if any yet."""
+    return watch(spark, spark.readStream.format("parquet").schema(columns), location)
 
 
 def watch(spark: SparkSession, reader: DataStreamReader, location: str) -> DataFrame:
-    """Point a stream reader at a folder or a single file, in batches of bounded size."""
+    """Point a stream reader at a folder or a single file: files of any age, in bounded batches."""
     if files.is_file(spark, location):
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, name = posixpath.split(location)
         location = posixpath.join(folder, "{" + name + "}")
-    return reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH.get(spark)).load(location)
+    paced = reader.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH.get(spark), maxFileAge=_ANY_AGE)
+    return paced.load(location)

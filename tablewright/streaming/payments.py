@@ -21,8 +21,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append each arriving payment file to a typed table exactly once; returns totals per file.
 
-    The table is the Parquet folder ``payments``. Spark's file sink logs the files of each finished
-    batch there, so readers never see those of a batch that failed.
+    The table is ``payments``. Spark's file sink logs the files of each finished batch there,
+    so readers never see those of a batch that failed.
     """
     store = Store(spark, output_dir)
     table = store.location("payments")
@@ -43,8 +43,9 @@ def stream_running_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the table ``profile`` of the payment measures current, counting resent payments once."""
+    columns = ", ".join(["transaction_id bigint", *(f"{name} double" for name in PAYMENT_MEASURES)])
     payments = (
-        stream_table(spark, data_dir, "card_transactions")
+        stream_table(spark, data_dir, "card_transactions", columns)
         .selectExpr("transaction_id", *(f"{finite(name)} AS {name}" for name in PAYMENT_MEASURES))
         .transform(drop_copies, "transaction_id")
     )
@@ -70,8 +71,9 @@ def stream_daily_histogram(
 
     Bins 0 to 19 cover 0 to 100 in steps of 5. Bin -1 holds refunds and bin 20 larger amounts.
     """
+    columns = "transaction_id bigint, occurred_at timestamp_ntz, amount double"
     counts = (
-        stream_table(spark, data_dir, "card_transactions")
+        stream_table(spark, data_dir, "card_transactions", columns)
         .selectExpr(
             "transaction_id",
             "CAST(occurred_at AS date) AS payment_day",

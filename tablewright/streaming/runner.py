@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.session import is_local
 from tablewright.settings import TRIGGER_SECONDS
+from tablewright.sources import local
 from tablewright.sources.store import Store
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -45,18 +46,20 @@ def keep_current(
     aggregate: DataFrame,
     store: Store,
     name: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda aggregate: aggregate,
     large_state: bool = False,
 ) -> DataFrame:
     """Replace the table ``name`` with a streaming aggregate after each batch, and return it.
 
     Meant for aggregates with few groups. ``finish`` turns the aggregate into the stored form. A
-    batch that is run again after a failure stores the same content again.
+    batch that is run again after a failure stores the same content again. Until the first file
+    arrives, the table is what ``finish`` makes of no rows.
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        store.replace(name, finish(batch) if finish else batch)
+        store.replace(name, finish(batch))
 
+    store.read_or_create(name, lambda: finish(local.from_rows(store.spark, [], aggregate.schema)))
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     run_stream(writer, store, name, large_state)
     return store.read(name)

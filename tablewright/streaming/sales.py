@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.datasets import ADVERTISING_FIELDS, SALES, SALES_COLUMNS, SALES_FEATURES
 from tablewright.models import evaluation
-from tablewright.models.linear import LinearFit, LinearModel
-from tablewright.operators.feeds import stream_feed
+from tablewright.models.least_squares import solve
+from tablewright.models.linear import LinearModel
+from tablewright.operators.feeds import converted_once, stream_feed
 from tablewright.operators.moments import Moments, moments_per_group
-from tablewright.operators.versions import KeyedTable
 from tablewright.plans.campaigns import fit_sales, split_campaigns
+from tablewright.sources import local
 from tablewright.sources.csv import feed_location
 from tablewright.sources.store import Store
 from tablewright.sources.tables import stream_table
+from tablewright.streaming import monitoring
 from tablewright.streaming.runner import keep_current, run_stream
 
 
@@ -24,13 +26,16 @@ def stream_linear_refit(
     """
 
     def coefficients(moments: DataFrame) -> DataFrame:
-        (row,) = moments.collect()
-        fit = LinearFit(SALES_FEATURES, Moments.from_row(row))
-        estimate = "estimate" if fit.solution.unique else "double(NULL) AS estimate"
-        return fit.to_table(spark).selectExpr("term", estimate, f"{fit.training.n}L AS n_rows")
+        rows = moments.collect()
+        seen = Moments.from_row(rows[0]) if rows else Moments.empty(len(SALES_COLUMNS))
+        solution = solve(seen)
+        estimate = "estimate" if solution.unique else "double(NULL) AS estimate"
+        terms = LinearModel(SALES_FEATURES, solution.estimates).to_table(spark)
+        return terms.selectExpr("term", estimate, f"{seen.n}L AS n_rows")
 
     location = feed_location(spark, data_dir, "advertising_csv")
-    moments = moments_per_group(stream_feed(spark, location, ADVERTISING_FIELDS), SALES_COLUMNS)
+    lines = stream_feed(spark, location, ADVERTISING_FIELDS).select(*SALES_COLUMNS)
+    moments = moments_per_group(converted_once(lines), SALES_COLUMNS)
     return keep_current(moments, Store(spark, output_dir), "coefficients", finish=coefficients)
 
 
@@ -39,8 +44,7 @@ def stream_plan_scoring(
 ) -> DataFrame:
     """Keep the table ``plan_scores`` at the predicted sales of each plan's highest revision.
 
-    The first run fits the model and stores it as ``model``; later runs score with that one. Other
-    programs should read the scores through ``KeyedTable``, which merges the pending upserts.
+    The first run fits the model and stores it as ``model``; later runs score with that one.
     """
     store = Store(spark, output_dir)
 
@@ -49,13 +53,18 @@ def stream_plan_scoring(
         return fit_sales(train).to_table(spark)
 
     model = LinearModel.from_table(store.read_or_create("model", fitted_model))
-    scored = model.transform(stream_table(spark, data_dir, "ad_plans")).select(
-        "plan_id", "revision", "submitted_at", "prediction"
-    )
-    scores = KeyedTable(store, "plan_scores", key="plan_id", order=["revision"])
-    writer = scored.writeStream.foreachBatch(lambda batch, _batch_id: scores.upsert(batch))
-    run_stream(writer, store, scores.name)
-    return scores.read()
+    revision = "plan_id bigint, revision int, submitted_at timestamp_ntz"
+    budget = "tv double, radio double, newspaper double, promo_tier int"
+    plans = stream_table(spark, data_dir, "ad_plans", f"{revision}, {budget}")
+    scored = model.transform(plans).drop(*SALES_FEATURES)
+
+    def upsert(batch: DataFrame, _batch_id: int | None = None) -> None:
+        store.upsert("plan_scores", batch, key="plan_id", order=["revision"])
+
+    if not store.parts("plan_scores"):
+        upsert(local.from_rows(spark, [], scored.schema))
+    run_stream(scored.writeStream.foreachBatch(upsert), store, "plan_scores")
+    return store.read("plan_scores")
 
 
 def stream_error_monitor(
@@ -63,18 +72,30 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Keep the table ``monthly_error`` of held-out campaigns current as their briefs are filed.
 
-    The first run fits the model and stores its errors as ``holdout``; later runs use those.
+    The first run fits the model and stores its errors as ``holdout``, in the order of their key;
+    later runs use those. The running sums behind the figures are kept in ``monthly_sums``.
     """
     store = Store(spark, output_dir)
 
     def holdout_errors() -> DataFrame:
         train, test = split_campaigns(spark, data_dir)
-        return evaluation.score(fit_sales(train), test, SALES, keep=["campaign_id"])
+        errors = evaluation.score(fit_sales(train), test, SALES, keep=["campaign_id"])
+        return errors.orderBy("campaign_id")
 
+    holdout = store.read_or_create("holdout", holdout_errors)
+    columns = "campaign_id bigint, closed_at timestamp_ntz"
     closed = (
-        stream_table(spark, data_dir, "campaign_briefs")
+        stream_table(spark, data_dir, "campaign_briefs", columns)
         .where("closed_at IS NOT NULL")
         .selectExpr("campaign_id", "trunc(CAST(closed_at AS date), 'month') AS closed_month")
-        .join(store.read_or_create("holdout", holdout_errors), "campaign_id")
     )
-    return keep_current(evaluation.accuracy(closed, by=["closed_month"]), store, "monthly_error")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        scored = monitoring.look_up(batch, holdout, "campaign_id")
+        sums = monitoring.add_errors(store, "monthly_sums", scored, "closed_month", batch_id)
+        store.replace("monthly_error", monitoring.accuracy(sums, "closed_month"))
+
+    if not store.parts("monthly_error"):
+        update(local.from_rows(spark, [], closed.schema), batch_id=-1)
+    run_stream(closed.writeStream.foreachBatch(update), store, "monthly_sums")
+    return store.read("monthly_error")

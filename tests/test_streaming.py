@@ -1,5 +1,6 @@
 """Streams reach the same result through late files, restarts and repeated batches."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,9 +11,15 @@ import pytest
 from tablewright import settings
 from tablewright.sources.store import Store
 from tablewright.sources.tables import read_table, stream_table
-from tablewright.streaming import payments, payments_sql, sales, sales_sql
+from tablewright.streaming import monitoring, payments, payments_sql, sales, sales_sql
 from tablewright.streaming.copies import drop_copies
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_csv_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    write_csv_files,
+)
 
 STREAMS = [
     (payments.stream_csv_ingest, "transaction_csv", payments_sql.TOTALS_PER_FILE),
@@ -24,6 +31,11 @@ STREAMS = [
 ]
 
 
+def backdate(path, days: int) -> None:
+    then = time.time() - days * 24 * 3600
+    os.utime(path, (then, then))
+
+
 @pytest.mark.parametrize("job, source, sql", STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
 def test_resuming_after_a_crash(spark, awkward_data, configure, tmp_path, job, source, sql):
     configure({settings.MAX_FILES_PER_BATCH.key: "1", "spark.sql.shuffle.partitions": "2"})
@@ -34,15 +46,21 @@ def test_resuming_after_a_crash(spark, awkward_data, configure, tmp_path, job, s
     # The rows were dealt to these files at random, so each brings late rows and copies.
     first, *later = sorted(Path(awkward_data, f"{source}.parquet").iterdir())
 
+    before_any_file = {payments.stream_running_profile: 7, sales.stream_linear_refit: 5}
+    assert job(spark, str(inbox), output).count() == before_any_file.get(job, 0)
+
     shutil.copy(first, arriving)
     assert_matches_sql(job(spark, str(inbox), output), sql, inbox)
 
     # Without its commit record, the batch looks as if the job died right after writing its output.
     for record in list(output.glob("checkpoints/*/commits/*")):
         record.unlink()
-    for file in later:
-        shutil.copy(file, arriving)
+    # A backfill that is moved in keeps its old modification time.
+    for days, file in zip([0, 80], later, strict=True):
+        backdate(shutil.copy(file, arriving), days)
     assert_matches_sql(job(spark, str(inbox), output), sql, awkward_data)
+    if job is sales.stream_plan_scoring:
+        assert_matches_sql(Store(spark, output).read("plan_scores"), sql, awkward_data)
 
 
 def test_plain_csv_files_are_ingested_once(spark, awkward_data, tmp_path):
@@ -50,8 +68,21 @@ def test_plain_csv_files_are_ingested_once(spark, awkward_data, tmp_path):
     expected = rows_of(payments.stream_csv_ingest(spark, awkward_data).drop("file_id"))
     for delivery in ["file_id % 2 = 0", "file_id % 2 = 1", "false"]:
         write_csv_files(lines.where(delivery), tmp_path / "transaction_csv")
+        for late in tmp_path.glob("transaction_csv/*[13579].csv"):
+            backdate(late, 80)
         totals = payments.stream_csv_ingest(spark, str(tmp_path), tmp_path / "out")
     assert_same_rows(totals.drop("file_id"), expected)
+    assert Store(spark, tmp_path / "out").read("payments").count() == sum(r[0] for r in expected)
+
+
+def test_a_batch_neither_shuffles_nor_scans_the_whole_holdout(spark, configure, tmp_path):
+    holdout = Store(spark, tmp_path).replace("holdout", spark.range(100_000))
+    configure({settings.MAX_BROADCAST_BYTES.key: "999"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = monitoring.look_up(spark.range(40, 45), holdout, "id")
+    plan = physical_plan(found)
+    assert "GreaterThanOrEqual(id,40)" in plan and "hashpartitioning" not in plan
+    assert found.count() == 5
 
 
 def test_a_running_stream_picks_up_new_files(spark, awkward_data, configure, tmp_path):
@@ -80,7 +111,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_data, configure, tmp
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     rows = spark.range(30_000, numPartitions=1).selectExpr("if(id < 100, nullif(id, 0), 7) AS key")
     rows.write.parquet(str(tmp_path / "rows.parquet"))
-    once = drop_copies(stream_table(spark, str(tmp_path), "rows"), "key")
+    once = drop_copies(stream_table(spark, str(tmp_path), "rows", "key bigint"), "key")
     writer = once.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
     query = writer.trigger(availableNow=True).start(str(tmp_path / "once"))
     query.awaitTermination()
