@@ -20,7 +20,7 @@ class TooManyRowsError(ValueError):
 
 
 def distribute(spark: SparkSession, data: LocalData, schema: Schema | None = None) -> DataFrame:
-    """A table from local data in any of its forms; ``schema`` names and types it by position."""
+    """A table from local data in any form: rows match ``schema`` by position, columns by name."""
     if isinstance(data, pd.DataFrame):
         return from_pandas(spark, data, schema)
     if isinstance(data, Mapping):
@@ -53,15 +53,24 @@ def from_rows(
 def from_columns(
     spark: SparkSession, columns: Mapping[str, Sequence], schema: Schema | None = None
 ) -> DataFrame:
-    """A table from ``{name: values}``; ``schema`` overrides the inferred types by position."""
-    return spark.createDataFrame(pa.table(dict(columns)), schema)
+    """A table from ``{name: values}``; ``schema`` selects and types its columns by name."""
+    return _from_named(spark, pa.table(dict(columns)), schema)
 
 
 def from_pandas(
     spark: SparkSession, frame: pd.DataFrame, schema: Schema | None = None
 ) -> DataFrame:
-    """A table from a pandas frame. The index is dropped and missing values become null."""
-    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False), schema)
+    """Like ``from_columns``, from a pandas frame. Its index is dropped and its gaps become null."""
+    return _from_named(spark, pa.Table.from_pandas(frame, preserve_index=False), schema)
+
+
+def _from_named(spark: SparkSession, table: pa.Table, schema: Schema | None) -> DataFrame:
+    if schema is None:
+        return spark.createDataFrame(table)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if absent := [name for name in schema.names if name not in table.column_names]:
+        raise ValueError(f"the local table lacks the columns {absent}")
+    return spark.createDataFrame(table.select(schema.names), schema)
 
 
 def export_arrow(df: DataFrame, max_rows: int) -> pa.Table:

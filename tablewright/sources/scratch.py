@@ -3,10 +3,10 @@
 They go to the shared folder named in ``spark.checkpoint.dir``.
 """
 
-import tempfile
 import uuid
 from urllib.parse import urlparse
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import is_local
@@ -16,14 +16,17 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may leave it unset."""
+    """The folder that all executors share. Only a local session may leave it unset.
+
+    Such a session uses the working folder that Spark made for it and removes at its end.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
+        folder = files.child(SparkFiles.getRootDirectory(), "scratch")
     if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -35,9 +38,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, fixing its partitions and the order of their rows."""
+    """Compute ``df`` once, fixing its partitions and the order of their rows.
+
+    The copy is deleted when the application ends.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    fixed = df.checkpoint()
+    location = fixed._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if location.isDefined():
+        files.delete_at_exit(df.sparkSession, location.get())
+    return fixed
 
 
 def stage(df: DataFrame) -> DataFrame:

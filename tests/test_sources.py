@@ -6,7 +6,6 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from tablewright.operators.versions import KeyedTable
 from tablewright.plans import joining, joining_sql
 from tablewright.sources import local, scratch
 from tablewright.sources.store import Store
@@ -35,12 +34,18 @@ def test_every_local_form_gives_the_same_table(spark):
 def test_a_lookup_may_come_in_any_local_form(spark, awkward_data):
     markets = read_table(spark, awkward_data, "markets").toArrow()
     as_lists = [list(row.values()) for row in markets.to_pylist()]
-    for form in (as_lists, markets.to_pydict(), markets.to_pandas()):
+    reordered = markets.select(markets.column_names[::-1])
+    for form in (as_lists, markets.to_pydict(), reordered.to_pydict(), reordered.to_pandas()):
         briefs = joining.local_lookup_table(spark, awkward_data, form)
         assert briefs.dtypes[-1] == ("households", "int")
         assert_matches_sql(briefs, joining_sql.BRIEFS_WITH_MARKETS, awkward_data)
 
 
+def test_a_named_form_must_have_every_column(spark):
+    with pytest.raises(ValueError, match="code"):
+        local.distribute(spark, {"id": [1], "other": ["a"]}, "id int, code string")
+
+
 def test_unnamed_tuples_are_numbered(spark):
     assert local.from_rows(spark, [(1, 2), (3, 4)]).columns == ["_1", "_2"]
 
@@ -72,8 +77,7 @@ def test_schema_table(table):
 def test_a_rerun_replaces_a_stored_table(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("numbers", spark.range(3))
-    store.append("numbers", spark.range(7, 8))
-    assert_same_rows(store.read("numbers"), [(0,), (1,), (2,), (7,)])
+    assert_same_rows(store.read("numbers"), [(0,), (1,), (2,)])
     store.replace("numbers", spark.range(1))
     assert_same_rows(store.read("numbers"), [(0,)])
 
@@ -96,12 +100,33 @@ def test_reading_a_table_that_was_never_stored(spark, tmp_path):
 
 def test_upserts_keep_the_latest_row_through_merges(spark, table, tmp_path):
     store = Store(spark, tmp_path)
-    plans = KeyedTable(store, "plans", key="id", order=["revision"], max_parts=2)
     first = [(1, 1, "old"), (1, 2, "new"), (2, 5, "kept")]
     for batch in [first, [(2, 4, "late"), (3, 1, "added")], [(3, 2, None)], first]:
-        plans.upsert(table("id int, revision int, note string", batch))
-        assert len(store.parts("plans")) <= 2
-    assert_same_rows(plans.read(), [(1, 2, "new"), (2, 5, "kept"), (3, 2, None)])
+        store.upsert("plans", table("id int, revision int, note string", batch), "id", ["revision"])
+        assert store.read("plans").where("id = 2").collect() == [(2, 5, "kept")]
+    assert_same_rows(store.read("plans"), [(1, 2, "new"), (2, 5, "kept"), (3, 2, None)])
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablewright.sources.store._MAX_PARTS", 3)
+    store = Store(spark, tmp_path)
+    store.upsert("plans", spark.range(50_000).selectExpr("id", "0 AS revision"), "id", ["revision"])
+    (whole,) = store.parts("plans")
+    for revision in range(1, 9):
+        change = table("id long, revision int", [(revision % 5, revision)])
+        store.upsert("plans", change, "id", ["revision"])
+    assert store.parts("plans")[-1] == whole and len(list(tmp_path.glob("plans/v*"))) <= 6
+    current = Store(spark, tmp_path).read("plans")
+    assert current.count() == 50_000
+    assert_same_rows(current.where("revision > 0"), [(4, 4), (0, 5), (1, 6), (2, 7), (3, 8)])
+
+
+def test_a_store_expires_only_the_versions_that_it_wrote(spark, tmp_path):
+    Store(spark, tmp_path).replace("numbers", spark.range(1))
+    store = Store(spark, tmp_path)
+    for n in range(2, 8):
+        store.replace("numbers", spark.range(n))
+    assert sorted(int(path.name[1:]) for path in tmp_path.glob("numbers/v*")) == [1, 5, 6, 7]
 
 
 def test_scratch_space_follows_the_session_setting(spark, configure, tmp_path):
