@@ -9,6 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from tablewright.functions.literals import array, quote, struct, text
 from tablewright.settings import HOT_KEY_ROWS
@@ -29,12 +30,21 @@ _DRAWS_PER_HOT_KEY = 50
 _PAIRS_PER_HOT_ROW = 200
 
 
-def join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: str = "inner",
+    left_keys: DataFrame | None = None,
+) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without one task receiving all of a hot key.
 
     The key comes first and once, null keys match nothing, and repeated keys multiply. A side that
     passes the size check is broadcast. Otherwise a sample of the keys finds the hot ones, if any;
     it decides only where rows are sent, never which rows come out.
+
+    ``left_keys`` spares computing ``left`` for that sample. It is a cheaper table with about the
+    same keys, and none that ``left`` lacks: either a key per row, or each key and its row count.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; use one of {JOIN_TYPES}")
@@ -46,19 +56,20 @@ def join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> Data
         return left.join(right, on, how)
     if small_left and how in ("inner", "right"):
         return F.broadcast(left).join(right, on, how)
-    salts = _salts_per_hot_key(left, right, on)
+    salts = _salts_per_hot_key(left, right, on, left_keys)
     return left.join(right, on, how) if salts is None else _salted(left, right, on, how, salts)
 
 
 def key_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Every ``key`` of either table, null included, with its rows ``n_left`` and ``n_right``."""
-    left_keys = left.selectExpr(f"{quote(on)} AS key", "1 AS is_left")
-    right_keys = right.selectExpr(f"{quote(on)} AS key", "0 AS is_left")
-    return (
-        left_keys.union(right_keys)
-        .groupBy("key")
-        .agg(F.expr("sum(is_left) AS n_left"), F.expr("sum(1 - is_left) AS n_right"))
-    )
+    return _summed_per_key(*(side.select(quote(on), F.lit(1)) for side in (left, right)))
+
+
+def _summed_per_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    left = left.toDF("key", "n").selectExpr("key", "n AS n_left", "0 AS n_right")
+    right = right.toDF("key", "n").selectExpr("key", "0 AS n_left", "n AS n_right")
+    sums = F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right")
+    return left.union(right).groupBy("key").agg(*sums)
 
 
 def join_coverage(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -87,12 +98,20 @@ def join_coverage(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return key_counts(left, right, on).selectExpr(f"{sides} AS sides").selectExpr("inline(sides)")
 
 
-def _salts_per_hot_key(left: DataFrame, right: DataFrame, on: str) -> DataFrame | None:
+def _salts_per_hot_key(
+    left: DataFrame, right: DataFrame, on: str, left_keys: DataFrame | None = None
+) -> DataFrame | None:
     """A local table of the hot keys, if there are any, and the pieces to cut each side into."""
     spark = left.sparkSession
     hot_rows = HOT_KEY_ROWS.get(spark)
     draws = min(_DRAWS_PER_HOT_KEY, hot_rows)
-    samples = [side.select(quote(on)).sample(draws / hot_rows, seed=0) for side in (left, right)]
+    left_keys = left.select(quote(on)) if left_keys is None else left_keys
+
+    def drawn(keys: DataFrame) -> DataFrame:
+        if len(keys.columns) == 1:
+            return keys.sample(draws / hot_rows, seed=0).select("*", F.lit(1))
+        expected = keys.toDF("key", "n").selectExpr("key", f"n * {draws} DIV {hot_rows} AS n")
+        return expected.where("n > 0")
 
     def pieces(side: str) -> str:
         for_rows = f"n_{side} / {draws}"
@@ -103,7 +122,7 @@ def _salts_per_hot_key(left: DataFrame, right: DataFrame, on: str) -> DataFrame
         return f"int(least({wanted}, {_MAX_SALTS})) AS _{side}_salts"
 
     salts = (
-        key_counts(*samples, on)
+        _summed_per_key(drawn(left_keys), drawn(right.select(quote(on))))
         .selectExpr(f"key AS {quote(on)}", pieces("left"), pieces("right"))
         .where("_left_salts * _right_salts > 1")
         .orderBy(F.expr("_left_salts * _right_salts").desc())
@@ -132,15 +151,21 @@ def _salted(left: DataFrame, right: DataFrame, on: str, how: str, salts: DataFra
 def _with_salts(df: DataFrame, on: str, salts: DataFrame, side: str, other: str) -> DataFrame:
     """Give each row one salt of its own side, and copy it for every salt of the other side.
 
-    The salt comes from the row's input partition. Unlike a hash of the row that separates equal
-    rows, and unlike a random number it is the same when a lost task is run again.
+    The salt comes from a hash of the row, which divides a key that lies in one input partition, and
+    from that partition, which separates equal rows. Both are the same when a lost task runs again.
     """
+    plain = [
+        quote(field.name)
+        for field in df.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    salt = f"bigint(hash({', '.join(['0', *plain])})) + spark_partition_id()"
     pieces = f"if({quote(on)} IS NULL, {_MAX_SALTS}, coalesce(_{side}_salts, 1))"
     return (
         df.join(F.broadcast(salts), on, "left")
         .selectExpr(
             "* EXCEPT (_left_salts, _right_salts)",
-            f"spark_partition_id() % {pieces} AS _{side}_salt",
+            f"int(pmod({salt}, {pieces})) AS _{side}_salt",
             f"coalesce(_{other}_salts, 1) AS _{side}_copies",
         )
         .selectExpr("*", f"explode(sequence(0, _{side}_copies - 1)) AS _{other}_salt")

@@ -78,7 +78,8 @@ def _per_group(
     tagged = join(rows.selectExpr("*", group), large, "_group", "left")
     small_values = finite_values(tagged.where("_id IS NULL"), columns, keys)
     large_values = finite_values(tagged.where("_id IS NOT NULL"), columns, ["_id"])
-    series = large_values.selectExpr(f"_id * {width} + position AS series", "value")
+    # Narrowing takes several passes, which then read neither the small groups nor other columns.
+    series = scratch.stage(large_values.selectExpr(f"_id * {width} + position AS series", "value"))
     narrowed = (
         _by_narrowing(series, percents, limit)
         .selectExpr("*", f"series DIV {width} AS _id")

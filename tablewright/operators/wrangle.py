@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import number, quote
-from tablewright.functions.numeric import all_finite, as_double, finite, ratio, round_half_even
+from tablewright.functions.numeric import as_double, finite, ratio, round_half_even
 from tablewright.operators.columnwise import (
     FLOATING,
     aggregate_each,
@@ -15,6 +15,7 @@ from tablewright.operators.columnwise import (
     columns_of_type,
 )
 from tablewright.operators.joins import join
+from tablewright.sources import scratch
 
 
 def select_containing(df: DataFrame, fragment: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,19 +81,28 @@ def with_share_of_total(df: DataFrame, column: str) -> DataFrame:
     The share is null if the value is not finite or the total is zero. The total is a scalar
     subquery, so the rows themselves are never shuffled.
     """
-    total, share = f"{column}_total", f"{column}_norm"
-    with_total = df.withColumn(total, df.selectExpr(f"sum({finite(quote(column))})").scalar())
-    return with_total.withColumn(share, F.expr(ratio(quote(column), quote(total))))
+    return _with_total(df, column, df.selectExpr(f"sum({finite(quote(column))})"))
 
 
-def with_share_of_group(df: DataFrame, column: str, by: str, output: str) -> DataFrame:
+def with_share_of_group(
+    df: DataFrame, column: str, by: str, output: str, and_of_total: bool = False
+) -> DataFrame:
     """Add each value's share of its group's total; null for rows without a group.
 
-    Totals are aggregated and joined back, since a window would put a whole group in one task.
+    ``and_of_total`` also adds the columns of ``with_share_of_total``. One scan gives the group
+    totals, and from those the grand total and the hot groups. They are joined back in a second,
+    since a window would put a whole group in one task.
     """
-    counted = df.where(f"{quote(by)} IS NOT NULL AND {all_finite([column])}")
-    group_totals = counted.groupBy(quote(by)).agg(
-        F.expr(f"sum({as_double(column)}) AS _group_total")
-    )
+    sums = F.expr("count(*) AS _rows"), F.expr(f"sum({finite(quote(column))}) AS _group_total")
+    groups = scratch.stage(df.groupBy(quote(by)).agg(*sums))
+    joined = join(df, groups.drop("_rows"), by, "left", left_keys=groups.drop("_group_total"))
     share = F.expr(ratio(quote(column), "_group_total")).alias(output)
-    return join(df, group_totals, by, "left").select(*map(quote, df.columns), share)
+    rows = joined.select(*map(quote, df.columns), share)
+    total = groups.selectExpr("sum(_group_total)")
+    return _with_total(rows, column, total) if and_of_total else rows
+
+
+def _with_total(df: DataFrame, column: str, total: DataFrame) -> DataFrame:
+    name = f"{column}_total"
+    share = F.expr(ratio(quote(column), quote(name)))
+    return df.withColumn(name, total.scalar()).withColumn(f"{column}_norm", share)

@@ -53,7 +53,8 @@ def enriched_transactions(
 
     Writes the table ``enriched_transactions``; a rerun replaces it.
     """
-    payments = _payments(spark, data_dir).drop("product_code").dropDuplicates(["transaction_id"])
+    deliveries = _payments(spark, data_dir).drop("product_code")
+    payments = deliveries.dropDuplicates(["transaction_id"])
     checks = (
         _checks(spark, data_dir)
         .groupBy("transaction_id")
@@ -66,7 +67,7 @@ def enriched_transactions(
     # Both sides are already unique and partitioned by payment, so the first join adds no shuffle.
     enriched = (
         payments.join(checks, "transaction_id", "left")
-        .transform(join, cards, "card_id", "left")
+        .transform(join, cards, "card_id", "left", left_keys=deliveries.select("card_id"))
         .transform(wrangle.concat_as_text, ["network", "funding"], "card_kind")
         .select(
             "transaction_id",

@@ -63,8 +63,7 @@ def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "card_transactions")
         .select("transaction_id", "card_id", "v338")
-        .transform(wrangle.with_share_of_total, "v338")
-        .transform(wrangle.with_share_of_group, "v338", by="card_id", output="card_share")
+        .transform(wrangle.with_share_of_group, "v338", "card_id", "card_share", and_of_total=True)
         .select("transaction_id", "card_id", "v338_total", "v338_norm", "card_share")
     )
 

@@ -48,6 +48,24 @@ def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, confi
     assert max(sizes) < 0.12 * sum(sizes)
 
 
+def test_a_hot_key_in_one_input_partition_is_spread_over_tasks(spark, as_if_large, configure):
+    configure({settings.HOT_KEY_ROWS.key: "500", "spark.sql.shuffle.partitions": "24"})
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "id", "map(1, 2) AS tags")
+    joined = join(rows.repartition("key"), spark.range(100).toDF("key"), "key", "full")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.12 * sum(sizes)
+
+
+@pytest.mark.parametrize("counted", [False, True])
+def test_given_keys_spare_computing_the_left_side(spark, sides, as_if_large, counted):
+    left, right = sides
+    keys = left.groupBy("key").count() if counted else left.select("key")
+    failing = spark.range(9).where("assert_true(id < 0) IS NULL").selectExpr("string(id) AS key")
+    assert "_left_salt" in physical_plan(join(failing, right, "key", "left", keys))
+    plain = left.join(right, "key", "full")
+    assert_same_rows(join(left, right, "key", "full", keys), rows_of(plain))
+
+
 def test_a_key_that_multiplies_is_spread_over_tasks(spark, as_if_large, configure):
     configure({settings.HOT_KEY_ROWS.key: "3000", "spark.sql.shuffle.partitions": "24"})
     side = spark.range(2_000, numPartitions=12).selectExpr("id DIV 2000 AS key")

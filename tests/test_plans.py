@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tablewright.plans import preparing, profiling, wrangling
+from tablewright.plans import end_to_end, loading, preparing, profiling, wrangling
+from tablewright.sources import csv
 from tests.support import physical_plan
 
 
@@ -56,3 +57,40 @@ def test_rows_are_not_shuffled(spark, small_data, job):
 @pytest.mark.parametrize("job", [wrangling.sort_ascending, wrangling.share_of_total])
 def test_no_window_gathers_the_table(spark, small_data, job):
     assert "Window" not in physical_plan(job(spark, small_data))
+
+
+def test_selecting_a_column_of_a_feed_reads_and_converts_only_that(spark, small_data):
+    plan = physical_plan(loading.csv_scan(spark, small_data).select("radio"))
+    assert columns_read(plan) == ["radio"] and plan.count("RLIKE") == 1
+
+
+@pytest.fixture
+def count_rows_from(spark, monkeypatch):
+    """Counts how many rows are drawn, in all passes together, from what a function returns."""
+
+    def watch(module, name):
+        drawn, function = spark.sparkContext.accumulator(0), getattr(module, name)
+
+        def count(batches):
+            for batch in batches:
+                drawn.add(batch.num_rows)
+                yield batch
+
+        def counted(*arguments):
+            df = function(*arguments)
+            return df.mapInArrow(count, df.schema)
+
+        monkeypatch.setattr(module, name, counted)
+        return drawn
+
+    return watch
+
+
+def test_a_whole_job_splits_each_line_once(spark, small_data, count_rows_from):
+    lines = count_rows_from(csv, "data_lines")
+    assert end_to_end.transaction_wrangle_job(spark, small_data).count() == lines.value
+
+
+def test_shares_take_two_scans_of_a_large_table(spark, small_data, as_if_large, count_rows_from):
+    payments = count_rows_from(wrangling, "read_table")
+    assert 2 * len(wrangling.share_of_total(spark, small_data).collect()) == payments.value
