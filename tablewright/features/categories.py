@@ -40,6 +40,11 @@ def vocabulary_size(df: DataFrame, indexed_column: str) -> int | None:
     return df.schema[indexed_column].metadata.get(_SIZE_KEY)
 
 
+def indexed(size: int) -> dict:
+    """The column metadata from which ``vocabulary_size`` reads ``size``."""
+    return {_SIZE_KEY: size}
+
+
 class CategoryIndexer(Estimator):
     """Learns the indices 0 to k - 1 for the k distinct values of each column.
 
@@ -77,7 +82,7 @@ class CategoryIndexerModel(Model):
             keyed = dataset.selectExpr("*", f"string({quote(column)}) AS _category")
             dataset = (
                 join(keyed, table, "_category", "left")
-                .select("*", index.alias(indexed_name(column), metadata={_SIZE_KEY: size}))
+                .select("*", index.alias(indexed_name(column), metadata=indexed(size)))
                 .drop("_category", "_index")
             )
         return dataset

@@ -52,8 +52,8 @@ def rules(spark: SparkSession, model: TreeModel) -> DataFrame:
         for tree_no, nodes in _saved_nodes(spark, model).items():
             for node_id, node in _numbered(nodes):
                 condition = _condition(model, numberings, node)
-                n_rows = round(node.impurityStats[0])
-                rows.append((tree_no, node_id, *condition, n_rows, node.prediction))
+                n_rows, mean = round(node.impurityStats[0]), node.prediction + model.origin
+                rows.append((tree_no, node_id, *condition, n_rows, mean))
     return local.from_rows(spark, sorted(rows), _NODES)
 
 

@@ -1,7 +1,7 @@
 """Regression trees, random forests and gradient-boosted trees, grown by MLlib.
 
 All are fitted on the rows whose features and label are finite. Features made by
-``CategoryIndexer`` are split as unordered categories.
+``CategoryIndexer`` are split as unordered categories, however many they have up to ``MAX_BINS``.
 
 MLlib passes over its input once per level of a tree, a hundred times for default boosting. But no
 tree can tell apart rows that share the bins of all features, and under squared loss only their
@@ -23,7 +23,7 @@ from tablewright.features import binning
 from tablewright.features.categories import vocabulary_size
 from tablewright.features.encoding import nominal
 from tablewright.features.vectors import MAX_CATEGORIES
-from tablewright.functions.literals import quote
+from tablewright.functions.literals import number, quote
 from tablewright.functions.numeric import all_finite, as_double
 from tablewright.functions.statistics import aggregates
 from tablewright.operators.sampling import SEED
@@ -34,20 +34,24 @@ BINS = 32
 N_TREES = 20
 STEP = 0.1
 
-# Cells are binned already. MLlib may assume an unseen value 0 among them; the spare bin keeps it
-# from merging two real bins to make room for that.
-_FOR_CELLS = {"weightCol": "_weight", "maxBins": BINS + 1}
+# MLlib makes only as many bins as a feature has values. With this limit each category gets one, and
+# MLlib looks for the values of a binned feature in all cells rather than in a sample.
+MAX_BINS = 2**15
+
+# No node may consist of nothing but the weightless rows that pad a tiny input.
+_WEIGHTED = {"labelCol": "_label", "weightCol": "_weight", "minWeightFractionPerNode": 1e-15}
 
 # Every pass visits all partitions, so they should be neither tiny nor huge.
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
+_USUAL_PARTITIONS = 64
 
 
 class TreeModel(Model):
     """A fitted tree or ensemble; the prediction is null unless all features are finite.
 
     ``regressor`` is the MLlib model. It sees bin numbers for the features that have ``edges``, and
-    category numbers for those that ``indexer`` renumbers.
+    category numbers for those that ``indexer`` renumbers. It predicts the label less ``origin``.
     """
 
     def __init__(
@@ -56,12 +60,14 @@ class TreeModel(Model):
         edges: binning.Edges,
         indexer: VectorIndexerModel | None = None,
         regressor: Model | None = None,
+        origin: float = 0.0,
     ):
         super().__init__()
         self.features = list(features)
         self.edges = edges
         self.indexer = indexer
         self.regressor = regressor
+        self.origin = origin
 
     def with_inputs(self, df: DataFrame) -> DataFrame:
         """Add the vector column that ``regressor`` reads."""
@@ -74,7 +80,7 @@ class TreeModel(Model):
             return dataset.selectExpr("*", "double(NULL) AS prediction")
         return self.regressor.transform(self.with_inputs(dataset)).selectExpr(
             *map(quote, dataset.columns),
-            f"if({all_finite(self.features)}, prediction, NULL) AS prediction",
+            f"if({all_finite(self.features)}, prediction + {number(self.origin)}, NULL) prediction",
         )
 
 
@@ -87,8 +93,8 @@ def fit_tree(
 ) -> TreeModel:
     """One variance-reducing tree. Features with at most four values are unordered categories."""
     cells, edges = _merge_into_cells(train, features, label, keep_values=MAX_CATEGORIES)
-    learner = DecisionTreeRegressor(maxDepth=max_depth, seed=seed, **_FOR_CELLS)
-    return _fit(learner, cells, features, edges, find_categories=True)
+    learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=MAX_BINS, seed=seed, **_WEIGHTED)
+    return _fit(learner, cells, cells.count(), features, edges)
 
 
 def fit_forest(
@@ -101,8 +107,23 @@ def fit_forest(
 ) -> TreeModel:
     """The mean of such trees on bootstrap samples, trying a third of the features per split."""
     rows = _complete_rows(train, features, label)
-    learner = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, maxBins=BINS, seed=seed)
-    return _fit(learner, rows, features, edges={}, find_categories=True)
+    learner = RandomForestRegressor(
+        numTrees=n_trees, maxDepth=max_depth, maxBins=BINS, seed=seed, **_WEIGHTED
+    )
+    edges = {}
+    if _most_bins(rows, features) > BINS:
+        # MLlib has one limit for all features, so the numbers are held to theirs beforehand.
+        edges = _edges(rows, features, keep_values=MAX_CATEGORIES)
+        learner.setMaxBins(MAX_BINS)
+    # A bootstrap sample of very few rows can be empty, and its tree then predicts zero. So labels
+    # are measured from the point of their range that is nearest to zero.
+    nearest = "greatest(least(max(_label), 0D), min(_label))"
+    n_rows, origin = rows.selectExpr("count(*)", nearest).first()
+    examples = binning.with_bin_numbers(rows, edges).selectExpr(
+        *map(quote, _input_columns(features, edges)), f"_label - {number(origin)} AS _label"
+    )
+    model = _fit(learner, _in_fixed_order(examples, n_rows), n_rows, features, edges)
+    return TreeModel(features, edges, model.indexer, model.regressor, origin)
 
 
 def fit_boosted(
@@ -117,9 +138,9 @@ def fit_boosted(
     """Trees boosted on squared loss: the first at full weight, the others at ``step``."""
     cells, edges = _merge_into_cells(train, features, label, keep_values=1)
     learner = GBTRegressor(
-        maxIter=n_trees, stepSize=step, maxDepth=max_depth, seed=seed, **_FOR_CELLS
+        maxIter=n_trees, stepSize=step, maxDepth=max_depth, maxBins=MAX_BINS, seed=seed, **_WEIGHTED
     )
-    return _fit(learner, cells, features, edges, find_categories=False)
+    return _fit(learner, cells, cells.count(), features, edges, find_categories=False)
 
 
 def _complete_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -132,30 +153,32 @@ def _merge_into_cells(
 ) -> tuple[DataFrame, binning.Edges]:
     """Cells and their bin edges. Features with up to ``keep_values`` values are left unbinned."""
     rows = _complete_rows(train, features, label)
-    numbers = [name for name in features if not _n_categories(rows, name)]
-    edges = binning.find_edges(rows, numbers, BINS, keep_values)
+    edges = _edges(rows, features, keep_values)
     cells = (
         binning.with_bin_numbers(rows, edges)
         .groupBy(*map(quote, _input_columns(features, edges)))
         .agg(*aggregates({"_label": "avg(_label)", "_weight": "count(*)"}))
     )
-    return scratch.checkpoint(cells), edges
+    return scratch.stage(cells), edges
+
+
+def _edges(rows: DataFrame, features: Sequence[str], keep_values: int) -> binning.Edges:
+    numbers = [name for name in features if not _n_categories(rows, name)]
+    return binning.find_edges(rows, numbers, BINS, keep_values)
 
 
 def _fit(
     learner: DecisionTreeRegressor | RandomForestRegressor | GBTRegressor,
     rows: DataFrame,
+    n_rows: int,
     features: Sequence[str],
     edges: binning.Edges,
-    find_categories: bool,
+    find_categories: bool = True,
 ) -> TreeModel:
-    n_rows = rows.count()
     if not n_rows:
         return TreeModel(features, edges)
-    if n_rows <= BINS:
-        rows = _repeated(rows, times=BINS // n_rows + 1)
-    examples = _examples(rows, _input_columns(features, edges), n_rows)
-    learner.setLabelCol("_label")
+    columns = _input_columns(features, edges)
+    examples = _with_vector(_padded(rows, _most_bins(rows, columns) // n_rows), columns)
     if not find_categories:
         return TreeModel(features, edges, regressor=learner.setFeaturesCol("_vector").fit(examples))
     indexer = VectorIndexer(
@@ -165,25 +188,31 @@ def _fit(
     return TreeModel(features, edges, indexer, regressor)
 
 
-def _repeated(rows: DataFrame, times: int) -> DataFrame:
-    """Repeat a tiny input, since MLlib allows no more bins or categories than it gets rows."""
-    copies = rows.selectExpr("*", f"explode(sequence(1, {times})) AS _copy").drop("_copy")
-    if "_weight" in rows.columns:
-        return copies.withColumn("_weight", F.expr(f"_weight / {times}"))
-    return copies
+def _padded(rows: DataFrame, times: int) -> DataFrame:
+    """Add copies without weight, since MLlib allows no more bins or categories than rows."""
+    copies = rows.withColumn("_weight", F.explode(F.array_repeat(F.lit(0), times)))
+    return rows.union(copies) if times else rows
 
 
-def _examples(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
-    """Checkpoint rows as vectors, evenly spread and in a fixed order.
+def _in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpoint rows of weight 1 in partitions and an order that follow from their values.
 
-    MLlib draws its samples by position, so a lost partition must come back exactly as it was.
+    MLlib draws its bootstrap samples by position. So neither the layout of the input, nor the size
+    of the cluster, nor a lost partition may move a row. Many equal rows are dealt out in runs.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    values, run = [quote(name) for name in rows.columns], _MIN_PARTITION_ROWS
     partitions = max(
-        min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS)
+        1, min(_USUAL_PARTITIONS, math.ceil(n_rows / run)), math.ceil(n_rows / _MAX_PARTITION_ROWS)
+    )
+    return scratch.checkpoint(
+        rows.groupBy(*values)
+        .agg(F.expr("count(*) AS _copies"))
+        .selectExpr("*", f"explode(sequence(0, _copies - 1, {run})) AS _first")
+        .repartition(partitions, *values, "_first")
+        .sortWithinPartitions(*values)
+        .selectExpr(*values, f"int(least(_copies - _first, {run})) AS _copies")
+        .selectExpr(*values, "explode(array_repeat(1, _copies)) AS _weight")
     )
-    arranged = rows.repartition(partitions).sortWithinPartitions(*map(quote, rows.columns))
-    return scratch.checkpoint(_with_vector(arranged, columns).drop(*columns))
 
 
 def _input_columns(features: Sequence[str], edges: binning.Edges) -> list[str]:
@@ -191,12 +220,15 @@ def _input_columns(features: Sequence[str], edges: binning.Edges) -> list[str]:
 
 
 def _n_categories(df: DataFrame, column: str) -> int | None:
-    """The categories of an indexed column, unseen and null included, if each can have a bin.
-
-    A column with more is split on as the frequency rank that its index is.
-    """
+    """The categories of an indexed column, unseen and null included; None for other columns."""
     size = vocabulary_size(df, column)
-    return size + 2 if size is not None and size + 2 <= BINS else None
+    if size is not None and size + 2 > MAX_BINS:
+        raise ValueError(f"{column} has {size} categories; a tree can split only {MAX_BINS - 2}")
+    return None if size is None else size + 2
+
+
+def _most_bins(df: DataFrame, columns: Sequence[str]) -> int:
+    return max(BINS, *(_n_categories(df, name) or 0 for name in columns))
 
 
 def _with_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -112,7 +112,8 @@ def transaction_amount_boosting(
     numeric = [name for name in PAYMENT_MEASURES if name != "amount"]
     filled = [f"coalesce({finite(name)}, 0D) AS {name}" for name in numeric]
     cards = read_table(spark, data_dir, "cards").select("card_id", "funding")
-    payments = (
+    # Indexing, binning, merging and scoring each read these rows, so join and deduplicate once.
+    payments = scratch.stage(
         read_table(spark, data_dir, "card_transactions")
         .where(all_finite(["amount"]))
         .selectExpr("transaction_id", "card_id", "amount", "product_code", *filled)
@@ -121,8 +122,6 @@ def transaction_amount_boosting(
         .distinct()
     )
     train, test = sampling.split(payments, "transaction_id")
-    # Indexing, binning and merging each read the training rows, so join and deduplicate only once.
-    train = scratch.stage(train)
 
     indexer = CategoryIndexer(categorical, index_nulls=True).fit(train)
     features = [*map(indexed_name, categorical), *numeric]

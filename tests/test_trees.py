@@ -1,12 +1,14 @@
 """Tree models: their rules are replayed on the training rows, and their accuracy held out."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from tablewright.datasets import SALES, SALES_FEATURES
-from tablewright.features.categories import CategoryIndexer
+from tablewright.features.categories import CategoryIndexer, indexed
 from tablewright.models import tree_reports, trees
 from tablewright.plans import end_to_end, tree_models
 from tablewright.sources.store import Store
@@ -81,22 +83,43 @@ def test_fitting_on_one_row_or_none(table, fit, rows, expected):
     assert_same_rows(model.transform(later).select("prediction"), [(expected,)])
 
 
-def test_more_categories_than_bins_are_split_by_frequency_rank(table):
-    rows = [(f"c{i}", float(i >= 50)) for i in range(100) for _ in range(1 + (i >= 50))]
-    df = table("c string, y double", rows)
-    indexed = CategoryIndexer(["c"]).fit(df).transform(df)
-    model = trees.fit_tree(indexed, ["c_indexed"], "y")
-    scored = model.transform(indexed).toPandas()
-    assert brute_force.r2(scored.y, scored.prediction) > 0.9
+@pytest.mark.parametrize(
+    "fit, n_categories",
+    [
+        *((trees.fit_tree, n) for n in (30, 31, 200)),
+        (partial(trees.fit_forest, n_trees=1), 200),
+        (partial(trees.fit_boosted, n_trees=2), 200),
+    ],
+)
+def test_any_number_of_categories_is_split_as_categories(spark, fit, n_categories):
+    df = spark.range(20 * n_categories).selectExpr(
+        f"string(1000 + id % {n_categories}) AS c", "sin(id) AS x", f"id % {n_categories} % 2 AS y"
+    )
+    rows = CategoryIndexer(["c"]).fit(df).transform(df)
+    scored = fit(rows, ["c_indexed", "x"], "y", max_depth=1).transform(rows).toPandas()
+    assert brute_force.r2(scored.y, scored.prediction) == pytest.approx(1)
 
 
-def test_a_forest_is_repeatable(spark):
-    df = spark.range(300).selectExpr("sin(id) AS a", "cos(id) AS b", "id % 7 + sin(id) AS y")
-    first, second = (
-        trees.fit_forest(rows, ["a", "b"], "y", n_trees=3, max_depth=2)
-        for rows in (df, df.repartition(3))
-    )
-    assert_same_rows(first.transform(df), rows_of(second.transform(df)))
+def test_too_many_categories_are_refused(spark):
+    df = spark.range(9).selectExpr("id", "1 AS y").withMetadata("id", indexed(trees.MAX_BINS))
+    with pytest.raises(ValueError, match="categories"):
+        trees.fit_tree(df, ["id"], "y")
+
+
+def test_a_forest_on_few_rows_draws_samples_of_their_number(spark):
+    df = spark.range(20).selectExpr("sin(id) AS x", "id + 100 AS y")
+    nodes = tree_reports.rules(spark, trees.fit_forest(df, ["x"], "y")).toPandas()
+    assert 17 < nodes.n_rows[nodes.node_id == 1].mean() < 23
+    assert nodes.prediction.between(100, 119).all()
+
+
+def test_a_forest_depends_on_neither_layout_nor_cores(spark, monkeypatch):
+    df = spark.range(40_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    df = df.selectExpr("sin(id) AS a", "cos(id) AS b", "id % 7 + sin(id) AS y")
+    first = trees.fit_forest(df, ["a", "b"], "y", n_trees=3, max_depth=2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    second = trees.fit_forest(df.repartition(7), ["a", "b"], "y", n_trees=3, max_depth=2)
+    assert_same_rows(tree_reports.rules(spark, first), rows_of(tree_reports.rules(spark, second)))
 
 
 def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
