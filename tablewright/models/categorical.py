@@ -14,7 +14,8 @@ from tablewright.features.encoding import complete_rows, encoding_stages
 from tablewright.functions.literals import number, quote
 from tablewright.functions.numeric import as_double, finite, is_finite
 
-_MAX_ITERATIONS = 500
+MAX_ITERATIONS = 5_000
+
 _TOLERANCE = 1e-14
 
 # The direct solver holds a matrix of all pairs of features in every task. Wider models iterate
@@ -22,6 +23,10 @@ _TOLERANCE = 1e-14
 _MAX_DIRECT_FEATURES = 1_024
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its iterations before it reached the minimum."""
+
+
 class CategoricalModel(Model):
     """Encodes rows as in training and applies the fit.
 
@@ -48,9 +53,16 @@ class CategoricalModel(Model):
 
 
 def fit_categorical(
-    train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str
+    train: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    label: str,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> CategoricalModel:
-    """Fit ``label`` on the complete rows. They are read three times, so store a costly plan."""
+    """Fit ``label`` on the complete rows. They are read three times, so store a costly plan.
+
+    A fit that has not converged after ``max_iterations`` is refused rather than returned.
+    """
     rows = complete_rows(train, categorical, [*numeric, label])
     example = rows.first()
     if example is None:
@@ -60,7 +72,9 @@ def fit_categorical(
     examples = encoder.transform(rows).selectExpr("features", f"{as_double(label)} AS label")
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     solver = "normal" if width <= _MAX_DIRECT_FEATURES else "l-bfgs"
-    fit = LinearRegression(solver=solver, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(examples)
+    fit = LinearRegression(solver=solver, maxIter=max_iterations, tol=_TOLERANCE).fit(examples)
+    if fit.summary.totalIterations >= max_iterations:
+        raise ConvergenceError(f"no fit of {width} features within {max_iterations} iterations")
     return CategoricalModel(categorical, numeric, PipelineModel([encoder, fit]))
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import number, quote
-from tablewright.models.linear import LinearFit
+from tablewright.models.least_squares import solve
+from tablewright.models.linear import LinearModel
 from tablewright.operators.joins import join
-from tablewright.operators.moments import Moments, moments_per_group, pooled_moments
+from tablewright.operators.moments import moments_per_group, pooled_moments
 from tablewright.sources import local, scratch
 
 # Keeps the slope of a feature that is constant within every category from being rounding noise.
@@ -32,7 +33,7 @@ class EffectsModel(Model):
     ``effects`` has one row per category: its value and its ``effect``.
     """
 
-    def __init__(self, category: str, base: LinearFit, effects: DataFrame):
+    def __init__(self, category: str, base: LinearModel, effects: DataFrame):
         super().__init__()
         self.category = category
         self.base = base
@@ -60,7 +61,7 @@ def fit_effects(
     )
     rarest = groups.orderBy("n", F.desc(key)).first()
     if rarest is None:
-        unfitted = LinearFit(features, Moments.empty(len(features) + 1))
+        unfitted = LinearModel(features, [None] * (len(features) + 1))
         return EffectsModel(category, unfitted, groups.selectExpr(key, "0D AS effect"))
 
     total = pooled_moments(groups, weight="n", near=rarest["mean"])
@@ -72,9 +73,8 @@ def fit_effects(
 
     unexplained = pooled_moments(groups, weight="n * (1 - uptake)", near=total.mean)
     slope_penalties = np.append(max(ridge, _LEAST_RIDGE) * np.diag(total.scatter)[:-1], 0)
-    base = LinearFit(
-        features, replace(unexplained, scatter=unexplained.scatter + np.diag(slope_penalties))
-    )
+    penalised = replace(unexplained, scatter=unexplained.scatter + np.diag(slope_penalties))
+    base = LinearModel(features, solve(penalised).estimates)
 
     *slopes, intercept = map(number, base.estimates)
     fitted = " + ".join([intercept, *(f"{slope} * mean[{i}]" for i, slope in enumerate(slopes))])

@@ -10,7 +10,7 @@ matter. A penalty of zero gives ordinary least squares.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -19,6 +19,12 @@ from tablewright.operators.moments import Moments
 # Directions in which standardised features vary less than this are taken as collinear.
 _RANK_TOLERANCE = 1e-12
 
+# Moments hold squares, so a direction that varies less than this has lost many of its digits.
+_PRECISE_STRENGTH = 1e-6
+
+# Measured on its own, a direction is rounding noise if it is this small a share of its terms.
+_NOISE = 1e-14
+
 
 @dataclass(frozen=True)
 class Errors:
@@ -41,16 +47,24 @@ class Errors:
 class Solution:
     """``estimates`` are the slopes, then the intercept; all are NaN without training rows.
 
-    An estimate's variance is its ``variance_factor`` times that of the errors. If the fit is not
-    ``unique``, constant features get slope 0 and collinear ones share theirs.
+    Their covariance is ``covariance`` times the variance of the errors. If the fit is not
+    ``unique``, constant features get slope 0 and collinear ones share theirs. If it is not
+    ``precise``, features are so nearly collinear that it should be ``refined`` along ``axes``,
+    which has a column of feature weights for each principal direction.
     """
 
     estimates: np.ndarray
-    variance_factors: np.ndarray
+    covariance: np.ndarray
     unique: bool
+    precise: bool = True
+    axes: np.ndarray | None = None
 
     def errors_on(self, rows: Moments) -> Errors:
-        """How well the fit predicts a set of rows, from their moments alone."""
+        """How well the fit predicts a set of rows, from their moments alone.
+
+        The squared errors are right to about 1e-15 of ``sst``. That suffices for R2, but not for
+        reporting them: ``linear.sum_errors`` does that.
+        """
         if not rows.n:
             return Errors(0, 0.0, 0.0)
         weights = np.append(self.estimates[:-1], -1)
@@ -65,9 +79,8 @@ def solve(training: Moments, penalty: float = 0.0) -> Solution:
     if penalty < 0:
         raise ValueError(f"the penalty cannot be negative, got {penalty}")
     width = len(training.mean)
-    factors = np.full(width, np.nan)
     if not training.n or not np.isfinite(training.scatter).all():
-        return Solution(np.full(width, np.nan), factors, unique=False)
+        return Solution(np.full(width, np.nan), np.full((width, width), np.nan), unique=False)
 
     spread = np.sqrt(np.diag(training.scatter)) * training.varies
     used = np.flatnonzero(spread[:-1])
@@ -85,9 +98,36 @@ def solve(training: Moments, penalty: float = 0.0) -> Solution:
         estimates[-1] = training.mean[-1] - means @ estimates[used]
     else:
         estimates[-1] = training.low[-1]
-    factors[used] = np.diag(inverse)
-    factors[-1] = 1 / training.n + means @ inverse @ means
-    return Solution(estimates, factors, unique=bool(penalty > 0 or kept.sum() == width - 1))
+    to_terms = np.vstack([np.eye(width - 1)[:, used], -means])
+    covariance = to_terms @ inverse @ to_terms.T
+    covariance[-1, -1] += 1 / training.n
+    return Solution(
+        estimates,
+        covariance,
+        unique=bool(penalty > 0 or kept.sum() == width - 1),
+        precise=bool(penalty > 0 or not spread[-1] or (strengths > _PRECISE_STRENGTH).all()),
+        axes=to_terms[:-1] @ (directions / spread[used, None]),
+    )
+
+
+def refined(first: Solution, training: Moments, along_axes: Moments) -> Solution:
+    """Correct an unpenalised fit by a fit of its residuals.
+
+    ``along_axes`` are the moments of the centred features projected on ``first.axes``,
+    and of the residual. A faint direction is then a column of its own and keeps its digits.
+    """
+    magnitudes = np.sqrt(np.diag(training.scatter) + training.n * training.mean**2)[:-1]
+    noise = np.append(_NOISE * magnitudes @ np.abs(first.axes), 0)
+    is_real = np.sqrt(np.diag(along_axes.scatter)) > noise
+    second = solve(replace(along_axes, high=np.where(is_real, along_axes.high, along_axes.low)))
+
+    to_terms = np.zeros((len(first.estimates), len(second.estimates)))
+    to_terms[:-1, :-1], to_terms[-1] = first.axes, [*(-training.mean[:-1] @ first.axes), 1]
+    return Solution(
+        first.estimates + to_terms @ second.estimates,
+        to_terms @ second.covariance @ to_terms.T,
+        unique=bool(second.unique and training.varies[:-1].all()),
+    )
 
 
 def two_sided_p_value(t: float, degrees_of_freedom: int) -> float:

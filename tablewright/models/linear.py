@@ -1,13 +1,14 @@
 """Linear regression on numeric features, plain or as a Gaussian model with an L2 penalty.
 
-Spark reduces the rows to their moments, and the coefficients, their standard errors and all
-squared errors follow from those. The figures are those of MLlib's ``LinearRegression`` and
-``GeneralizedLinearRegression``, but one pass over the data serves any number of penalties, splits
-or groups, and a stream can keep it current.
+Spark reduces the rows to their moments, and the coefficients follow from those. The figures are
+those of MLlib's ``LinearRegression`` and ``GeneralizedLinearRegression``, but one pass
+serves any number of penalties, splits or groups, and a stream can keep it current. A second pass,
+again for any number of models, sums their squared errors.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array, number, quote
 from tablewright.functions.numeric import all_finite, as_double
-from tablewright.models.least_squares import Errors, solve, two_sided_p_value
+from tablewright.models.least_squares import Errors, Solution, refined, solve, two_sided_p_value
 from tablewright.operators.moments import Moments, moments_per_group, table_moments
-from tablewright.operators.sampling import TRAIN_SHARE, is_training
 from tablewright.sources import local
 
 INTERCEPT = "intercept"
@@ -36,7 +36,13 @@ class LinearModel(Model):
     def __init__(self, features: Sequence[str], estimates: Sequence[float | None]):
         super().__init__()
         self.features = list(features)
-        self.estimates = list(estimates)
+        self.estimates = _defined(estimates)
+
+    @property
+    def prediction(self) -> str:
+        """The prediction as SQL."""
+        values = [*map(as_double, self.features), "1D"]
+        return f"if({all_finite(self.features)}, {_weighted_sum(self.estimates, values)}, NULL)"
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a table to store: a row per term, with the intercept last."""
@@ -53,33 +59,38 @@ class LinearModel(Model):
         return list(zip(range(1, len(terms) + 1), terms, self.estimates))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = [*map(as_double, self.features), "1D"]
-        total = " + ".join(f"{number(b)} * {x}" for b, x in zip(self.estimates, values))
-        prediction = F.expr(f"if({all_finite(self.features)}, {total}, NULL)")
-        return dataset.withColumn("prediction", prediction)
+        return dataset.withColumn("prediction", F.expr(self.prediction))
 
 
 class LinearFit(LinearModel):
-    """A linear model that still knows the moments of its training rows, and so can report."""
-
-    def __init__(self, features: Sequence[str], training: Moments, penalty: float = 0.0):
-        self.training = training
-        self.solution = solve(training, penalty)
-        super().__init__(features, _defined(self.solution.estimates))
-
-    def errors_on(self, rows: Moments) -> Errors:
-        """The squared errors and R2 on the rows with the given moments."""
-        return self.solution.errors_on(rows)
+    """A linear model that still knows its training rows, and so can report on them."""
+
+    def __init__(
+        self, features: Sequence[str], solution: Solution, train: DataFrame, label: str, n: int
+    ):
+        super().__init__(features, solution.estimates)
+        self.solution = solution
+        self.n_train = n
+        self._train, self._label = train, label
+        self._errors, self._measuring = None, threading.Lock()
+
+    def training_errors(self) -> Errors:
+        """The errors on the training rows; they are summed once, also for concurrent reports."""
+        with self._measuring:
+            if self._errors is None:
+                (self._errors,) = sum_errors(self._train, self._label, [self])
+        return self._errors
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Estimate, standard error, t value and two-sided p value per term, intercept last.
 
         The last three are null unless the fit is unique and there are more rows than terms.
         """
-        freedom = self.training.n - len(self.estimates)
-        sse = self.errors_on(self.training).sse
+        freedom = self.n_train - len(self.estimates)
+        sse = self.training_errors().sse
         noise = sse / freedom if self.solution.unique and freedom > 0 else math.nan
-        std_errors = _defined(np.sqrt(self.solution.variance_factors * noise))
+        factors = np.diag(self.solution.covariance)
+        std_errors = _defined(np.sqrt(np.where(factors > 0, factors, np.nan) * noise))
         rows = []
         for (position, term, estimate), std_error in zip(self._terms(), std_errors):
             t_value = estimate / std_error if std_error else None
@@ -91,7 +102,7 @@ class LinearFit(LinearModel):
 
     def training_metrics(self, spark: SparkSession) -> DataFrame:
         """One row on how well the training rows are fitted. A closed form takes no iterations."""
-        errors = self.errors_on(self.training)
+        errors = self.training_errors()
         rmse = None if errors.mse is None else math.sqrt(errors.mse)
         return local.from_rows(
             spark,
@@ -101,31 +112,50 @@ class LinearFit(LinearModel):
 
 
 def fit_linear(
-    train: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: float = 0.0,
+    moments: Moments | None = None,
 ) -> LinearFit:
-    """Fit ``label`` on the rows in which it and all features are finite."""
-    return LinearFit(features, table_moments(train, [*features, label]), penalty)
-
-
-def split_moments(
-    df: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    seeds: Sequence[int],
-    share: float = TRAIN_SHARE,
-) -> dict[int, tuple[Moments, Moments]]:
-    """Per seed, the moments of the training and the test rows of its split, all in one pass."""
-    sides = array(is_training(key, share, seed) for seed in seeds)
-    assigned = df.selectExpr(*map(quote, columns), f"posexplode({sides}) AS (_split, _trains)")
-    found = {
-        (row["_split"], row["_trains"]): Moments.from_row(row)
-        for row in moments_per_group(assigned, columns, ["_split", "_trains"]).collect()
-    }
-    empty = Moments.empty(len(columns))
-    return {
-        seed: (found.get((i, True), empty), found.get((i, False), empty))
-        for i, seed in enumerate(seeds)
-    }
+    """Fit ``label`` on the rows in which it and all features are finite.
+
+    That takes one pass, or none if the ``moments`` of those columns are given. Where features are
+    nearly collinear, as one huge row can make them, a further pass restores the lost digits.
+    """
+    moments = moments or table_moments(train, [*features, label])
+    solution = solve(moments, penalty)
+    if not solution.precise:
+        centred = [f"({as_double(x)} - {number(mean)})" for x, mean in zip(features, moments.mean)]
+        residual = f"{as_double(label)} - {LinearModel(features, solution.estimates).prediction}"
+        values = [*(_weighted_sum(axis, centred) for axis in solution.axes.T), residual]
+        rotated = train.selectExpr(*(f"{value} AS _{i}" for i, value in enumerate(values)))
+        solution = refined(solution, moments, table_moments(rotated, rotated.columns))
+    return LinearFit(features, solution, train, label, moments.n)
+
+
+def sum_errors(rows: DataFrame, label: str, models: Sequence[LinearModel]) -> list[Errors]:
+    """The errors of each model on the complete rows, summed row by row in one pass."""
+    return sum_errors_per_group(rows, label, {0: models}, group="0")[0]
+
+
+def sum_errors_per_group(
+    rows: DataFrame, label: str, models: Mapping[int, Sequence[LinearModel]], group: str
+) -> dict[int, list[Errors]]:
+    """``sum_errors`` for a few groups with equally many models; ``group`` is SQL for their key."""
+    columns = {label, *(x for own in models.values() for model in own for x in model.features)}
+    cases = (f"WHEN {key} THEN {array(m.prediction for m in own)}" for key, own in models.items())
+    scored = rows.where(all_finite(sorted(columns))).selectExpr(
+        f"{group} AS key", f"{as_double(label)} AS y", f"CASE {group} {' '.join(cases)} END AS fits"
+    )
+    places = range(max(map(len, models.values())))
+    sums = scored.groupBy("key").agg(
+        F.expr("count(*)"),
+        F.expr("if(min(y) < max(y), count(*) * var_pop(y), 0D)"),
+        F.expr(array(f"sum((fits[{i}] - y) * (fits[{i}] - y))" for i in places)),
+    )
+    found = {key: [Errors(n, sse, sst) for sse in each] for key, n, sst, each in sums.collect()}
+    return {key: found.get(key, [Errors(0, 0.0, 0.0)] * len(places)) for key in models}
 
 
 def fit_per_group(
@@ -160,5 +190,9 @@ def fit_per_group(
     )
 
 
-def _defined(values: Iterable[float]) -> list[float | None]:
-    return [float(value) if math.isfinite(value) else None for value in values]
+def _weighted_sum(weights: Iterable[float | None], values: Iterable[str]) -> str:
+    return " + ".join(f"{number(weight)} * {value}" for weight, value in zip(weights, values))
+
+
+def _defined(values: Iterable[float | None]) -> list[float | None]:
+    return [None if value is None or not math.isfinite(value) else float(value) for value in values]

@@ -17,7 +17,7 @@ from tablewright.datasets import (
 )
 from tablewright.functions.numeric import all_finite
 from tablewright.models import evaluation
-from tablewright.models.linear import LinearFit
+from tablewright.models.linear import fit_linear
 from tablewright.operators import correlation, distributions, feeds, profile, sampling, wrangle
 from tablewright.operators.columnwise import columns_containing, union_all, union_labelled
 from tablewright.operators.moments import table_moments
@@ -106,8 +106,8 @@ def advertising_regression_job(
     location = feed_location(spark, data_dir, "advertising_csv")
     feed = feeds.load_feed(spark, location, ADVERTISING_FIELDS)
     store = Store(spark, output_dir)
-    usable = feed.rows.where(f"campaign_id IS NOT NULL AND {all_finite(SALES_COLUMNS)}")
-    campaigns = store.replace("campaigns", usable)
+    usable = f"campaign_id IS NOT NULL AND {all_finite(SALES_COLUMNS)}"
+    campaigns = store.replace("campaigns", feeds.converted_once(feed.rows).where(usable))
 
     exploration = {
         "column_types": lambda: feed.types,
@@ -125,7 +125,8 @@ def _compare_models(store: Store, campaigns: DataFrame) -> DataFrame:
 
     def fit_and_assess(name: str) -> DataFrame:
         if name in PENALTIES:
-            model, assess = LinearFit(SALES_FEATURES, moments, PENALTIES[name]), assess_linear
+            model = fit_linear(train, SALES_FEATURES, SALES, PENALTIES[name], moments)
+            assess = assess_linear
         else:
             model, assess = TREE_LEARNERS[name](train, SALES_FEATURES, SALES), assess_trees
         scored = evaluation.score(model, test, SALES, keep=["campaign_id"])

@@ -1,8 +1,11 @@
 """Fit, report on and apply linear models."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.datasets import SALES, SALES_COLUMNS, SALES_FEATURES, SIGNALS, SPEND
+from tablewright.functions.literals import array
 from tablewright.functions.numeric import double_array
 from tablewright.models import evaluation
 from tablewright.models.categorical import fit_categorical
@@ -12,11 +15,12 @@ from tablewright.models.linear import (
     LinearModel,
     fit_linear,
     fit_per_group,
-    split_moments,
+    sum_errors,
+    sum_errors_per_group,
 )
 from tablewright.operators import sampling
 from tablewright.operators.joins import join
-from tablewright.operators.moments import Moments
+from tablewright.operators.moments import Moments, moments_per_group, table_moments
 from tablewright.plans.assessment import assess_linear
 from tablewright.plans.campaigns import (
     GLM_PENALTY,
@@ -72,33 +76,40 @@ def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plain and the penalised model compared on held-out campaigns, all from one scan."""
-    train, test = _split_moments(spark, data_dir)
-    rows = []
-    for name, penalty in PENALTIES.items():
-        errors = LinearFit(SALES_FEATURES, train, penalty).errors_on(test)
-        rows.append((name, errors.n, errors.sse, errors.sst, errors.r2))
+    """The plain and the penalised model compared on held-out campaigns."""
+    train, test = split_campaigns(spark, data_dir)
+    errors = sum_errors(test, SALES, _fit_each(train, PENALTIES.values()))
+    rows = [(name, each.n, each.sse, each.sst, each.r2) for name, each in zip(PENALTIES, errors)]
     return local.from_rows(
         spark, rows, "model string, n_test bigint, sse double, sst double, r2 double"
     )
 
 
 def repeated_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout R2 of ten different splits, from one scan: how much does it owe to chance?"""
+    """The holdout R2 of ten different splits, from two scans: how much does it owe to chance?"""
+    trains = {seed: sampling.is_training("campaign_id", seed=seed) for seed in REPEATED_SEEDS}
+    sides = array(f"struct({seed}, {condition})" for seed, condition in trains.items())
     campaigns = spread(complete_campaigns(spark, data_dir))
-    splits = split_moments(campaigns, "campaign_id", SALES_COLUMNS, REPEATED_SEEDS)
-    rows = [
-        (seed, train.n, test.n, LinearFit(SALES_FEATURES, train).errors_on(test).r2)
-        for seed, (train, test) in splits.items()
-    ]
+    dealt = campaigns.selectExpr(*SALES_COLUMNS, f"inline({sides}) AS (seed, trains)")
+    measured = moments_per_group(dealt.where("trains"), SALES_COLUMNS, ["seed"]).collect()
+    moments = dict.fromkeys(REPEATED_SEEDS, Moments.empty(len(SALES_COLUMNS)))
+    moments |= {row.seed: Moments.from_row(row) for row in measured}
+    fits = {
+        seed: [fit_linear(dealt.where(f"trains AND seed = {seed}"), SALES_FEATURES, SALES, 0, own)]
+        for seed, own in moments.items()
+    }
+    errors = sum_errors_per_group(dealt.where("NOT trains"), SALES, fits, group="seed")
+    rows = [(seed, moments[seed].n, test.n, test.r2) for seed, (test,) in errors.items()]
     return local.from_rows(spark, rows, "split_seed int, n_train bigint, n_test bigint, r2 double")
 
 
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and holdout R2 for a range of L2 penalties, from one scan, to choose among them."""
-    train, test = _split_moments(spark, data_dir)
-    fits = {penalty: LinearFit(SALES_FEATURES, train, penalty) for penalty in SWEPT_PENALTIES}
-    rows = [(p, fit.errors_on(train).r2, fit.errors_on(test).r2) for p, fit in fits.items()]
+    """Training and holdout R2 for a range of L2 penalties, from two scans, to choose among them."""
+    train, _ = split_campaigns(spark, data_dir)
+    fits, trains = _fit_each(train, SWEPT_PENALTIES), f"int({sampling.is_training('campaign_id')})"
+    campaigns = complete_campaigns(spark, data_dir)
+    errors = sum_errors_per_group(campaigns, SALES, {1: fits, 0: fits}, group=trains)
+    rows = [(p, own.r2, held.r2) for p, own, held in zip(SWEPT_PENALTIES, errors[1], errors[0])]
     return local.from_rows(spark, rows, "penalty double, train_r2 double, test_r2 double")
 
 
@@ -135,7 +146,7 @@ def wide_glm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalised coefficients of the target on all 200 account measurements."""
     train, _ = sampling.split(read_table(spark, data_dir, "account_signals"), "account_id")
     fit = fit_linear(train, SIGNALS, "target", GLM_PENALTY)
-    return fit.to_table(spark).selectExpr("term", "estimate", f"{fit.training.n}L AS n_train")
+    return fit.to_table(spark).selectExpr("term", "estimate", f"{fit.n_train}L AS n_train")
 
 
 def encoded_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +199,9 @@ def _linear_job(
     return assess_linear(Store(spark, output_dir), fit, scored)["predictions"]
 
 
-def _split_moments(spark: SparkSession, data_dir: str) -> tuple[Moments, Moments]:
-    campaigns = complete_campaigns(spark, data_dir)
-    return split_moments(campaigns, "campaign_id", SALES_COLUMNS, [sampling.SEED])[sampling.SEED]
+def _fit_each(train: DataFrame, penalties: Iterable[float]) -> list[LinearFit]:
+    moments = table_moments(train, SALES_COLUMNS)
+    return [fit_linear(train, SALES_FEATURES, SALES, penalty, moments) for penalty in penalties]
 
 
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from tablewright.datasets import SALES, SALES_FEATURES, SIGNALS, SPEND
 from tablewright.features.vectors import labelled
 from tablewright.models import evaluation
-from tablewright.models.categorical import fit_categorical
+from tablewright.models.categorical import ConvergenceError, fit_categorical
 from tablewright.models.effects import fit_effects
 from tablewright.models.linear import LinearModel, fit_linear, fit_per_group
 from tablewright.plans import linear_models
@@ -17,7 +17,7 @@ from tablewright.plans.campaigns import split_campaigns
 from tablewright.sources import local
 from tablewright.sources.store import Store
 from tests import brute_force
-from tests.support import INF, NAN, assert_same_rows
+from tests.support import INF, NAN, assert_same_rows, by_key
 
 
 @pytest.mark.parametrize(
@@ -42,6 +42,46 @@ def test_coefficient_tables_equal_mllibs(spark, awkward_data, job, estimator, op
     assert_same_rows(job(spark, awkward_data), expected)
 
 
+def campaigns_with(data_dir, folder, change):
+    """Write the campaigns with one training and one test row changed; returns the training rows."""
+    sides = brute_force.split(brute_force.load(data_dir, "ad_campaigns").dropna(), "campaign_id")
+    for side in sides:
+        side.iloc[0] = change(side.iloc[0].copy())
+    pd.concat(sides).reset_index().to_parquet(folder / "ad_campaigns.parquet")
+    return sides[0]
+
+
+def test_a_huge_row_on_the_line_does_not_cancel_the_errors(spark, data, tmp_path):
+    campaigns_with(data, tmp_path, lambda row: pd.Series({**row, "tv": 1e11, SALES: 5e9}))
+    errors = linear_models.linear_regression_job(spark, str(tmp_path)).toPandas().error
+    reported = by_key(linear_models.holdout_r2(spark, str(tmp_path)), "model")["linear"]
+    assert reported.sse == pytest.approx((errors**2).sum(), rel=1e-9)
+
+
+@pytest.mark.parametrize("factor", [1e4, 1e6, 1e9])
+def test_a_huge_training_row_leaves_the_fit_exact(spark, data, tmp_path, factor):
+    train = campaigns_with(data, tmp_path, lambda row: row * factor)
+    design = train[list(SALES_FEATURES)].assign(intercept=1).to_numpy()
+    estimates = brute_force.fit(design[:, :-1], train[SALES])
+    sse = ((design @ estimates - train[SALES]) ** 2).sum()
+    inverse_root = np.linalg.inv(np.linalg.qr(design).R)
+    std_errors = np.sqrt((inverse_root**2).sum(axis=1) * sse / (len(train) - 5))
+
+    metrics = linear_models.training_metrics(spark, str(tmp_path)).first()
+    assert metrics.mse == pytest.approx(sse / len(train), rel=1e-7)
+    terms = linear_models.linear_coefficient_table(spark, str(tmp_path)).toPandas()
+    np.testing.assert_allclose(terms.estimate, estimates, rtol=1e-5)
+    np.testing.assert_allclose(terms.std_error, std_errors, rtol=1e-5)
+
+
+def test_exactly_collinear_features_are_still_recognised(spark):
+    df = spark.range(500).selectExpr("1e6 + sin(id) AS a", "cos(id) + sin(id) AS y")
+    df = df.selectExpr("*", "0.3 * a + 1 AS b")
+    fit, alone = fit_linear(df, ["a", "b"], "y"), fit_linear(df, ["a"], "y")
+    assert not fit.solution.unique and max(map(abs, fit.estimates[:2])) < 2
+    assert fit.training_errors().sse == pytest.approx(alone.training_errors().sse)
+
+
 def test_no_standard_errors_without_spare_rows(spark, table):
     fit = fit_linear(table("x int, y int", [(0, 1), (1, 3)]), ["x"], "y")
     assert_same_rows(
@@ -180,3 +220,15 @@ def test_redundant_columns_leave_predictions_right(spark, shops):
     model = fit_categorical(df, ["shop", "chain", "again"], ["x", "double"], "y")
     expected = one_hot_predictions(shops, shops, ["shop"], ["x"], "y")
     assert_predictions(model.transform(df), "id", expected)
+
+
+def test_a_fit_of_over_a_thousand_slots_converges_or_is_refused(spark):
+    ids = np.arange(4_400)
+    rows = pd.DataFrame({"id": ids, "shop": ids % 1_100, "day": ids % 7, "x": np.sin(ids * ids)})
+    rows["y"] = 20 + rows.x + np.sin(rows.shop) + rows.day + np.cos(ids)
+    df = local.from_pandas(spark, rows).coalesce(1)
+    expected = one_hot_predictions(rows, rows, ["shop", "day"], ["x"], "y")
+    found = fit_categorical(df, ["shop", "day"], ["x"], "y").transform(df).toPandas()
+    np.testing.assert_allclose(found.sort_values("id").prediction, expected, rtol=1e-6)
+    with pytest.raises(ConvergenceError):
+        fit_categorical(df, ["shop", "day"], ["x"], "y", max_iterations=3)
