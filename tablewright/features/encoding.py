@@ -1,15 +1,19 @@
-"""One-hot encode categories and assemble them with continuous columns into sparse vectors."""
+"""One-hot encode categories and assemble them with continuous columns into sparse vectors.
+
+MLlib's encoder and assembler describe every slot in the schema, which then grows with the number of
+categories. These stages compute the slots from the indices and record only how many there are.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.features.categories import CategoryIndexer, indexed_name, vocabulary_size
-from tablewright.functions.literals import quote
+from tablewright.functions.literals import array, quote, struct
 from tablewright.functions.numeric import as_double, is_finite
 
 
@@ -37,30 +41,48 @@ class IndicatorEncoder(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for column in self.columns:
-            index, output = indexed_name(column), encoded_name(column)
-            slots = vocabulary_size(dataset, index) - int(self.drop_last)
-            if slots <= 0:
-                nothing = array_to_vector(F.expr("CAST(array() AS array<double>)"))
-                metadata = {"ml_attr": {"num_attrs": 0}}
-                dataset = dataset.select("*", nothing.alias(output, metadata=metadata))
-                continue
-            slot = F.expr(f"least({quote(index)}, {slots})")
-            slotted = dataset.select("*", slot.alias("_slot", metadata=nominal(slots + 1)))
-            encoder = OneHotEncoder(inputCol="_slot", outputCol=output).fit(slotted)
-            dataset = encoder.transform(slotted).drop("_slot")
+            dataset = _with_vector(dataset, encoded_name(column), [column], [], self.drop_last)
         return dataset
 
 
+class IndicatorAssembler(Transformer):
+    """Adds ``features``: the slots of ``IndicatorEncoder`` for each category, then the numbers."""
+
+    def __init__(self, categorical: Sequence[str], continuous: Sequence[str]):
+        super().__init__()
+        self.categorical = list(categorical)
+        self.continuous = list(continuous)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return _with_vector(dataset, "features", self.categorical, self.continuous, drop_last=True)
+
+
+def _with_vector(
+    df: DataFrame, name: str, categorical: Sequence[str], continuous: Sequence[str], drop_last: bool
+) -> DataFrame:
+    width, hot = 0, ["int(NULL)"]
+    for index in map(indexed_name, categorical):
+        slots = max(vocabulary_size(df, index) - drop_last, 0)
+        hot.append(f"if({quote(index)} < {slots}, {width} + {quote(index)}, NULL)")
+        width += slots
+    ones = f"array_compact({array(hot)})"
+    numbers = range(width, width + len(continuous))
+    stored_form = {
+        "type": "0",
+        "size": str(numbers.stop),
+        "indices": f"concat({ones}, {array(map(str, numbers))})",
+        "values": f"concat(array_repeat(1D, size({ones})), {array(map(as_double, continuous))})",
+    }
+    # SQL has no constructor for vectors, but reads them from their stored form as JSON.
+    as_json = F.expr(f"to_json(array({struct(stored_form)}))")
+    vector = F.from_json(as_json, ArrayType(VectorUDT()))[0]
+    return df.select("*", vector.alias(name, metadata={"ml_attr": {"num_attrs": numbers.stop}}))
+
+
 def encoding_stages(categorical: Sequence[str], continuous: Sequence[str]) -> Pipeline:
     """Index, one-hot encode and assemble ``features``: the categories first, then the numbers."""
-    inputs = [quote(name) for name in (*map(encoded_name, categorical), *continuous)]
-    return Pipeline(
-        stages=[
-            CategoryIndexer(categorical),
-            IndicatorEncoder(categorical),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-        ]
-    )
+    assembler = IndicatorAssembler(categorical, continuous)
+    return Pipeline(stages=[CategoryIndexer(categorical), assembler])
 
 
 def complete_rows(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
@@ -87,9 +109,9 @@ def encode_examples(
 
 def slot_count(indicators: str) -> Column:
     """The length of the vectors in a column made by ``IndicatorEncoder``."""
-    return F.coalesce(F.unwrap_udt(indicators)["size"], F.lit(0))
+    return F.unwrap_udt(indicators)["size"]
 
 
 def hot_slots(indicators: str) -> Column:
     """The slots that hold a 1 in a column made by ``IndicatorEncoder``, without expanding it."""
-    return F.coalesce(F.unwrap_udt(indicators)["indices"], F.array())
+    return F.unwrap_udt(indicators)["indices"]

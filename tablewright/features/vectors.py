@@ -4,13 +4,16 @@ They are arrays of doubles, which any SQL engine can read; ``pyspark.ml.function
 hands them to MLlib.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.features.categories import indexed
 from tablewright.functions.literals import array, number, quote
 from tablewright.functions.numeric import (
     all_elements_finite,
@@ -25,6 +28,9 @@ MAX_CATEGORIES = 4
 
 _SCREENED_ROWS = 50
 
+# In the metadata of an indexed vector column: the number of categories of each slot, or 0.
+_SLOT_SIZES = "slot_categories"
+
 
 def labelled(
     df: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()
@@ -59,6 +65,61 @@ def assemble_filled(
     )
 
 
+def slot_names(df: DataFrame, vector: str) -> list[str]:
+    """A name for each slot of a column of equally long arrays or MLlib vectors; one at least."""
+    sizes = df.schema[vector].metadata.get(_SLOT_SIZES)
+    first = [sizes] if sizes else df.select(quote(vector)).dropna().first()
+    return [f"_{vector}_{slot}" for slot in range(len(first[0]) if first else 1)]
+
+
+def with_slots(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
+    """Add a column for each slot, marked as categorical if ``SlotIndexer`` renumbered it."""
+    field = df.schema[vector]
+    values = F.col(quote(vector))
+    values = vector_to_array(values) if isinstance(field.dataType, VectorUDT) else values
+    sizes = field.metadata.get(_SLOT_SIZES) or [0] * len(names)
+    slots = (
+        F.get(values, slot).alias(name, metadata=indexed(size) if size else {})
+        for slot, (name, size) in enumerate(zip(names, sizes))
+    )
+    return df.select("*", *slots)
+
+
+class SlotIndexer(Estimator):
+    """Learns which slots of ``features`` have at most ``max_categories`` values, and numbers these.
+
+    Zero comes first if present, the other values follow in ascending order. The fitted model adds
+    ``indexed_features`` to any table, in which a value unseen in fitting gets the next number.
+    """
+
+    def __init__(self, max_categories: int = MAX_CATEGORIES):
+        super().__init__()
+        self.max_categories = max_categories
+
+    def _fit(self, dataset: DataFrame) -> "SlotIndexerModel":
+        names = slot_names(dataset, "features")
+        slots = with_slots(dataset, "features", names)
+        complete = slots.where(all_elements_finite(double_array(names)))
+        return SlotIndexerModel(names, _few_values(complete, names, self.max_categories))
+
+
+class SlotIndexerModel(Model):
+    """Applies the numbering learned by ``SlotIndexer``; gaps stay gaps."""
+
+    def __init__(self, names: Sequence[str], categories: Mapping[str, Sequence[float]]):
+        super().__init__()
+        self.names = list(names)
+        self.categories = categories
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        sizes = [len(self.categories.get(name, ())) for name in self.names]
+        vector = F.expr(_renumbered(self.names, self.categories))
+        return with_slots(dataset, "features", self.names).select(
+            *map(quote, dataset.columns),
+            vector.alias("indexed_features", metadata={_SLOT_SIZES: sizes}),
+        )
+
+
 def index_categorical_slots(
     df: DataFrame,
     features: Sequence[str],
@@ -67,25 +128,30 @@ def index_categorical_slots(
 ) -> DataFrame:
     """Renumber the slots with at most ``max_categories`` values, over the complete rows.
 
-    Zero comes first if present, the other values follow in ascending order. Returns the ``keep``
-    columns, ``indexed_features`` and the list of ``categorical_slots``.
+    This fits and applies ``SlotIndexer`` on separate columns, and so reads only those that it must.
+    Returns the ``keep`` columns, ``indexed_features`` and the list of ``categorical_slots``.
     """
     complete = df.where(all_elements_finite(double_array(features)))
     categories = _few_values(complete, features, max_categories)
-
-    def indexed(name: str) -> str:
-        if name not in categories:
-            return as_double(name)
-        return f"array_position({array(map(number, categories[name]))}, {as_double(name)}) - 1D"
-
     slots = array(str(slot) for slot, name in enumerate(features) if name in categories)
     return complete.selectExpr(
         *map(quote, keep),
-        f"{array(map(indexed, features))} AS indexed_features",
+        f"{_renumbered(features, categories)} AS indexed_features",
         f"CAST({slots} AS array<int>) AS categorical_slots",
     )
 
 
+def _renumbered(columns: Sequence[str], categories: Mapping[str, Sequence[float]]) -> str:
+    def renumbered(name: str) -> str:
+        value, known = as_double(name), categories.get(name)
+        if not known:
+            return value
+        cases = " ".join(f"WHEN {value} = {number(each)} THEN {i}D" for i, each in enumerate(known))
+        return f"CASE {cases} WHEN {is_finite(value)} THEN {len(known)}D END"
+
+    return array(map(renumbered, columns))
+
+
 def _few_values(df: DataFrame, columns: Sequence[str], most: int) -> dict[str, list[float]]:
     """The values, in the order of their numbers, of each column that has at most ``most``.
 

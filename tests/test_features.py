@@ -1,10 +1,16 @@
 """Vectors, bins, category indices and one-hot encodings."""
 
+import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
 
 from tablewright.features import binning, encoding, vectors
 from tablewright.features.categories import CategoryIndexer
 from tablewright.features.encoding import IndicatorEncoder, encoded_name
+from tablewright.models import evaluation, trees
+from tablewright.models.linear import fit_linear
+from tablewright.models.stages import Regressor
+from tablewright.operators import sampling
 from tests.support import INF, NAN, assert_same_rows, rows_of
 
 
@@ -93,3 +99,51 @@ def test_a_fitted_stage_is_not_fitted_again(table):
     chain = Pipeline(stages=[indexer, IndicatorEncoder(["c"], drop_last=False)]).fit(later)
     encoded = {row.c: list(row[encoded_name("c")]) for row in chain.transform(later).collect()}
     assert encoded == {"b": [0, 1], "new": [0, 0]}
+
+
+def test_the_schema_does_not_grow_with_the_categories(spark):
+    def schema_size(n_categories):
+        df = spark.range(n_categories).selectExpr("string(id) AS c", "id AS x")
+        stages = Pipeline(stages=[encoding.encoding_stages(["c"], ["x"]), IndicatorEncoder(["c"])])
+        encoded = stages.fit(df).transform(df)
+        assert encoded.first().features.size == n_categories
+        return len(encoded.schema.json())
+
+    assert schema_size(300_000) < schema_size(6_000) + 20
+
+
+def test_held_out_rows_get_the_training_numbers_of_their_slots(table):
+    rows = [([code, i / 2],) for i, code in enumerate([5, 0, -1] * 2)]
+    train = table("features array<double>", rows)
+    later = table("features array<double>", [([-1, 9.0],), ([5, 9.0],), ([2, 9.0],), ([NAN, 9.0],)])
+    indexed = vectors.SlotIndexer().fit(train).transform(later)
+    assert [vector for _, vector in rows_of(indexed)] == [[1, 9], [2, 9], [3, 9], [None, 9]]
+
+
+@pytest.mark.parametrize(
+    "fit, options",
+    [
+        (fit_linear, {}),
+        (fit_linear, {"penalty": 0.3}),
+        (trees.fit_tree, {}),
+        (trees.fit_forest, {"n_trees": 5}),
+        (trees.fit_boosted, {"n_trees": 2}),
+    ],
+)
+def test_every_model_ends_a_pipeline_on_vectors(spark, fit, options):
+    df = spark.range(600).selectExpr("id", "sin(id) AS x", "id % 3 * 5 AS code")
+    examples = vectors.labelled(df.selectExpr("*", "3 * x + code AS y"), ["x", "code"], "y", ["id"])
+    if options:
+        examples = examples.withColumn("features", array_to_vector("features"))
+    train, test = sampling.split(examples, "id")
+    indexer = vectors.SlotIndexer().fit(train)
+    chain = Pipeline(stages=[indexer, Regressor(fit, "indexed_features", **options)]).fit(train)
+    assert chain.transform(test).columns == [*test.columns, "indexed_features", "prediction"]
+    assert evaluation.accuracy(evaluation.score(chain, test, "label")).first().r2 > 0.9
+
+
+def test_a_model_is_fitted_on_encoded_examples(spark):
+    df = spark.range(60).selectExpr("id", "string(id % 3) AS c", "sin(id) AS x")
+    df = df.selectExpr("*", "2 * x + if(c = '1', 7, 0) AS y")
+    examples = encoding.encode_examples(df, "id", ["c"], ["x"], "y")
+    assert Regressor(fit_linear).fit(examples).fitted.estimates == pytest.approx([0, 7, 2, 0])
