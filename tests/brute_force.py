@@ -11,9 +11,9 @@ def load(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
 
 
-def split(rows: pd.DataFrame, key: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+def split(rows: pd.DataFrame, key: str, seed: int = 42) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The training and the test rows, indexed by their key."""
-    digests = (hashlib.md5(f"42|{value}".encode()).hexdigest() for value in rows[key])
+    digests = (hashlib.md5(f"{seed}|{value}".encode()).hexdigest() for value in rows[key])
     trains = np.array([int(digest[:8], 16) / 2**32 < 0.6 for digest in digests])
     return rows[trains].set_index(key), rows[~trains].set_index(key)
 
