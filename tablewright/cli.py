@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ from tablewright.session import build_session
 from tablewright.sources.store import Store
 from tablewright.streaming import payments, sales
 
+Job = Callable[..., DataFrame]
+
 _JOB_MODULES = (
     end_to_end,
     loading,
@@ -35,7 +37,7 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """Every ready-made job by name: the public functions of the job modules."""
     return {
         name: member
@@ -45,33 +47,33 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
+def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str | None) -> DataFrame:
     """Run a job. With an ``output_dir``, its result is stored there as the table ``result``."""
-    job = jobs()[name]
     stores_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, data_dir, output_dir) if stores_tables else job(spark, data_dir)
     return Store(spark, output_dir).replace("result", result) if output_dir else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """The command line."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """The command line, for the ``offered`` jobs or else all of ``jobs``."""
+    offered = offered or jobs()
+    arguments = _parser(offered).parse_args(argv)
     if arguments.command == "list":
-        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in offered.items()}
         print("\n".join(f"{name:29}{purpose}" for name, purpose in purposes.items()))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))
-    run_job(spark, arguments.job, arguments.data, arguments.output).show(arguments.rows)
+    run_job(spark, offered[arguments.job], arguments.data, arguments.output).show(arguments.rows)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what they are for")
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
-    run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from 'list'")
+    run.add_argument("job", choices=offered, metavar="JOB", help="a name from 'list'")
     run.add_argument("--data", required=True, help="folder with the input tables and feeds")
     run.add_argument("--output", help="folder for the result, reports and stream checkpoints")
     run.add_argument("--master", help="Spark master; by default the one spark-submit was given")
