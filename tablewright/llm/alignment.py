@@ -12,15 +12,15 @@ def align(left: Sequence[str], right: Sequence[str]) -> list[Pair]:
 
     Words that occur once on each side are anchors, and the longest run of anchors in the same order
     is kept. Each gap between them is aligned likewise, since a word that is common in the whole may
-    be unique there. A gap without anchors gives up its first or last word if both sides agree on it.
+    be unique there. In a gap without anchors, equal first or last words are aligned.
     """
     aligned, gaps = [], [(range(len(left)), range(len(right)))]
     while gaps:
         here, there = gaps.pop()
         if not here or not there:
             continue
-        places = _unique_places(right, there)
-        unique = [(i, places[word]) for word, i in _unique_places(left, here).items() if word in places]
+        ours, theirs = _unique_places(left, here), _unique_places(right, there)
+        unique = [(i, theirs[word]) for word, i in ours.items() if word in theirs]
         ends = [(here[end], there[end]) for end in (0, -1) if left[here[end]] == right[there[end]]]
         if anchors := longest_increasing(unique) or ends[:1]:
             aligned += anchors

@@ -104,12 +104,13 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """
     chosen = sizing.materialize(schema_catalog(records, layouts).select("fingerprint", "layout"))
     selected = join(_fingerprinted(records, layouts), chosen, "fingerprint", "left")
-    mappings = (F.when(F.col("layout") == each.name, each.turns(F.col("value"))) for each in layouts)
+    layout, value = F.col("layout"), F.col("value")
+    mappings = (F.when(layout == each.name, each.turns(value)) for each in layouts)
     return selected.select("conv_id", "fingerprint", "layout", F.coalesce(*mappings).alias("turns"))
 
 
 def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``(fingerprint, paths, n_records, layout)``; a null layout shows what is still to be mapped."""
+    """``(fingerprint, paths, n_records, layout)``; a null layout is one still to be declared."""
     schemas = _fingerprinted(records, layouts).groupBy("fingerprint", "paths")
     fitting = (
         F.when(F.size(F.array_except(F.lit(list(each.required)), "paths")) == 0, each.name)

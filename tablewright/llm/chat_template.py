@@ -21,8 +21,8 @@ def format_chats(chats: DataFrame, loss_role: str = "assistant") -> DataFrame:
 
     ``loss_spans`` holds the ``(start, end)`` in code points, end excluded, of what ``loss_role``
     says in each of its turns. A null role or text is empty, and null or no turns give an empty
-    text. Rows are formatted on their own whatever their id, other columns play no part, and an empty
-    table gives an empty result.
+    text. Rows are formatted on their own whatever their id, other columns play no part, and an
+    empty table gives an empty result.
     """
 
     def written(turn: Column) -> Column:

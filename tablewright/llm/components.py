@@ -32,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where("points AND degree > 1").count() == 0
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").count() == 0
 
 
 def _hook_and_shorten(edges: DataFrame) -> DataFrame:

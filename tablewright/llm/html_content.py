@@ -38,7 +38,7 @@ _PRIOR_COUNT = 20
 
 @dataclass(frozen=True)
 class ContentModel:
-    """How often each zone and feature was seen in and out of content; without counts, the priors."""
+    """How often each zone and feature was seen in and out of content, besides the priors."""
 
     counts: Mapping[tuple[str, str, bool], int] = field(default_factory=dict)
     tag_factor: float = 8
@@ -112,7 +112,7 @@ def fit_content_model(
     drawn = drawn.distinct().orderBy(F.xxhash64("html"), "truth").limit(max_pages)
     sample = stage(drawn.repartition(pages.sparkSession.sparkContext.defaultParallelism))
 
-    counts = _sum_over_pages(sample, _feature_counts, "zone string, feature string, content boolean")
+    counts = _sum_over_pages(sample, _feature_counts, "zone string, feature string, label boolean")
     models = [ContentModel(counts, factor) for factor in _TAG_FACTORS]
 
     def wrong_words(tokens: list[Token], labels: list[bool]) -> Iterator[tuple[tuple, int]]:
@@ -130,9 +130,11 @@ def fit_content_model(
 def _labels(tokens: list[Token], truth: str | None) -> list[bool] | None:
     """Which tokens are content: the blocks of the main text, and the tags between them."""
     if truth is None:
-        is_text = [bool(t.text) and t.zone == INSIDE and not t.furniture for t in tokens]
+        belongs = [token.zone == INSIDE for token in tokens]
     else:
-        is_text = [bool(t.text) and f" {t.text} " in f" {truth} " and not t.furniture for t in tokens]
+        padded = f" {truth} "
+        belongs = [f" {token.text} " in padded for token in tokens]
+    is_text = [bool(t.text) and flag and not t.furniture for t, flag in zip(tokens, belongs)]
     places = [at for at, flag in enumerate(is_text) if flag]
     if not places:
         return None

@@ -84,35 +84,37 @@ def _tag_kind(element: Element) -> str:
 
 def _furniture(elements: list[Element]) -> set[Element]:
     """The elements that are hidden, controls, declared furniture or menus, and all inside them."""
-    page = elements[0]
-    wrappers = set()
+    wrappers = {element for element in elements if element.name in ("html", "body")}
     for element in elements:
         if element.name == "main" or element.name == "article" and element.has_headline:
             while element and element not in wrappers:
                 wrappers.add(element)
                 element = element.parent
 
-    def is_furniture(element: Element) -> bool:
-        if element.name in _CONTROL_TAGS or element.attributes and _HIDDEN.search(element.attributes):
-            return True
-        labels = _labels(element) | {element.name} & _FURNITURE_TAGS
-        if element in wrappers or element.name in ("html", "body"):
-            return False
-        if element.has_headline:
-            # A wrapper may be named for what lies beside the article, or head the article itself.
-            holds_article = element.has_blocks and 2 * _plain_words(element) > _plain_words(page)
-            heads_article = labels == {"header"} and element.parent.name == "article"
-            return bool(labels) and not heads_article and (labels == {"header"} or not holds_article)
-        is_container = element.name in BOXES or element.name in ("ul", "ol")
-        return bool(labels) or is_container and element.link_words > 4 * _plain_words(element)
-
-    found = set()
+    page, found = elements[0], set()
     for element in elements[1:]:
-        if element.parent in found or is_furniture(element):
+        if element.parent in found or _shows_no_text(element):
+            found.add(element)
+        elif element not in wrappers and _is_declared(element, page):
             found.add(element)
     return found
 
 
+def _shows_no_text(element: Element) -> bool:
+    return element.name in _CONTROL_TAGS or bool(_HIDDEN.search(element.attributes))
+
+
+def _is_declared(element: Element, page: Element) -> bool:
+    labels = _labels(element) | ({element.name} & _FURNITURE_TAGS)
+    if not element.has_headline:
+        is_container = element.name in BOXES or element.name in ("ul", "ol")
+        return bool(labels) or is_container and element.link_words > 4 * _plain_words(element)
+    if labels == {"header"}:
+        return element.parent.name != "article"
+    # A box around the headline and most of the text may be named for what lies beside it.
+    return bool(labels) and 2 * _plain_words(element) <= _plain_words(page)
+
+
 def _labels(element: Element) -> frozenset[str]:
     if not element.attributes:
         return frozenset()

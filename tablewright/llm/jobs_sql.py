@@ -9,7 +9,8 @@ _REACHED = """reached(id, other) AS (
 
 NEAREST_EMBEDDINGS = f"""
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS v FROM {_FINITE}),
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS v
+    FROM {_FINITE}),
 scored AS (
     SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.v, d.v)::BIGINT AS score
     FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id WHERE q.vec_id % 100 = 0)

@@ -19,9 +19,9 @@ _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obta
     and this permission notice shall be included in all copies or substantial portions of the
     Software."""
 
-_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
-    or without fee is hereby granted, provided that the above copyright notice and this permission
-    notice appear in all copies."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+    with or without fee is hereby granted, provided that the above copyright notice and this
+    permission notice appear in all copies."""
 
 _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification,
     are permitted provided that the following conditions are met: Redistributions of source code
@@ -40,7 +40,8 @@ _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License
     writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
     WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
 
-_MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+    v. 2.0."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 

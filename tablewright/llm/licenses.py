@@ -73,8 +73,8 @@ class Scanner:
     def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75):
         self._wordings = [_Wording(template) for template in templates]
         self._min_coverage = min_coverage
-        rarest = {max(each.key, key=lambda word: (word.isalpha(), len(word), word)) for each in self._wordings}
-        spelled = "|".join(sorted(map(re.escape, rarest))).replace("licens", "licen[cs]")
+        cues = {re.escape(wording.cue) for wording in self._wordings}
+        spelled = "|".join(sorted(cues)).replace("licens", "licen[cs]")
         self.cue = f"(?:^|[^a-z])(?:{spelled})(?:$|[^a-z])"
 
     def find(self, text: str) -> list[Match]:
@@ -109,8 +109,10 @@ class _Wording:
         self.key = {_normal(word) for word in _WORD.findall(template.key)}
         if len(self.words) < 2 or not self.key or not self.key <= set(self.words):
             raise ValueError(f"{template.license} needs two words and a key taken from its text")
-        counts = Counter(pairwise(self.words))
-        self._seeds = {pair: at for at, pair in enumerate(pairwise(self.words)) if counts[pair] == 1}
+        self.cue = max(self.key, key=lambda word: (word.isalpha(), len(word), word))
+        pairs = list(pairwise(self.words))
+        counts = Counter(pairs)
+        self._seeds = {pair: at for at, pair in enumerate(pairs) if counts[pair] == 1}
 
     def coverage(self, pairs: list[Pair]) -> float:
         return len(pairs) / len(self.words)

@@ -52,10 +52,10 @@ class _Sphere:
 def knn_join(queries: DataFrame, data: DataFrame, k: int, tile_rows: int = 8192) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of each query.
 
-    Both tables need ``vec_id`` and ``embedding``; other columns play no part. Ties go to the smaller
-    id, and a query never finds its own id. A row with a null id, or a vector that is null or not
-    finite, takes no part. Repeated rows each count, as queries and as data. A query gets all rows
-    if there are fewer than ``k``, and an empty table gives an empty result.
+    Both tables need ``vec_id`` and ``embedding``; other columns play no part. Ties go to the
+    smaller id, and a query never finds its own id. A row with a null id, or a vector that is null
+    or not finite, takes no part. Repeated rows each count, as queries and as data. A query gets all
+    rows if there are fewer than ``k``, and an empty table gives an empty result.
 
     Integer vectors get exact long scores, which stop at the ends of that range; others get doubles.
     """

@@ -124,7 +124,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def pack_texts(
     docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits()
 ) -> DataFrame:
-    """Tokenize and pack ``(doc_id, text)`` in one pass. Each text, null or not, ends in ``end_id``."""
+    """Tokenize and pack ``(doc_id, text)`` in one pass. A text, even null, ends in ``end_id``."""
     encode = share_encoder(docs.sparkSession, tokenizer_file)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:

@@ -105,9 +105,9 @@ class Recognizer:
     """One way to find a kind of data.
 
     ``pattern`` proposes leftmost, non-overlapping spans; one that ``confirm`` rejects is not tried
-    again in part. ``cue`` is a simpler RE2 pattern that every match contains, by which whole batches
-    of texts are screened. Spans of a ``base`` recognizer always stay, and the others are added
-    unless they lie within a span that is already there.
+    again in part. ``cue`` is a simpler RE2 pattern that every match contains, by which whole
+    batches of texts are screened. Spans of a ``base`` recognizer always stay, and the others are
+    added unless they lie within a span that is already there.
     """
 
     kind: str
@@ -220,7 +220,9 @@ RECOGNIZERS = (
 
 
 def personal_spans(
-    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+    text: Column | str,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = MIN_SCORE,
 ) -> Column:
     """The array of ``Span`` in a text column, by start and then in the order of the recognizers."""
 
@@ -233,7 +235,9 @@ def personal_spans(
 
 
 def redacted(
-    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+    text: Column | str,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = MIN_SCORE,
 ) -> Column:
     """A text column with each span, or chain of overlapping spans, replaced by ``<KIND>``."""
 

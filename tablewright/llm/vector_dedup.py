@@ -146,12 +146,13 @@ def _compare(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame
         leading = _unit(as_matrix(vectors, len(axes))) @ axes[:, 0]
         return pa.array(np.floor(leading / _SLAB_WIDTH).astype(np.int32))
 
-    placed = stage(distinct.select("node", "label", "embedding", "copies", slab("embedding").alias("slab")))
+    placed = stage(distinct.drop("fingerprint", "first_id").withColumn("slab", slab("embedding")))
     return (
         _tile_pairs(placed, ceil(_reach(threshold) / _SLAB_WIDTH), tile_rows)
         .groupBy("label", "low_tile", "high_tile")
         .applyInArrow(
-            lambda tiles: _compare_tiles(tiles, axes, threshold), "node long, n_links long, root long"
+            lambda tiles: _compare_tiles(tiles, axes, threshold),
+            "node long, n_links long, root long",
         )
     )
 

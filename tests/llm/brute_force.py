@@ -30,6 +30,7 @@ def shingles(text: str | None, width: int = 5) -> set[tuple]:
 
 def jaccard_links(sets: list[set], threshold: str = "0.75") -> dict[tuple[int, int], float]:
     """The Jaccard index of every pair that reaches the threshold."""
-    pairs = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    numbered = combinations(enumerate(sets), 2)
+    pairs = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in numbered)
     least = Fraction(threshold)
     return {(i, j): n / (both - n) for i, j, n, both in pairs if n and n >= least * (both - n)}

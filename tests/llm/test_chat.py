@@ -19,11 +19,13 @@ def as_dicts(turns, role="role", text="text"):
 
 def test_every_layout_gives_the_same_turns(table, either_size):
     parts = [{"type": "text", "text": "Q"}, {"type": "image"}]
+    with_gaps = as_dicts([("user", parts), (None, None)], text="content")
+    in_parts = as_dicts([("user", parts), ("model", [{"text": "A"}])], text="parts")
     cases = [
         ({"messages": as_dicts(EXCHANGE, text="content"), "prompt": "p", "response": 1}, EXCHANGE),
-        ({"messages": as_dicts([("user", parts), (None, None)], text="content")}, [EXCHANGE[0], ("", "")]),
+        ({"messages": with_gaps}, [EXCHANGE[0], ("", "")]),
         ({"conversations": as_dicts([("human", "Q"), ("gpt", "A")], "from", "value")}, EXCHANGE),
-        ({"contents": as_dicts([("user", parts), ("model", [{"text": "A"}])], text="parts")}, EXCHANGE),
+        ({"contents": in_parts}, EXCHANGE),
         ({"turns": as_dicts(EXCHANGE), "system": "S"}, [("system", "S"), *EXCHANGE]),
         ({"output": "A", "input": "", "instruction": "Q", "meta": {"a": [{"b": 1}]}}, EXCHANGE),
         ({"instruction": "Q", "context": "C", "response": "A"}, [("user", "Q\n\nC"), EXCHANGE[1]]),
@@ -51,8 +53,8 @@ def test_a_fingerprint_depends_only_on_field_paths(table):
 
 
 def test_a_new_layout_is_only_declared(table):
-    parts = Turn("system", ("setup.rules",)), TurnList("log.lines", "by.name", "said", {"bot": "assistant"})
-    layout = Layout("log", ("log.lines[].by.name",), parts)
+    lines = TurnList("log.lines", "by.name", "said", {"bot": "assistant"})
+    layout = Layout("log", ("log.lines[].by.name",), (Turn("system", ("setup.rules",)), lines))
     record = {"setup": {"rules": "S"}, "log": {"lines": [{"by": {"name": "bot"}, "said": "A"}]}}
     found = chat_layouts.canonical_turns(table(RECORDS, [(1, json.dumps(record))]), [layout])
     assert found.first().turns == [("system", "S"), ("assistant", "A")]
@@ -88,9 +90,8 @@ def test_hostile_and_very_long_conversations_round_trip(table):
 
     chats = [turns(5) for _ in range(300)] + [turns(20_000), [("assistant", "<" + "\\" * 10**6)]]
     formatted = chat_template.format_chats(table(CHATS, enumerate(map(as_dicts, chats))))
-    read = formatted.select(
-        "conv_id", "text", chat_template.read_turns("text"), chat_template.read_masked("text", "loss_spans")
-    )
+    under_mask = chat_template.read_masked("text", "loss_spans")
+    read = formatted.select("conv_id", "text", chat_template.read_turns("text"), under_mask)
     for conv_id, text, found, masked in read.collect():
         assert found == chats[conv_id] and text.count("<|") == 2 * len(found)
         assert masked == [said for role, said in chats[conv_id] if role == "assistant"]
@@ -98,5 +99,6 @@ def test_hostile_and_very_long_conversations_round_trip(table):
 
 def test_digests_describe_what_was_read_back(table):
     digests = jobs.chat_digests(table(RECORDS, [(7, '{"prompt": "Q", "completion": "<|é"}')]))
-    turns, loss = (hashlib.sha256(s.encode()).hexdigest() for s in ("user\nQ\nassistant\n<|é\n", "<|é"))
+    texts = "user\nQ\nassistant\n<|é\n", "<|é"
+    turns, loss = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
     assert rows_of(digests) == [(7, 2, turns, 3, loss, 66)]

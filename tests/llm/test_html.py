@@ -14,6 +14,8 @@ from tablewright.llm.html_content import ContentModel, best_run, extract_text, f
 from tablewright.llm.html_tokens import BOX_TAG, LINK_WORD, UNMARKED, WORD
 from tests.support import assert_same_rows
 
+FRAGMENTS = "<p> </p> <li> <tr> <td> <a </a> <h1> <article> < > = ' x".split()
+
 
 def made_up_page(draw: random.Random, style: str) -> tuple[str, str]:
     """A page and its main text. Its parts are named by ``tags``, by ``classes`` or not at all."""
@@ -83,7 +85,7 @@ def test_markup(page, expected):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <tr> <td> <a </a> <h1> <article> < > = ' x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(fragments):
     text = ContentModel().main_text("".join(fragments))
     assert text == " ".join(text.split())

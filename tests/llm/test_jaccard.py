@@ -27,10 +27,11 @@ def mutated(text: str, changes: int, draw: random.Random) -> str:
 
 @pytest.fixture(scope="module")
 def tangled_texts():
-    """Copies, near copies with and without their original, a drifting chain and a common passage."""
+    """Copies, near copies with and without their original, a drifting chain, a common passage."""
     draw, passage = random.Random(3), words("common", 0, 60)
     texts = [None, "", " \t\n", "", "one two", "ONE\ttwo ", "one two three", "É a", "é a"]
-    texts += [words("edge", 0, 34), words("edge", 0, 44), words("miss", 0, 34), words("miss", 0, 45)]
+    texts += [words("edge", 0, 34), words("edge", 0, 44)]
+    texts += [words("miss", 0, 34), words("miss", 0, 45)]
     texts += [words("a", 0, 150)] * 5
     texts += [mutated(words("a", 0, 150), draw.randint(1, 6), draw) for _ in range(150)]
     texts += [mutated(words("b", 0, 120), draw.randint(2, 4), draw) for _ in range(60)]
@@ -75,8 +76,8 @@ def test_a_large_group_of_near_copies_takes_linear_work(documents, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
     text = words("w", 0, 40)
-    stay = [(3, text + " more", "a", 1), (5, None, "b", 1), (6, None, None, 1), (None, "alone", "c", 1)]
-    stay.append((4, "another text under a used id", "d", 1))
+    stay = [(3, text + " more", "a", 1), (5, None, "b", 1), (6, None, None, 1)]
+    stay += [(None, "alone", "c", 1), (4, "another text under a used id", "d", 1)]
     go = [(4, text, "e", 1), (None, text, "f", 1), stay[0], stay[1], (3, text + " more", "z", 1)]
     docs = table("doc_id long, text string, row_key string, row int", go + stay)
     kept = jaccard.drop_near_duplicates(docs)

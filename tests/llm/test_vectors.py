@@ -64,7 +64,8 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(table):
 def test_near_duplicates_equal_those_of_all_pairs(table, tile_rows):
     random = np.random.default_rng(2)
     vectors = clustered(600, 12, 8, 0.055) * random.uniform(0.1, 9, (600, 1))
-    vectors = np.vstack([vectors, vectors[:20], [vectors[0]] * 150, clustered(150, 12, 1, 0.005, 3)])
+    copies, near_copies = [vectors[0]] * 150, clustered(150, 12, 1, 0.005, 3)
+    vectors = np.vstack([vectors, vectors[:20], copies, near_copies])
     labels = random.choice(3, len(vectors), p=[0.7, 0.2, 0.1])
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
