@@ -12,7 +12,6 @@ replaced. A null text is empty, and an empty table gives an empty result.
 """
 
 import base64
-import json
 import sys
 import zlib
 from collections.abc import Callable, Mapping
@@ -25,13 +24,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.expressions import let
+from tablewright.llm.expressions import let, once
 from tablewright.llm.staging import stage
 
-# With the longest word that it admits, these bound the dictionary to about 110 MB; 35 MB is usual.
-DICTIONARY_SLOTS = 2**19
+# With the longest word that it admits, these bound the dictionary to about 200 MB; 55 MB is usual.
+DICTIONARY_SLOTS = 2**20
 _LONGEST_COMMON_WORD = 32
 
+_RANK_TABLES = pa.struct(
+    {
+        "bytes": pa.list_(pa.int32()),
+        "words": pa.list_(pa.map_(pa.string(), pa.int32())),
+        "merges": pa.list_(pa.map_(pa.int32(), pa.int64())),
+    }
+)
+
+# While a word is folded, each part of it is one long. The low half is its id, and the high half the
+# rank of its merge with the next part, so the smallest part is the next to merge.
+_NO_MERGE = 1 << 62
+
+# Pairs are found at (left id * _STRIDE + right id) modulo the number of buckets.
+_STRIDE = 1_021
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -63,26 +77,30 @@ def encode(
 ) -> DataFrame:
     """Add ``token_ids``: the ids of each match of ``pattern`` in ``text``, without special tokens.
 
-    ``pattern`` is a Java regular expression, by default ``split_pattern``. ``dictionary_slots``
-    trades memory for speed and changes no id.
+    ``pattern`` is a Java regular expression, by default ``split_pattern``. ``dictionary_slots``,
+    a power of two, trades memory for speed and changes no id.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all(text, F.lit(pattern or split_pattern(spark)), 0)
     ranks = _rank_tables(spark, vocabulary)
-    dictionary = _dictionary(docs.select(F.explode_outer(words)), ranks, dictionary_slots)
+    fold = _Fold(vocabulary.size)
+    dictionary = _dictionary(docs.select(F.explode_outer(words)), fold, ranks, dictionary_slots)
 
-    def look_up(word: Column, known_words: Column, known_ids: Column, tables: Column) -> Column:
-        slot = F.pmod(F.hash(word), F.size(known_words))
-        return F.when(known_words[slot] == word, known_ids[slot]).otherwise(_word_ids(word, tables))
+    def token_ids(known_words: Column, known_ids: Column, tables: Column) -> Column:
+        def look_up(word: Column) -> Column:
+            slot = _slot(word, dictionary_slots)
+            known = F.when(known_words[slot] == word, known_ids[slot])
+            return known.otherwise(fold.word_ids(word, tables))
 
-    def token_ids(known: Column, tables: Column) -> Column:
-        return F.flatten(
-            F.transform(words, lambda word: look_up(word, known["words"], known["ids"], tables))
-        )
+        return F.flatten(F.transform(words, look_up))
+
+    def unpacked(both: Column) -> Column:
+        known, tables = both["known"], both["tables"]
+        return let(known["words"], lambda w: let(known["ids"], lambda i: token_ids(w, i, tables)))
 
     both = F.struct(dictionary.scalar().alias("known"), ranks.scalar().alias("tables"))
-    return _with_lookup(docs, "token_ids", both, lambda x: token_ids(x["known"], x["tables"]))
+    return _with_lookup(docs, "token_ids", both, unpacked)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -92,9 +110,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     pieces = [None] * vocabulary.size
     for token, rank in vocabulary.ranks.items():
-        pieces[rank] = base64.b64encode(token).decode()
+        pieces[rank] = token
     # Only strings can be joined in linear time. Casts between the two types keep the bytes.
-    table = _literal(encoded.sparkSession, pieces, "array<binary>")
+    table = _literal(encoded.sparkSession, pieces, pa.list_(pa.binary()))
     table = table.select(F.col("value").cast("array<string>"))
 
     def joined(by_id: Column) -> Column:
@@ -105,7 +123,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def split_pattern(spark: SparkSession) -> str:
-    """The GPT-2 split pattern for Java, with Unicode white space and up-to-date letters and numbers.
+    """The GPT-2 split pattern for Java, with Unicode white space and current letters and numbers.
 
     A JVM knows the Unicode version of its release, so Arrow's tables supply later characters.
     """
@@ -114,7 +132,8 @@ def split_pattern(spark: SparkSession) -> str:
 
     def completed(category: str, belongs: Callable[[pa.Array], pa.Array]) -> str:
         members = F.lit("".join(characters.filter(belongs(characters)).to_pylist()))
-        unknown = spark.range(1).select(F.regexp_replace(members, category, "").alias("c")).first()[0]
+        unmatched = F.regexp_replace(members, category, "").alias("unknown")
+        unknown = spark.range(1).select(unmatched).first().unknown
         runs = [list(run) for _, run in groupby(enumerate(unknown), lambda c: ord(c[1]) - c[0])]
         ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
         return rf"{category}[\p{{Cn}}&&[{ranges}]]" if ranges else category
@@ -132,99 +151,146 @@ def _with_lookup(
     """Add ``compute(table)`` as a column.
 
     A subquery may not be written inside a higher-order function, so it is given a name first. As
-    that name is used just once, the optimizer inlines it and no row holds a copy of the table.
+    that name is used just once, the optimizer inlines it and no row holds a copy of the table. The
+    generator keeps the name from being merged into an earlier step, where that would not happen.
     """
-    return df.withColumn(name, table).withColumn(name, let(F.col(name), compute))
+    fenced = df.withColumn(name, once(F.lit(0)))
+    return fenced.withColumn(name, table).withColumn(name, let(F.col(name), compute))
 
 
-def _literal(spark: SparkSession, value: object, schema: str) -> DataFrame:
-    """A table whose one row holds a large constant, passed as JSON instead of node by node."""
-    constant = F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
-    return stage(spark.range(1, numPartitions=1).select(constant.alias("value")))
+def _literal(spark: SparkSession, value: object, kind: pa.DataType) -> DataFrame:
+    """A large constant as a one-row table. Written into an expression it would bloat every plan."""
+    return spark.createDataFrame(pa.table({"value": pa.array([value], kind)}))
 
 
 def _rank_tables(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """One row with the ranks of single bytes, of whole words, and of two adjacent tokens merged."""
-    ranks, size = vocabulary.ranks, vocabulary.size
+    ranks = vocabulary.ranks
     words = [{} for _ in range(len(ranks))]
-    merges = [{} for _ in range(2 * size + 1999)]
+    merges = [{} for _ in range(_Fold(vocabulary.size).n_buckets)]
     for token, rank in ranks.items():
         if (word := token.decode(errors="ignore")).encode() == token:
             words[zlib.crc32(token) % len(words)][word] = rank
         for cut in range(1, len(token)):
             if token[:cut] in ranks and token[cut:] in ranks:
-                pair = ranks[token[:cut]] << 32 | ranks[token[cut:]]
-                merges[pair % len(merges)][pair] = rank
+                left, right = ranks[token[:cut]], ranks[token[cut:]]
+                merges[(left * _STRIDE + right) % len(merges)][left] = rank << 32 | left
     tables = {"bytes": [ranks[bytes([b])] for b in range(256)], "words": words, "merges": merges}
-    schema = "struct<bytes: array<int>, words: array<map<string, int>>, merges: array<map<{}, int>>>"
-    as_read = _literal(spark, tables, schema.format("string"))
-    return as_read.select(F.col("value").cast(schema.format("long")))
+    return _literal(spark, tables, _RANK_TABLES)
+
+
+def _slot(word: Column, slots: int) -> Column:
+    return F.hash(word).bitwiseAND(slots - 1)
 
 
-def _dictionary(words: DataFrame, ranks: DataFrame, slots: int) -> DataFrame:
+def _dictionary(words: DataFrame, fold: "_Fold", ranks: DataFrame, slots: int) -> DataFrame:
     """One row with the arrays ``words`` and ``ids``: the most frequent word of each hash slot."""
     spark = words.sparkSession
     counts = words.toDF("word").where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
     counts = counts.groupBy("word").count().where("count > 1")
-    winners = counts.groupBy(F.pmod(F.hash("word"), F.lit(slots)).alias("id")).agg(
+    winners = counts.groupBy(_slot(F.col("word"), slots).alias("id")).agg(
         F.max_by("word", "count").alias("word")
     )
-    encoded = _with_lookup(winners, "ids", ranks.scalar(), lambda t: _word_ids(F.col("word"), t))
+    encoded = _with_lookup(
+        winners, "ids", ranks.scalar(), lambda tables: fold.word_ids(F.col("word"), tables)
+    )
     filled = spark.range(slots).join(stage(encoded), "id", "left")
     entries = filled.agg(F.sort_array(F.collect_list(F.struct("id", "word", "ids"))).alias("all"))
     return entries.selectExpr("struct(all.word AS words, all.ids AS ids)")
 
 
-def _word_ids(word: Column, tables: Column) -> Column:
-    """The ids of one word: its own if it is a token, else the fold of merges over its bytes."""
-    data = word.cast("binary")
-    whole = tables["words"][(F.crc32(data) % F.size(tables["words"])).cast("int")][word]
-    latin = F.split(F.decode(data, "ISO-8859-1"), "")
-    singles = F.transform(latin, lambda byte: tables["bytes"][F.ascii(byte)])
+@dataclass(frozen=True)
+class _Fold:
+    """The merges of one word, as an expression. ``edge`` is an unused id for its two ends."""
+
+    edge: int
+
+    @property
+    def n_buckets(self) -> int:
+        """More than there are ids, so that a bucket and a left id determine the right one."""
+        return 2 << self.edge.bit_length()
+
+    def word_ids(self, word: Column, tables: Column) -> Column:
+        """The word's own id if it is a token, else what is left when no parts of it merge."""
+        data = word.cast("binary")
+        whole = tables["words"][(F.crc32(data) % F.size(tables["words"])).cast("int")][word]
+        latin = F.split(F.decode(data, "ISO-8859-1"), "")
+        singles = let(tables["bytes"], lambda ids: F.transform(latin, lambda b: ids[F.ascii(b)]))
+
+        def fold(merges: Column) -> Column:
+            is_short = F.length(data) <= _LONGEST_COMMON_WORD
+            short = F.when(is_short, self._one_by_one(singles, F.length(data), merges))
+            return short.otherwise(self._rank_by_rank(singles, F.length(data), merges))
+
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(let(tables["merges"], fold))
+
+    def _part(self, left: Column, right: Column, merges: Column) -> Column:
+        bucket = merges[(left * _STRIDE + right).bitwiseAND(self.n_buckets - 1)]
+        return F.coalesce(bucket[left], left + F.lit(_NO_MERGE))
+
+    def _parts(self, ids: Column, merges: Column) -> Column:
+        """The parts of a word, between two edges."""
+        edge = F.array(F.lit(self.edge))
+        lefts, rights = F.concat(edge, ids, edge), F.concat(ids, edge, edge)
+        return F.zip_with(lefts, rights, lambda left, right: self._part(left, right, merges))
+
+    def _one_by_one(self, ids: Column, steps: Column, merges: Column) -> Column:
+        """Merge the leftmost pair of lowest rank, and look up only the two pairs this forms."""
+
+        def merge_at(parts: Column, place: Column) -> Column:
+            before, after = _id(parts[place - 1]), _id(parts[place + 2])
+            formed = F.zip_with(
+                F.array(before, _rank(parts[place])),
+                F.array(_rank(parts[place]), after),
+                lambda left, right: self._part(left, right, merges),
+            )
+            rest = F.slice(parts, place + 3, _LONGEST_COMMON_WORD)
+            return F.flatten(F.array(F.slice(parts, 1, place - 1), formed, rest))
+
+        def step(parts: Column, _: Column) -> Column:
+            merged = let(_next_place(parts), lambda place: merge_at(parts, place))
+            return F.when(F.array_min(parts) < _NO_MERGE, merged).otherwise(parts)
 
-    def fold(merges: Column) -> Column:
         return F.aggregate(
-            F.sequence(F.lit(1), F.length(data)),
-            _state(singles, done=False),
-            lambda state, _: F.when(state["done"], state).otherwise(_merge(state["ids"], merges)),
-            lambda state: state["ids"],
+            F.array_repeat(F.lit(0), steps - 1),
+            let(ids, lambda ids: self._parts(ids, merges)),
+            step,
+            lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), _id),
         )
 
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(let(tables["merges"], fold))
+    def _rank_by_rank(self, ids: Column, steps: Column, merges: Column) -> Column:
+        """Merge all occurrences of the pair of lowest rank at once, so long runs take few steps.
 
+        They would be next anyway, since a trained vocabulary ranks a token after its parts.
+        """
 
-def _state(ids: Column, done: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+        def state(ids: Column, done: bool) -> Column:
+            return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
+        def spelled(ids: Column) -> Column:
+            return F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), "  "), F.lit(" "))
 
-def _merge(ids: Column, merges: Column) -> Column:
-    """One step of the fold: merge the leftmost pair of lowest rank, or finish if there is none.
+        def merge_all(ids: Column, parts: Column) -> Column:
+            pair, merged = F.slice(ids, _next_place(parts), 2), _rank(F.array_min(parts))
+            replaced = F.replace(spelled(ids), spelled(pair), spelled(F.array(merged)))
+            going_on = state(F.split(F.trim(replaced), "  ").cast("array<int>"), done=False)
+            return F.when(F.array_min(parts) < _NO_MERGE, going_on).otherwise(state(ids, done=True))
 
-    In a long word all occurrences of that pair are merged at once. They would be next anyway, as a
-    trained vocabulary ranks a token after its parts, and a run of one letter then takes few steps.
-    """
+        def step(now: Column, _: Column) -> Column:
+            then = let(self._parts(now["ids"], merges), lambda parts: merge_all(now["ids"], parts))
+            return F.when(now["done"], now).otherwise(then)
 
-    def rank_of(right: Column, place: Column) -> Column:
-        pair = F.shiftleft(ids[place].cast("long"), 32) + right
-        return merges[(pair % F.size(merges)).cast("int")][pair]
+        return F.aggregate(F.array_repeat(F.lit(0), steps), state(ids, done=False), step)["ids"]
 
-    def leftmost(place: Column, rank: Column) -> Column:
-        after = F.slice(ids, place + 2, F.size(ids))
-        return F.concat(F.slice(ids, 1, place - 1), F.array(rank), after)
 
-    def everywhere(place: Column, rank: Column) -> Column:
-        def spelled(tokens: Column) -> Column:
-            return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
+def _next_place(parts: Column) -> Column:
+    """The index of the leftmost part of lowest rank. ``array_position`` is many times slower."""
+    return _id(F.array_min(F.transform(parts, lambda part, i: part.bitwiseAND(-1 << 32) + i)))
 
-        merged = F.replace(spelled(ids), spelled(F.slice(ids, place, 2)), spelled(F.array(rank)))
-        return F.split(F.trim(merged), "  ").cast("array<int>")
 
-    def step(ranks: Column) -> Column:
-        def at(place: Column) -> Column:
-            rank, is_short = ranks[place - 1], F.size(ids) <= _LONGEST_COMMON_WORD
-            merged = F.when(is_short, leftmost(place, rank)).otherwise(everywhere(place, rank))
-            return F.when(place > 0, _state(merged, done=False)).otherwise(_state(ids, done=True))
+def _id(part: Column) -> Column:
+    return part.bitwiseAND(0xFFFFFFFF).cast("int")
 
-        return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), at)
 
-    return let(F.transform(F.slice(ids, 2, F.size(ids)), rank_of), step)
+def _rank(part: Column) -> Column:
+    return F.shiftright(part, 32).cast("int")

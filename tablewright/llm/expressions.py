@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``. Spark shares no common subexpressions among higher-order functions."""
-    return F.transform(F.array(value), body)[0]
+    """``body(value)``. Spark shares no common subexpressions among higher-order functions.
+
+    This is a fold over nothing. Indexing a transformed array would do too, but there Spark derives
+    the type of the whole body anew at every evaluation.
+    """
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def once(value: Column) -> Column:

@@ -105,7 +105,7 @@ def token_round_trip(
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 
@@ -124,7 +124,8 @@ def packed_conversations(
     formatted = chat_template.format_chats(chats).withColumnRenamed("conv_id", "doc_id")
     tokenizer_file = _vocabulary_file(tokenizer_dir, _PACKING_TOKENIZER)
     examples = tokenizing.encode_masked(formatted, tokenizer_file)
-    return packing.pack_examples(examples, INSTRUCTION_LIMITS).withColumnRenamed("doc_id", "conv_id")
+    pieces = packing.pack_examples(examples, INSTRUCTION_LIMITS)
+    return pieces.withColumnRenamed("doc_id", "conv_id")
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
