@@ -6,8 +6,8 @@ content of labelled pages, a word weighs -log(1 - p) and a tag log(p). Tags that
 boxes and menus weigh a multiple of that, which is fitted to make the fewest mistakes.
 
 What a page declares as furniture is left out before the scan, so an advert in mid-article neither
-enters the text nor splits it. Features are weighed apart for the inside and outside of an
-``article`` element, and for pages that have none.
+enters the text nor splits it. Features are weighed apart for the inside of an ``article``
+element, for what lies outside the box that holds the article, and for pages that tell neither.
 """
 
 from collections import Counter

@@ -3,7 +3,7 @@
 import re
 from typing import NamedTuple
 
-from tablewright.llm.html_tree import BLOCKS, BOXES, Element, read_html
+from tablewright.llm.html_tree import BLOCKS, BOXES, TABLE_PARTS, Element, read_html
 
 # Where a token lies if the page marks its article, and where it lies if the page does not.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
@@ -25,10 +25,15 @@ _FURNITURE_WORDS = frozenset(
 
 _LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without)[-_]\w+")
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 _HIDDEN = re.compile(
     r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden"""
 )
 
+# A box with the headline and more other words than this is more than a title with its byline.
+_MOST_TITLE_WORDS = 80
+
 
 class Token(NamedTuple):
     """A block-level tag, without text, or all the text between two of them.
@@ -77,11 +82,21 @@ def _tag_kind(element: Element) -> str:
     if 2 * element.link_words > element.words:
         return LINK_TAG
     if element.name not in BOXES:
-        return element.name
+        return BOX_TAG if _lays_out_page(element) else element.name
     # Like boxes in a row that hold only text are paragraphs by another name.
     return "p" if element.is_repeated and element.words and not element.has_blocks else BOX_TAG
 
 
+def _lays_out_page(element: Element) -> bool:
+    """Whether this is part of a table that arranges paragraphs and boxes instead of data."""
+    if element.name not in TABLE_PARTS:
+        return False
+    for enclosing in ({"tr"}, {"tbody", "tfoot", "thead"}, {"table"}):
+        if element.parent.name in enclosing:
+            element = element.parent
+    return element.has_blocks
+
+
 def _furniture(elements: list[Element]) -> set[Element]:
     """The elements that are hidden, controls, declared furniture or menus, and all inside them."""
     wrappers = {element for element in elements if element.name in ("html", "body")}
@@ -110,7 +125,7 @@ def _is_declared(element: Element, page: Element) -> bool:
         is_container = element.name in BOXES or element.name in ("ul", "ol")
         return bool(labels) or is_container and element.link_words > 4 * _plain_words(element)
     if labels == {"header"}:
-        return element.parent.name != "article"
+        return element.parent.name != "article" and not _ARTICLE_HEADER.search(element.attributes)
     # A box around the headline and most of the text may be named for what lies beside it.
     return bool(labels) and 2 * _plain_words(element) <= _plain_words(page)
 
@@ -118,7 +133,7 @@ def _is_declared(element: Element, page: Element) -> bool:
 def _labels(element: Element) -> frozenset[str]:
     if not element.attributes:
         return frozenset()
-    labels = " ".join(_LABEL.findall(element.attributes))
+    labels = _LAYOUT_SWITCH.sub("", " ".join(_LABEL.findall(element.attributes)))
     return _FURNITURE_WORDS.intersection(map(str.lower, _LABEL_WORD.findall(labels)))
 
 
@@ -127,20 +142,29 @@ def _plain_words(element: Element) -> int:
 
 
 def _zones(elements: list[Element], furniture: set[Element]) -> dict[Element, str]:
-    """Where each element lies. An ``article`` without the headline or much text is a teaser."""
-    shown = [element for element in elements if element not in furniture and element.words]
     lost = sum(_plain_words(each) for each in furniture if each.parent not in furniture)
-    enough = (_plain_words(elements[0]) - lost) / 3
-    articles = [
-        each
-        for each in shown
-        if each.name == "article" and (each.has_headline or _plain_words(each) >= enough)
-    ]
-    if articles:
-        marks = {max(articles, key=lambda each: (each.has_headline, _plain_words(each))): INSIDE}
-    else:
-        marks = {each: UNMARKED for each in shown if each.name == "main"}
+    shown = [element for element in elements if element not in furniture and element.words]
+    marks = _marks(shown, much=(_plain_words(elements[0]) - lost) / 3)
     zones = {None: OUTSIDE if marks else UNMARKED}
     for element in elements:
         zones[element] = marks.get(element, zones[element.parent])
     return zones
+
+
+def _marks(shown: list[Element], much: float) -> dict[Element, str]:
+    """The page's article, or else the innermost element that is known to hold it somewhere.
+
+    An ``article`` that has neither the headline nor ``much`` of the words is only a teaser.
+    """
+    articles, holders = [], []
+    for element in shown:
+        words = _plain_words(element)
+        if element.name == "article" and (element.has_headline or words >= much):
+            articles.append(element)
+        has_body = words - element.headline_words > min(much, _MOST_TITLE_WORDS)
+        if element.name == "main" or element.headline_words and has_body:
+            holders.append(element)
+    if articles:
+        return {max(articles, key=lambda each: (each.has_headline, _plain_words(each))): INSIDE}
+    outer = {holder.parent for holder in holders}
+    return {holder: UNMARKED for holder in holders if holder not in outer}

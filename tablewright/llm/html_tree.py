@@ -15,6 +15,7 @@ PROSE = frozenset(
     tbody td tfoot th thead tr ul""".split()
 )
 BLOCKS = BOXES | PROSE
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
@@ -38,7 +39,11 @@ _MARKUP = re.compile(
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with totals over all that it contains. An inline one knows its ``block``."""
+    """An element, with totals over all that it contains. An inline one knows its ``block``.
+
+    ``has_blocks`` does not count the parts of a table. A block of only text ``is_repeated`` if the
+    one before or after it is such a block with the same tag.
+    """
 
     name: str
     attributes: str
@@ -46,12 +51,30 @@ class Element:
     in_link: bool = False
     words: int = 0
     link_words: int = 0
-    has_headline: bool = False
+    headline_words: int = 0
     has_blocks: bool = False
     is_repeated: bool = False
     block: "Element | None" = None
     last_block: "Element | None" = None
 
+    @property
+    def has_headline(self) -> bool:
+        """Whether it is or contains an ``h1``."""
+        return self.name == "h1" or self.headline_words > 0
+
+    def add(self, child: "Element") -> None:
+        """Take a child that has ended into account."""
+        self.words += child.words
+        self.link_words += child.link_words
+        self.headline_words += child.words if child.name == "h1" else child.headline_words
+        self.has_blocks |= child.has_blocks
+        if child.name in BLOCKS:
+            self.has_blocks |= child.name not in TABLE_PARTS
+            twin, self.last_block = self.last_block, child
+            is_alike = twin and (twin.name, twin.attributes) == (child.name, child.attributes)
+            if is_alike and not (twin.has_blocks or child.has_blocks):
+                twin.is_repeated = child.is_repeated = True
+
 
 # A start or end tag of an element, with no text, or a run of decoded text directly inside it.
 Event = tuple[Element, str | None]
@@ -103,11 +126,7 @@ class _Reader:
         parent = self._current
         is_link = name == "a" and "href" in attributes.lower()
         element = Element(name, attributes, parent, parent.in_link or is_link)
-        element.has_headline = name == "h1"
         if name in BLOCKS:
-            twin, parent.last_block = parent.last_block, element
-            if twin and (twin.name, twin.attributes) == (name, attributes):
-                twin.is_repeated = element.is_repeated = True
             self._blocks.append(element)
         else:
             element.block = self._blocks[-1]
@@ -126,10 +145,7 @@ class _Reader:
             if element is self._blocks[-1]:
                 self._blocks.pop()
             if parent:
-                parent.words += element.words
-                parent.link_words += element.link_words
-                parent.has_headline |= element.has_headline
-                parent.has_blocks |= element.has_blocks or element.name in BLOCKS
+                parent.add(element)
                 self._current = parent
             if element.name == name:
                 break

@@ -78,6 +78,10 @@ def test_held_out_pages_of_every_style(table, taught, label):
         ('<form><div class="has-sidebar"><main><p>a</p></main><p>b</div></form>', "a"),
         ("<P>a</I></P><svg/><P>b<script>never closed", "a b"),
         ("<nav>only a menu</nav>", ""),
+        ('<div class="text with-sidebar"><h2>a</h2><table><tr><td>b<td>c</table></div>', "a b c"),
+        ("<table><tr><td>left side<td><p>a b c<p>d<tr><td>small print</table>", "a b c d"),
+        ('<div>x</div><div><div class="t">a</div><div class="t">b</div></div>', "a b"),
+        (f"<div><h1>a</h1><p>{'b ' * 90}</div><div><p>{'reply ' * 300}</div>", "a" + " b" * 90),
     ],
 )
 def test_markup(page, expected):
