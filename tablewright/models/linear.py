@@ -16,11 +16,12 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.literals import array, number, quote
+from tablewright.functions.literals import array, named, number, quote
 from tablewright.functions.numeric import all_finite, as_double
 from tablewright.models.least_squares import Errors, Solution, refined, solve, two_sided_p_value
+from tablewright.operators.joins import join
 from tablewright.operators.moments import Moments, moments_per_group, table_moments
-from tablewright.sources import local
+from tablewright.sources import local, scratch
 
 INTERCEPT = "intercept"
 
@@ -164,32 +165,70 @@ def fit_per_group(
     """A least-squares fit per group: ``n_rows``, ``coef_<feature>``, ``intercept`` and ``r2``.
 
     The fit is null with fewer than ``min_rows`` complete rows or if it is not unique. Only one
-    row of moments per group reaches Python, so groups may be of any size and number.
+    row of moments per group reaches Python, so groups may be of any size and number. Those with
+    nearly collinear features, if any, are refined together in a second pass.
     """
 
-    def fit(row: dict) -> list[float | None] | None:
+    def fit(row: dict, rotated: dict) -> list[float | None] | None:
         moments = Moments.from_row(row)
         solution = solve(moments)
+        if rotated["mean"] is not None:
+            solution = refined(solution, moments, Moments.from_row(rotated))
         if moments.n < min_rows or not solution.unique:
             return None
         return [*solution.estimates, solution.errors_on(moments).r2]
 
     @F.pandas_udf("array<double>")
-    def fit_each(groups: pd.DataFrame) -> pd.Series:
-        return pd.Series([fit(row) for row in groups.to_dict("records")], dtype=object)
-
+    def fit_each(groups: pd.DataFrame, rotated: pd.DataFrame) -> pd.Series:
+        fits = map(fit, groups.to_dict("records"), rotated.to_dict("records"))
+        return pd.Series(list(fits), dtype=object)
+
+    columns = [*features, label]
+    rows = df.select(F.struct(*map(quote, by)).alias("_group"), *map(quote, columns))
+    groups = scratch.stage(_packed_moments(rows, columns))
+    rotated = _along_axes(rows, columns, groups).toDF("_group", "_rotated")
     outputs = [*(f"coef_{name}" for name in features), INTERCEPT, "r2"]
     return (
-        moments_per_group(df, [*features, label], by)
-        .withColumn("fit", fit_each(F.struct("n", "mean", "scatter", "low", "high")))
+        groups.join(rotated, "_group", "left")
+        .withColumn("fit", fit_each("_moments", "_rotated"))
         .selectExpr(
-            *map(quote, by),
-            "n AS n_rows",
+            "_group.*",
+            "_moments.n AS n_rows",
             *(f"fit[{i}] AS {quote(name)}" for i, name in enumerate(outputs)),
         )
     )
 
 
+def _packed_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    moments = moments_per_group(rows, columns, ["_group"])
+    return moments.select("_group", F.struct(*moments.columns[1:]).alias("_moments"))
+
+
+def _along_axes(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
+    """The moments that ``refined`` needs, for the groups whose first solution is not precise."""
+
+    def weights(row: dict) -> list[list[float]] | None:
+        moments = Moments.from_row(row)
+        first = solve(moments)
+        if first.precise or moments.n < len(columns) or not moments.varies.all():
+            return None
+        return [*([*axis, 0] for axis in first.axes.T), [*-first.estimates[:-1], 1]]
+
+    @F.pandas_udf("array<array<double>>")
+    def weights_of_each(moments: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(map(weights, moments.to_dict("records"))), dtype=object)
+
+    weighted = groups.select("_group", "_moments", weights_of_each("_moments").alias("_weights"))
+    imprecise = scratch.stage(weighted.where("_weights IS NOT NULL"))
+    centred = [f"({as_double(name)} - _moments.mean[{j}])" for j, name in enumerate(columns)]
+    values = {
+        f"_{i}": " + ".join(f"_weights[{i}][{j}] * {x}" for j, x in enumerate(centred))
+        for i in range(len(columns))
+    }
+    matched = join(rows.where(F.lit(not imprecise.isEmpty())), imprecise, "_group")
+    return _packed_moments(matched.selectExpr("_group", *named(values)), list(values))
+
+
 def _weighted_sum(weights: Iterable[float | None], values: Iterable[str]) -> str:
     return " + ".join(f"{number(weight)} * {value}" for weight, value in zip(weights, values))
 

@@ -118,6 +118,15 @@ def test_groups_without_a_sound_fit_get_nulls(table):
     )
 
 
+def test_a_group_with_a_huge_row_is_refined(spark):
+    rows = pd.DataFrame(np.random.default_rng(1).normal(5, 2, (80, 3)), columns=["a", "b", "y"])
+    rows.loc[0] *= 1e9
+    df = local.from_pandas(spark, rows.assign(g=[None, "plain"] * 40))
+    fits = by_key(fit_per_group(df, ["a", "b"], "y", ["g"]), "g")
+    for group, own in {None: rows[::2], "plain": rows[1::2]}.items():
+        assert fits[group][2:5] == pytest.approx(brute_force.fit(own[["a", "b"]], own.y), rel=1e-5)
+
+
 def test_r2_is_null_for_equal_labels_and_may_be_negative(table):
     rows = [("equal", 0.1, 1.0)] * 3 + [("poor", 0.0, 2.0), ("poor", 2.0, -2.0)]
     assert_same_rows(
