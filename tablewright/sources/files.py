@@ -34,6 +34,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, and those above it."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def delete_own(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this application has made itself."""
     file_system, path = _resolve(spark, folder)

@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one, which is deleted when the application ends."""
+    folder = new_folder(spark, label)
+    files.make_folder(spark, folder)
+    files.delete_at_exit(spark, folder)
+    return folder
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, fixing its partitions and the order of their rows.
 

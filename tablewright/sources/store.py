@@ -40,11 +40,11 @@ Reports = Mapping[str, Callable[[], DataFrame]]
 
 
 class Store:
-    """The tables in one output folder; without a folder, a new one in the shared scratch space."""
+    """The tables in one output folder; without one, they last only as long as the application."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else scratch.new_folder(spark, "output")
+        self.folder = str(folder) if folder else scratch.temporary_folder(spark, "output")
         self._written = defaultdict(set)
         self._states = defaultdict(partial(deque, maxlen=_READABLE_STATES))
 
