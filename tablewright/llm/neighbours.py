@@ -91,8 +91,7 @@ def route(
     sphere = _Sphere(width or 0, largest_norm)
     queries = queries.withColumn("embedding", F.slice("embedding", 1, sphere.width))
 
-    drawn = data.orderBy(F.xxhash64("vec_id")).limit(min(_MAX_PIVOTS, ceil(sqrt(n_rows))))
-    pivots = sphere.lift_data(drawn.toArrow()["embedding"]) if n_rows else np.ones((1, 1))
+    pivots = _draw_pivots(data, n_rows, sphere)
     queries = stage(_with_cells(queries, sphere.lift_queries, pivots))
     data = stage(_with_cells(data, sphere.lift_data, pivots))
 
@@ -134,6 +133,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & is_finite("embedding"))
 
 
+def _draw_pivots(data: DataFrame, n_rows: int, sphere: _Sphere) -> np.ndarray:
+    """About the square root of the number of rows, so that dense regions get small cells."""
+    wanted = min(_MAX_PIVOTS, ceil(sqrt(n_rows)))
+    drawn = data.sample(min(2 * wanted / max(n_rows, 1), 1.0), seed=0)
+    vectors = drawn.orderBy(F.xxhash64("vec_id")).limit(wanted).toArrow()["embedding"]
+    return sphere.lift_data(vectors) if len(vectors) else np.zeros((1, sphere.width + 1))
+
+
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T
     return np.sqrt(np.maximum(squares, 0))
@@ -168,8 +175,8 @@ def _kth_distance_from_pivots(data: DataFrame, gaps: np.ndarray, k: int) -> np.n
     summary = closest.toArrow()
     if summary.num_rows <= k:
         return np.full(len(gaps), np.inf)
-    upper_bounds = gaps[:, summary["cell"].to_numpy()] + summary["distance"].to_numpy()
-    return np.partition(upper_bounds, k, axis=1)[:, k]
+    cells, distances = summary["cell"].to_numpy(), summary["distance"].to_numpy()
+    return np.array([np.partition(to_cells[cells] + distances, k)[k] for to_cells in gaps])
 
 
 def _group_cells(n_queries: np.ndarray, gaps: np.ndarray, tile_rows: int) -> Iterator[np.ndarray]:

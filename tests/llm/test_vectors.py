@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tablewright.llm import neighbours
+from tablewright.llm import jobs, neighbours
 from tablewright.llm.vector_dedup import Tile, near_duplicate_vectors
 from tests.llm import brute_force
 from tests.support import INF, NAN, assert_same_rows
@@ -60,6 +60,14 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(table):
     )
 
 
+def test_the_job_leaves_out_gaps_before_it_quantizes(spark, table, tmp_path):
+    rows = [(0, [1.0, -0.0001]), (1, [NAN, 1.0]), (2, [3e38, 0.0]), (3, [0.5, 0.5]), (100, None)]
+    vectors = table("vec_id long, embedding array<float>", rows)
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(0, 1, 2, 2**63 - 1), (0, 2, 3, 1023 * 512)]
+    assert_same_rows(jobs.nearest_embeddings(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("tile_rows", [60, 8192])
 def test_near_duplicates_equal_those_of_all_pairs(table, tile_rows):
     random = np.random.default_rng(2)
