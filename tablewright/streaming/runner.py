@@ -1,12 +1,11 @@
 """Run a stream from its checkpoint, and keep its result in a stored table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.session import is_local
+from tablewright.session import is_local, settings_applied
 from tablewright.settings import TRIGGER_SECONDS
 from tablewright.sources import local
 from tablewright.sources.store import Store
@@ -34,7 +33,7 @@ def run_stream(
     seconds = TRIGGER_SECONDS.get(spark)
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     checkpoint = store.section("checkpoints").location(name)
-    with _applied(spark, _stream_settings(spark, large_state)):
+    with settings_applied(spark, _stream_settings(spark, large_state)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -74,19 +73,3 @@ def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
         partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
         settings[_PARTITIONS] = str(partitions)
     return settings
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings just long enough for a starting stream to copy them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
