@@ -1,8 +1,9 @@
 """Byte-level BPE in Spark expressions, giving the ids that tiktoken gives for a rank file.
 
 A word starts as its bytes, and a fold merges the adjacent pair of lowest rank until none is left.
-The fold runs once for each distinct word that fits in a dictionary of bounded size, and in place
-for the rare words that do not. Texts are never shuffled, and no Python runs on the executors.
+Only distinct words are folded: those of the whole corpus that fit in a dictionary of bounded size,
+and the rare rest within each batch of texts. Arrow finds a batch's distinct words and puts their
+ids back in place, so texts are never shuffled.
 
 Spark searches a map entry by entry, so the literal rank map is an array of small maps, indexed by
 a hash of the key. Tables reach the tasks as one-row subqueries, which Spark sends as plain bytes.
@@ -14,18 +15,21 @@ replaced. A null text is empty, and an empty table gives an empty result.
 import base64
 import sys
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.batches import small_batches
 from tablewright.llm.expressions import let, once
 from tablewright.llm.staging import stage
+from tablewright.llm.words import cut_into_words
 
 # With the longest word that it admits, these bound the dictionary to about 200 MB; 55 MB is usual.
 DICTIONARY_SLOTS = 2**20
@@ -74,52 +78,67 @@ def encode(
     vocabulary: Vocabulary,
     pattern: str | None = None,
     dictionary_slots: int = DICTIONARY_SLOTS,
+    and_decode: bool = False,
 ) -> DataFrame:
-    """Add ``token_ids``: the ids of each match of ``pattern`` in ``text``, without special tokens.
+    """Replace ``text`` by ``token_ids``, those of each match of ``pattern``; no special tokens.
 
-    ``pattern`` is a Java regular expression, by default ``split_pattern``. ``dictionary_slots``,
-    a power of two, trades memory for speed and changes no id.
+    ``pattern`` is a Java regular expression, by default ``split_pattern``. As in all usual ones, a
+    match must start at every space that a visible character follows. ``dictionary_slots``, a power
+    of two, trades memory for speed and changes no id. ``and_decode`` also applies ``decode``, which
+    then needs no Python worker of its own.
     """
-    spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(pattern or split_pattern(spark)), 0)
+    spark, fold = docs.sparkSession, _Fold(vocabulary.size)
+    pattern = F.lit(pattern or split_pattern(spark))
     ranks = _rank_tables(spark, vocabulary)
-    fold = _Fold(vocabulary.size)
-    dictionary = _dictionary(docs.select(F.explode_outer(words)), fold, ranks, dictionary_slots)
+    uses = (
+        _in_batches(docs.select("text"))
+        .select(F.explode("words").alias("word"))
+        .select(F.explode_outer(F.regexp_extract_all("word", pattern, 0)))
+    )
+    dictionary = _dictionary(uses, fold, ranks, dictionary_slots)
+
+    def ids_of_all(known_words: Column, known_ids: Column, tables: Column) -> Column:
+        def ids_of_match(match: Column) -> Column:
+            slot = _slot(match, dictionary_slots)
+            known = F.when(known_words[slot] == match, known_ids[slot])
+            return known.otherwise(fold.word_ids(match, tables))
 
-    def token_ids(known_words: Column, known_ids: Column, tables: Column) -> Column:
-        def look_up(word: Column) -> Column:
-            slot = _slot(word, dictionary_slots)
-            known = F.when(known_words[slot] == word, known_ids[slot])
-            return known.otherwise(fold.word_ids(word, tables))
+        def ids_of_word(word: Column) -> Column:
+            return F.flatten(F.transform(F.regexp_extract_all(word, pattern, 0), ids_of_match))
 
-        return F.flatten(F.transform(words, look_up))
+        return F.transform("words", ids_of_word)
 
     def unpacked(both: Column) -> Column:
         known, tables = both["known"], both["tables"]
-        return let(known["words"], lambda w: let(known["ids"], lambda i: token_ids(w, i, tables)))
+        return let(known["words"], lambda w: let(known["ids"], lambda i: ids_of_all(w, i, tables)))
 
     both = F.struct(dictionary.scalar().alias("known"), ranks.scalar().alias("tables"))
-    return _with_lookup(docs, "token_ids", both, unpacked)
+    outputs = {"token_ids": "array<int>"} | ({"decoded": "binary"} if and_decode else {})
+    rows, to_bytes = docs.drop(*outputs), _decoder(vocabulary) if and_decode else None
+    result = rows.drop("text").withColumns({n: F.lit(None).cast(t) for n, t in outputs.items()})
+    encoded = _with_lookup(_in_batches(rows), "ids", both, unpacked).select("rows", "ids")
+    return encoded.mapInArrow(lambda batches: _put_back(batches, to_bytes), result.schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``: the bytes of ``token_ids``, null if they are.
+    """Add ``decoded``: the binary pieces of ``token_ids`` end to end, or null if they are null.
 
     An id that is null or not in the vocabulary becomes the replacement character.
     """
-    pieces = [None] * vocabulary.size
-    for token, rank in vocabulary.ranks.items():
-        pieces[rank] = token
-    # Only strings can be joined in linear time. Casts between the two types keep the bytes.
-    table = _literal(encoded.sparkSession, pieces, pa.list_(pa.binary()))
-    table = table.select(F.col("value").cast("array<string>"))
+    return encoded.withColumn("decoded", F.arrow_udf(_decoder(vocabulary), "binary")("token_ids"))
+
 
-    def joined(by_id: Column) -> Column:
-        parts = F.transform("token_ids", lambda token_id: F.get(by_id, token_id))
-        return F.array_join(parts, "", "\ufffd").cast("binary")
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    size, by_rank = vocabulary.size, {rank: token for token, rank in vocabulary.ranks.items()}
+    pieces = pa.array([by_rank.get(i, "\ufffd".encode()) for i in range(size + 1)], pa.binary())
 
-    return _with_lookup(encoded, "decoded", table.scalar(), joined)
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        parts = pieces.take(np.where((ids >= 0) & (ids < size), ids, size))
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+
+    return to_bytes
 
 
 def split_pattern(spark: SparkSession) -> str:
@@ -145,6 +164,36 @@ def split_pattern(spark: SparkSession) -> str:
     )
 
 
+def _in_batches(docs: DataFrame) -> DataFrame:
+    """A row per batch: its distinct ``words``, and its ``rows`` with each text as their numbers."""
+
+    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            words = cut_into_words(batch["text"])
+            coded = words.values.dictionary_encode()
+            numbers = pa.ListArray.from_arrays(words.offsets, coded.indices)
+            rows = batch.drop_columns("text").append_column("token_ids", numbers)
+            serialized = b"".join([rows.schema.serialize(), rows.serialize()])
+            distinct = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+            yield pa.record_batch({"words": distinct, "rows": [serialized]})
+
+    return docs.mapInArrow(number_words, "words array<string>, rows binary")
+
+
+def _put_back(
+    batches: Iterator[pa.RecordBatch], to_bytes: Callable[[pa.Array], pa.Array] | None
+) -> Iterator[pa.RecordBatch]:
+    """The ``rows`` of each batch, with the ``ids`` of every word in place of its number."""
+    for batch in batches:
+        for serialized, ids in zip(batch["rows"], batch["ids"]):
+            rows = pa.ipc.open_stream(serialized.as_py()).read_next_batch()
+            numbers = rows["token_ids"]
+            words = ids.values.take(numbers.values)
+            by_text = pa.ListArray.from_arrays(words.offsets.take(numbers.offsets), words.values)
+            rows = rows.drop_columns("token_ids").append_column("token_ids", by_text)
+            yield rows.append_column("decoded", to_bytes(by_text)) if to_bytes else rows
+
+
 def _with_lookup(
     df: DataFrame, name: str, table: Column, compute: Callable[[Column], Column]
 ) -> DataFrame:

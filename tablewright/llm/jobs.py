@@ -26,6 +26,7 @@ from tablewright.llm import (
     vector_dedup,
 )
 from tablewright.llm.embeddings import is_finite
+from tablewright.llm.staging import stage
 from tablewright.sources import sizing
 from tablewright.sources.tables import read_table
 
@@ -102,12 +103,13 @@ def token_round_trip(
     """Encode each document by byte-level BPE and decode it again; the digests of both."""
     vocabulary = bpe.Vocabulary.read(_vocabulary_file(tokenizer_dir, _RANK_FILE))
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    digests = bpe.encode(docs, vocabulary, and_decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+    return stage(digests)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

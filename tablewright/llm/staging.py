@@ -1,22 +1,20 @@
-"""Store the result of a heavy step and give back the disk that computing it took."""
+"""Store the result of a heavy step, with little memory and disk."""
 
 from pyspark.sql import DataFrame
 
+from tablewright.session import settings_applied
 from tablewright.sources import scratch
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    # Otherwise shuffle files stay until some later garbage collection, and a chain of steps needs
+    # the sum of their shuffles on disk instead of the largest one.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and each Python worker of a task hold several copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, and let Spark drop its shuffle files straight away.
-
-    Left to itself, Spark keeps them until some later garbage collection, so a chain of steps
-    needs the sum of their shuffles on disk instead of the largest one.
-    """
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    """Compute ``df`` once, into the shared folder."""
+    with settings_applied(df.sparkSession, _FRUGAL):
         return scratch.stage(df)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)

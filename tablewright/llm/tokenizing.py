@@ -16,19 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tablewright.llm.batches import offsets_of, small_batches
+from tablewright.llm.words import cut_into_words, join_into_runs
 
 _REMEMBERED_BYTES = 24 * 1024 * 1024
 _WORDS_PER_CALL = 256
 
-# Bytes that may start a white-space character in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives, but encodes a repeated word only once.
 
-    A byte-level tokenizer starts a new token at every space that a visible character follows, so
-    texts can be cut there. Other kinds of tokenizer get whole texts.
+    That works for byte-level tokenizers; other kinds get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -45,12 +42,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        texts = texts.fill_null("").cast(pa.string())
         if not self._splits_at_spaces:
-            return [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
-        words, first_words = _cut_before_spaces(texts)
-        encoded = self._look_up(words)
-        ids, ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
+            return [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
+        words = cut_into_words(texts)
+        encoded = self._look_up(words.values)
+        ids, ends = encoded.values.to_numpy(), encoded.offsets.take(words.offsets).to_numpy()
         return [ids[start:end] for start, end in pairwise(ends)]
 
     def _ids(self, text: str) -> list[int]:
@@ -66,12 +62,9 @@ class TextEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words as one text, and tell their ids apart by the bytes they cover."""
-        data, offsets = _utf8(words)
-        starts_run = ~np.isin(offsets, _word_starts(data), kind="table")
-        starts_run[:-1] |= np.diff(offsets) < 2
-        starts_run[::_WORDS_PER_CALL] = starts_run[-1] = True
-        runs = _as_strings(data, offsets[starts_run]).to_pylist()
+        runs = join_into_runs(words, _WORDS_PER_CALL).to_pylist()
         ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.uint32)
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.ListArray.from_arrays(ends, ids)
 
@@ -133,29 +126,3 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not definition["normalizer"]
         and all(token["special"] for token in definition["added_tokens"])
     )
-
-
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and where each text's words start, followed by their number."""
-    data, offsets = _utf8(texts)
-    is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[offsets] = is_cut[_word_starts(data)] = True
-    cuts = np.flatnonzero(is_cut)
-    return _as_strings(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    return spaces[~_MAY_START_SPACE[data[spaces + 1]]]
-
-
-def _utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some strings end to end, and the offsets of the strings in them."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), "")[0]
-    lengths = pc.binary_length(strings).to_numpy()
-    return np.frombuffer(joined.as_buffer(), np.uint8), offsets_of(lengths)
-
-
-def _as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
-    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
