@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from math import log
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from tablewright.sources import local
 
 MIN_SCORE = 0.3
 
+_MAX_LASSO_STEPS = 20_000
+_LASSO_TOLERANCE = 1e-6
+
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -56,19 +61,19 @@ class RuleEnsemble:
         A null text scores like an empty one. Rows are scored on their own whatever their id, other
         columns play no part, and an empty table gives an empty result.
         """
-        measured = docs.select("doc_id", once(statistics("text")).alias("statistics"))
+        measured = docs.select("doc_id", _measured())
         scored = measured.select("doc_id", self.probability().alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
     def keep_good(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows that score at least ``min_score``, with all their columns."""
-        measured = docs.select(F.struct("*").alias("row"), once(statistics("text")).alias("statistics"))
+        measured = docs.select(F.struct("*").alias("row"), _measured())
         return measured.where(self.probability() >= min_score).select("row.*")
 
     def rule_table(self, spark: SparkSession) -> DataFrame:
         """The rules as text with their weights, strongest first."""
         rows = [
-            (" AND ".join(f"{name} {relation} {bound:.4g}" for name, relation, bound in rule), weight)
+            (" AND ".join(f"{name} {rel} {bound:.4g}" for name, rel, bound in rule), weight)
             for rule, weight in sorted(self.weights.items(), key=lambda item: -abs(item[1]))
         ]
         return local.from_rows(spark, rows, "rule string, weight double")
@@ -89,21 +94,43 @@ def fit_rule_ensemble(
     there are no rules, and every text gets the smoothed share of good examples, 0.5 without any.
     """
     examples = _examples(docs, labels, max_examples)
-    n_good, n_bad = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    rules = _candidate_rules(examples, n_trees, depth) if n_good and n_bad else []
+    is_good = examples["label"].to_numpy() == 1
+    n_good, n_bad = is_good.sum(), (~is_good).sum()
+    rules = _forest_rules(docs.sparkSession, examples, n_trees, depth) if n_good and n_bad else []
     if not rules:
         return RuleEnsemble(log((n_good + 1) / (n_bad + 1)), {})
 
-    holds = F.expr(array(f"double({_sql(rule)})" for rule in rules)).alias("holds")
-    patterns = examples.groupBy(holds, "label").count().coalesce(1).sortWithinPartitions("holds", "label")
-    lasso = LogisticRegression(
-        weightCol="count", regParam=penalty, elasticNetParam=1, standardization=False, tol=1e-4
-    ).fit(patterns.withColumn("features", array_to_vector(F.col("holds"))))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+    outcomes = np.column_stack([*(_holds(rule, examples) for rule in rules), is_good])
+    patterns = outcomes.view(f"V{len(rules) + 1}")
+    _, firsts, counts = np.unique(patterns, return_index=True, return_counts=True)
+    fitted = lasso_logistic(outcomes[firsts, :-1], is_good[firsts], counts, penalty)
+    *weights, intercept = fitted.tolist()
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+
 
+def lasso_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights, then the free intercept, that minimise mean log loss + penalty * |weights|.
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    The sample shrinks to a few hundred patterns of rules, for which MLlib would spend a Spark job
+    on every step. These steps are accelerated proximal gradients (Beck and Teboulle, 2009).
+    """
+    shares = counts / counts.sum()
+    means = shares @ x
+    design = np.column_stack([x - means, np.ones(len(x))])
+    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
+    shrinkage = np.append(np.full(len(means), step * penalty), 0)
+    weights = ahead = np.zeros(len(shrinkage))
+    for n in range(_MAX_LASSO_STEPS):
+        probabilities = (1 + np.tanh(design @ ahead / 2)) / 2
+        moved = ahead - step * (shares * (probabilities - y)) @ design
+        earlier, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        if np.abs(weights - ahead).max() < step * _LASSO_TOLERANCE:
+            break
+        ahead = weights + n / (n + 3) * (weights - earlier)
+    return np.append(weights[:-1], weights[-1] - means @ weights[:-1])
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table:
     """The statistics and labels of the sample, in one fixed order so that a fit repeats."""
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
     known = known.selectExpr("doc_id", "double(quality) AS label").distinct()
@@ -111,13 +138,18 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     measured = labelled.select("doc_id", statistics("text").alias("statistics"), "label").distinct()
     sample = measured.orderBy(F.xxhash64("doc_id"), "label", "statistics").limit(max_examples)
-    return docs.sparkSession.createDataFrame(sample.toArrow(), sample.schema).coalesce(1)
+    return sample.toArrow().flatten().rename_columns(["doc_id", *NAMES, "label"])
+
 
+def _holds(rule: Rule, examples: pa.Table) -> np.ndarray:
+    tests = ((examples[name].to_numpy() > bound) == (rel == ">") for name, rel, bound in rule)
+    return np.logical_and.reduce(list(tests))
 
-def _candidate_rules(examples: DataFrame, n_trees: int, depth: int) -> list[Rule]:
-    features = array_to_vector(F.array(*(F.col("statistics")[name] for name in NAMES)))
+
+def _forest_rules(spark: SparkSession, examples: pa.Table, n_trees: int, depth: int) -> list[Rule]:
+    rows = spark.createDataFrame(examples).coalesce(1)
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, maxBins=1024, seed=0)
-    fitted = forest.fit(examples.withColumn("features", features))
+    fitted = forest.fit(rows.select(array_to_vector(F.array(*NAMES)).alias("features"), "label"))
     return sorted(set(tree_paths(fitted.toDebugString)))
 
 
@@ -131,5 +163,9 @@ def tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted(tightest.values()))
 
 
+def _measured() -> Column:
+    return once(statistics("text")).alias("statistics")
+
+
 def _sql(rule: Rule) -> str:
     return " AND ".join(f"statistics.{name} {rel} {number(bound)}" for name, rel, bound in rule)
