@@ -18,6 +18,10 @@ NAMES = (
     "symbol_share",
 )
 
+# Words count as distinct within stretches of this many. Over a whole text their share falls with
+# its length, and long prose would look repetitive.
+_STRETCH_WORDS = 100
+
 
 def statistics(text: Column | str) -> Column:
     """A struct of doubles named ``NAMES``, over the whole text; all 0 for a null or empty one."""
@@ -32,11 +36,16 @@ def statistics(text: Column | str) -> Column:
 
     def measure(words: Column, lines: Column) -> Column:
         n_words = F.size(words)
+        n_distinct = F.aggregate(
+            F.sequence(F.lit(1), n_words + 1, F.lit(_STRETCH_WORDS)),
+            F.lit(0),
+            lambda n, start: n + F.size(F.array_distinct(F.slice(words, start, _STRETCH_WORDS))),
+        )
         values = {
             "n_words": n_words.cast("double"),
             "characters_per_word": ratio(characters, n_words),
             "short_word_share": ratio(F.size(F.filter(words, lambda w: F.length(w) <= 3)), n_words),
-            "distinct_word_share": ratio(F.size(F.array_distinct(words)), n_words),
+            "distinct_word_share": ratio(n_distinct, n_words),
             "words_per_line": ratio(n_words, F.size(lines)),
             "distinct_line_share": ratio(F.size(F.array_distinct(lines)), F.size(lines)),
             "stops_per_word": ratio(count(r"[.!?]"), n_words),
