@@ -7,7 +7,8 @@ the suffix filter and the exact count.
 
 The input needs ``doc_id`` and ``text``; other columns play no part. Every row is a document of its
 own, also if its id is null or repeated. A null or wordless text is linked with nothing, and an
-empty table gives an empty result. Documents with equal sets are joined as one.
+empty table gives an empty result. Documents with equal sets are joined as one. The input is read
+more than once, so store a costly plan first.
 """
 
 from collections.abc import Iterator
@@ -69,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         docs.select(_row_key(), others.alias("tie_break"), F.struct("*").alias("row"))
         .withColumn("copy_number", copy_number)
         .where("copy_number = 1")
-        .join(keepers, "row_key", "left_semi")
+        .join(keepers.distinct(), "row_key", "left_semi")
         .select("row.*")
     )
 
@@ -84,7 +85,7 @@ def similar_pairs(
     ``near_duplicate_groups`` when only the groups matter.
     """
     rows, sets = _prepare(docs, similarity)
-    postings = _prefixes(sets, similarity).withColumn("component", F.col("set_id"))
+    postings = _prefixes(sets, similarity)
     links = _verify(stage(_all_candidates(postings, similarity)), sets, similarity)
     ids = sets.select("set_id", "first.doc_id")
     pairs = links.join(ids.toDF("a", "a_id"), "a").join(ids.toDF("b", "b_id"), "b")
@@ -159,14 +160,17 @@ def _rare_first(sets: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each prefix token; ``rest`` counts the set's tokens from this one on."""
+    """A row for each prefix token; ``rest`` counts the set's tokens from this one on.
+
+    Every set starts as a ``component`` of its own.
+    """
     numerator, denominator = similarity.ratio
     least_overlap = f"(size * {numerator} + {denominator - 1}) DIV {denominator}"
     prefix = f"slice(tokens, 1, greatest(size(tokens) - {least_overlap} + 1, 0))"
     return (
         sets.selectExpr("set_id", "size", "size(tokens) AS n_tokens", f"{prefix} AS prefix")
         .selectExpr("set_id", "size", "n_tokens", "posexplode(prefix) AS (position, token)")
-        .selectExpr("token", "set_id", "size", "n_tokens - position AS rest")
+        .selectExpr("token", "set_id", "size", "n_tokens - position AS rest", "set_id AS component")
     )
 
 
@@ -183,38 +187,40 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     still lie between components are verified, so no connection is lost.
     """
     tried = labels = sets.sparkSession.createDataFrame([], "a long, b long")
-    prefixes = _prefixes(sets, similarity)
-    earlier, exhaustive = float("inf"), False
-    while not exhaustive:
-        postings, n_postings, n_candidates = _contested(_with_component(prefixes, labels))
-        if not n_candidates:
-            break
-        exhaustive = n_candidates <= _FEW_CANDIDATES * n_postings or n_candidates > earlier / 2
+    postings = _prefixes(sets, similarity)
+    few, earlier = None, float("inf")
+    while True:
+        tokens = _token_summary(postings)
+        n_postings, n_matches = tokens.agg(F.sum("n"), F.sum("matches")).first()
+        if not n_matches:
+            return labels
+        contested = postings.join(tokens.where("matches > 0").select("token", "other"), "token")
+        postings = stage(contested.where(_may_link(similarity)).drop("other"))
+
+        few = few or _FEW_CANDIDATES * n_postings
+        exhaustive = n_matches <= few or n_matches > earlier / 2
         propose = _all_candidates if exhaustive else _central_candidates
         pairs = stage(propose(postings, similarity).join(tried, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
             links = _verify(pairs, sets, similarity).select("a", "b")
             labels = connected_components(labels.union(links))
-        tried, earlier = tried.union(pairs), n_candidates
-    return labels
+        if exhaustive:
+            return labels
+        postings = _with_component(postings.drop("component"), labels)
+        tried, earlier = tried.union(pairs), n_matches
 
 
-def _contested(postings: DataFrame) -> tuple[DataFrame, int, float]:
-    """The postings of tokens that several components hold.
+def _token_summary(postings: DataFrame) -> DataFrame:
+    """Per token: its ``n`` postings as one ``other`` side, and their matches between components."""
+    held = postings.groupBy("token", "component").agg(F.count("*").alias("n"), _summary())
+    matches = "if(count(*) > 1, greatest((pow(sum(n), 2) - sum(pow(n, 2))) / 2, 1), 0) AS matches"
+    other = _summary("other.least", "other.most", "other.rest")
+    return stage(held.groupBy("token").agg(F.sum("n").alias("n"), F.expr(matches), other))
 
-    Also returns the number of all postings, and of the matches between different components.
-    """
-    held = postings.groupBy("token", "component").agg(F.count("*").alias("n"))
-    tokens = stage(
-        held.groupBy("token").agg(
-            F.count("*").alias("components"),
-            F.sum("n").alias("n"),
-            ((F.pow(F.sum("n"), 2) - F.sum(F.pow("n", 2))) / 2).alias("matches"),
-        )
-    )
-    n_postings, n_matches = tokens.agg(F.sum("n"), F.sum("matches")).first()
-    contested = postings.join(tokens.where("components > 1").select("token"), "token")
-    return (stage(contested) if n_matches else contested), n_postings, n_matches
+
+def _summary(least: str = "size", most: str = "size", rest: str = "rest") -> Column:
+    extremes = f"min({least}) AS least, max({most}) AS most, max({rest}) AS rest"
+    return F.expr(f"struct({extremes}) AS other")
 
 
 def _may_link(similarity: Similarity) -> Column:
@@ -251,9 +257,9 @@ def _central_candidates(postings: DataFrame, similarity: Similarity) -> DataFram
 
 def _all_candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The prefix join between components. Pairs within a component are never enumerated."""
-    summary = F.expr("struct(min(size) AS least, max(size) AS most, max(rest) AS rest) AS other")
-    components = postings.groupBy("token", F.col("component").alias("target")).agg(summary)
-    members = postings.select("token", F.col("component").alias("target"), _as_other().alias("other"))
+    target = F.col("component").alias("target")
+    components = postings.groupBy("token", target).agg(_summary())
+    members = postings.select("token", target, _as_other().alias("other"))
     probes = postings.join(stage(components), "token").where("component < target")
     matches = probes.where(_may_link(similarity)).drop("other").join(members, ["token", "target"])
     return _distinct_pairs(matches.where(_may_link(similarity)))
