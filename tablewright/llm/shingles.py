@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.llm.batches import run_offsets, small_batches
 
-_SHINGLES_PER_BUCKET = 2_000_000
+_SHINGLES_PER_BUCKET = 3_000_000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 # A parcel holds runs of shingles end to end, and says for each run what it is.
