@@ -43,8 +43,10 @@ _RANK_TABLES = pa.struct(
     }
 )
 
-# While a word is folded, each part of it is one long. The low half is its id, and the high half the
-# rank of its merge with the next part, so the smallest part is the next to merge.
+# While a word is folded, each part of it is one long. From the top it holds the rank of its merge
+# with the next part, its place in the word and its id. So the smallest part is the next to merge.
+_RANK_SHIFT, _PLACE_SHIFT = 40, 32
+_BELOW_RANK, _PLACE_BITS = (1 << _RANK_SHIFT) - 1, 0xFF << _PLACE_SHIFT
 _NO_MERGE = 1 << 62
 
 # Pairs are found at (left id * _STRIDE + right id) modulo the number of buckets.
@@ -98,15 +100,16 @@ def encode(
     dictionary = _dictionary(uses, fold, ranks, dictionary_slots)
 
     def ids_of_all(known_words: Column, known_ids: Column, tables: Column) -> Column:
-        def ids_of_match(match: Column) -> Column:
-            slot = _slot(match, dictionary_slots)
-            known = F.when(known_words[slot] == match, known_ids[slot])
-            return known.otherwise(fold.word_ids(match, tables))
+        def known_or(otherwise: Column, word: Column) -> Column:
+            slot = _slot(word, dictionary_slots)
+            return F.when(known_words[slot] == word, known_ids[slot]).otherwise(otherwise)
 
-        def ids_of_word(word: Column) -> Column:
-            return F.flatten(F.transform(F.regexp_extract_all(word, pattern, 0), ids_of_match))
+        def ids_of_matches(word: Column) -> Column:
+            matches = F.regexp_extract_all(word, pattern, 0)
+            return F.flatten(F.transform(matches, lambda m: known_or(fold.word_ids(m, tables), m)))
 
-        return F.transform("words", ids_of_word)
+        # Most words are one known match, and need not be split.
+        return F.transform("words", lambda word: known_or(ids_of_matches(word), word))
 
     def unpacked(both: Column) -> Column:
         known, tables = both["known"], both["tables"]
@@ -223,7 +226,7 @@ def _rank_tables(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
         for cut in range(1, len(token)):
             if token[:cut] in ranks and token[cut:] in ranks:
                 left, right = ranks[token[:cut]], ranks[token[cut:]]
-                merges[(left * _STRIDE + right) % len(merges)][left] = rank << 32 | left
+                merges[(left * _STRIDE + right) % len(merges)][left] = rank << _RANK_SHIFT
     tables = {"bytes": [ranks[bytes([b])] for b in range(256)], "words": words, "merges": merges}
     return _literal(spark, tables, _RANK_TABLES)
 
@@ -273,37 +276,39 @@ class _Fold:
 
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(let(tables["merges"], fold))
 
-    def _part(self, left: Column, right: Column, merges: Column) -> Column:
+    def _merge_bits(self, left: Column, right: Column, merges: Column) -> Column:
         bucket = merges[(left * _STRIDE + right).bitwiseAND(self.n_buckets - 1)]
-        return F.coalesce(bucket[left], left + F.lit(_NO_MERGE))
-
-    def _parts(self, ids: Column, merges: Column) -> Column:
-        """The parts of a word, between two edges."""
-        edge = F.array(F.lit(self.edge))
-        lefts, rights = F.concat(edge, ids, edge), F.concat(ids, edge, edge)
-        return F.zip_with(lefts, rights, lambda left, right: self._part(left, right, merges))
+        return F.coalesce(bucket[left], F.lit(_NO_MERGE))
 
     def _one_by_one(self, ids: Column, steps: Column, merges: Column) -> Column:
         """Merge the leftmost pair of lowest rank, and look up only the two pairs this forms."""
+        one_place, edge = 1 << _PLACE_SHIFT, F.array(F.lit(self.edge))
+
+        def first_parts(padded: Column) -> Column:
+            def part(left: Column, place: Column) -> Column:
+                return self._merge_bits(left, padded[place + 1], merges) + place * one_place + left
+
+            return F.transform(F.slice(padded, 1, F.size(padded) - 1), part)
 
-        def merge_at(parts: Column, place: Column) -> Column:
-            before, after = _id(parts[place - 1]), _id(parts[place + 2])
-            formed = F.zip_with(
-                F.array(before, _rank(parts[place])),
-                F.array(_rank(parts[place]), after),
-                lambda left, right: self._part(left, right, merges),
+        def merge(parts: Column, best: Column, place: Column) -> Column:
+            before, merged, after = parts[place - 1], _rank(best), _id(parts[place + 2])
+            formed = F.array(
+                self._merge_bits(_id(before), merged, merges) + before.bitwiseAND(_BELOW_RANK),
+                self._merge_bits(merged, after, merges) + best.bitwiseAND(_PLACE_BITS) + merged,
             )
             rest = F.slice(parts, place + 3, _LONGEST_COMMON_WORD)
-            return F.flatten(F.array(F.slice(parts, 1, place - 1), formed, rest))
+            moved_up = F.transform(rest, lambda part: part - one_place)
+            return F.flatten(F.array(F.slice(parts, 1, place - 1), formed, moved_up))
 
-        def step(parts: Column, _: Column) -> Column:
-            merged = let(_next_place(parts), lambda place: merge_at(parts, place))
-            return F.when(F.array_min(parts) < _NO_MERGE, merged).otherwise(parts)
+        def step(parts: Column, best: Column) -> Column:
+            place = F.shiftright(best.bitwiseAND(_PLACE_BITS), _PLACE_SHIFT).cast("int")
+            merged = let(place, lambda place: merge(parts, best, place))
+            return F.when(best < _NO_MERGE, merged).otherwise(parts)
 
         return F.aggregate(
             F.array_repeat(F.lit(0), steps - 1),
-            let(ids, lambda ids: self._parts(ids, merges)),
-            step,
+            let(F.flatten(F.array(edge, ids, edge, edge)), first_parts),
+            lambda parts, _: let(F.array_min(parts), lambda best: step(parts, best)),
             lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), _id),
         )
 
@@ -319,27 +324,28 @@ class _Fold:
         def spelled(ids: Column) -> Column:
             return F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), "  "), F.lit(" "))
 
-        def merge_all(ids: Column, parts: Column) -> Column:
-            pair, merged = F.slice(ids, _next_place(parts), 2), _rank(F.array_min(parts))
-            replaced = F.replace(spelled(ids), spelled(pair), spelled(F.array(merged)))
+        def lowest(ids: Column) -> Column:
+            """The rank of the next merge, with the index of its left part in place of an id."""
+            rights = F.slice(ids, 2, F.size(ids))
+            each = F.transform(rights, lambda right, i: self._merge_bits(ids[i], right, merges) + i)
+            return F.array_min(each)
+
+        def merge_all(ids: Column, best: Column) -> Column:
+            pair, merged = F.slice(ids, _id(best) + 1, 2), F.array(_rank(best))
+            replaced = F.replace(spelled(ids), spelled(pair), spelled(merged))
             going_on = state(F.split(F.trim(replaced), "  ").cast("array<int>"), done=False)
-            return F.when(F.array_min(parts) < _NO_MERGE, going_on).otherwise(state(ids, done=True))
+            return F.when(best < _NO_MERGE, going_on).otherwise(state(ids, done=True))
 
         def step(now: Column, _: Column) -> Column:
-            then = let(self._parts(now["ids"], merges), lambda parts: merge_all(now["ids"], parts))
+            then = let(lowest(now["ids"]), lambda best: merge_all(now["ids"], best))
             return F.when(now["done"], now).otherwise(then)
 
         return F.aggregate(F.array_repeat(F.lit(0), steps), state(ids, done=False), step)["ids"]
 
 
-def _next_place(parts: Column) -> Column:
-    """The index of the leftmost part of lowest rank. ``array_position`` is many times slower."""
-    return _id(F.array_min(F.transform(parts, lambda part, i: part.bitwiseAND(-1 << 32) + i)))
-
-
 def _id(part: Column) -> Column:
     return part.bitwiseAND(0xFFFFFFFF).cast("int")
 
 
 def _rank(part: Column) -> Column:
-    return F.shiftright(part, 32).cast("int")
+    return F.shiftright(part, _RANK_SHIFT).cast("int")
