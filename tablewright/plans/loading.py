@@ -1,4 +1,4 @@
-"""Inspect, validate and merge raw CSV deliveries."""
+"""Inspect, validate and merge raw CSV deliveries, and export tables as CSV."""
 
 from functools import partial
 
@@ -11,6 +11,7 @@ from tablewright.operators.columnwise import union_labelled
 from tablewright.operators.versions import merge_changes
 from tablewright.session import run_together
 from tablewright.sources import csv, scratch
+from tablewright.sources.sizing import spread
 from tablewright.sources.store import Store
 from tablewright.sources.tables import read_table
 
@@ -80,5 +81,19 @@ def csv_upsert_transactions(
     return stored.select("transaction_id", "card_id", "received_at", *measures, "origin")
 
 
+def csv_round_trip_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export all payments as headered CSV files, and return them as loaded back from those files.
+
+    That shows what a recipient will get: every digit, microsecond and line break, but null for an
+    empty string. Each run writes a new numbered folder in ``payments_csv``.
+    """
+    payments = read_table(spark, data_dir, "card_transactions")
+    folder = Store(spark, output_dir).next_version("payments_csv")
+    csv.write_export(spread(payments), folder)
+    return csv.read_export(spark, folder, payments.schema)
+
+
 def _payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.read_lines(spark, csv.feed_location(spark, data_dir, "transaction_csv"))

@@ -64,3 +64,10 @@ MERGED_PAYMENTS = f"""
     UNION ALL
     SELECT DISTINCT {_MAIN_COLUMNS}, 'kept'
     FROM card_transactions ANTI JOIN changes USING (transaction_id)"""
+
+PAYMENTS_WITHOUT_EMPTY_TEXT = """
+    SELECT * REPLACE (
+        nullif(product_code, '') AS product_code,
+        nullif(email_domain, '') AS email_domain,
+        nullif(memo, '') AS memo)
+    FROM card_transactions"""

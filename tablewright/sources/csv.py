@@ -1,4 +1,4 @@
-"""Read headered CSV feeds as columns of raw text.
+"""Read headered CSV feeds as columns of raw text, and export tables as CSV without loss.
 
 A feed comes in one of two forms, and every reader here takes both:
 
@@ -26,11 +26,29 @@ from tablewright.sources.sizing import spread
 _DIALECT = {
     "quote": '"',
     "escape": '"',
+    # By default this is the NUL character, which then vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Without a stated line end, the reader guesses one and also rewrites it inside quoted fields.
+_EXPORT_DIALECT = _DIALECT | {
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "multiLine": "true",
+    "emptyValue": "",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+}
+
+# A file whose fields may span lines cannot be split, so each must be small enough for one task.
+ROWS_PER_FILE = 1_000_000
+
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_COLUMNS = "file_id bigint, line_no bigint, line_text string"
 _FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
@@ -121,6 +139,24 @@ def split_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = (
     return lines.select(*keep, F.inline(F.array(F.from_csv("line_text", schema, _DIALECT))))
 
 
+def write_export(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a flat table into a new folder as UTF-8 CSV files, each with a header; no shuffle.
+
+    Unlike in a feed, a quoted field may span lines. Null and the empty string are both empty.
+    """
+    # An empty field alone on its line needs quotes, or it would pass for a blank line.
+    writer = df.write.options(**_EXPORT_DIALECT, quoteAll=len(df.columns) == 1)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(folder, mode="errorifexists")
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows that ``write_export`` wrote, unchanged except that empty strings are null.
+
+    A header or a value that does not fit ``schema`` fails the read instead of becoming null.
+    """
+    return spark.read.options(**_EXPORT_DIALECT).csv(folder, schema)
+
+
 def _is_line_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 

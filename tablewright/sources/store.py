@@ -119,13 +119,17 @@ class Store:
                     wanted = (_WHOLE,)
         return parts
 
+    def next_version(self, name: str) -> str:
+        """An unused, numbered folder under ``name``; it also serves outputs that are not tables."""
+        number = 1 + max((int(version[1]) for version in self._versions(name)), default=0)
+        return files.child(self.location(name), f"v{number:08d}")
+
     def _versions(self, name: str) -> list[re.Match]:
         names = files.list_names(self.spark, self.location(name))
         return [match for match in map(_VERSION.fullmatch, names) if match]
 
     def _write(self, name: str, df: DataFrame, kind: str, builds_on: Sequence[str] = ()) -> str:
-        number = 1 + max((int(version[1]) for version in self._versions(name)), default=0)
-        folder = files.child(self.location(name), f"v{number:08d}{kind}")
+        folder = self.next_version(name) + kind
         rows = df.coalesce(1) if df.isLocal() else df
         rows.write.mode("errorifexists").option(_MARK_COMPLETE, "true").parquet(folder)
         _log.info("stored %s", folder)
