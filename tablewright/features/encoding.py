@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.features.categories import CategoryIndexer, indexed_name, vocabulary_size
+from tablewright.features.vectors import sized
 from tablewright.functions.literals import array, quote, struct
 from tablewright.functions.numeric import as_double, is_finite
 
@@ -76,7 +77,7 @@ def _with_vector(
     # SQL has no constructor for vectors, but reads them from their stored form as JSON.
     as_json = F.expr(f"to_json(array({struct(stored_form)}))")
     vector = F.from_json(as_json, ArrayType(VectorUDT()))[0]
-    return df.select("*", vector.alias(name, metadata={"ml_attr": {"num_attrs": numbers.stop}}))
+    return df.select("*", vector.alias(name, metadata=sized(numbers.stop)))
 
 
 def encoding_stages(categorical: Sequence[str], continuous: Sequence[str]) -> Pipeline:

@@ -41,6 +41,12 @@ def labelled(
     )
 
 
+def unlabelled(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and ``features`` of the rows in which all features are finite."""
+    vector = F.expr(double_array(features)).alias("features", metadata=sized(len(features)))
+    return df.where(all_finite(features)).select(*map(quote, keep), vector)
+
+
 def labelled_by_last_column(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``labelled``: apart from ``keep``, the last column is the label, the rest features."""
     *features, label = (name for name in df.columns if name not in keep)
@@ -65,11 +71,24 @@ def assemble_filled(
     )
 
 
+def sized(n_slots: int) -> dict:
+    """Column metadata that gives the length of its vectors, so that no row need be read for it."""
+    return {"ml_attr": {"num_attrs": n_slots}}
+
+
+def expanded(examples: DataFrame) -> DataFrame:
+    """Turn the MLlib vectors in ``features`` into arrays."""
+    metadata = examples.schema["features"].metadata
+    arrays = examples.withColumn("features", vector_to_array("features"))
+    return arrays.withMetadata("features", metadata)
+
+
 def slot_names(df: DataFrame, vector: str) -> list[str]:
     """A name for each slot of a column of equally long arrays or MLlib vectors; one at least."""
-    sizes = df.schema[vector].metadata.get(_SLOT_SIZES)
-    first = [sizes] if sizes else df.select(quote(vector)).dropna().first()
-    return [f"_{vector}_{slot}" for slot in range(len(first[0]) if first else 1)]
+    n_slots = df.schema[vector].metadata.get("ml_attr", {}).get("num_attrs")
+    if n_slots is None and (first := df.select(quote(vector)).dropna().first()):
+        n_slots = len(first[0])
+    return [f"_{vector}_{slot}" for slot in range(n_slots or 1)]
 
 
 def with_slots(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
@@ -111,12 +130,27 @@ class SlotIndexerModel(Model):
         self.names = list(names)
         self.categories = categories
 
+    @property
+    def sizes(self) -> list[int]:
+        """The number of categories of each slot; 0 for a slot that is left as it is."""
+        return [len(self.categories.get(name, ())) for name in self.names]
+
+    @property
+    def categorical_slots(self) -> list[int]:
+        """The slots that are renumbered, ascending."""
+        return [slot for slot, size in enumerate(self.sizes) if size]
+
+    @property
+    def holds_unseen(self) -> str:
+        """SQL that is true if ``indexed_features`` holds a category that was not in the fit."""
+        tests = (f"indexed_features[{i}] = {self.sizes[i]}" for i in self.categorical_slots)
+        return f"({' OR '.join(tests) or 'false'})"
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        sizes = [len(self.categories.get(name, ())) for name in self.names]
         vector = F.expr(_renumbered(self.names, self.categories))
+        metadata = sized(len(self.names)) | {_SLOT_SIZES: self.sizes}
         return with_slots(dataset, "features", self.names).select(
-            *map(quote, dataset.columns),
-            vector.alias("indexed_features", metadata={_SLOT_SIZES: sizes}),
+            *map(quote, dataset.columns), vector.alias("indexed_features", metadata=metadata)
         )
 
 
@@ -164,7 +198,7 @@ def _few_values(df: DataFrame, columns: Sequence[str], most: int) -> dict[str, l
         return {}
     # Adding zero turns negative zero into zero, which would otherwise be a category of its own.
     vector = array_to_vector(F.expr(array(f"{as_double(name)} + 0D" for name in remaining)))
-    sized = vector.alias("vector", metadata={"ml_attr": {"num_attrs": len(remaining)}})
+    candidates = df.select(vector.alias("vector", metadata=sized(len(remaining))))
     indexer = VectorIndexer(inputCol="vector", outputCol="indexed", maxCategories=most)
-    numberings = indexer.fit(df.select(sized)).categoryMaps
+    numberings = indexer.fit(candidates).categoryMaps
     return {remaining[i]: sorted(numbers, key=numbers.get) for i, numbers in numberings.items()}

@@ -2,14 +2,14 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.datasets import SALES, SIGNALS, SPEND
+from tablewright.datasets import SALES, SALES_FEATURES, SIGNALS, SPEND
 from tablewright.features import encoding, vectors
 from tablewright.features.categories import CategoryIndexer, indexed_name
 from tablewright.features.encoding import IndicatorEncoder, encoded_name
+from tablewright.features.vectors import SlotIndexer, expanded
 from tablewright.operators import sampling
 from tablewright.operators.columnwise import union_labelled
 from tablewright.plans.campaigns import briefed_campaigns
@@ -42,6 +42,32 @@ def index_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.index_categorical_slots(accounts, SIGNALS, keep=["account_id"])
 
 
+def fitted_vector_indexer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out campaigns and planned budgets, in the category numbering of the training campaigns.
+
+    The indexer is fitted once, so a model sees the same number for a category wherever it occurs.
+    ``unseen`` flags the rows with a category that no training campaign had.
+    """
+    key = ["row_id", "revision"]
+    campaigns = read_table(spark, data_dir, "ad_campaigns").selectExpr(
+        "campaign_id AS row_id", "0 AS revision", *SALES_FEATURES
+    )
+    plans = read_table(spark, data_dir, "ad_plans").selectExpr(
+        "plan_id AS row_id", "revision", *SALES_FEATURES
+    )
+    train, test = sampling.split(campaigns, "row_id")
+    indexer = SlotIndexer().fit(vectors.unlabelled(train, SALES_FEATURES))
+
+    new_rows = union_labelled("source", {"campaign": test, "plan": plans.dropDuplicates(key)})
+    return indexer.transform(vectors.unlabelled(new_rows, SALES_FEATURES, ["source", *key])).select(
+        "source",
+        *key,
+        "indexed_features",
+        F.lit(indexer.categorical_slots).cast("array<int>").alias("categorical_slots"),
+        F.expr(indexer.holds_unseen).alias("unseen"),
+    )
+
+
 def index_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with their product code and e-mail domain numbered, most frequent first."""
     columns = ["product_code", "email_domain"]
@@ -66,14 +92,14 @@ def encode_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples from a campaign's objective, format and spend."""
     categorical = ["objective", "ad_format"]
     campaigns = briefed_campaigns(spark, data_dir, categorical)
-    return _expanded(encoding.encode_examples(campaigns, "campaign_id", categorical, SPEND, SALES))
+    return expanded(encoding.encode_examples(campaigns, "campaign_id", categorical, SPEND, SALES))
 
 
 def encode_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled vectors from a device check's type, screen width (a category) and trust score."""
     checks = read_table(spark, data_dir, "device_checks")
     categorical = ["device_type", "screen_width"]
-    return _expanded(encoding.encode_examples(checks, "check_id", categorical, ["trust_score"]))
+    return expanded(encoding.encode_examples(checks, "check_id", categorical, ["trust_score"]))
 
 
 def fitted_stage_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +123,7 @@ def fitted_stage_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{indexed_name(column)} = {vocabulary.size}"
         for column, vocabulary in indexer.vocabularies.items()
     )
-    return _expanded(chain.transform(test)).select(
+    return expanded(chain.transform(test)).select(
         "campaign_id", *map(indexed_name, categorical), F.expr(unseen).alias("unseen"), "features"
     )
 
@@ -115,7 +141,3 @@ def train_test_split(
     return union_labelled("split", sides).select(
         "transaction_id", "product_code", "amount", "split"
     )
-
-
-def _expanded(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", vector_to_array("features"))

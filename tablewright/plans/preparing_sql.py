@@ -42,6 +42,26 @@ INDEXED_SIGNAL_VECTORS = f"""
         FROM {long_form(_COMPLETE_ACCOUNTS, SIGNALS, keep=["account_id"])})
     GROUP BY account_id"""
 
+INDEXED_CAMPAIGNS_AND_PLANS = f"""
+    WITH used AS (
+        SELECT if({trains("campaign_id")}, 'train', 'campaign') AS source, campaign_id AS row_id,
+            0 AS revision, {", ".join(SALES_FEATURES)}
+        FROM ad_campaigns WHERE {all_finite(SALES_FEATURES)}
+        UNION
+        SELECT 'plan', plan_id, revision, {", ".join(SALES_FEATURES)}
+        FROM ad_plans WHERE {all_finite(SALES_FEATURES)}),
+    slots AS {long_form("used", SALES_FEATURES, keep=["source", "row_id", "revision"])},
+    numbering AS (
+        SELECT slot, x, row_number() OVER (PARTITION BY slot ORDER BY x <> 0, x) - 1 AS number
+        FROM slots WHERE source = 'train' GROUP BY slot, x),
+    sizes AS (SELECT slot, count(*) AS k FROM numbering GROUP BY slot HAVING k <= 4)
+    SELECT source, row_id, revision,
+        list(if(k IS NULL, x, coalesce(number, k)) ORDER BY slot) AS indexed_features,
+        coalesce(list(slot::INT ORDER BY slot) FILTER (k IS NOT NULL), []) AS categorical_slots,
+        bool_or(k IS NOT NULL AND number IS NULL) AS unseen
+    FROM slots LEFT JOIN sizes USING (slot) LEFT JOIN numbering USING (slot, x)
+    WHERE source <> 'train' GROUP BY source, row_id, revision"""
+
 INDEXED_PAYMENTS = f"""
     SELECT transaction_id, product_code, email_domain, product_code_indexed, email_domain_indexed
     FROM card_transactions
