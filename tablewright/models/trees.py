@@ -90,11 +90,15 @@ def fit_tree(
     label: str,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
+    find_categories: bool = True,
 ) -> TreeModel:
-    """One variance-reducing tree. Features with at most four values are unordered categories."""
+    """One variance-reducing tree. Features with at most four values are unordered categories.
+
+    Where an indexer has marked those already, ``find_categories=False`` saves looking for them.
+    """
     cells, edges = _merge_into_cells(train, features, label, keep_values=MAX_CATEGORIES)
     learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=MAX_BINS, seed=seed, **_WEIGHTED)
-    return _fit(learner, cells, cells.count(), features, edges)
+    return _fit(learner, cells, cells.count(), features, edges, find_categories)
 
 
 def fit_forest(
@@ -104,6 +108,7 @@ def fit_forest(
     n_trees: int = N_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
+    find_categories: bool = True,
 ) -> TreeModel:
     """The mean of such trees on bootstrap samples, trying a third of the features per split."""
     rows = _complete_rows(train, features, label)
@@ -122,7 +127,8 @@ def fit_forest(
     examples = binning.with_bin_numbers(rows, edges).selectExpr(
         *map(quote, _input_columns(features, edges)), f"_label - {number(origin)} AS _label"
     )
-    model = _fit(learner, _in_fixed_order(examples, n_rows), n_rows, features, edges)
+    fixed = _in_fixed_order(examples, n_rows)
+    model = _fit(learner, fixed, n_rows, features, edges, find_categories)
     return TreeModel(features, edges, model.indexer, model.regressor, origin)
 
 

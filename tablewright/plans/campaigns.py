@@ -1,14 +1,19 @@
 """What the sales models share: their rows, their split and their names."""
 
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.datasets import SALES, SALES_COLUMNS, SALES_FEATURES, SPEND
+from tablewright.features.vectors import SlotIndexer
 from tablewright.functions.numeric import all_finite
 from tablewright.models import trees
 from tablewright.models.linear import LinearFit, fit_linear
+from tablewright.models.stages import Regressor
 from tablewright.operators import sampling
+from tablewright.session import run_together
 from tablewright.sources.tables import read_table
 
 GLM_PENALTY = 0.3
@@ -33,9 +38,29 @@ def fit_sales(train: DataFrame, penalty: float = 0.0) -> LinearFit:
     return fit_linear(train, SALES_FEATURES, SALES, penalty)
 
 
-def briefed_campaigns(spark: SparkSession, data_dir: str, brief: Sequence[str]) -> DataFrame:
-    """Finite spend and sales of the campaigns that have a brief, with its ``brief`` columns."""
-    campaigns = read_table(spark, data_dir, "ad_campaigns").select("campaign_id", *SPEND, SALES)
+def fit_chains(train: DataFrame) -> dict[str, PipelineModel]:
+    """Fit the five models on ``(features, label)``, each behind the same fitted ``SlotIndexer``.
+
+    Tree and forest read the indexed vector, the others the plain one. The model of a chain is
+    ``chain.stages[-1].fitted``.
+    """
+    indexer = SlotIndexer().fit(train)
+    indexed = {"features": "indexed_features", "find_categories": False}
+    regressors = {name: Regressor(fit_linear, penalty=each) for name, each in PENALTIES.items()} | {
+        "tree": Regressor(trees.fit_tree, **indexed),
+        "forest": Regressor(trees.fit_forest, **indexed),
+        "boosted": Regressor(trees.fit_boosted),
+    }
+    chains = {name: Pipeline(stages=[indexer, last]) for name, last in regressors.items()}
+    fits = {name: partial(chain.fit, train) for name, chain in chains.items()}
+    return run_together(train.sparkSession, fits)
+
+
+def briefed_campaigns(
+    spark: SparkSession, data_dir: str, brief: Sequence[str], numbers: Sequence[str] = SPEND
+) -> DataFrame:
+    """Finite ``numbers`` and sales of the campaigns with a brief, and its ``brief`` columns."""
+    campaigns = read_table(spark, data_dir, "ad_campaigns").select("campaign_id", *numbers, SALES)
     briefs = read_table(spark, data_dir, "campaign_briefs").select("campaign_id", *brief)
     # The key is unique on both sides, so no key can be hot.
-    return campaigns.where(all_finite([*SPEND, SALES])).join(briefs, "campaign_id")
+    return campaigns.where(all_finite([*numbers, SALES])).join(briefs, "campaign_id")

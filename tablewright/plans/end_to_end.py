@@ -1,4 +1,4 @@
-"""Whole jobs, from a raw CSV feed to stored tables and reports."""
+"""Whole jobs, from a raw CSV feed or a typed table to stored tables and reports."""
 
 from functools import partial
 
@@ -15,6 +15,7 @@ from tablewright.datasets import (
     SIGNAL_FRAGMENT,
     SIGNALS,
 )
+from tablewright.features import encoding, vectors
 from tablewright.functions.numeric import all_finite
 from tablewright.models import evaluation
 from tablewright.models.linear import fit_linear
@@ -22,8 +23,9 @@ from tablewright.operators import correlation, distributions, feeds, profile, sa
 from tablewright.operators.columnwise import columns_containing, union_all, union_labelled
 from tablewright.operators.moments import table_moments
 from tablewright.plans.assessment import assess_linear, assess_trees
-from tablewright.plans.campaigns import PENALTIES, TREE_LEARNERS
+from tablewright.plans.campaigns import PENALTIES, TREE_LEARNERS, briefed_campaigns, fit_chains
 from tablewright.session import run_together
+from tablewright.sources import scratch
 from tablewright.sources.csv import feed_location
 from tablewright.sources.store import Store
 
@@ -119,6 +121,42 @@ def advertising_regression_job(
     return store.replace_all(comparison | exploration)["comparison"]
 
 
+def model_chain_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encode briefed campaigns as vectors, fit five indexer-and-model chains, score the holdout.
+
+    Encoders, indexer and models see only training rows; without any, nothing is scored. Writes the
+    table ``comparison`` with each model's holdout R2, and for each model a folder with its
+    predictions, their diagnostics, and its coefficients or trees.
+    """
+    train, test = _campaign_examples(spark, data_dir)
+    chains, store = fit_chains(train), Store(spark, output_dir)
+    holdout = test.limit(0) if train.isEmpty() else test
+
+    def score_and_assess(name: str) -> dict[str, DataFrame]:
+        assess = assess_linear if name in PENALTIES else assess_trees
+        scored = evaluation.score(chains[name], holdout, "label", keep=["campaign_id"])
+        return assess(store.section(name), chains[name].stages[-1].fitted, scored)
+
+    reports = run_together(spark, {name: partial(score_and_assess, name) for name in chains})
+
+    def of_all_models(table: str) -> DataFrame:
+        return union_labelled("model", {name: own[table] for name, own in reports.items()})
+
+    store.replace("comparison", of_all_models("holdout_accuracy").select("model", "n_test", "r2"))
+    return of_all_models("predictions").select("model", "campaign_id", "label", "prediction")
+
+
+def _campaign_examples(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The training and the held-out examples, joined and encoded once for all models."""
+    categorical = ["objective", "ad_format"]
+    briefed = briefed_campaigns(spark, data_dir, categorical, SALES_FEATURES)
+    train, test = sampling.split(scratch.stage(briefed.dropna(subset=categorical)), "campaign_id")
+    encoder = encoding.encoding_stages(categorical, SALES_FEATURES).fit(train)
+    columns = ["campaign_id", "features", f"{SALES} AS label"]
+    encoded = (encoder.transform(side).selectExpr(*columns) for side in (train, test))
+    return [scratch.stage(vectors.expanded(side)) for side in encoded]
+
+
 def _compare_models(store: Store, campaigns: DataFrame) -> DataFrame:
     train, test = sampling.split(campaigns, "campaign_id")
     moments = table_moments(train, SALES_COLUMNS)

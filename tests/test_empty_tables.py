@@ -11,6 +11,8 @@ from tablewright.streaming import payments, sales
 ROWS_FROM_NOTHING = {
     end_to_end.transaction_wrangle_job: 0,
     end_to_end.advertising_regression_job: 5,
+    end_to_end.model_chain_job: 0,
+    loading.csv_round_trip_job: 0,
     loading.csv_infer_schema: 0,
     loading.csv_scan: 0,
     profiling.describe_mixed_types: 12,
@@ -20,6 +22,7 @@ ROWS_FROM_NOTHING = {
     profiling.histogram_given_edges: 20,
     profiling.pair_grid: 0,
     preparing.index_vector: 0,
+    preparing.fitted_vector_indexer: 0,
     preparing.encode_supervised: 0,
     linear_models.holdout_r2: 2,
     linear_models.wide_glm: 201,

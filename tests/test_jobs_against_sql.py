@@ -28,6 +28,7 @@ EXPECTED = {
     loading.csv_scan: loading_sql.ADVERTISING_ROWS,
     loading.csv_validate_quarantine: loading_sql.REJECTED_LINES,
     loading.csv_upsert_transactions: loading_sql.MERGED_PAYMENTS,
+    loading.csv_round_trip_job: loading_sql.PAYMENTS_WITHOUT_EMPTY_TEXT,
     wrangling.filter_rows: wrangling_sql.LOW_SIGNALS,
     wrangling.rename_columns: wrangling_sql.RENAMED_CAMPAIGNS,
     wrangling.derive_columns: wrangling_sql.SALES_PER_SPEND,
@@ -65,6 +66,7 @@ EXPECTED = {
     preparing.labelled_by_position: preparing_sql.CAMPAIGN_EXAMPLES,
     preparing.assemble_features: preparing_sql.FILLED_SIGNAL_VECTORS,
     preparing.index_vector: preparing_sql.INDEXED_SIGNAL_VECTORS,
+    preparing.fitted_vector_indexer: preparing_sql.INDEXED_CAMPAIGNS_AND_PLANS,
     preparing.index_strings: preparing_sql.INDEXED_PAYMENTS,
     preparing.one_hot: preparing_sql.AGENCY_INDICATORS,
     preparing.encode_supervised: preparing_sql.ENCODED_CAMPAIGNS,
