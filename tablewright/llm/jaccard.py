@@ -26,6 +26,7 @@ from tablewright.llm.staging import stage
 
 _SETS_PER_BLOCK = 128
 _SUFFIX_PARTS = 32
+_PARTNERS_PER_SALT = 256
 
 # All candidates are listed once there are no more than this many for each prefix shingle.
 _FEW_CANDIDATES = 2
@@ -260,11 +261,32 @@ def _all_candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
     target = F.col("component").alias("target")
     components = postings.groupBy("token", target).agg(_summary())
     members = postings.select("token", target, _as_other().alias("other"))
-    probes = postings.join(stage(components), "token").where("component < target")
-    matches = probes.where(_may_link(similarity)).drop("other").join(members, ["token", "target"])
+    probes = _salted_join(postings, stage(components), ["token"]).where("component < target")
+    probes = probes.where(_may_link(similarity)).drop("other")
+    matches = _salted_join(probes, members, ["token", "target"])
     return _distinct_pairs(matches.where(_may_link(similarity)))
 
 
+def _salted_join(probes: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join in which no task emits more than some hundred rows for each that it reads.
+
+    Spark splits a join by the size of its input, so one task would make all the pairs of a common
+    token. Its partners are dealt to salts instead, and each probe is sent to all of these.
+    """
+    needed = F.ceil(F.count("*") / _PARTNERS_PER_SALT).alias("salts")
+    hot = stage(partners.groupBy(on).agg(needed).where("salts > 1"))
+    if hot.isEmpty():
+        return probes.join(partners, on)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(hot, on, "left").withColumn("salt", F.expr(salt)).drop("salts")
+
+    copies = salted(probes, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    dealt = salted(partners, f"pmod(xxhash64({', '.join(partners.columns)}), coalesce(salts, 1))")
+    # A broadcast would leave all the copies of a probe in one task.
+    return copies.join(dealt.hint("merge"), [*on, "salt"]).drop("salt")
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``(a, b, jaccard)`` of the pairs that link. A set travels once per tile, not per pair."""
     numerator, denominator = similarity.ratio

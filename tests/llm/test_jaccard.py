@@ -60,6 +60,23 @@ def test_every_link_between_different_sets_is_listed_once(documents, tangled_tex
     assert_same_rows(members, enumerate(first))
 
 
+def test_salting_common_tokens_loses_no_link(documents, tangled_texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "_PARTNERS_PER_SALT", 2)
+    sets = list(map(brute_force.shingles, tangled_texts))
+    groups = brute_force.components(len(sets), brute_force.jaccard_links(sets))
+    found = jaccard.near_duplicate_groups(documents(tangled_texts))
+    assert_same_rows(found.drop("n_shingles"), enumerate(groups))
+
+
+def test_the_pairs_of_a_common_token_are_made_by_all_tasks(spark, as_if_large):
+    probes = spark.range(50, numPartitions=1).selectExpr("id DIV 49 AS token", "id AS a")
+    partners = spark.range(20_001).selectExpr("id DIV 20000 AS token", "id AS b")
+    pairs = jaccard._salted_join(probes, partners, ["token"])
+    per_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in rows_of(per_task)]
+    assert sum(sizes) == 49 * 20_000 + 1 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(documents, monkeypatch):
     draw, verified, verify = random.Random(5), [], jaccard._verify
 
