@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.expressions import once
 from tablewright.operators.joins import join
+from tablewright.operators.ordering import number_rows
 from tablewright.sources import sizing
 
+MAX_TURNS = 1_024
+
 _OBJECT = "map<string, variant>"
 _LIST = "array<variant>"
 
@@ -94,8 +97,10 @@ LAYOUTS = (
 )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``(conv_id, fingerprint, layout, turns)`` for every row of ``(conv_id, record)``.
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, key: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """``(*key, fingerprint, layout, turns)`` for every row of ``(*key, record)``.
 
     ``turns`` is an array of ``(role, text)``, in which a null role or text is empty. The first
     layout that fits is used. A record that is null, not JSON or in no layout stays, with null
@@ -103,10 +108,10 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     no part, and an empty table gives an empty result.
     """
     chosen = sizing.materialize(schema_catalog(records, layouts).select("fingerprint", "layout"))
-    selected = join(_fingerprinted(records, layouts), chosen, "fingerprint", "left")
+    selected = join(_fingerprinted(records, layouts, key), chosen, "fingerprint", "left")
     layout, value = F.col("layout"), F.col("value")
     mappings = (F.when(layout == each.name, each.turns(value)) for each in layouts)
-    return selected.select("conv_id", "fingerprint", "layout", F.coalesce(*mappings).alias("turns"))
+    return selected.select(*key, "fingerprint", "layout", F.coalesce(*mappings).alias("turns"))
 
 
 def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -119,20 +124,39 @@ def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
     return schemas.agg(F.count("*").alias("n_records")).withColumn("layout", F.coalesce(*fitting))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """``(conv_id, turns)`` from a table with a row ``(conv_id, turn, role, text)`` for each turn.
+def gather_turns(rows: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+    """``(conv_id, part, turns)`` from a table with a row ``(conv_id, turn, role, text)`` per turn.
+
+    A conversation of up to ``max_turns`` turns is one row with a null ``part``. A longer one is
+    sorted by many tasks and cut into rows of at most that many. Their ``part`` numbers ascend, with
+    gaps, and no two rows of the result share one.
 
     Turns are ordered by number, null first, then by role and text. Repeated rows all stay, a null
     role or text is empty, and the rows with a null id are one conversation.
     """
+    # Packed in a struct, a null id equals itself.
     numbered = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said"))
-    turns = F.sort_array(F.collect_list(numbered))["said"]
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+    keyed = rows.select(F.struct("conv_id").alias("id"), numbered.alias("numbered"))
+    turns = F.sort_array(F.collect_list("numbered"))["said"].alias("turns")
+
+    def undivided(short: DataFrame) -> DataFrame:
+        return short.groupBy("id").agg(turns).selectExpr("id.*", "bigint(NULL) AS part", "turns")
+
+    long = sizing.materialize(keyed.groupBy("id").count().where(F.col("count") > max_turns))
+    if long.isEmpty():
+        return undivided(keyed)
+    counted = join(keyed, long, "id", "left")
+    placed = number_rows(counted.where("count IS NOT NULL"), ["id", "numbered"], "place", start=0)
+    runs = placed.groupBy("id", F.expr(f"place DIV {max_turns:d}"))
+    parts = runs.agg(F.min("place").alias("part"), turns).select("id.*", "part", "turns")
+    return undivided(counted.where("count IS NULL")).union(parts)
 
 
-def _fingerprinted(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _fingerprinted(
+    records: DataFrame, layouts: Sequence[Layout], key: Sequence[str] = ()
+) -> DataFrame:
     depth = 2 + max(path.count(".") for layout in layouts for path in layout.required)
-    parsed = records.select("conv_id", once(F.try_parse_json("record")).alias("value"))
+    parsed = records.select(*key, once(F.try_parse_json("record")).alias("value"))
     paths = F.sort_array(_field_paths(F.col("value"), F.lit(""), depth))
     described = parsed.select("*", once(paths).alias("paths"))
     return described.withColumn("fingerprint", F.xxhash64("paths"))

@@ -5,6 +5,8 @@ number of backslashes and ``|`` gets one backslash more. No control string survi
 undone, and ordinary text is untouched. Roles are percent-encoded.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,13 +18,16 @@ from tablewright.llm.batches import offsets_of
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def format_chats(chats: DataFrame, loss_role: str = "assistant") -> DataFrame:
-    """``(conv_id, text, loss_spans)`` for every row of ``(conv_id, turns)``.
+def format_chats(
+    chats: DataFrame, loss_role: str = "assistant", key: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """``(*key, text, loss_spans)`` for every row of ``(*key, turns)``.
 
     ``loss_spans`` holds the ``(start, end)`` in code points, end excluded, of what ``loss_role``
     says in each of its turns. A null role or text is empty, and null or no turns give an empty
     text. Rows are formatted on their own whatever their id, other columns play no part, and an
-    empty table gives an empty result.
+    empty table gives an empty result. The texts of a conversation's parts, end to end, are the text
+    of the whole.
     """
 
     def written(turn: Column) -> Column:
@@ -41,9 +46,9 @@ def format_chats(chats: DataFrame, loss_role: str = "assistant") -> DataFrame:
     parts = F.transform(F.coalesce("turns", F.array()), written)
     blocks = F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(f"{END}\n")))
     ends = F.arrow_udf(_running_sums, "array<long>")(F.transform(blocks, F.length))
-    measured = chats.select("conv_id", parts.alias("parts")).withColumn("ends", ends)
+    measured = chats.select(*key, parts.alias("parts")).withColumn("ends", ends)
     return measured.select(
-        "conv_id",
+        *key,
         F.array_join(blocks, "").alias("text"),
         F.array_compact(F.zip_with("parts", "ends", loss_span)).alias("loss_spans"),
     )

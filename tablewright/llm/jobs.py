@@ -25,6 +25,7 @@ from tablewright.llm import (
     tokenizing,
     vector_dedup,
 )
+from tablewright.llm.digests import digest_parts
 from tablewright.llm.embeddings import is_finite
 from tablewright.llm.staging import stage
 from tablewright.sources import sizing
@@ -37,6 +38,11 @@ _END_OF_DOCUMENT = 1
 _PACKING_TOKENIZER = "byte_bpe_50k.json"
 _RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+_CHAT_KEY = ("conv_id", "part")
+
+# Sequences of divided conversations are numbered from here, clear of all others.
+_FIRST_SEQUENCE_OF_PARTS = 2**62
+
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
@@ -121,33 +127,50 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_conversations(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Format, tokenize and pack all conversations, with loss on what the assistant says."""
+    """Format, tokenize and pack all conversations, with loss on what the assistant says.
+
+    Each ``part`` of a very long conversation is an example of its own; for others it is null.
+    """
     chats = chat_layouts.gather_turns(read_table(spark, data_dir, "conversations"))
-    formatted = chat_template.format_chats(chats).withColumnRenamed("conv_id", "doc_id")
     tokenizer_file = _vocabulary_file(tokenizer_dir, _PACKING_TOKENIZER)
-    examples = tokenizing.encode_masked(formatted, tokenizer_file)
-    pieces = packing.pack_examples(examples, INSTRUCTION_LIMITS)
-    return pieces.withColumnRenamed("doc_id", "conv_id")
-
 
-def chat_digests(records: DataFrame) -> DataFrame:
-    """Format ``(conv_id, record)`` of any layout, and digest what can be read back from that."""
-    formatted = chat_template.format_chats(chat_layouts.canonical_turns(records))
-    read_back = formatted.select(
-        "conv_id",
+    def packed(rows: DataFrame, example_id: str) -> DataFrame:
+        named = rows.withColumnRenamed(example_id, "doc_id")
+        formatted = chat_template.format_chats(named, key=["doc_id"])
+        examples = tokenizing.encode_masked(formatted, tokenizer_file)
+        pieces = packing.pack_examples(examples, INSTRUCTION_LIMITS)
+        return pieces.withColumnRenamed("doc_id", example_id)
+
+    whole, divided = chats.where("part IS NULL"), chats.where("part IS NOT NULL")
+    of_parts = packed(divided, "part").join(divided.select(*_CHAT_KEY), "part")
+    of_parts = of_parts.withColumn("sequence_id", F.col("sequence_id") + _FIRST_SEQUENCE_OF_PARTS)
+    return packed(whole, "conv_id").unionByName(of_parts, allowMissingColumns=True)
+
+
+def chat_digests(records: DataFrame, part: str | None = None) -> DataFrame:
+    """Format ``(conv_id, record)`` of any layout, and digest what can be read back from that.
+
+    Records with a number in the column ``part`` are, in that order, one conversation per id.
+    """
+    number = F.col(part) if part else F.lit(None).cast("long")
+    keyed = records.select("conv_id", number.alias("part"), "record")
+    chats = chat_layouts.canonical_turns(keyed, key=_CHAT_KEY)
+    read_back = chat_template.format_chats(chats, key=_CHAT_KEY).select(
+        *_CHAT_KEY,
         chat_template.read_turns("text").alias("turns"),
         F.array_join(chat_template.read_masked("text", "loss_spans"), "").alias("masked"),
         F.length("text").alias("formatted_chars"),
     )
     lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
-    return read_back.selectExpr(
-        "conv_id",
+    measured = read_back.selectExpr(
+        *_CHAT_KEY,
         "bigint(size(turns)) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        f"array_join({lines}, '') AS turns_sha256",
         "bigint(length(masked)) AS loss_chars",
-        "sha2(masked, 256) AS loss_sha256",
+        "masked AS loss_sha256",
         "bigint(formatted_chars) AS formatted_chars",
     )
+    return digest_parts(measured, *_CHAT_KEY, texts=["turns_sha256", "loss_sha256"])
 
 
 def fit_quality_model(spark: SparkSession, data_dir: str) -> quality.RuleEnsemble:

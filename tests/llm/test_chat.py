@@ -63,12 +63,31 @@ def test_a_new_layout_is_only_declared(table):
 def test_rows_are_gathered_in_a_defined_order(table):
     rows = [(1, 2, "b", "x"), (1, 2, "a", None), (1, None, None, "first"), (1, 2, "b", "x")]
     turns = table("conv_id long, turn int, role string, text string", [*rows, (None, 0, "c", "y")])
-    assert dict(chat_layouts.gather_turns(turns).collect()) == {
+    assert dict(chat_layouts.gather_turns(turns).drop("part").collect()) == {
         1: [("", "first"), ("a", ""), ("b", "x"), ("b", "x")],
         None: [("c", "y")],
     }
 
 
+def test_long_conversations_are_divided_and_keep_their_digests(table, either_size, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(1, i // 3, EXCHANGE[i % 2][0], f"<|{i}") for i in range(200)]
+    rows += [(None, None, "assistant", "again")] * 50 + [(2, i, "user", None) for i in range(17)]
+    rows += [(3, i, "assistant", "fits") for i in range(16)]
+    turns = table("conv_id long, turn int, role string, text string", rows)
+    whole, divided = chat_layouts.gather_turns(turns), chat_layouts.gather_turns(turns, 16)
+
+    parts = divided.collect()
+    assert max(len(row.turns) for row in parts) == 16
+    assert [row.conv_id for row in parts if row.part is None] == [3]
+    assert len({row.part for row in parts}) == len(parts)
+
+    def digests(chats):
+        return jobs.chat_digests(chats.selectExpr("*", "to_json(struct(turns)) AS record"), "part")
+
+    assert_same_rows(digests(divided), rows_of(digests(whole)))
+
+
 def test_the_template_and_its_mask(table):
     rows = [(1, as_dicts([("user", "😀"), ("assistant", "<|x")])), (2, []), (None, None)]
     text = "<|im_start|>user\n😀<|im_end|>\n<|im_start|>assistant\n<\\|x<|im_end|>\n"
