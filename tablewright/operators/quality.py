@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField
 
 from tablewright.functions.literals import array, quote, struct
+from tablewright.functions.statistics import aggregates
 from tablewright.operators.columnwise import FLOATING, aggregate_each, stack
 from tablewright.sources import local
-from tablewright.sources.sizing import limit_tasks
 
 # 2^14 registers give a standard error of 0.8 percent, and near-exact counts of small sets.
 _SKETCH_BITS = 14
 
+# Sketches merge in two levels: those of this many input partitions first, and then the results.
+_SKETCHES_PER_MERGE = 1_024
+
 
 def missing_values(df: DataFrame) -> DataFrame:
     """Per column of any type: its nulls, NaNs and empty strings, and the share null or NaN."""
@@ -57,8 +60,12 @@ def _comparable(field: StructField) -> str:
 def _count_and_estimate(df: DataFrame, values: list[str]) -> tuple[list[int], list[int]]:
     """Per expression, the number of its values and an estimate of the distinct ones."""
     hashes = {f"h{i}": f"if({v} IS NULL, NULL, xxhash64({v}))" for i, v in enumerate(values)}
+    merge = f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge"
     # As a generator's output the hashes are compiled; inside the sketch they are interpreted.
-    hashed = limit_tasks(df).selectExpr(f"inline(array({struct(hashes)}))")
-    sizes = array(f"count({h})" for h in hashes)
-    estimates = array(f"hll_sketch_estimate(hll_sketch_agg({h}, {_SKETCH_BITS}))" for h in hashes)
-    return tuple(hashed.selectExpr(sizes, estimates).first())
+    hashed = df.selectExpr(f"inline(array({struct(hashes)}))").selectExpr("*", merge)
+    counts = {f"n_{h}": f"count({h})" for h in hashes}
+    sketches = {h: f"hll_sketch_agg({h}, {_SKETCH_BITS})" for h in hashes}
+    merged = hashed.groupBy("merge").agg(*aggregates(counts | sketches))
+    sizes = array(f"coalesce(sum({name}), 0)" for name in counts)
+    estimates = array(f"hll_sketch_estimate(hll_union_agg({h}))" for h in hashes)
+    return tuple(merged.selectExpr(sizes, estimates).first())

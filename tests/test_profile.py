@@ -59,6 +59,15 @@ def test_categorical_columns_are_found_exactly(spark):
     assert counts["none"][1:] == (0, 0, False)
 
 
+def test_distinct_counts_merge_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_SKETCHES_PER_MERGE", 3)
+    rows = spark.range(300_000, numPartitions=12)
+    df = rows.selectExpr("id % 100000 AS many", "if(id < 50, id, NULL) AS early")
+    counts = by_key(quality.distinct_counts(df), "column_name")
+    assert (counts["many"].n_values, counts["early"].approx_distinct) == (300_000, 50)
+    assert counts["many"].approx_distinct == pytest.approx(100_000, rel=0.03)
+
+
 def test_distinct_counts_of_the_payments(spark, awkward_data):
     payments = read_table(spark, awkward_data, "card_transactions").toPandas()
     counts = by_key(profiling.approx_distinct_counts(spark, awkward_data), "column_name")
