Join and sort in one shuffle in join_full

Symptom: join_full wrote 86 MB and read 127 MB of shuffle for 52 MB of input.
Evidence: Both tables were hashed for the join (40 MB), the sort read them again and reran the join just to sample its bounds, then shuffled the joined rows (46 MB).
Fix: Given the same KeyOrder, join deals both sides into shared ranges of the sort order and sort_rows sorts them in place. Ranges grow in number with the data and a hot key spans several; rows and order are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 266 -> 308 s, shuffle 0.90 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 218 -> 38 MB; at 6 GB of input CPU 805 -> 780 s, shuffle 5.44 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 268 MB; with hot keys, at 1 GB of input CPU 244 -> 286 s, shuffle 0.88 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 38 MB.

@@ -6,13 +6,18 @@ covers those cases by salting.
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from tablewright.functions.literals import array, quote, struct, text
+from tablewright.operators.columnwise import union_labelled
+from tablewright.operators.ordering import KeyOrder
+from tablewright.operators.ranges import Ranges, can_share_ranges, cut_ranges
 from tablewright.settings import HOT_KEY_ROWS
+from tablewright.sources import scratch
 from tablewright.sources.sizing import fits_broadcast
 
 _log = logging.getLogger(__name__)
@@ -36,6 +41,7 @@ def join(
     on: str,
     how: str = "inner",
     left_keys: DataFrame | None = None,
+    order: KeyOrder | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without one task receiving all of a hot key.
 
@@ -45,10 +51,20 @@ def join(
 
     ``left_keys`` spares computing ``left`` for that sample. It is a cheaper table with about the
     same keys, and none that ``left`` lacks: either a key per row, or each key and its row count.
+
+    ``order``, by ``on`` and a column of one side, is for a result that goes straight to
+    ``sort_rows`` with the same order. Large tables are then shuffled once, into ranges of that
+    order, for both steps. Such a result has one more column, which ``sort_rows`` drops.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; use one of {JOIN_TYPES}")
+    if order and (order.key != on or (left.columns + right.columns).count(order.then) != 1):
+        raise ValueError(f"a join on {on!r} cannot prepare {order}")
     small_right = fits_broadcast(right)
+    if order and not (small_right and fits_broadcast(left)):
+        ranges = _shared_ranges(left, right, order)
+        if ranges is not None:
+            return _ranged(left, right, on, how, ranges)
     if small_right and how in ("inner", "left"):
         return left.join(F.broadcast(right), on, how)
     small_left = fits_broadcast(left)
@@ -99,13 +115,18 @@ def join_coverage(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
 
 def _salts_per_hot_key(
-    left: DataFrame, right: DataFrame, on: str, left_keys: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    left_keys: DataFrame | None = None,
+    right_keys: DataFrame | None = None,
 ) -> DataFrame | None:
     """A local table of the hot keys, if there are any, and the pieces to cut each side into."""
     spark = left.sparkSession
     hot_rows = HOT_KEY_ROWS.get(spark)
     draws = min(_DRAWS_PER_HOT_KEY, hot_rows)
     left_keys = left.select(quote(on)) if left_keys is None else left_keys
+    right_keys = right.select(quote(on)) if right_keys is None else right_keys
 
     def drawn(keys: DataFrame) -> DataFrame:
         if len(keys.columns) == 1:
@@ -122,7 +143,7 @@ def _salts_per_hot_key(
         return f"int(least({wanted}, {_MAX_SALTS})) AS _{side}_salts"
 
     salts = (
-        _summed_per_key(drawn(left_keys), drawn(right.select(quote(on))))
+        _summed_per_key(drawn(left_keys), drawn(right_keys))
         .selectExpr(f"key AS {quote(on)}", pieces("left"), pieces("right"))
         .where("_left_salts * _right_salts > 1")
         .orderBy(F.expr("_left_salts * _right_salts").desc())
@@ -142,14 +163,25 @@ def _salted(left: DataFrame, right: DataFrame, on: str, how: str, salts: DataFra
     joined = _with_salts(left, on, salts, "left", "right").join(
         _with_salts(right, on, salts, "right", "left"), [on, "_left_salt", "_right_salt"], how
     )
-    matched = "_left_copies IS NOT NULL AND _right_copies IS NOT NULL"
-    return joined.where(f"({matched}) OR coalesce(_left_copies, _right_copies) = 1").drop(
-        "_left_salt", "_right_salt", "_left_copies", "_right_copies"
-    )
+    return _without_spare_copies(joined).drop("_left_salt", "_right_salt")
 
 
 def _with_salts(df: DataFrame, on: str, salts: DataFrame, side: str, other: str) -> DataFrame:
-    """Give each row one salt of its own side, and copy it for every salt of the other side.
+    """Give each row one salt of its own side, and copy it for every salt of the other side."""
+    pieces = f"if({quote(on)} IS NULL, {_MAX_SALTS}, coalesce(_{side}_salts, 1))"
+    return (
+        df.join(F.broadcast(salts), on, "left")
+        .selectExpr(
+            "* EXCEPT (_left_salts, _right_salts)",
+            f"int(pmod({_row_salt(df)}, {pieces})) AS _{side}_salt",
+            f"coalesce(_{other}_salts, 1) AS _{side}_copies",
+        )
+        .selectExpr("*", f"explode(sequence(0, _{side}_copies - 1)) AS _{other}_salt")
+    )
+
+
+def _row_salt(df: DataFrame) -> str:
+    """A number that tells the rows of a key apart.
 
     The salt comes from a hash of the row, which divides a key that lies in one input partition, and
     from that partition, which separates equal rows. Both are the same when a lost task runs again.
@@ -159,14 +191,51 @@ def _with_salts(df: DataFrame, on: str, salts: DataFrame, side: str, other: str)
         for field in df.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    salt = f"bigint(hash({', '.join(['0', *plain])})) + spark_partition_id()"
-    pieces = f"if({quote(on)} IS NULL, {_MAX_SALTS}, coalesce(_{side}_salts, 1))"
-    return (
-        df.join(F.broadcast(salts), on, "left")
-        .selectExpr(
-            "* EXCEPT (_left_salts, _right_salts)",
-            f"int(pmod({salt}, {pieces})) AS _{side}_salt",
-            f"coalesce(_{other}_salts, 1) AS _{side}_copies",
-        )
-        .selectExpr("*", f"explode(sequence(0, _{side}_copies - 1)) AS _{other}_salt")
+    return f"bigint(hash({', '.join(['0', *plain])})) + spark_partition_id()"
+
+
+def _shared_ranges(left: DataFrame, right: DataFrame, order: KeyOrder) -> Ranges | None:
+    """Ranges of ``order`` that each take about as many rows as make a key hot, at any table size.
+
+    None where ranges do not apply, and if a key is hot on both sides, which only salting spreads.
+    """
+    if not can_share_ranges(left, right, order):
+        return None
+    hot_rows = HOT_KEY_ROWS.get(left.sparkSession)
+    draws = min(_DRAWS_PER_HOT_KEY, hot_rows)
+    divided, copied = (left, right) if order.then in left.columns else (right, left)
+    key = f"{quote(order.key)} AS key"
+    sides = {
+        "divided": divided.selectExpr(key, f"{quote(order.then)} AS then"),
+        "copied": copied.selectExpr(key, "NULL AS then"),
+    }
+    sample = scratch.stage(union_labelled("side", sides).sample(draws / hot_rows, seed=0))
+    rows_per_draw = F.lit(math.ceil(hot_rows / draws))
+    keys = (sample.where(sample.side == side).select("key", rows_per_draw) for side in sides)
+    salts = _salts_per_hot_key(divided, copied, order.key, *keys)
+    multiplies = f"{quote(order.key)} IS NOT NULL AND least(_left_salts, _right_salts) > 1"
+    if salts is not None and not salts.where(multiplies).isEmpty():
+        return None
+    return cut_ranges(sample, sides["divided"], order, draws)
+
+
+def _ranged(left: DataFrame, right: DataFrame, on: str, how: str, ranges: Ranges) -> DataFrame:
+    """Join range by range, so that the joined rows need only be sorted where they are."""
+
+    def dealt(df: DataFrame, copies: str) -> DataFrame:
+        placed = ranges.deal(df, _row_salt(df), copies)
+        # A merge join would hold both sides beside that sort. Larger tables get more ranges, so a
+        # hash table stays small, unless it gets a flood whose rows share their salt.
+        return placed if ranges.side_of(df) in ranges.flooded else placed.hint("shuffle_hash")
+
+    _log.info("join on %s: %d ranges", on, ranges.count)
+    joined = dealt(left, "_left_copies").join(dealt(right, "_right_copies"), [on, "_range"], how)
+    return _without_spare_copies(joined).withColumnRenamed("_range", ranges.order.range_column)
+
+
+def _without_spare_copies(joined: DataFrame) -> DataFrame:
+    """Discard the copies of a row that met no partner. An unmatched row without copies stays."""
+    matched = "_left_copies IS NOT NULL AND _right_copies IS NOT NULL"
+    return joined.where(f"({matched}) OR coalesce(_left_copies, _right_copies) = 1").drop(
+        "_left_copies", "_right_copies"
     )

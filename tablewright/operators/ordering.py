@@ -4,7 +4,8 @@ Ascending order puts nulls first and NaN last; descending order is the reverse.
 by Unicode code point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,31 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def sort_rows(df: DataFrame, order: Order) -> DataFrame:
-    """Sort all rows. Ties go by input partition, so even a flood of equal rows is divided up."""
+@dataclass(frozen=True)
+class KeyOrder:
+    """An order that a join can prepare: by its ``key``, and within a key by ``then``, ascending."""
+
+    key: str
+    then: str
+    descending: bool = False
+
+    def __iter__(self) -> Iterator[Column]:
+        yield F.desc(quote(self.key)) if self.descending else F.asc(quote(self.key))
+        yield F.asc(quote(self.then))
+
+    @property
+    def range_column(self) -> str:
+        """The column that marks a table whose partitions are consecutive ranges of this order."""
+        return f"_range_by_{self.key}_{'desc' if self.descending else 'asc'}_{self.then}"
+
+
+def sort_rows(df: DataFrame, order: Order | KeyOrder) -> DataFrame:
+    """Sort all rows. Ties go by input partition, so even a flood of equal rows is divided up.
+
+    Rows that a join has already dealt into ranges of ``order`` are sorted where they are.
+    """
+    if isinstance(order, KeyOrder) and order.range_column in df.columns:
+        return df.drop(order.range_column).sortWithinPartitions(*order)
     return df.orderBy(*order, F.spark_partition_id())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import wrangle
 from tablewright.operators.columnwise import union_labelled
 from tablewright.operators.joins import join, join_coverage
-from tablewright.operators.ordering import sort_rows
+from tablewright.operators.ordering import KeyOrder, sort_rows
 from tablewright.sources import local
 from tablewright.sources.store import Store
 from tablewright.sources.tables import read_table
@@ -31,8 +31,11 @@ def join_right(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and device checks without losing a row of either, in ascending order of payment."""
-    joined = join(_payments(spark, data_dir), _checks(spark, data_dir), "transaction_id", "full")
-    return sort_rows(joined, ["transaction_id", "check_id"])
+    order = KeyOrder("transaction_id", then="check_id")
+    joined = join(
+        _payments(spark, data_dir), _checks(spark, data_dir), "transaction_id", "full", order=order
+    )
+    return sort_rows(joined, order)
 
 
 def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ MAX_BROADCAST_BYTES = Setting("spark.tablewright.maxBroadcastBytes", 10 * 1024 *
 # Intermediate tables with more rows than this stay on the cluster.
 MAX_LOCAL_ROWS = Setting("spark.tablewright.maxLocalRows", 100_000)
 
-# A join key with more rows than this is spread over several tasks.
+# A join key with more rows than this is spread over several tasks. A join that is sorted by its key
+# gives each task about this many rows.
 HOT_KEY_ROWS = Setting("spark.tablewright.hotKeyRows", 100_000)
 
 # About how many values one task may hold and sort to read off percentiles.

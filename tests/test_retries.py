@@ -73,6 +73,13 @@ def test_a_salted_join_into_a_stored_table(spark, rows, tmp_path):
     assert_same_rows(stored, rows_of(rows.join(other, "key", "full")))
 
 
+def test_a_sorted_join(spark, rows):
+    other = spark.range(20).selectExpr("id % 10 AS key", "id")
+    order = ordering.KeyOrder("key", then="id")
+    result = ordering.sort_rows(join(unreliable(rows), other, "key", "full", order=order), order)
+    assert rows_of(unreliable(result)) == rows_of(rows.join(other, "key", "full").orderBy(*order))
+
+
 def test_percentiles(rows):
     result = profile.summarize(unreliable(rows), ["key"], profile.DECILES).first()
     assert result.percentiles == pytest.approx(np.percentile(rows_of(rows), profile.DECILES))
