Join and sort in one shuffle in join_right

Symptom: join_right wrote 58 MB and read 88 MB of shuffle for 48 MB of input.
Evidence: The salted join shuffled 30 MB, the sort read that again and reran the join just to sample its bounds, then shuffled the joined rows (28 MB).
Fix: Payments and cards are dealt once into shared ranges of descending card and ascending payment, then joined and sorted in place. A busy card is cut by payment id over several ranges and only its own card row is copied; cards are not broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 269 -> 294 s, shuffle 0.58 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 38 MB; at 6 GB of input CPU 801 -> 746 s, shuffle 3.55 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 258 -> 261 s, shuffle 0.58 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -25,8 +25,9 @@ def join_right(spark: SparkSession, data_dir: str) -> DataFrame:
     cards = read_table(spark, data_dir, "cards").select(
         "card_id", "network", "funding", "credit_limit"
     )
-    joined = join(_payments(spark, data_dir), cards, "card_id", "right")
-    return sort_rows(joined, [F.desc("card_id"), "transaction_id"])
+    order = KeyOrder("card_id", then="transaction_id", descending=True)
+    joined = join(_payments(spark, data_dir), cards, "card_id", "right", order=order)
+    return sort_rows(joined, order)
 
 
 def join_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,7 @@ def sides(table):
     "job, sql",
     [
         (joining.join_full, joining_sql.ALL_PAYMENTS_AND_CHECKS),
+        (joining.join_right, joining_sql.CARDS_WITH_PAYMENTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -73,6 +74,12 @@ def test_jobs_shuffle_each_table_once(spark, awkward_data, as_if_large, configur
     assert_matches_sql(result, sql, awkward_data)
 
 
+def test_the_payments_of_a_busy_card_stay_in_order(spark, awkward_data, as_if_large, configure):
+    configure({settings.HOT_KEY_ROWS.key: "50"})
+    pairs = [row[:2] for row in rows_of(joining.join_right(spark, awkward_data))]
+    assert pairs == sorted(pairs, key=lambda pair: (-pair[0], pair[1] or -INF))
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_null_repeated_and_unmatched_keys(sides, as_if_large, how, descending):
