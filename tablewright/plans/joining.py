Join and sort in one shuffle in join_left

Symptom: join_left wrote and read 45 MB of shuffle for 52 MB of input, and broadcast 84 MB of device checks.
Evidence: The plan kept to one shuffle only by broadcasting the checks, which grow with the payments. Past the size limit it takes a shuffled join, a rerun of it for the sort's bounds and a second shuffle.
Fix: Payments and checks are dealt once into shared ranges of payment and check, then joined and sorted in place, so large inputs need neither the broadcast nor a second shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 240 -> 263 s, shuffle 0.88 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 218 -> 38 MB; at 6 GB of input CPU 733 -> 784 s, shuffle 5.31 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.40 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 319 -> 268 MB; with hot keys, at 1 GB of input CPU 255 -> 283 s, shuffle 0.86 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 218 -> 38 MB.

@@ -16,8 +16,11 @@ MAX_LOOKUP_ROWS = 100_000
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with each of its device checks, in ascending order of payment."""
-    joined = join(_payments(spark, data_dir), _checks(spark, data_dir), "transaction_id", "left")
-    return sort_rows(joined, ["transaction_id", "check_id"])
+    order = KeyOrder("transaction_id", then="check_id")
+    joined = join(
+        _payments(spark, data_dir), _checks(spark, data_dir), "transaction_id", "left", order=order
+    )
+    return sort_rows(joined, order)
 
 
 def join_right(spark: SparkSession, data_dir: str) -> DataFrame:

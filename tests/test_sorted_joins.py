@@ -64,6 +64,7 @@ def sides(table):
     [
         (joining.join_full, joining_sql.ALL_PAYMENTS_AND_CHECKS),
         (joining.join_right, joining_sql.CARDS_WITH_PAYMENTS),
+        (joining.join_left, joining_sql.PAYMENTS_WITH_CHECKS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
